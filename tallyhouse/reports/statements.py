@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.scalars import MONEY_TOTAL
 from tallyhouse.functions.statements import (
     DEFAULT_TABLE,
     can_render,
@@ -39,7 +40,7 @@ def compacted_backlog(statements: DataFrame) -> DataFrame:
     """One change per key, with the number of accepted statements and of files folded into it."""
     return statements.groupBy(*REPORT_KEY).agg(
         F.sum("volume").alias("volume"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
         F.count("*").alias("statements"),
         F.count_distinct("file_name").alias("files"),
     )
