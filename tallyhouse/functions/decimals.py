@@ -31,9 +31,12 @@ def decode_decimal(number: Column, result_type: DecimalType = FINE_DECIMAL) -> C
     Null unless the scale is present, the value is padded standard base64, the integer has at
     most 38 digits and the number is under 10^20 in size.
     """
-    text = number["value"]
-    is_base64 = (F.octet_length(text) % 4 == 0) & text.rlike(_BASE64)
-    return F.when(is_base64, _scaled(F.unbase64(text), number["scale"], result_type))
+    text, scale = number["value"], number["scale"]
+    size, raw = F.octet_length(text), F.unbase64(text)
+    # Nearly all values have at most six bytes and no negative scale, and so need no range checks.
+    usual = F.when((size <= 8) & scale.between(0, 38), _shifted(_one_word(F.hex(raw)), scale, result_type))
+    is_base64 = (size % 4 == 0) & text.rlike(_BASE64)
+    return F.when(is_base64, usual.otherwise(_scaled(raw, scale, result_type)))
 
 
 def decode_decimal_as_written(number: Column, result_type: DecimalType = FINE_DECIMAL) -> Column:
@@ -46,43 +49,38 @@ def decode_decimal_as_written(number: Column, result_type: DecimalType = FINE_DE
 
 
 def _scaled(raw: Column, scale: Column, result_type: DecimalType) -> Column:
-    # Casting "<digits>E<exponent>" rounds exactly once; decimal division would round twice.
-    exponent = -F.least(F.greatest(scale, F.lit(-MONEY_DIGITS)), F.lit(_VANISHING_SCALE))
+    clamped = F.least(F.greatest(scale, F.lit(-MONEY_DIGITS)), F.lit(_VANISHING_SCALE))
 
-    def to_decimal(digits: Column) -> Column:
+    def within_limit(digits: Column) -> Column:
         significant_digits = F.length(F.btrim(digits, F.lit("-")))
         fits = (digits == "0") | (significant_digits - MONEY_DIGITS <= scale)
-        written = F.concat(digits, F.lit("E"), exponent.cast("string"))
-        return F.when(scale.isNotNull() & fits, written.try_cast(result_type))
+        return F.when(scale.isNotNull() & fits, _shifted(digits, clamped, result_type))
 
-    return bind(bind(F.hex(raw), _decimal_digits), to_decimal)
+    without_sign_padding = F.regexp_replace(F.hex(raw), "^(?:0+(?=[0-7])|F+(?=[89A-F]))", "")
+    return bind(bind(without_sign_padding, _two_words), within_limit)
 
 
-def _decimal_digits(hex_digits: Column) -> Column:
-    """A two's-complement integer as base-ten text; null if that takes more than 38 digits."""
-    one_word = F.conv(_sign_extended(hex_digits, _WORD_DIGITS), 16, -10)
-    without_sign_padding = F.regexp_replace(hex_digits, "^(?:0+(?=[0-7])|F+(?=[89A-F]))", "")
-    return F.when(F.length(hex_digits) <= _WORD_DIGITS, one_word).otherwise(
-        bind(without_sign_padding, _two_word_digits)
-    )
+def _shifted(digits: Column, scale: Column, result_type: DecimalType) -> Column:
+    # Casting "<digits>E<exponent>" rounds exactly once; decimal division would round twice.
+    return F.concat(digits, F.lit("E"), (-scale).cast("string")).try_cast(result_type)
+
+
+def _one_word(hex_digits: Column) -> Column:
+    """A two's-complement integer of up to 64 bits as base-ten text."""
+    sign_digit = F.when(hex_digits >= "8", "F").otherwise("0")
+    return F.conv(F.lpad(hex_digits, _WORD_DIGITS, sign_digit), 16, -10)
 
 
-def _two_word_digits(hex_digits: Column) -> Column:
+def _two_words(hex_digits: Column) -> Column:
+    """Any two's-complement integer as base-ten text; null if that takes more than 38 digits."""
     # A negative x is read as -(~x + 1), so that no step is larger than the result.
     negative = hex_digits >= "8"
     inverted = F.translate(hex_digits, "0123456789ABCDEF", "FEDCBA9876543210")
-    padded = F.lpad(F.when(negative, inverted).otherwise(hex_digits), 2 * _WORD_DIGITS, "0")
-
-    def joined(words: Column) -> Column:
-        high, low = (
-            F.conv(F.substring(words, start, _WORD_DIGITS), 16, 10).cast(DecimalType(20, 0))
-            for start in (1, _WORD_DIGITS + 1)
-        )
-        size = F.try_add(F.try_multiply(high, F.lit(_WORD_RANGE)), low + negative.cast("int"))
-        return F.concat(F.when(negative, "-").otherwise(""), size.cast("string"))
-
-    return F.when(F.length(hex_digits) <= 2 * _WORD_DIGITS, bind(padded, joined))
-
-
-def _sign_extended(hex_digits: Column, width: int) -> Column:
-    return F.lpad(hex_digits, width, F.when(hex_digits >= "8", "F").otherwise("0"))
+    words = F.lpad(F.when(negative, inverted).otherwise(hex_digits), 2 * _WORD_DIGITS, "0")
+    high, low = (
+        F.conv(F.substring(words, start, _WORD_DIGITS), 16, 10).cast(DecimalType(20, 0))
+        for start in (1, _WORD_DIGITS + 1)
+    )
+    size = F.try_add(F.try_multiply(high, F.lit(_WORD_RANGE)), low + negative.cast("int"))
+    digits = F.concat(F.when(negative, "-").otherwise(""), size.cast("string"))
+    return F.when(F.length(hex_digits) <= 2 * _WORD_DIGITS, digits)

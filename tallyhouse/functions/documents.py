@@ -17,10 +17,9 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.functions.binding import bind
-from tallyhouse.functions.scalars import parse_date, parse_integer, parse_money
+from tallyhouse.functions.scalars import parse_date, parse_integer, parse_money, plain_money
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_document"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = rf'"{_STRING_BODY}"'
 # Everything up to the next scalar value, then that value: a string's body, or a bare literal.
@@ -36,17 +35,21 @@ _MAY_NOT_BE_A_STRING = r'^(?:[\[{]|-?[0-9]++\.|"-?Infinity)'
 def parse_object(document: Column, schema: StructType) -> Column:
     """The document as a struct, or null unless it is wholly one JSON object in valid UTF-8.
 
-    ``from_json`` alone ignores whatever follows the first value and salvages the start of a
-    broken one. Parsing ``[document, end mark]`` makes both fail.
+    ``from_json`` ignores whatever follows the first value, so the document is wrapped in one
+    that must be read to its end. It also salvages what it can after an error, be that a member
+    of another type or broken syntax; a second pass, over those rare documents only, tells which.
     """
-    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":true}}]'))
-    item_type = StructType([*schema, StructField(_END_MARK, BooleanType())])
+    wrapped = F.concat(F.lit('{"items":['), document, F.lit('],"end":true}'))
+    end_only = StructType().add("end", BooleanType())
+    wrapper = StructType([*end_only]).add("items", ArrayType(schema)).add("error", StringType())
 
-    def only_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+    def only_item(parsed: Column) -> Column:
+        sound = parsed["error"].isNull() | F.from_json(wrapped, end_only, _STRICT)["end"]
+        whole = parsed["end"] & (F.size(parsed["items"]) == 1) & sound
+        return F.when(whole, F.get(parsed["items"], 0))
 
-    items = F.from_json(marked, ArrayType(item_type), _STRICT)
-    return F.when(F.is_valid_utf8(document), bind(items, only_object))
+    options = {**_STRICT, "columnNameOfCorruptRecord": "error"}
+    return F.when(F.is_valid_utf8(document), bind(F.from_json(wrapped, wrapper, options), only_item))
 
 
 def tag_scalars(document: Column) -> Column:
@@ -65,34 +68,17 @@ def comparable(tagged_value: Column) -> Column:
     return F.coalesce(F.when(~tagged_value.startswith("="), container), tagged_value)
 
 
-def text_fields(*names: str) -> StructType:
-    """A schema that reads each member as text, whatever its JSON type."""
-    return StructType([StructField(name, StringType()) for name in names])
+def as_text(schema: StructType) -> StructType:
+    """A schema of the same shape that reads every scalar as text, whatever its JSON type."""
 
+    def loosened(data_type: DataType) -> DataType:
+        return as_text(data_type) if isinstance(data_type, StructType) else StringType()
 
-def read_value(text: Column, data_type: DataType, document: Column, path: str) -> Column:
-    """Convert the member at JSON ``path`` of ``document``, parsed as ``text``, to ``data_type``.
-
-    A scalar is read by its text, quoted or not, and is null if unreadable. Dates are the first
-    ten characters, and decimals are money. A struct is null only where the member is absent or
-    null; any other value that isn't an object gives a struct of nulls.
-    """
-    if isinstance(data_type, StructType):
-        members = F.from_json(text, text_fields(*data_type.names), _STRICT)
-        typed = bind(members, lambda parsed: read_struct(parsed, data_type, document, path))
-        return F.when(text.isNotNull(), typed)
-    if isinstance(data_type, DateType):
-        return parse_date(F.substring(text, 1, 10))
-    if isinstance(data_type, IntegralType):
-        return parse_integer(text, data_type)
-    if isinstance(data_type, DecimalType):
-        exact = _as_written(text, _MAY_HAVE_LOST_PLACES, document, path)
-        return bind(exact, parse_money).try_cast(data_type)
-    return _as_written(text, _MAY_NOT_BE_A_STRING, document, path).try_cast(data_type)
+    return StructType([StructField(field.name, loosened(field.dataType)) for field in schema])
 
 
 def read_struct(members: Column, schema: StructType, document: Column, path: str) -> Column:
-    """``read_value`` for each member of an object that was parsed with ``text_fields``."""
+    """``read_value`` for each member of an object that was parsed with ``as_text(schema)``."""
     return F.struct(
         *(
             read_value(members[f.name], f.dataType, document, f"{path}['{f.name}']").alias(f.name)
@@ -101,6 +87,27 @@ def read_struct(members: Column, schema: StructType, document: Column, path: str
     )
 
 
+def read_value(parsed: Column, data_type: DataType, document: Column, path: str) -> Column:
+    """Convert the member at JSON ``path`` of ``document``, ``parsed`` as text, to ``data_type``.
+
+    A scalar is read by its text, quoted or not, and is null if unreadable. Dates are the first
+    ten characters, and decimals are money. A struct is null only where the member is absent or
+    null; any other value that isn't an object gives a struct of nulls.
+    """
+    if isinstance(data_type, StructType):
+        nulls = F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in data_type))
+        members = F.when(parsed.isNotNull(), read_struct(parsed, data_type, document, path))
+        return members.when(F.get_json_object(document, path).isNotNull(), nulls)
+    if isinstance(data_type, DateType):
+        return parse_date(F.substring(parsed, 1, 10))
+    if isinstance(data_type, IntegralType):
+        return parse_integer(parsed, data_type)
+    if isinstance(data_type, DecimalType):
+        exact = _as_written(parsed, _MAY_HAVE_LOST_PLACES, document, path)
+        return F.coalesce(plain_money(parsed), bind(exact, parse_money)).try_cast(data_type)
+    return _as_written(parsed, _MAY_NOT_BE_A_STRING, document, path).try_cast(data_type)
+
+
 def _as_written(text: Column, doubtful: str, document: Column, path: str) -> Column:
     """The scalar's own spelling. Only the rare ``doubtful`` text is looked up a second time."""
     tagged = F.get_json_object(tag_scalars(document), path)

@@ -24,6 +24,7 @@ MONEY_TOTAL = DecimalType(38, 6)
 _BLANKS = "".join(map(chr, range(0x21)))
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_PLAIN_DECIMAL = rf"^-?[0-9]{{1,{MONEY_DIGITS}}}+(?:\.[0-9]{{1,6}}+0*+)?\z"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _DECIMAL = rf"^{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})?\z"
 # Zero with any exponent, or a vanishing exponent. A cast would expand the power of ten in full.
@@ -46,6 +47,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
+def plain_money(text: Column) -> Column:
+    """A shortcut for the usual case of ``parse_money``: no exponent, and nothing to round."""
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast(MONEY))
+
+
 def parse_money(text: Column) -> Column:
     """A decimal number under ``MONEY_LIMIT`` in size, rounded half away from zero to six places."""
 

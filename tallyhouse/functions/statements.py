@@ -16,6 +16,7 @@ from tallyhouse.functions.scalars import (
     parse_date,
     parse_integer,
     parse_money,
+    plain_money,
 )
 
 DEFAULT_TABLE = "test"
@@ -73,7 +74,7 @@ def read_values(values: Column) -> dict[str, Column]:
         "customer_code": F.replace(code, F.lit("''"), F.lit("'")),
         "entry_date": bind(day, parse_date),
         "volume": bind(volume, parse_integer),
-        "revenue": bind(revenue, parse_money),
+        "revenue": F.coalesce(plain_money(revenue), bind(revenue, parse_money)),
     }
 
 

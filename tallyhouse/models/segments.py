@@ -32,9 +32,9 @@ def segment_customers(notes: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     Volume and revenue enter as logarithms, or the largest customer would be a segment alone.
     """
     profiles = materialize(customer_profiles(notes), "profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     point = F.expr("array(ln(volume), log1p(greatest(revenue, 0)), cod_share)")
+    if not profiles.select(F.min(point) < F.max(point)).first()[0]:
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("point", array_to_vector(point))
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),

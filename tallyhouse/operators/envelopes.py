@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, MapType, StringType, StructType
 
 from tallyhouse.functions.documents import (
+    as_text,
     parse_object,
     read_struct,
     read_value,
     tag_scalars,
-    text_fields,
 )
 from tallyhouse.operators.evaluation import with_evaluated
 
@@ -31,7 +31,7 @@ def envelope_schema(image_type: DataType) -> StructType:
         StructType()
         .add("before", image_type)
         .add("after", image_type)
-        .add("source", text_fields("lsn", "ts_ms"))
+        .add("source", StructType().add("lsn", StringType()).add("ts_ms", StringType()))
         .add("op", StringType())
     )
     return StructType().add("payload", payload)
@@ -42,13 +42,14 @@ def decode_envelopes(messages: DataFrame, row_schema: StructType) -> DataFrame:
 
     Adds these columns:
 
-    * ``is_json``: the value is wholly one JSON object in UTF-8.
+    * ``defect``: why there is no image, or null. It is ``tombstone``, ``not_json`` (the value
+      isn't wholly one JSON object in UTF-8) or ``no_image``.
     * ``before``, ``after``: the images as ``row_schema``; an unreadable field is null.
     * ``kind``: ``insert``, ``update`` or ``delete`` by the images alone; null without an image.
     * ``op``: the operation that the message claims.
     * ``lsn``, ``committed_ms``: the position in the source's log, and the commit time.
     """
-    parsed = messages.withColumn("_envelope", _envelope(text_fields(*row_schema.names)))
+    parsed = messages.withColumn("_envelope", _envelope(as_text(row_schema)))
     return with_evaluated(parsed, _typed_columns(row_schema), keep=messages.columns)
 
 
@@ -96,22 +97,20 @@ def _typed_columns(row_schema: StructType) -> dict[str, Column]:
         members = F.col(f"_envelope.{path}")
         return F.when(members.isNotNull(), read_struct(members, row_schema, document, f"$.{path}"))
 
+    has_before, has_after = (F.col(f"_envelope.payload.{name}").isNotNull() for name in IMAGES)
+    kind = F.when(has_before & has_after, "update").when(has_after, "insert")
+    defect = F.when(document.isNull(), "tombstone").when(F.col("_envelope").isNull(), "not_json")
     return {
-        "is_json": F.col("_envelope").isNotNull(),
+        "defect": defect.when(~has_before & ~has_after, "no_image"),
+        "kind": kind.when(has_before, "delete"),
         "before": image("payload.before"),
         "after": image("payload.after"),
         "op": scalar("payload.op", StringType()),
         "lsn": scalar("payload.source.lsn", LongType()),
         "committed_ms": scalar("payload.source.ts_ms", LongType()),
-        "kind": _kind(*(F.col(f"_envelope.payload.{name}").isNotNull() for name in IMAGES)),
     }
 
 
-def _kind(has_before: Column, has_after: Column) -> Column:
-    kind = F.when(has_before & has_after, "update")
-    return kind.when(has_after, "insert").when(has_before, "delete")
-
-
 def _last_per_key(fields: Column) -> Column:
     """JSON may name a member twice, and Spark's parser then builds a map with both."""
     names = F.map_keys(fields)

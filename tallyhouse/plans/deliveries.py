@@ -8,19 +8,20 @@ from tallyhouse.jobs import text_files
 from tallyhouse.plans import inputs
 from tallyhouse.reports import deliveries
 from tallyhouse.sinks.targets import new_table
+from tallyhouse.sources.replay import read_as_text_files
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import scratch_folder
 
 
 def users_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed user table, loaded from text files with the bad lines set aside."""
-    lines = inputs.text_files(spark, data_dir, "user_lines")
+    lines = read_as_text_files(spark, data_dir, "user_lines")
     return text_files.load_records(lines, deliveries.USER, scratch_folder(spark, "users"))
 
 
 def products_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed product table, loaded from text files with the bad lines set aside."""
-    lines = inputs.text_files(spark, data_dir, "product_lines")
+    lines = read_as_text_files(spark, data_dir, "product_lines")
     return text_files.load_records(lines, deliveries.PRODUCT, scratch_folder(spark, "products"))
 
 

@@ -9,7 +9,7 @@ from tallyhouse.plans import inputs
 from tallyhouse.reports import names
 from tallyhouse.sinks.files import replace_days
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources.replay import replay_table
+from tallyhouse.sources.replay import read_as_text_files, replay_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming.counts import NAME_SIGHTINGS, start_name_counts
@@ -18,7 +18,7 @@ from tallyhouse.streaming.counts import NAME_SIGHTINGS, start_name_counts
 def name_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name job: count the names in text files, and replace the report table."""
     report = new_table(spark, "names", NAME_REPORT)
-    report_names(inputs.text_files(spark, data_dir, "name_lines"), report)
+    report_names(read_as_text_files(spark, data_dir, "name_lines"), report)
     return report.read()
 
 

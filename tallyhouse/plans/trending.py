@@ -8,14 +8,14 @@ from tallyhouse.jobs.text_files import report_trending
 from tallyhouse.plans import inputs
 from tallyhouse.reports import catalog, trending
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources.replay import replay_table, replay_text_files
+from tallyhouse.sources.replay import read_as_text_files, replay_table, replay_text_files
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming import counts
 
 
 def product_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trending job: validate three sets of text files, join them and count the wishes."""
-    files = inputs.deliveries(spark, data_dir, read=inputs.text_files)
+    files = inputs.deliveries(spark, data_dir, read=read_as_text_files)
     return report_trending(files, scratch_folder(spark, "trending"))
 
 

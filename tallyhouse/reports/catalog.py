@@ -26,7 +26,7 @@ def product_changes(messages: DataFrame) -> DataFrame:
     """The decoded messages that have an image and an id in each image, with ``product_id``."""
     return (
         decode_envelopes(messages, PRODUCT_ROW)
-        .where("kind IS NOT NULL")
+        .where("defect IS NULL")
         .where("(before IS NULL OR before.id IS NOT NULL) AND (after IS NULL OR after.id IS NOT NULL)")
         .withColumn("product_id", main_image()["id"])
     )

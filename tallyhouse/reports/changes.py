@@ -96,12 +96,10 @@ def _defect() -> Column:
         before, after = (F.col(i).isNotNull() & F.col(f"{i}.{field}").isNull() for i in IMAGES)
         return before | after
 
-    return (
-        F.when(F.col("msg_value").isNull(), "tombstone")
-        .when(~F.col("is_json"), "not_json")
-        .when(F.col("kind").isNull(), "no_image")
-        .when(lacks("customer_code"), "bad_customer")
+    bad_field = (
+        F.when(lacks("customer_code"), "bad_customer")
         .when(lacks("entry_date"), "bad_date")
         .when(lacks("amount"), "bad_amount")
         .when(lacks("vat"), "bad_vat")
     )
+    return F.coalesce("defect", bad_field)

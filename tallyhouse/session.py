@@ -40,3 +40,9 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose keys start with ``prefix``, without it."""
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}

@@ -52,7 +52,7 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def replace_days(rows: DataFrame, path: str, day: str) -> DataFrame:
     """Overwrite only the days that ``rows`` cover, and return a scan of the whole table.
 
-    Each task writes the days it holds, so a busy day is written by many.
+    Rows are rebalanced by day first: a quiet day becomes one file, and a busy one is split.
     """
     _overwrite_days(rows, path, day)
     return read_like(rows, path)
@@ -82,8 +82,8 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _overwrite_days(rows: DataFrame, path: str, day: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(day)
-    writer.parquet(path, mode="overwrite")
+    writer = rows.hint("rebalance", day).write.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(day).parquet(path, mode="overwrite")
 
 
 def _day_folders(rows: DataFrame, day: str) -> set[str]:

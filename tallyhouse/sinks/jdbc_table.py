@@ -11,6 +11,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import settings_under
 from tallyhouse.sinks.jdbc_sql import TableSql
 from tallyhouse.sinks.keyed import MAX_LABEL_LENGTH, TableLayout, checked_label
 
@@ -37,11 +38,7 @@ class Database:
         """
         if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
             return None
-        settings = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
+        settings = settings_under(spark, SETTINGS_PREFIX)
         connections = int(settings.pop("connections", cls.connections))
         return cls(spark, settings.pop("url"), settings, connections)
 

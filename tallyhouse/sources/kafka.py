@@ -11,6 +11,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import settings_under
+
+SCHEME = "kafka://"
+SETTINGS_PREFIX = "spark.tallyhouse.topic."
+
 _COLUMN_NAMES = {
     "key": "msg_key",
     "value": "msg_value",
@@ -32,6 +37,20 @@ class KafkaTopic:
     messages_per_task: int = 250_000
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_url(
+        cls, spark: SparkSession, url: str, messages_per_batch: int | None = None
+    ) -> KafkaTopic:
+        """The topic at ``kafka://HOST:PORT[,HOST:PORT...]/NAME``.
+
+        Any further connector option comes from a session setting ``spark.tallyhouse.topic.<name>``.
+        """
+        servers, _, name = url.removeprefix(SCHEME).partition("/")
+        if not servers or not name:
+            raise ValueError(f"expected {SCHEME}HOST:PORT/NAME, not {url!r}")
+        options = settings_under(spark, SETTINGS_PREFIX)
+        return cls(servers, name, messages_per_batch, extra_options=options)
+
     def options(self) -> dict[str, str]:
         """Connector options. The bound per task splits a hot partition over many tasks."""
         options = {

@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import SCHEMAS, read_table, spread_messages, table_path
-from tallyhouse.sources.text import follow_lines
+from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.storage import Folder, materialize, scratch_folder
 
 BATCHES = 3
+# The rows of a task are numbered from a multiple of this.
+_ROWS_PER_TASK = 2**33
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def follow_archive(
@@ -36,24 +39,24 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = B
     folder, files = table_path(data_dir, name), len(rows.inputFiles())
     if files < batches:
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
-        _cut(rows, batches * spark.sparkContext.defaultParallelism).parquet(folder)
+        per_file = _rows_per_file(rows, batches * spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
         files = len(Folder(spark, folder).entries())
     return follow_archive(spark, folder, SCHEMAS[name], math.ceil(files / batches))
 
 
-def restore_text_files(spark: SparkSession, data_dir: str, name: str, files: int = 1) -> str:
-    """Write an archived table of lines to at least ``files`` text files; return their folder."""
-    folder = f"{scratch_folder(spark, 'text')}/{name}"
-    _cut(read_table(spark, data_dir, name).select("line_text"), files).text(folder)
-    return folder
+def read_as_text_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An archived table of lines as a job gets them: read from text files."""
+    return read_lines(spark, _restore_text_files(spark, data_dir, name, 1), line_end="\n")
 
 
 def replay_text_files(
     spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES
 ) -> DataFrame:
     """An archived table of lines as a stream of text files, in about ``batches`` micro-batches."""
-    folder = restore_text_files(spark, data_dir, name, batches)
-    return follow_lines(spark, folder, math.ceil(len(Folder(spark, folder).entries()) / batches))
+    folder = _restore_text_files(spark, data_dir, name, batches)
+    files_per_batch = math.ceil(len(Folder(spark, folder).entries()) / batches)
+    return follow_lines(spark, folder, files_per_batch, line_end="\n")
 
 
 def deliver_in_turn(portions: Sequence[DataFrame]) -> Iterator[DataFrame]:
@@ -95,8 +98,18 @@ def _time_cuts(messages: DataFrame, count: int) -> list[float]:
     return seconds.approxQuantile("second", [at / count for at in range(1, count)], 0.01)
 
 
-def _cut(rows: DataFrame, files: int) -> DataFrameWriter:
-    """A writer that starts a new file often enough to make ``files`` of them, without a shuffle."""
-    if files == 1:
-        return rows.write
-    return rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files))
+def _restore_text_files(spark: SparkSession, data_dir: str, name: str, files: int) -> str:
+    lines = read_table(spark, data_dir, name).select("line_text")
+    folder = f"{scratch_folder(spark, 'text')}/{name}"
+    per_file = _rows_per_file(lines, files)
+    # A reader drops a byte order mark that opens a file, so a line that has its own needs two.
+    starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % per_file == 0
+    needs_mark = starts_file & F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    marked = lines.select(F.concat_ws("", F.when(needs_mark, _BYTE_ORDER_MARK), "line_text"))
+    marked.write.option("maxRecordsPerFile", per_file).text(folder)
+    return folder
+
+
+def _rows_per_file(rows: DataFrame, files: int) -> int:
+    """How often a writer must start a new file to make ``files`` of them without a shuffle."""
+    return max(1, math.ceil(rows.count() / files)) if files > 1 else _ROWS_PER_TASK

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of a file, or of the files in and below a folder."""
-    return _as_lines(spark.read.text(path, recursiveFileLookup=True))
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """All lines of a file, or of the files in and below a folder; by default any ending counts."""
+    return _as_lines(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
 
 
-def follow_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def follow_lines(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    line_end: str | None = None,
+) -> DataFrame:
     """A stream of the lines of the files that are, or later appear, in and below a folder."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(folder, recursiveFileLookup=True))
+    return _as_lines(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        # Spark gives the name as it appears in a URI, where a plus sign stands for itself.
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.col("_metadata.file_modification_time").alias("file_ts"),
         F.col("value").alias("line_text"),
     )

@@ -15,7 +15,7 @@ from tests.helpers import arrow_table, at, encoded, envelope, epoch_ms, message,
 
 CODES = ["A", "A", "A", "a", "A ", " A", "", "O'B", "null", "Đ\U0001f69a", "x" * 36, "two\nlines"]
 DAYS = ["2024-03-01", "2024-03-01", "2024-02-29", "2023-12-31", "1500-01-01", "9999-12-01"]
-BAD_NUMBERS = ["", "0", "-1", "-0", "1.0", "3e1", "x", "2147483648", " 4", "٣", "1 2", '"5"']
+BAD_NUMBERS = ["", "0", "-1", "-0", "1.0", "3e1", "x", "2147483648", "\xa04", "٣", "1 2", '"5"']
 JUNK = [
     None,
     b"",
@@ -96,14 +96,15 @@ def build(seed: int = 1) -> dict[str, list]:
         return rng.choice(["{}", "{}", "{}", " {} ", "+{}", "00{}", "\t{}\x01"]).format(value)
 
     def record(ids: int, limit: int) -> str:
-        name = rng.choice(["Ann", "ann", " Bo  Bo ", "", " ", '"C"', "￮", "\U0001f600"])
+        name = rng.choice(["Ann", "ann", " Bo  Bo ", "", "\xa0", '"C"', "\N{HALFWIDTH WHITE CIRCLE}", "\U0001f600"])
         return f"{number(ids)},{name},{number(limit)}" + rng.choice(["", "", ",", ",extra"])
 
     odd_lines = ["", ",,,", "7", "7,", "id,name,age", "2147483647,2147483647,2147483647"]
     copied = [f"{user},{product}" for user in (50, 51, 52) for product in range(1, 9)]
     path = [f"{100 + step},{100 + step + side}" for step in range(12) for side in (0, 1)]
-    spellings = ["Zoë", "Zoë", "ZOË", " zoë\t", "A  B", "a\tb", " ", "\t", "İ", "i̇"]
-    spellings += ["ΟΔΟΣ", "οδος", "￮", "\U0001f600", "x" * 3000, *"abcdefghijklmnop"]
+    spellings = ["Zoë", "Zoe\N{COMBINING DIAERESIS}", "ZOË", " zoë\t", "A  B", "a\tb", " ", "\t"]
+    spellings += ["İ", "İ".lower()]
+    spellings += ["ΟΔΟΣ", "οδος", "\N{HALFWIDTH WHITE CIRCLE}", "\U0001f600", "x" * 3000, *"abcdefghijklmnop"]
     shapes = ['1 "{}"', '1 "{}"', '"{}', '2 "{}"x"', '"" {}', "{}", ""]
     return {
         "user_lines": _filed(rng, odd_lines + [record(25, 60) for _ in range(70)]),

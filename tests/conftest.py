@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sinks.folder_table import FolderTable
+from tallyhouse.sinks.jdbc_table import Database, JdbcTable
 from tests import awkward_tables
 
 
@@ -40,3 +43,24 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """A new Derby database inside this JVM. It has no server and opens no port."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return Database(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, connections=2)
+
+
+@pytest.fixture
+def folder_table(spark, tmp_path):
+    """A function that makes a new folder table of a layout."""
+    return lambda layout: FolderTable(spark, str(tmp_path / uuid.uuid4().hex), layout)
+
+
+@pytest.fixture(params=["folder", "database"])
+def keyed_table(request, folder_table, database):
+    """Like ``folder_table``, once for each kind of keyed table."""
+    if request.param == "folder":
+        return folder_table
+    return lambda layout: JdbcTable(database, f"t{uuid.uuid4().hex}", layout)
