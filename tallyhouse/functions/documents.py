@@ -1,25 +1,36 @@
-"""Strict JSON reading in which one odd field never spoils its neighbours."""
+"""Strict JSON reading in which one odd field never spoils its neighbours.
+
+A scalar is read by its text, quoted or not, and is null if that is unreadable as its type.
+Nearly every document spells its scalars as their types suggest, and ``read_regular`` reads those
+in a single pass. ``read_by_text`` gives the same answer for any document, at several times the
+cost, and is meant for the rest.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
-    DateType,
     DecimalType,
-    IntegralType,
+    DoubleType,
+    IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
 )
 
 from tallyhouse.functions.binding import bind
-from tallyhouse.functions.scalars import parse_date, parse_integer, parse_money, plain_money
+from tallyhouse.functions.scalars import parse_integer, parse_money
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_SCALARS = (StringType, IntegerType, LongType, DoubleType, BooleanType)
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = rf'"{_STRING_BODY}"'
 # Everything up to the next scalar value, then that value: a string's body, or a bare literal.
@@ -27,29 +38,79 @@ _NEXT_SCALAR = (
     rf'\G((?:[^"0-9tf-]++|{_STRING}(?=\s*+:))*+)(?:"({_STRING_BODY})"|(true|false|[0-9.eE+-]++))'
 )
 _NULL_MEMBER_OR_COMMA = rf"{_STRING}:null|,|({_STRING})"
-# Asked for text, Spark's parser passes fractions through a double and prints containers as JSON.
-_MAY_HAVE_LOST_PLACES = r"E|\.[0-9]{7}"
-_MAY_NOT_BE_A_STRING = r'^(?:[\[{]|-?[0-9]++\.|"-?Infinity)'
+# Asked for text, Spark's parser respells fractions and -0, and prints containers as JSON.
+_MAY_BE_RESPELLED = r'(?m)^(?:[\[{]|-?[0-9]++\.|0$|"-?Infinity)'
+# A member whose number would be respelled, or whose string could pass for a container.
+_NEEDS_TAGS = r':\s*+(?:-0|-?[0-9]++[.eE]|"[\[{\\])'
 
 
 def parse_object(document: Column, schema: StructType) -> Column:
-    """The document as a struct, or null unless it is wholly one JSON object in valid UTF-8.
+    """The document as a struct, if it is wholly one UTF-8 JSON object with members of those types.
 
     ``from_json`` ignores whatever follows the first value, so the document is wrapped in one
-    that must be read to its end. It also salvages what it can after an error, be that a member
-    of another type or broken syntax; a second pass, over those rare documents only, tells which.
+    that must be read to its end.
     """
     wrapped = F.concat(F.lit('{"items":['), document, F.lit('],"end":true}'))
-    end_only = StructType().add("end", BooleanType())
-    wrapper = StructType([*end_only]).add("items", ArrayType(schema)).add("error", StringType())
+    wrapper = StructType().add("items", ArrayType(schema)).add("end", "boolean")
+    options = {**_STRICT, "columnNameOfCorruptRecord": "error"}
 
     def only_item(parsed: Column) -> Column:
-        sound = parsed["error"].isNull() | F.from_json(wrapped, end_only, _STRICT)["end"]
-        whole = parsed["end"] & (F.size(parsed["items"]) == 1) & sound
+        whole = parsed["error"].isNull() & parsed["end"] & (F.size(parsed["items"]) == 1)
         return F.when(whole, F.get(parsed["items"], 0))
 
-    options = {**_STRICT, "columnNameOfCorruptRecord": "error"}
-    return F.when(F.is_valid_utf8(document), bind(F.from_json(wrapped, wrapper, options), only_item))
+    parsed = F.from_json(wrapped, wrapper.add("error", "string"), options)
+    return F.when(F.is_valid_utf8(document), bind(parsed, only_item))
+
+
+def is_object(document: Column) -> Column:
+    """Whether the document is wholly one JSON object in valid UTF-8."""
+    return parse_object(document, StructType()).isNotNull()
+
+
+def read_regular(document: Column, schema: StructType) -> Column:
+    """The document as ``schema``, or null if anything in it calls for ``read_by_text``.
+
+    The schema holds structs, strings, integers, doubles, booleans and decimals. A decimal stands
+    for money, of which whole amounts are regular.
+    """
+
+    def as_sent(data_type: DataType) -> DataType:
+        if not isinstance(data_type, (*_JSON_SCALARS, DecimalType)):
+            raise TypeError(f"JSON has no {data_type.simpleString()}; declare the field as a string")
+        return LongType() if isinstance(data_type, DecimalType) else data_type
+
+    def unless_respelled(parsed: Column) -> Column:
+        strings = F.concat_ws("\n", *_strings(parsed, schema))
+        return F.when(~strings.rlike(_MAY_BE_RESPELLED), parsed.try_cast(schema))
+
+    return bind(parse_object(document, _with_scalars(schema, as_sent)), unless_respelled)
+
+
+def parse_tagged(document: Column, schema: StructType) -> Column:
+    """Any JSON object in the shape of ``schema``, with tagged text for every scalar; else null."""
+    as_text = _with_scalars(schema, lambda _: StringType())
+    return F.when(is_object(document), F.from_json(tag_scalars(document), as_text))
+
+
+def read_by_text(tagged: Column, data_type: DataType, document: Column, path: str) -> Column:
+    """Convert a member of ``parse_tagged``, the one at JSON ``path``, to ``data_type``.
+
+    A struct is null only where the member is absent or null. Any other value that isn't an
+    object gives a struct of nulls.
+    """
+    if isinstance(data_type, StructType):
+        members = (
+            read_by_text(tagged[f.name], f.dataType, document, f"{path}['{f.name}']").alias(f.name)
+            for f in data_type
+        )
+        present = tagged.isNotNull() | F.get_json_object(document, path).isNotNull()
+        return F.when(present, F.struct(*members))
+    text = F.get(F.split(tagged, "^=", 2), 1)
+    if isinstance(data_type, (IntegerType, LongType)):
+        return parse_integer(text, data_type)
+    if isinstance(data_type, DecimalType):
+        return bind(text, parse_money).try_cast(data_type)
+    return text.try_cast(data_type)
 
 
 def tag_scalars(document: Column) -> Column:
@@ -61,6 +122,18 @@ def tag_scalars(document: Column) -> Column:
     return F.regexp_replace(document, _NEXT_SCALAR, '$1"=$2$3"')
 
 
+def tag_if_needed(document: Column) -> Column:
+    """``tag_scalars`` for the few documents whose members can't be told apart by their text."""
+    return F.when(document.rlike(_NEEDS_TAGS), tag_scalars(document)).otherwise(document)
+
+
+def same_value(left: Column, right: Column) -> Column:
+    """Whether two members of one ``tag_if_needed`` document, parsed as text, are equal."""
+    containers = left.rlike(r"^[\[{]") & right.rlike(r"^[\[{]")
+    alike = containers & (comparable(tag_scalars(left)) == comparable(tag_scalars(right)))
+    return left.eqNullSafe(right) | alike.eqNullSafe(True)
+
+
 def comparable(tagged_value: Column) -> Column:
     """A form of a tagged value that ignores the order of members, and members that are null."""
     sorted_members = F.to_json(F.try_parse_json(tagged_value))
@@ -68,48 +141,18 @@ def comparable(tagged_value: Column) -> Column:
     return F.coalesce(F.when(~tagged_value.startswith("="), container), tagged_value)
 
 
-def as_text(schema: StructType) -> StructType:
-    """A schema of the same shape that reads every scalar as text, whatever its JSON type."""
-
-    def loosened(data_type: DataType) -> DataType:
-        return as_text(data_type) if isinstance(data_type, StructType) else StringType()
+def _with_scalars(schema: StructType, replacement: Callable[[DataType], DataType]) -> StructType:
+    def replaced(data_type: DataType) -> DataType:
+        if isinstance(data_type, StructType):
+            return _with_scalars(data_type, replacement)
+        return replacement(data_type)
 
-    return StructType([StructField(field.name, loosened(field.dataType)) for field in schema])
-
-
-def read_struct(members: Column, schema: StructType, document: Column, path: str) -> Column:
-    """``read_value`` for each member of an object that was parsed with ``as_text(schema)``."""
-    return F.struct(
-        *(
-            read_value(members[f.name], f.dataType, document, f"{path}['{f.name}']").alias(f.name)
-            for f in schema
-        )
-    )
-
-
-def read_value(parsed: Column, data_type: DataType, document: Column, path: str) -> Column:
-    """Convert the member at JSON ``path`` of ``document``, ``parsed`` as text, to ``data_type``.
-
-    A scalar is read by its text, quoted or not, and is null if unreadable. Dates are the first
-    ten characters, and decimals are money. A struct is null only where the member is absent or
-    null; any other value that isn't an object gives a struct of nulls.
-    """
-    if isinstance(data_type, StructType):
-        nulls = F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in data_type))
-        members = F.when(parsed.isNotNull(), read_struct(parsed, data_type, document, path))
-        return members.when(F.get_json_object(document, path).isNotNull(), nulls)
-    if isinstance(data_type, DateType):
-        return parse_date(F.substring(parsed, 1, 10))
-    if isinstance(data_type, IntegralType):
-        return parse_integer(parsed, data_type)
-    if isinstance(data_type, DecimalType):
-        exact = _as_written(parsed, _MAY_HAVE_LOST_PLACES, document, path)
-        return F.coalesce(plain_money(parsed), bind(exact, parse_money)).try_cast(data_type)
-    return _as_written(parsed, _MAY_NOT_BE_A_STRING, document, path).try_cast(data_type)
+    return StructType([StructField(field.name, replaced(field.dataType)) for field in schema])
 
 
-def _as_written(text: Column, doubtful: str, document: Column, path: str) -> Column:
-    """The scalar's own spelling. Only the rare ``doubtful`` text is looked up a second time."""
-    tagged = F.get_json_object(tag_scalars(document), path)
-    scalar_or_null = F.get(F.split(tagged, "^=", 2), 1)
-    return F.when(text.rlike(doubtful), scalar_or_null).otherwise(text)
+def _strings(value: Column, data_type: DataType) -> Iterator[Column]:
+    if isinstance(data_type, StringType):
+        yield value
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _strings(value[field.name], field.dataType)

@@ -7,23 +7,31 @@ skipped by the parser.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, LongType, MapType, StringType, StructField, StructType
 
+from tallyhouse.functions.binding import bind
 from tallyhouse.functions.documents import (
-    as_text,
+    is_object,
     parse_object,
-    read_struct,
-    read_value,
-    tag_scalars,
+    parse_tagged,
+    read_by_text,
+    read_regular,
 )
 from tallyhouse.operators.evaluation import with_evaluated
 
 IMAGES = ("before", "after")
 
+_HAS_BEFORE, _HAS_AFTER = (f"_payload.{image} IS NOT NULL" for image in IMAGES)
+_DEFECT = f"""CASE WHEN msg_value IS NULL THEN 'tombstone' WHEN _payload IS NULL THEN 'not_json'
+    WHEN NOT ({_HAS_BEFORE} OR {_HAS_AFTER}) THEN 'no_image' END"""
+_KIND = f"""CASE WHEN {_HAS_BEFORE} AND {_HAS_AFTER} THEN 'update'
+    WHEN {_HAS_AFTER} THEN 'insert' WHEN {_HAS_BEFORE} THEN 'delete' END"""
+
 
 def envelope_schema(image_type: DataType) -> StructType:
     """The parts of an envelope that are read, around images of the given type."""
@@ -31,38 +39,59 @@ def envelope_schema(image_type: DataType) -> StructType:
         StructType()
         .add("before", image_type)
         .add("after", image_type)
-        .add("source", StructType().add("lsn", StringType()).add("ts_ms", StringType()))
+        .add("source", StructType().add("lsn", LongType()).add("ts_ms", LongType()))
         .add("op", StringType())
     )
     return StructType().add("payload", payload)
 
 
-def decode_envelopes(messages: DataFrame, row_schema: StructType) -> DataFrame:
-    """Parse each ``msg_value`` once. No message is dropped, and none can fail the job.
+def decode_envelopes(
+    messages: DataFrame,
+    row_schema: StructType,
+    read_image: Callable[[str], Column] = F.col,
+) -> DataFrame:
+    """Parse each ``msg_value``. No message is dropped, and none can fail the job.
 
     Adds these columns:
 
     * ``defect``: why there is no image, or null. It is ``tombstone``, ``not_json`` (the value
       isn't wholly one JSON object in UTF-8) or ``no_image``.
-    * ``before``, ``after``: the images as ``row_schema``; an unreadable field is null.
     * ``kind``: ``insert``, ``update`` or ``delete`` by the images alone; null without an image.
+    * ``before``, ``after``: the images as ``row_schema``, an unreadable field being null; or what
+      ``read_image`` makes of each, given its column's name.
     * ``op``: the operation that the message claims.
     * ``lsn``, ``committed_ms``: the position in the source's log, and the commit time.
     """
-    parsed = messages.withColumn("_envelope", _envelope(as_text(row_schema)))
-    return with_evaluated(parsed, _typed_columns(row_schema), keep=messages.columns)
-
+    columns = {
+        "defect": F.expr(_DEFECT),
+        "kind": F.expr(_KIND),
+        **{image: read_image(f"_payload.{image}") for image in IMAGES},
+        "op": F.col("_payload.op"),
+        "lsn": F.col("_payload.source.lsn"),
+        "committed_ms": F.col("_payload.source.ts_ms"),
+    }
+    parsed = messages.withColumn("_payload", _payload(row_schema))
+    return with_evaluated(parsed, columns, keep=messages.columns)
 
-def decode_all_fields(messages: DataFrame, exact_text: bool = False) -> DataFrame:
-    """Add ``before`` and ``after`` as maps from every field, known or not, to its value's text.
 
-    With ``exact_text`` the values are tagged (see ``tag_scalars``) so that they can be compared;
-    the messages must then be known to hold valid JSON.
-    """
+def all_fields(document: Column) -> Column:
+    """An envelope's images as maps from every field, known or not, to its value's text."""
     fields = MapType(StringType(), StringType())
-    parsed = messages.withColumn("_envelope", _envelope(fields, exact_text))
-    images = {image: _last_per_key(F.col(f"_envelope.payload.{image}")) for image in IMAGES}
-    return with_evaluated(parsed, images, keep=messages.columns)
+    schema = StructType().add("payload", StructType([StructField(i, fields) for i in IMAGES]))
+    salvaged = F.when(is_object(document), F.from_json(document, schema))
+    return F.coalesce(parse_object(document, schema), salvaged)["payload"]
+
+
+def last_per_key(fields: Column) -> Column:
+    """JSON may name a member twice, and Spark's parser then builds a map with both."""
+    names = F.map_keys(fields)
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
+
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    deduplicated = F.map_from_entries(F.filter(F.map_entries(fields), is_last))
+    return F.when(repeats, deduplicated).otherwise(fields)
 
 
 def main_image() -> Column:
@@ -70,54 +99,27 @@ def main_image() -> Column:
     return F.coalesce("after", "before")
 
 
-def explode_images(changes: DataFrame, *kept: Column | str) -> DataFrame:
+def explode_images(changes: DataFrame, *kept: str) -> DataFrame:
     """One row per image: the ``kept`` columns, ``image`` (its name) and the image's fields."""
-    both = F.array(*(F.struct(F.lit(i).alias("image"), F.col(i).alias("_row")) for i in IMAGES))
-    images = changes.select(*kept, F.inline(both)).where("_row IS NOT NULL")
-    return images.select("*", "_row.*").drop("_row")
+    both = ", ".join(f"struct('{image}' AS image, {image} AS _row)" for image in IMAGES)
+    images = changes.selectExpr(*kept, f"inline(array({both}))").where("_row IS NOT NULL")
+    return images.selectExpr(*kept, "image", "_row.*")
 
 
-# Building the expressions below takes hundreds of calls into the JVM, so it is done once per type.
+# Building this expression takes hundreds of calls into the JVM, so it is done once per row type.
 @cache
-def _envelope(image_type: DataType, exact_text: bool = False) -> Column:
-    document = F.col("msg_value").cast("string")
-    if exact_text:
-        document = tag_scalars(document)
-    return parse_object(document, envelope_schema(image_type))
-
+def _payload(row_schema: StructType) -> Column:
+    """The typed payload of ``msg_value``; null only if that isn't a JSON object."""
+    document, schema = F.col("msg_value").cast("string"), envelope_schema(row_schema)
 
-@cache
-def _typed_columns(row_schema: StructType) -> dict[str, Column]:
-    document = F.col("msg_value").cast("string")
-
-    def scalar(path: str, data_type: DataType) -> Column:
-        return read_value(F.col(f"_envelope.{path}"), data_type, document, f"$.{path}")
-
-    def image(path: str) -> Column:
-        members = F.col(f"_envelope.{path}")
-        return F.when(members.isNotNull(), read_struct(members, row_schema, document, f"$.{path}"))
-
-    has_before, has_after = (F.col(f"_envelope.payload.{name}").isNotNull() for name in IMAGES)
-    kind = F.when(has_before & has_after, "update").when(has_after, "insert")
-    defect = F.when(document.isNull(), "tombstone").when(F.col("_envelope").isNull(), "not_json")
-    return {
-        "defect": defect.when(~has_before & ~has_after, "no_image"),
-        "kind": kind.when(has_before, "delete"),
-        "before": image("payload.before"),
-        "after": image("payload.after"),
-        "op": scalar("payload.op", StringType()),
-        "lsn": scalar("payload.source.lsn", LongType()),
-        "committed_ms": scalar("payload.source.ts_ms", LongType()),
-    }
+    def member(payload: Column, field: StructField) -> Column:
+        tagged = payload[field.name]
+        value = read_by_text(tagged, field.dataType, document, f"$.payload.{field.name}")
+        return F.when(tagged.isNotNull(), value).alias(field.name)
 
+    def by_text(envelope: Column) -> Column:
+        members = (member(envelope["payload"], field) for field in schema["payload"].dataType)
+        return F.when(envelope.isNotNull(), F.struct(*members))
 
-def _last_per_key(fields: Column) -> Column:
-    """JSON may name a member twice, and Spark's parser then builds a map with both."""
-    names = F.map_keys(fields)
-
-    def is_last(entry: Column, at: Column) -> Column:
-        return ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
-
-    repeats = F.size(F.array_distinct(names)) < F.size(names)
-    deduplicated = F.map_from_entries(F.filter(F.map_entries(fields), is_last))
-    return F.when(repeats, deduplicated).otherwise(fields)
+    regular = read_regular(document, schema)["payload"]
+    return F.coalesce(regular, bind(parse_tagged(document, schema), by_text))

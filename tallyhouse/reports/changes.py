@@ -7,17 +7,16 @@ image: it is well-formed, yet a ledger can't tell which values to take back.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyhouse.functions.decimals import VARIABLE_SCALE_DECIMAL, decode_decimal
-from tallyhouse.functions.scalars import MONEY, MONEY_TOTAL
+from tallyhouse.functions.scalars import MONEY, MONEY_TOTAL, parse_date
 from tallyhouse.functions.statements import MAX_CODE_LENGTH
 from tallyhouse.operators.envelopes import IMAGES, decode_envelopes, main_image
-from tallyhouse.operators.evaluation import with_evaluated
 from tallyhouse.sources.tables import MESSAGE_ID
 
 # The source table's columns for note id, customer code, entry time, amount with VAT, and VAT.
@@ -25,7 +24,7 @@ NOTE_ROW = (
     StructType()
     .add("id_phieugui", LongType())
     .add("ma_khgui", StringType())
-    .add("ngay_nhap_may", DateType())
+    .add("ngay_nhap_may", StringType())
     .add("tong_tien", MONEY)
     .add("tong_vat", VARIABLE_SCALE_DECIMAL)
 )
@@ -38,10 +37,8 @@ def decode_changes(messages: DataFrame, extra_fields: tuple[StructField, ...] =
     ``extra_fields``. ``defect`` says why a message isn't well-formed, and is null if it is;
     ``incomplete`` marks the incomplete updates.
     """
-    envelopes = decode_envelopes(messages, StructType([*NOTE_ROW, *extra_fields]))
-    notes = {image: _note(image, extra_fields) for image in IMAGES}
-    others = [name for name in envelopes.columns if name not in IMAGES]
-    return with_evaluated(envelopes, notes, keep=others).withColumns(
+    row_schema = StructType([*NOTE_ROW, *extra_fields])
+    return decode_envelopes(messages, row_schema, partial(_note, extra_fields)).withColumns(
         {"defect": _defect(), "incomplete": F.expr("op <=> 'u' AND before IS NULL")}
     )
 
@@ -76,13 +73,13 @@ def change_table(changes: DataFrame) -> DataFrame:
 
 
 @cache
-def _note(image: str, extra_fields: tuple[StructField, ...]) -> Column:
+def _note(extra_fields: tuple[StructField, ...], image: str) -> Column:
     raw = F.col(image)
     code, vat = raw["ma_khgui"], raw["tong_vat"]
     note = F.struct(
         raw["id_phieugui"].alias("note_id"),
         F.when(F.length(code) <= MAX_CODE_LENGTH, code).alias("customer_code"),
-        raw["ngay_nhap_may"].alias("entry_date"),
+        parse_date(F.substring(raw["ngay_nhap_may"], 1, 10)).alias("entry_date"),
         raw["tong_tien"].alias("amount"),
         F.when(vat.isNull(), 0).otherwise(decode_decimal(vat, MONEY)).alias("vat"),
         *(raw[field.name].alias(field.name) for field in extra_fields),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -11,11 +11,13 @@ from tallyhouse.functions.decimals import (
     decode_decimal,
     decode_decimal_as_written,
 )
-from tallyhouse.functions.documents import comparable
+from tallyhouse.functions.documents import same_value, tag_if_needed
 from tallyhouse.operators.envelopes import (
-    decode_all_fields,
+    IMAGES,
+    all_fields,
     decode_envelopes,
     explode_images,
+    last_per_key,
     main_image,
 )
 from tallyhouse.operators.evaluation import with_evaluated
@@ -65,15 +67,17 @@ def vat_as_written(messages: DataFrame) -> DataFrame:
 
 def changed_fields(changes: DataFrame) -> DataFrame:
     """For every field, the well-formed updates that change it, and those that change only it."""
-
-    def differs(_: Column, old: Column, new: Column) -> Column:
-        return ~old.eqNullSafe(new) & ~comparable(old).eqNullSafe(comparable(new))
-
-    updates = well_formed(changes).where("kind = 'update'").select("msg_value")
-    compared = F.map_zip_with("before", "after", differs)
-    fields = F.map_keys(F.map_filter(compared, lambda _, changed: changed))
+    updates = (
+        well_formed(changes)
+        .where("kind = 'update'")
+        .select(tag_if_needed(F.col("msg_value").cast("string")).alias("document"))
+        .select(all_fields(F.col("document")).alias("images"))
+    )
+    before, after = (last_per_key(F.col(f"images.{image}")) for image in IMAGES)
+    compared = F.map_zip_with(before, after, lambda _, old, new: same_value(old, new))
+    fields = F.map_keys(F.map_filter(compared, lambda _, same: ~same))
     return (
-        with_evaluated(decode_all_fields(updates, exact_text=True), {"fields": fields}, keep=[])
+        with_evaluated(updates, {"fields": fields}, keep=[])
         .selectExpr("explode(fields) AS field", "size(fields) = 1 AS alone")
         .groupBy("field")
         .agg(F.count("*").alias("updates"), F.count_if("alone").alias("sole_updates"))
@@ -82,11 +86,9 @@ def changed_fields(changes: DataFrame) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """For each day and field, the main images in which it is filled, null and absent."""
-    images = (
-        decode_all_fields(messages)
-        .select(window_day(), main_image().alias("image"))
-        .where("image IS NOT NULL")
-    )
+    parsed = messages.select(window_day(), all_fields(F.col("msg_value").cast("string")).alias("i"))
+    main = last_per_key(F.coalesce("i.after", "i.before"))
+    images = with_evaluated(parsed, {"image": main}, keep=["window_day"]).where("image IS NOT NULL")
     # Every image, even an empty one, has exactly one first row: counting those counts the images.
     counts = (
         images.select("window_day", F.posexplode_outer("image").alias("at", "field", "value"))

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
-from tallyhouse.operators.envelopes import decode_all_fields, decode_envelopes
+from tallyhouse.operators.envelopes import all_fields, decode_envelopes, last_per_key
 from tallyhouse.reports.changes import decode_changes
 from tallyhouse.reports.feed_content import changed_fields, field_profile
 from tallyhouse.reports.ledger import GROSS, NET, REPORT_KEY, totals
@@ -143,5 +143,6 @@ def test_fields_are_compared_by_text_and_structure(spark):
 
 def test_the_last_of_a_repeated_member_counts(spark):
     messages = topic(spark, b'{"payload":{"after":{"a":1,"b":2,"a":null}}}', b'{"payload":{"after":{}}}')
-    assert decode_all_fields(messages).orderBy("msg_offset").first()["after"] == {"a": None, "b": "2"}
+    after = last_per_key(all_fields(messages["msg_value"].cast("string"))["after"])
+    assert messages.orderBy("msg_offset").select(after).first()[0] == {"a": None, "b": "2"}
     assert rows_of(field_profile(messages)) == [(START.date(), "a", 0, 1, 1), (START.date(), "b", 1, 0, 1)]
