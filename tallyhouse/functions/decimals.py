@@ -19,6 +19,8 @@ VARIABLE_SCALE_DECIMAL = StructType().add("scale", IntegerType()).add("value", S
 FINE_DECIMAL = DecimalType(38, 18)
 
 _BASE64 = r"^[A-Za-z0-9+/]++={0,2}\z"
+# At most six bytes, the first of them without the sign bit.
+_SMALL_BASE64 = r"^[A-Za-f][A-Za-z0-9+/]{1,7}+={0,2}\z"
 _WORD_DIGITS = 16
 _WORD_RANGE = Decimal(2**64)
 # From this scale on, even 38 digits round to zero in every Spark decimal type.
@@ -32,11 +34,16 @@ def decode_decimal(number: Column, result_type: DecimalType = FINE_DECIMAL) -> C
     most 38 digits and the number is under 10^20 in size.
     """
     text, scale = number["value"], number["scale"]
-    size, raw = F.octet_length(text), F.unbase64(text)
-    # Nearly all values have at most six bytes and no negative scale, and so need no range checks.
-    usual = F.when((size <= 8) & scale.between(0, 38), _shifted(_one_word(F.hex(raw)), scale, result_type))
-    is_base64 = (size % 4 == 0) & text.rlike(_BASE64)
-    return F.when(is_base64, usual.otherwise(_scaled(raw, scale, result_type)))
+    raw, places = F.unbase64(text), result_type.scale
+    # Nearly all values are small enough to need neither rounding nor range checks.
+    is_small = text.rlike(_SMALL_BASE64) & scale.between(0, places)
+    units = F.expr(f"array({', '.join(f'1E-{place}BD' for place in range(places + 1))})")
+    small = F.conv(F.hex(raw), 16, 10).cast("bigint").cast(DecimalType(15)) * F.get(units, scale)
+    return (
+        F.when(F.octet_length(text) % 4 != 0, None)
+        .when(is_small, small.cast(result_type))
+        .when(text.rlike(_BASE64), _scaled(raw, scale, result_type))
+    )
 
 
 def decode_decimal_as_written(number: Column, result_type: DecimalType = FINE_DECIMAL) -> Column:
@@ -54,25 +61,16 @@ def _scaled(raw: Column, scale: Column, result_type: DecimalType) -> Column:
     def within_limit(digits: Column) -> Column:
         significant_digits = F.length(F.btrim(digits, F.lit("-")))
         fits = (digits == "0") | (significant_digits - MONEY_DIGITS <= scale)
-        return F.when(scale.isNotNull() & fits, _shifted(digits, clamped, result_type))
+        # Casting "<digits>E<exponent>" rounds exactly once; decimal division would round twice.
+        shifted = F.concat(digits, F.lit("E"), (-clamped).cast("string")).try_cast(result_type)
+        return F.when(scale.isNotNull() & fits, shifted)
 
     without_sign_padding = F.regexp_replace(F.hex(raw), "^(?:0+(?=[0-7])|F+(?=[89A-F]))", "")
-    return bind(bind(without_sign_padding, _two_words), within_limit)
-
-
-def _shifted(digits: Column, scale: Column, result_type: DecimalType) -> Column:
-    # Casting "<digits>E<exponent>" rounds exactly once; decimal division would round twice.
-    return F.concat(digits, F.lit("E"), (-scale).cast("string")).try_cast(result_type)
-
-
-def _one_word(hex_digits: Column) -> Column:
-    """A two's-complement integer of up to 64 bits as base-ten text."""
-    sign_digit = F.when(hex_digits >= "8", "F").otherwise("0")
-    return F.conv(F.lpad(hex_digits, _WORD_DIGITS, sign_digit), 16, -10)
+    return bind(bind(without_sign_padding, _base_ten), within_limit)
 
 
-def _two_words(hex_digits: Column) -> Column:
-    """Any two's-complement integer as base-ten text; null if that takes more than 38 digits."""
+def _base_ten(hex_digits: Column) -> Column:
+    """A two's-complement integer as base-ten text; null if that takes more than 38 digits."""
     # A negative x is read as -(~x + 1), so that no step is larger than the result.
     negative = hex_digits >= "8"
     inverted = F.translate(hex_digits, "0123456789ABCDEF", "FEDCBA9876543210")

@@ -1,14 +1,17 @@
 """Strict JSON reading in which one odd field never spoils its neighbours.
 
-A scalar is read by its text, quoted or not, and is null if that is unreadable as its type.
-Nearly every document spells its scalars as their types suggest, and ``read_regular`` reads those
-in a single pass. ``read_by_text`` gives the same answer for any document, at several times the
-cost, and is meant for the rest.
+A scalar is read by its text, quoted or not, and is null if that is unreadable as its type. There
+are two ways to get there, and they agree wherever both give an answer:
+
+* A *regular* document spells its scalars as their types suggest. ``parse_typed`` reads it in one
+  pass of Spark's parser, and ``regular_value`` is null for any document that it can't vouch for.
+* Any document can be *tagged*, which preserves the spelling of every scalar, and then be read with
+  ``read_tagged``. That costs several passes, and is meant for the few that aren't regular.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,72 +42,72 @@ _NEXT_SCALAR = (
 )
 _NULL_MEMBER_OR_COMMA = rf"{_STRING}:null|,|({_STRING})"
 # Asked for text, Spark's parser respells fractions and -0, and prints containers as JSON.
-_MAY_BE_RESPELLED = r'(?m)^(?:[\[{]|-?[0-9]++\.|0$|"-?Infinity)'
+_MAY_BE_RESPELLED = r'^(?:[\[{]|-?[0-9]++\.|0\z|"-?Infinity)'
 # A member whose number would be respelled, or whose string could pass for a container.
-_NEEDS_TAGS = r':\s*+(?:-0|-?[0-9]++[.eE]|"[\[{\\])'
-
-
-def parse_object(document: Column, schema: StructType) -> Column:
-    """The document as a struct, if it is wholly one UTF-8 JSON object with members of those types.
-
-    ``from_json`` ignores whatever follows the first value, so the document is wrapped in one
-    that must be read to its end.
-    """
-    wrapped = F.concat(F.lit('{"items":['), document, F.lit('],"end":true}'))
-    wrapper = StructType().add("items", ArrayType(schema)).add("end", "boolean")
-    options = {**_STRICT, "columnNameOfCorruptRecord": "error"}
-
-    def only_item(parsed: Column) -> Column:
-        whole = parsed["error"].isNull() & parsed["end"] & (F.size(parsed["items"]) == 1)
-        return F.when(whole, F.get(parsed["items"], 0))
-
-    parsed = F.from_json(wrapped, wrapper.add("error", "string"), options)
-    return F.when(F.is_valid_utf8(document), bind(parsed, only_item))
+_NEEDS_TAGS = r'[:\[,]\s*+(?:-0|-?[0-9]++[.eE]|"[\[{\\])'
 
 
 def is_object(document: Column) -> Column:
     """Whether the document is wholly one JSON object in valid UTF-8."""
-    return parse_object(document, StructType()).isNotNull()
+    parsed = _parse_wrapped(document, _wrapper(StructType()), _STRICT)
+    return bind(parsed, _only_item).isNotNull()
 
 
-def read_regular(document: Column, schema: StructType) -> Column:
-    """The document as ``schema``, or null if anything in it calls for ``read_by_text``.
+def parse_typed(document: Column, schema: StructType) -> Column:
+    """One pass of the parser, to be looked at through ``regular_value``.
 
     The schema holds structs, strings, integers, doubles, booleans and decimals. A decimal stands
     for money, of which whole amounts are regular.
     """
+    return parse_checked(document, _as_sent(schema))
+
+
+def regular_value(parsed: Column, schema: StructType) -> Column:
+    """The outcome of ``parse_typed`` as ``schema``; null unless the document is regular."""
+    regular = parsed["error"].isNull()
+    for text in _strings(F.get(parsed["items"], 0), schema):
+        regular &= ~text.rlike(_MAY_BE_RESPELLED).eqNullSafe(True)
+    return F.when(regular, _only_item(parsed).cast(schema))
 
-    def as_sent(data_type: DataType) -> DataType:
-        if not isinstance(data_type, (*_JSON_SCALARS, DecimalType)):
-            raise TypeError(f"JSON has no {data_type.simpleString()}; declare the field as a string")
-        return LongType() if isinstance(data_type, DecimalType) else data_type
 
-    def unless_respelled(parsed: Column) -> Column:
-        strings = F.concat_ws("\n", *_strings(parsed, schema))
-        return F.when(~strings.rlike(_MAY_BE_RESPELLED), parsed.try_cast(schema))
+def parse_checked(document: Column, schema: StructType) -> Column:
+    """``from_json`` that also notes whether the document was whole and fitted the schema."""
+    wrapper = _wrapper(schema).add("error", "string")
+    return _parse_wrapped(document, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "error"})
 
-    return bind(parse_object(document, _with_scalars(schema, as_sent)), unless_respelled)
+
+def checked_value(parsed: Column) -> Column:
+    """The outcome of ``parse_checked``; null unless it is a JSON object that fits the schema."""
+    return F.when(parsed["error"].isNull(), _only_item(parsed))
+
+
+def tag_scalars(document: Column) -> Column:
+    """Rewrite valid JSON so that every scalar value but null is the string ``=<its text>``.
+
+    Spark's parsers turn ``1.50`` into ``1.5`` and can't tell ``"[]"`` from ``[]`` once both are
+    text. Tagged values keep their spelling, and never look like an object or an array.
+    """
+    return F.regexp_replace(document, _NEXT_SCALAR, '$1"=$2$3"')
 
 
-def parse_tagged(document: Column, schema: StructType) -> Column:
-    """Any JSON object in the shape of ``schema``, with tagged text for every scalar; else null."""
-    as_text = _with_scalars(schema, lambda _: StringType())
-    return F.when(is_object(document), F.from_json(tag_scalars(document), as_text))
+def tagged_members(tagged: Column, names: Iterable[str]) -> Column:
+    """The named members of a tagged object, as tagged text. Other values have no members."""
+    return F.from_json(tagged, StructType([StructField(name, StringType()) for name in names]))
 
 
-def read_by_text(tagged: Column, data_type: DataType, document: Column, path: str) -> Column:
-    """Convert a member of ``parse_tagged``, the one at JSON ``path``, to ``data_type``.
+def read_tagged(tagged: Column, data_type: DataType) -> Column:
+    """Convert a tagged value to ``data_type``.
 
-    A struct is null only where the member is absent or null. Any other value that isn't an
-    object gives a struct of nulls.
+    A struct is null only where the value is absent or null. Any other value that isn't an object
+    gives a struct of nulls.
     """
     if isinstance(data_type, StructType):
-        members = (
-            read_by_text(tagged[f.name], f.dataType, document, f"{path}['{f.name}']").alias(f.name)
-            for f in data_type
-        )
-        present = tagged.isNotNull() | F.get_json_object(document, path).isNotNull()
-        return F.when(present, F.struct(*members))
+
+        def typed(members: Column) -> Column:
+            fields = (read_tagged(members[f.name], f.dataType).alias(f.name) for f in data_type)
+            return F.struct(*fields)
+
+        return F.when(tagged.isNotNull(), bind(tagged_members(tagged, data_type.names), typed))
     text = F.get(F.split(tagged, "^=", 2), 1)
     if isinstance(data_type, (IntegerType, LongType)):
         return parse_integer(text, data_type)
@@ -113,15 +116,6 @@ def read_by_text(tagged: Column, data_type: DataType, document: Column, path: st
     return text.try_cast(data_type)
 
 
-def tag_scalars(document: Column) -> Column:
-    """Rewrite valid JSON so that every scalar value but null is the string ``=<its text>``.
-
-    Spark's parsers turn ``1.50`` into ``1.5`` and can't tell ``"[]"`` from ``[]`` once both are
-    text. Tagged values keep their spelling, and never look like an object or an array.
-    """
-    return F.regexp_replace(document, _NEXT_SCALAR, '$1"=$2$3"')
-
-
 def tag_if_needed(document: Column) -> Column:
     """``tag_scalars`` for the few documents whose members can't be told apart by their text."""
     return F.when(document.rlike(_NEEDS_TAGS), tag_scalars(document)).otherwise(document)
@@ -134,20 +128,36 @@ def same_value(left: Column, right: Column) -> Column:
     return left.eqNullSafe(right) | alike.eqNullSafe(True)
 
 
-def comparable(tagged_value: Column) -> Column:
+def comparable(tagged: Column) -> Column:
     """A form of a tagged value that ignores the order of members, and members that are null."""
-    sorted_members = F.to_json(F.try_parse_json(tagged_value))
+    sorted_members = F.to_json(F.try_parse_json(tagged))
     container = F.regexp_replace(sorted_members, _NULL_MEMBER_OR_COMMA, "$1")
-    return F.coalesce(F.when(~tagged_value.startswith("="), container), tagged_value)
+    return F.coalesce(F.when(~tagged.startswith("="), container), tagged)
+
+
+def _wrapper(schema: StructType) -> StructType:
+    return StructType().add("items", ArrayType(schema)).add("end", "boolean")
 
 
-def _with_scalars(schema: StructType, replacement: Callable[[DataType], DataType]) -> StructType:
-    def replaced(data_type: DataType) -> DataType:
-        if isinstance(data_type, StructType):
-            return _with_scalars(data_type, replacement)
-        return replacement(data_type)
+def _parse_wrapped(document: Column, wrapper: StructType, options: dict[str, str]) -> Column:
+    # ``from_json`` ignores whatever follows the first value, so the document is wrapped in one
+    # that must be read to its end.
+    wrapped = F.concat(F.lit('{"items":['), document, F.lit('],"end":true}'))
+    return F.when(F.is_valid_utf8(document), F.from_json(wrapped, wrapper, options))
+
 
-    return StructType([StructField(field.name, replaced(field.dataType)) for field in schema])
+def _only_item(parsed: Column) -> Column:
+    return F.when(parsed["end"] & (F.size(parsed["items"]) == 1), F.get(parsed["items"], 0))
+
+
+def _as_sent(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _as_sent(f.dataType)) for f in data_type])
+    if isinstance(data_type, DecimalType):
+        return LongType()
+    if isinstance(data_type, _JSON_SCALARS):
+        return data_type
+    raise TypeError(f"JSON has no {data_type.simpleString()}; declare the field as a string")
 
 
 def _strings(value: Column, data_type: DataType) -> Iterator[Column]:

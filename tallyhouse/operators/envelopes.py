@@ -16,11 +16,14 @@ from pyspark.sql.types import DataType, LongType, MapType, StringType, StructFie
 
 from tallyhouse.functions.binding import bind
 from tallyhouse.functions.documents import (
+    checked_value,
     is_object,
-    parse_object,
-    parse_tagged,
-    read_by_text,
-    read_regular,
+    parse_checked,
+    parse_typed,
+    read_tagged,
+    regular_value,
+    tag_scalars,
+    tagged_members,
 )
 from tallyhouse.operators.evaluation import with_evaluated
 
@@ -70,16 +73,24 @@ def decode_envelopes(
         "lsn": F.col("_payload.source.lsn"),
         "committed_ms": F.col("_payload.source.ts_ms"),
     }
-    parsed = messages.withColumn("_payload", _payload(row_schema))
+    first_pass, payload = _payload_columns(row_schema)
+    parsed = messages.withColumn("_parsed", first_pass).withColumn("_payload", payload)
     return with_evaluated(parsed, columns, keep=messages.columns)
 
 
+def may_have_both_images(document: Column) -> Column:
+    """A test, far cheaper than parsing, that every update passes and most other messages fail."""
+    before, after = (document.rlike(rf'"{image}"\s*+:\s*+\{{') for image in IMAGES)
+    has_escaped_letter = document.rlike(r"\\u00[67]")
+    return (before & after) | has_escaped_letter
+
+
 def all_fields(document: Column) -> Column:
     """An envelope's images as maps from every field, known or not, to its value's text."""
     fields = MapType(StringType(), StringType())
     schema = StructType().add("payload", StructType([StructField(i, fields) for i in IMAGES]))
     salvaged = F.when(is_object(document), F.from_json(document, schema))
-    return F.coalesce(parse_object(document, schema), salvaged)["payload"]
+    return F.coalesce(bind(parse_checked(document, schema), checked_value), salvaged)["payload"]
 
 
 def last_per_key(fields: Column) -> Column:
@@ -106,20 +117,25 @@ def explode_images(changes: DataFrame, *kept: str) -> DataFrame:
     return images.selectExpr(*kept, "image", "_row.*")
 
 
-# Building this expression takes hundreds of calls into the JVM, so it is done once per row type.
+# Building these expressions takes hundreds of calls into the JVM, so it is done once per row type.
 @cache
-def _payload(row_schema: StructType) -> Column:
-    """The typed payload of ``msg_value``; null only if that isn't a JSON object."""
+def _payload_columns(row_schema: StructType) -> tuple[Column, Column]:
+    """The first pass over ``msg_value``, and the typed payload given that pass as ``_parsed``."""
     document, schema = F.col("msg_value").cast("string"), envelope_schema(row_schema)
+    regular = regular_value(F.col("_parsed"), schema)["payload"]
+    irregular = F.when(is_object(document), _any_payload(document, schema["payload"].dataType))
+    return parse_typed(document, schema), F.coalesce(regular, irregular)
+
+
+def _any_payload(document: Column, payload_type: StructType) -> Column:
+    """The typed payload of a JSON object, however its values are spelled. Never null."""
 
     def member(payload: Column, field: StructField) -> Column:
         tagged = payload[field.name]
-        value = read_by_text(tagged, field.dataType, document, f"$.payload.{field.name}")
-        return F.when(tagged.isNotNull(), value).alias(field.name)
-
-    def by_text(envelope: Column) -> Column:
-        members = (member(envelope["payload"], field) for field in schema["payload"].dataType)
-        return F.when(envelope.isNotNull(), F.struct(*members))
+        if field.name in IMAGES:
+            tagged = F.when(tagged.startswith("{"), tagged)
+        return read_tagged(tagged, field.dataType).alias(field.name)
 
-    regular = read_regular(document, schema)["payload"]
-    return F.coalesce(regular, bind(parse_tagged(document, schema), by_text))
+    envelope = tagged_members(tag_scalars(document), ["payload"])
+    members = tagged_members(envelope["payload"], payload_type.names)
+    return bind(members, lambda payload: F.struct(*(member(payload, f) for f in payload_type)))
