@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import strict_sum
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sinks.files import no_rows, publish_batch
 from tallyhouse.sinks.keyed import TableLayout, checked_label
 from tallyhouse.storage import Folder
@@ -47,7 +48,7 @@ class FolderTable:
             return no_rows(self._spark, self.layout.schema)
         rows = self._without_replaced_dates(self._scan(live), live)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = lookup_join(rows, matching, matching.columns, "left_semi")
         if len(live) > 1 and any(batch.kind == "merge" for batch in live):
             rows = self._one_per_key(rows)
         if self.layout.remove_at_zero:

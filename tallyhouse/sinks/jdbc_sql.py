@@ -7,41 +7,40 @@ staging table is always read with ``DISTINCT``.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Mapping
+from typing import ClassVar
 
 from tallyhouse.sinks.keyed import TableLayout
 
-# Column types that a database spells differently from Spark, by the product name in its URL.
-_TYPE_NAMES = {
-    "postgresql": {"string": "text", "timestamp": "timestamptz"},
-    "derby": {"string": "varchar(32672)", "decimal(38,6)": "decimal(31,6)"},
-}
 
+class TableSql(ABC):
+    """Statements for one table. A subclass fills in what its database does differently."""
 
-class TableSql:
-    """Statements for one table of a PostgreSQL or Derby database."""
+    # Column types that the database spells differently from Spark.
+    type_names: ClassVar[dict[str, str]]
 
-    def __init__(self, product: str, table: str, layout: TableLayout) -> None:
-        if product not in _TYPE_NAMES:
-            raise ValueError(f"unsupported database {product!r}; use one of {sorted(_TYPE_NAMES)}")
+    def __init__(self, table: str, layout: TableLayout) -> None:
         if not re.fullmatch(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", table, re.ASCII):
             raise ValueError(f"not a plain table name: {table!r}")
-        self._product = product
         self._table = table
         self._layout = layout
+        self._columns = self._list(layout.columns)
+        self._keys = list(layout.keys)
+        self._types = {name: self.type_names.get(t, t) for name, t in layout.columns.items()}
 
     def column(self, name: str) -> str:
         return f'"{self._layout.database_names.get(name, name)}"'
 
     def select(self) -> str:
-        return f"SELECT {self._list(self._layout.columns)} FROM {self._table}"
+        return f"SELECT {self._columns} FROM {self._table}"
 
     def create_table(self) -> str:
-        primary_key = f"PRIMARY KEY ({self._list(self._layout.keys)})"
-        return f"CREATE TABLE {self._table} ({self._definitions()}, {primary_key})"
+        primary_key = f"PRIMARY KEY ({self._list(self._keys)})"
+        return f"CREATE TABLE {self._table} ({self._definitions(self._types)}, {primary_key})"
 
     def create_stage(self, stage: str) -> str:
-        return f"CREATE TABLE {stage} ({self._definitions()})"
+        return f"CREATE TABLE {stage} ({self._definitions(self._types)})"
 
     def replace(self, stage: str) -> list[str]:
         return [f"DELETE FROM {self._table}", self._insert(stage)]
@@ -54,53 +53,104 @@ class TableSql:
         return [f"DELETE FROM {self._table} WHERE {covered}", self._insert(stage)]
 
     def merge(self, stage: str) -> list[str]:
-        upsert = self._on_conflict if self._product == "postgresql" else self._update_then_insert
-        statements = upsert(stage)
+        statements = self._upsert(stage)
         if self._layout.remove_at_zero:
-            emptied = f"t.{self.column(self._layout.remove_at_zero)} = 0"
-            statements.append(f"DELETE FROM {self._table} t WHERE {emptied} AND {self._staged(stage)}")
+            emptied = f"t.{self.column(self._layout.remove_at_zero)} = 0 AND {self._staged(stage)}"
+            statements.append(f"DELETE FROM {self._table} t WHERE {emptied}")
         return statements
 
-    def _on_conflict(self, stage: str) -> list[str]:
-        columns = self._list(self._layout.columns)
-        return [
-            f"INSERT INTO {self._table} AS t ({columns}) SELECT DISTINCT {columns} FROM {stage} "
-            f"ON CONFLICT ({self._list(self._layout.keys)}) "
-            f"DO UPDATE SET {self._assignments('EXCLUDED.{column}')}"
-        ]
+    @abstractmethod
+    def _upsert(self, stage: str) -> list[str]:
+        """Statements that insert the staged rows with new keys, and apply the others."""
 
-    def _update_then_insert(self, stage: str) -> list[str]:
-        staged_value = f"(SELECT DISTINCT s.{{column}} FROM {stage} s WHERE {self._same_key()})"
-        stored = f"EXISTS (SELECT 1 FROM {self._table} t WHERE {self._same_key()})"
-        return [
-            f"CREATE INDEX {stage}_key ON {stage} ({self._list(self._layout.keys)})",
-            f"UPDATE {self._table} t SET {self._assignments(staged_value)} "
-            f"WHERE {self._staged(stage)}",
-            f"{self._insert(stage)} s WHERE NOT {stored}",
-        ]
+    def _assignments(self, incoming: Callable[[str], str]) -> str:
+        def assignment(name: str) -> str:
+            stored = f"t.{self.column(name)} + " if self._layout.additive else ""
+            return f"{self.column(name)} = {stored}{incoming(name)}"
 
-    def _assignments(self, incoming: str) -> str:
-        new_value = f"t.{{column}} + {incoming}" if self._layout.additive else incoming
-        columns = map(self.column, self._layout.values)
-        return ", ".join(f"{column} = {new_value.format(column=column)}" for column in columns)
+        return ", ".join(map(assignment, self._layout.values))
+
+    def _staged_rows(self, stage: str) -> str:
+        return f"SELECT DISTINCT {self._columns} FROM {stage}"
 
     def _insert(self, stage: str) -> str:
-        columns = self._list(self._layout.columns)
-        return f"INSERT INTO {self._table} ({columns}) SELECT DISTINCT {columns} FROM {stage}"
+        return f"INSERT INTO {self._table} ({self._columns}) {self._staged_rows(stage)}"
 
     def _staged(self, stage: str) -> str:
         return f"EXISTS (SELECT 1 FROM {stage} s WHERE {self._same_key()})"
 
     def _same_key(self) -> str:
-        return " AND ".join(f"s.{key} = t.{key}" for key in map(self.column, self._layout.keys))
+        return " AND ".join(f"s.{key} = t.{key}" for key in map(self.column, self._keys))
 
-    def _definitions(self) -> str:
-        type_names = _TYPE_NAMES[self._product]
+    def _definitions(self, types: Mapping[str, str]) -> str:
         return ", ".join(
-            f"{self.column(name)} {type_names.get(sql_type, sql_type)}"
-            + (" NOT NULL" if name in self._layout.keys else "")
-            for name, sql_type in self._layout.columns.items()
+            f"{self.column(name)} {sql_type}{' NOT NULL' if name in self._keys else ''}"
+            for name, sql_type in types.items()
         )
 
     def _list(self, names: Iterable[str]) -> str:
         return ", ".join(map(self.column, names))
+
+
+class PostgresSql(TableSql):
+    """PostgreSQL, which upserts in one statement."""
+
+    type_names = {"string": "text", "timestamp": "timestamptz"}
+
+    def _upsert(self, stage: str) -> list[str]:
+        assignments = self._assignments(lambda name: f"EXCLUDED.{self.column(name)}")
+        return [
+            f"INSERT INTO {self._table} AS t ({self._columns}) {self._staged_rows(stage)} "
+            f"ON CONFLICT ({self._list(self._keys)}) DO UPDATE SET {assignments}"
+        ]
+
+
+class DerbySql(TableSql):
+    """Apache Derby, which comes with Spark and so suits trials on one machine."""
+
+    type_names = {"string": "varchar(32672)", "decimal(38,6)": "decimal(31,6)"}
+
+    def __init__(self, table: str, layout: TableLayout) -> None:
+        super().__init__(table, layout)
+        self._texts = {name for name, kind in layout.spark_types.items() if kind == "string"}
+        # Derby ignores trailing spaces when it compares text, but "A" and "A " are two customers.
+        for key in sorted(self._texts.intersection(layout.keys)):
+            self._keys.append(f"{key}_length")
+            self._types[f"{key}_length"] = f"int GENERATED ALWAYS AS (length({self.column(key)}))"
+
+    def create_stage(self, stage: str) -> str:
+        # Spark sends Derby a null text as a null CLOB, which no other column type accepts.
+        clobs = dict.fromkeys(self._texts.intersection(self._layout.values), "clob")
+        return f"CREATE TABLE {stage} ({self._definitions(self._types | clobs)})"
+
+    def _upsert(self, stage: str) -> list[str]:
+        def incoming(name: str) -> str:
+            return f"(SELECT DISTINCT {self._from_stage(name)} FROM {stage} s WHERE {same_key})"
+
+        same_key = self._same_key()
+        stored = f"EXISTS (SELECT 1 FROM {self._table} t WHERE {same_key})"
+        return [
+            f"CREATE INDEX {stage}_key ON {stage} ({self._list(self._keys)})",
+            f"UPDATE {self._table} t SET {self._assignments(incoming)} WHERE {self._staged(stage)}",
+            f"{self._insert(stage)} WHERE NOT {stored}",
+        ]
+
+    def _staged_rows(self, stage: str) -> str:
+        values = ", ".join(map(self._from_stage, self._types))
+        return f"SELECT {self._columns} FROM (SELECT DISTINCT {values} FROM {stage} s) s"
+
+    def _from_stage(self, name: str) -> str:
+        column = self.column(name)
+        if name in self._texts:
+            return f"cast(s.{column} AS {self._types[name]}) AS {column}"
+        return f"s.{column}"
+
+
+_DIALECTS = {"postgresql": PostgresSql, "derby": DerbySql}
+
+
+def table_sql(product: str, table: str, layout: TableLayout) -> TableSql:
+    """The statements for a table, by the product name in its database's JDBC URL."""
+    if product not in _DIALECTS:
+        raise ValueError(f"unsupported database {product!r}; use one of {sorted(_DIALECTS)}")
+    return _DIALECTS[product](table, layout)

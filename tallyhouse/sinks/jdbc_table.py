@@ -11,8 +11,9 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import settings_under
-from tallyhouse.sinks.jdbc_sql import TableSql
+from tallyhouse.sinks.jdbc_sql import table_sql
 from tallyhouse.sinks.keyed import MAX_LABEL_LENGTH, TableLayout, checked_label
 
 SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
@@ -107,7 +108,7 @@ class JdbcTable:
         self._database = database
         self._name = name
         self._commits = f"{name}_commits"
-        self._sql = TableSql(database.product, name, layout)
+        self._sql = table_sql(database.product, name, layout)
         if not database.has_table(name):
             database.execute(self._sql.create_table())
         if not database.has_table(self._commits):
@@ -121,7 +122,7 @@ class JdbcTable:
         rows = self.layout.conform(stored.toDF(*self.layout.columns))
         if matching is None:
             return rows
-        return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
 
     def merge(self, rows: DataFrame, label: str | None = None) -> bool:
         return self._commit(rows, self._sql.merge, label)

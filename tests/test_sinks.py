@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.reports.customer_report import CUSTOMER_REPORT
 from tallyhouse.sinks.files import publish_batch, read_batches, replace_days
 from tallyhouse.sinks.folder_table import FolderTable
-from tallyhouse.sinks.jdbc_sql import TableSql
+from tallyhouse.sinks.jdbc_sql import table_sql
 from tallyhouse.sinks.jdbc_table import Database, JdbcTable
 from tallyhouse.sinks.targets import new_table, open_table
 from tests.helpers import frame, rows_of, settings
@@ -43,6 +43,13 @@ def test_merging_adds_inserts_and_keeps_nulls(keyed_table, report):
     ]
 
 
+def test_codes_that_differ_only_in_padding_stay_apart(keyed_table, report):
+    table = keyed_table(CUSTOMER_REPORT)
+    table.replace(report(("A", MON, 1, 10), ("A ", MON, 1, 10)))
+    table.merge(report(("A ", MON, 1, 1), ("A  ", MON, 1, 1)))
+    assert rows_of(table.read()) == [("A", MON, 1, 10), ("A ", MON, 2, 11), ("A  ", MON, 1, 1)]
+
+
 def test_a_label_is_applied_once(keyed_table, report):
     table = keyed_table(CUSTOMER_REPORT)
     rows = report(("A", MON, 1, 10))
@@ -119,9 +126,9 @@ def test_rows_staged_twice_by_a_retried_task_count_once(database, report):
 
 
 def test_the_postgresql_upsert_in_a_database_that_shares_its_syntax():
-    sql = TableSql("postgresql", "report", replace(CUSTOMER_REPORT, remove_at_zero="volume"))
+    sql = table_sql("postgresql", "report", replace(CUSTOMER_REPORT, remove_at_zero="volume"))
     stored = [("A", MON, 1, 10), ("B", MON, 1, None), ("C", MON, 1, 5)]
-    staged = [("A", MON, 2, 1), ("A", MON, 2, 1), ("B", MON, 1, 1), ("C", MON, -1, -5), ("D", TUE, 1, 1)]
+    staged = [("A", MON, 2, 1)] * 2 + [("B", MON, 1, 1), ("C", MON, -1, -5), ("D", TUE, 1, 1)]
     with duckdb.connect() as connection:
         connection.execute(sql.create_table()).execute(sql.create_stage("stage"))
         connection.executemany("INSERT INTO report VALUES (?, ?, ?, ?)", stored)
@@ -134,16 +141,19 @@ def test_the_postgresql_upsert_in_a_database_that_shares_its_syntax():
 
 def test_table_names_and_products_are_checked():
     with pytest.raises(ValueError, match="table name"):
-        TableSql("postgresql", "report; SELECT 1", CUSTOMER_REPORT)
+        table_sql("postgresql", "report; SELECT 1", CUSTOMER_REPORT)
     with pytest.raises(ValueError, match="unsupported"):
-        TableSql("other", "report", CUSTOMER_REPORT)
+        table_sql("other", "report", CUSTOMER_REPORT)
 
 
 def test_the_session_names_the_database(spark, database, tmp_path):
     assert isinstance(new_table(spark, "report", CUSTOMER_REPORT), FolderTable)
     with pytest.raises(ValueError, match="jdbc.url"):
         open_table(spark, "db:report", CUSTOMER_REPORT)
-    configured = {"spark.tallyhouse.jdbc.url": database.url, "spark.tallyhouse.jdbc.connections": "3"}
+    configured = {
+        "spark.tallyhouse.jdbc.url": database.url,
+        "spark.tallyhouse.jdbc.connections": "3",
+    }
     with settings(spark, configured):
         assert Database.from_session(spark).connections == 3
         assert isinstance(new_table(spark, "report", CUSTOMER_REPORT), JdbcTable)
