@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from tallyhouse.cli import batch, streams
@@ -29,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for query_name, query in named_queries().items():
             print(f"{query_name:37} {_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {name}", given.pop("master"), dict(given.pop("conf")))
     if command in streams.COMMANDS:
         run = Run(**{field: given.pop(field) for field in Run.__dataclass_fields__})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.statements import DEFAULT_TABLE
@@ -10,17 +12,21 @@ from tallyhouse.plans.catalogue import named_queries
 from tallyhouse.reports.customer_report import CUSTOMER_REPORT
 from tallyhouse.reports.deliveries import PRODUCT, USER, Deliveries
 from tallyhouse.reports.ledger import BUSINESS_ZONE
-from tallyhouse.reports.notes import note_rows
+from tallyhouse.reports.notes import note_rows, note_totals
 from tallyhouse.reports.replica import NOTE_STATES
+from tallyhouse.reports.timeline import note_timeline, notes_as_of
 from tallyhouse.sinks.console import preview
+from tallyhouse.sinks.files import replace_table
 from tallyhouse.sinks.targets import open_table
 from tallyhouse.sources.tables import NOTES, TOPIC, spread_messages
 from tallyhouse.sources.text import read_lines
 from tallyhouse.storage import scratch_folder
 
 
-def query(spark: SparkSession, query_name: str, data_dir: str, *, output: str | None = None) -> None:
-    """Run a named query on a folder of tables; show its first rows, or write all to a new folder."""
+def query(
+    spark: SparkSession, query_name: str, data_dir: str, *, output: str | None = None
+) -> None:
+    """Run a named query on a folder of tables; show the first rows, or write all to a folder."""
     queries = named_queries()
     if query_name not in queries:
         raise SystemExit(f"there is no query {query_name!r}; 'tallyhouse list' names them")
@@ -60,7 +66,9 @@ def load_wishes(spark: SparkSession, files: str, output: str) -> None:
     text_files.load_wishes(read_lines(spark, files), output)
 
 
-def rejected_lines(spark: SparkSession, users: str, products: str, wishes: str, output: str) -> None:
+def rejected_lines(
+    spark: SparkSession, users: str, products: str, wishes: str, output: str
+) -> None:
     """Replace OUTPUT with every rejected user, product and wish line and its reason."""
     text_files.write_rejected_lines(_deliveries(spark, users, products, wishes), output)
 
@@ -95,6 +103,13 @@ def note_history(spark: SparkSession, archive: str, output: str) -> None:
     change_feed.write_history(_messages(spark, archive), output)
 
 
+def report_as_of(spark: SparkSession, notes: str, archive: str, instant: str, output: str) -> None:
+    """Replace OUTPUT with the customer report as it stood at INSTANT, such as 2024-03-01T00:00Z."""
+    timeline = note_timeline(read_notes(spark, notes), _messages(spark, archive))
+    moment = datetime.fromisoformat(instant.replace("Z", "+00:00"))
+    replace_table(note_totals(notes_as_of(timeline, moment)), output)
+
+
 def compact_topic(spark: SparkSession, archive: str, output: str) -> None:
     """Replace OUTPUT with the last message of each live key of an archived topic."""
     change_feed.compact_topic(spark.read.schema(TOPIC).parquet(archive), output)
@@ -159,6 +174,7 @@ COMMANDS = (
     ledger,
     backfill,
     note_history,
+    report_as_of,
     compact_topic,
     merge_replica,
     merge_backlog,

@@ -21,6 +21,7 @@ from tallyhouse.sources.replay import follow_archive
 from tallyhouse.sources.tables import TOPIC
 from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.streaming import booking, counts, daily
+from tallyhouse.streaming.catalog import CATALOG, start_catalog
 from tallyhouse.streaming.notes import (
     CURRENT_REPORT,
     start_current_report,
@@ -53,7 +54,12 @@ class Context:
 
 
 def report_stream(
-    job: Context, topic: str, output: str, *, net: bool = False, statement_table: str = DEFAULT_TABLE
+    job: Context,
+    topic: str,
+    output: str,
+    *,
+    net: bool = False,
+    statement_table: str = DEFAULT_TABLE,
 ) -> None:
     """Turn the note feed into daily customer totals, and upsert statements in OUTPUT/statements.
 
@@ -146,6 +152,12 @@ def trending_stream(job: Context, users: str, products: str, wishes: str, table:
     await_all(counts.start_trending_counts(job.lines(wishes), *fixed, totals, job.run))
 
 
+def catalog_stream(job: Context, topic: str, products: str, table: str) -> None:
+    """Keep a product catalog current: start from the product files, and follow the product feed."""
+    delivered = valid_records(read_lines(job.spark, products), PRODUCT)
+    await_all(start_catalog(job.messages(topic), delivered, job.table(table, CATALOG), job.run))
+
+
 def weekly_leaders(job: Context, wishes: str, daily_counts: str, table: str) -> None:
     """Keep the twenty most wished products of every seven-day window as wish files arrive."""
     tables = job.table(daily_counts, counts.DAILY_WISHES), job.table(table, counts.WEEKLY_LEADERS)
@@ -177,6 +189,7 @@ COMMANDS = (
     current_report,
     payment_watch,
     trending_stream,
+    catalog_stream,
     weekly_leaders,
     name_stream,
     tail,

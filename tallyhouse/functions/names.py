@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 def quoted_name(line: Column | str) -> Column:
     """The text after the first double quote, up to the next one or the end; empty if none."""
-    return F.regexp_extract(line, '"([^"]*)', 1)
+    name = F.substring_index(F.substring_index(line, '"', 2), '"', -1)
+    return F.when(F.contains(line, F.lit('"')), name).otherwise("")
 
 
 def fold_name(name: Column | str) -> Column:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.binding import bind
 from tallyhouse.functions.scalars import (
     MONEY_LIMIT,
     MONEY_TOTAL,
@@ -29,7 +28,7 @@ _TAIL = (
     "san_luong = {table}.san_luong + EXCLUDED.san_luong, "
     "doanh_thu = {table}.doanh_thu + EXCLUDED.doanh_thu"
 )
-_VALUES = rf"^'((?:[^']|''){{0,{MAX_CODE_LENGTH}}}+)', '([^']*+)', ([^,]*+), (.*+)\z"
+_VALUES = r"^'(?:[^']++|'')*+', '[^',]*+', [^,]*+, [^,]*+\z"
 
 
 def can_render(code: Column, day: Column, volume: Column, revenue: Column) -> Column:
@@ -62,19 +61,37 @@ def render_statement(
 def statement_values(line: Column, table: str = DEFAULT_TABLE) -> Column:
     """The text between a statement's parentheses; null if the rest of the line isn't exact."""
     head, tail = _HEAD.format(table=table), _TAIL.format(table=table)
-    text = F.rtrim(line)
-    middle = F.substring(text, len(head) + 1, F.length(text) - len(head) - len(tail))
-    return F.when(line.startswith(head) & text.endswith(tail), middle)
+    text, skipped, frame = F.rtrim(line), len(head.encode()), len((head + tail).encode())
+    middle = F.substring(text.cast("binary"), skipped + 1, F.octet_length(text) - frame)
+    return F.when(line.startswith(head) & text.endswith(tail), middle.cast("string"))
 
 
-def read_values(values: Column) -> dict[str, Column]:
-    """The four typed values in ``statement_values``. At least one is null unless all are valid."""
-    code, day, volume, revenue = (F.regexp_extract(values, _VALUES, at) for at in (1, 2, 3, 4))
+def split_values(values: Column) -> Column:
+    """``statement_values`` as a struct of four texts; null unless it has that shape.
+
+    Only the code can hold a comma, so the values are counted off from the end.
+    """
+
+    def from_end(number: int) -> Column:
+        return F.substring_index(F.substring_index(values, ", ", -number), ", ", 1)
+
+    texts = F.struct(
+        F.regexp_extract(values, "^'((?:[^']++|'')*+)", 1).alias("code"),
+        F.btrim(from_end(3), F.lit("'")).alias("day"),
+        from_end(2).alias("volume"),
+        from_end(1).alias("revenue"),
+    )
+    return F.when(values.rlike(_VALUES), texts)
+
+
+def read_values(texts: Column) -> dict[str, Column]:
+    """The typed values of ``split_values``, each null where its text isn't valid."""
+    code = F.replace(texts["code"], F.lit("''"), F.lit("'"))
     return {
-        "customer_code": F.replace(code, F.lit("''"), F.lit("'")),
-        "entry_date": bind(day, parse_date),
-        "volume": bind(volume, parse_integer),
-        "revenue": F.coalesce(plain_money(revenue), bind(revenue, parse_money)),
+        "customer_code": F.when(F.length(code) <= MAX_CODE_LENGTH, code),
+        "entry_date": parse_date(texts["day"]),
+        "volume": parse_integer(texts["volume"]),
+        "revenue": F.coalesce(plain_money(texts["revenue"]), parse_money(texts["revenue"])),
     }
 
 

@@ -31,7 +31,9 @@ def write_ledger(messages: DataFrame, output: str) -> DataFrame:
     return replace_days(ledger.ledger_table(entries), output, "window_day")
 
 
-def backfill_report(messages: DataFrame, output: str, zone: str = ledger.BUSINESS_ZONE) -> DataFrame:
+def backfill_report(
+    messages: DataFrame, output: str, zone: str = ledger.BUSINESS_ZONE
+) -> DataFrame:
     """The daily customer report, by business day as cut in ``zone``."""
     entries = ledger.net_entries(decode_changes(messages))
     return replace_days(ledger.business_day_report(entries, zone), output, "business_day")

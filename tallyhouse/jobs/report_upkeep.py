@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import together
 from tallyhouse.functions.statements import DEFAULT_TABLE
-from tallyhouse.operators.delimited import accepted, rejected
 from tallyhouse.reports.changes import decode_changes
 from tallyhouse.reports.ledger import REPORT_KEY, net_entries, totals
 from tallyhouse.reports.notes import note_totals, reportable
-from tallyhouse.reports.statements import check_statements, compacted_backlog, with_statement
+from tallyhouse.reports.statements import (
+    accepted,
+    check_statements,
+    compacted_backlog,
+    rejected,
+    with_statement,
+)
 from tallyhouse.sinks.files import replace_table
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.storage import materialize
@@ -27,7 +33,8 @@ def merge_backlog(messages: DataFrame, report: KeyedTable, label: str) -> DataFr
     changes = totals(net_entries(decode_changes(messages)), *keys).join(stored, keys, "left")
     changes = materialize(changes.fillna({"action": "inserted"}), "backlog")
     applied = changes if report.merge(changes, label) else changes.limit(0)
-    return report.read().join(applied.select(*keys, "action"), keys, "left").fillna({"action": "kept"})
+    merged = report.read().join(applied.select(*keys, "action"), keys, "left")
+    return merged.fillna({"action": "kept"})
 
 
 def rebuild_dates(notes: DataFrame, report: KeyedTable) -> DataFrame:
@@ -40,20 +47,32 @@ def rebuild_dates(notes: DataFrame, report: KeyedTable) -> DataFrame:
     return repaired.select(*report.layout.columns, "rebuilt")
 
 
-def export_statements(report: DataFrame, output: str, target_table: str = DEFAULT_TABLE) -> DataFrame:
+def export_statements(
+    report: DataFrame, output: str, target_table: str = DEFAULT_TABLE
+) -> DataFrame:
     """Replace the text folder ``statements`` under ``output``; return its lines with their keys.
 
     Rows that no statement can carry go to the table ``set_aside`` beside it.
     """
     rendered = with_statement(report, target_table)
-    replace_table(rendered.where("statement IS NULL").drop("statement"), f"{output}/set_aside")
     statements = rendered.where("statement IS NOT NULL").select(*REPORT_KEY, "statement")
-    statements.select("statement").write.mode("overwrite").text(f"{output}/statements")
+    left_out = rendered.where("statement IS NULL").drop("statement")
+    together(
+        report.sparkSession,
+        lambda: statements.select("statement").write.mode("overwrite").text(f"{output}/statements"),
+        lambda: replace_table(left_out, f"{output}/set_aside"),
+    )
     return statements
 
 
-def compact_statements(lines: DataFrame, output: str, target_table: str = DEFAULT_TABLE) -> DataFrame:
+def compact_statements(
+    lines: DataFrame, output: str, target_table: str = DEFAULT_TABLE
+) -> DataFrame:
     """Replace the tables ``changes``, which is returned, and ``rejected`` under ``output``."""
     checked = check_statements(lines, target_table)
-    replace_table(rejected(checked), f"{output}/rejected")
-    return replace_table(compacted_backlog(accepted(checked)), f"{output}/changes")
+    changes, _ = together(
+        lines.sparkSession,
+        lambda: replace_table(compacted_backlog(accepted(checked)), f"{output}/changes"),
+        lambda: replace_table(rejected(checked), f"{output}/rejected"),
+    )
+    return changes

@@ -4,14 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import together
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.delimited import (
-    RecordFormat,
-    accepted,
-    check_lines,
-    rejected,
-    valid_records,
-)
+from tallyhouse.operators.delimited import RecordFormat, invalid_lines, valid_records
 from tallyhouse.reports.deliveries import USER, WISH, Deliveries, latest_users, rejected_lines
 from tallyhouse.reports.names import most_frequent, name_counts
 from tallyhouse.reports.trending import product_trending
@@ -40,7 +35,8 @@ def report_names(lines: DataFrame, report: KeyedTable, preview_rows: int = PREVI
 def report_trending(files: Deliveries, output: str, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the three typed tables, then write, show and return the trending report."""
     for source, (lines, record) in files.by_source().items():
-        preview(f"Valid {source}", valid_records(lines, record).select(*record.fields), preview_rows)
+        typed = valid_records(lines, record).select(*record.fields)
+        preview(f"Valid {source}", typed, preview_rows)
     report = replace_table(product_trending(files.wishes, files.users, files.products), output)
     most_wished = report.orderBy(report["total_wished"].desc(), "id")
     preview("Trending products", most_wished, preview_rows)
@@ -49,17 +45,21 @@ def report_trending(files: Deliveries, output: str, preview_rows: int = PREVIEW_
 
 def load_records(lines: DataFrame, record: RecordFormat, output: str) -> DataFrame:
     """Replace the tables ``valid``, which is returned, and ``rejected`` under ``output``."""
-    checked = check_lines(lines, record)
-    replace_table(rejected(checked), f"{output}/rejected")
-    return replace_table(accepted(checked).select(*record.fields), f"{output}/valid")
+    typed = valid_records(lines, record).select(*record.fields)
+    valid, _ = together(
+        lines.sparkSession,
+        lambda: replace_table(typed, f"{output}/valid"),
+        lambda: replace_table(invalid_lines(lines, record), f"{output}/rejected"),
+    )
+    return valid
 
 
 def load_wishes(lines: DataFrame, output: str) -> DataFrame:
     """``load_records`` for wishes, by ``wish_day``. Only the days of these files are replaced."""
-    checked = check_lines(lines, WISH)
-    day = day_of("file_ts").alias("wish_day")
-    valid, invalid = accepted(checked).select(day, *WISH.fields), rejected(checked).select(day, "*")
-    replace_days_together({f"{output}/valid": valid, f"{output}/rejected": invalid}, "wish_day")
+    dated = lines.withColumn("wish_day", day_of("file_ts"))
+    valid = valid_records(dated, WISH).select("wish_day", *WISH.fields)
+    outputs = {f"{output}/valid": valid, f"{output}/rejected": invalid_lines(dated, WISH)}
+    replace_days_together(outputs, "wish_day")
     return read_like(valid, f"{output}/valid")
 
 

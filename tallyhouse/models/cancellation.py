@@ -15,8 +15,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField
 from tallyhouse.functions.dates import day_of, instant_of
 from tallyhouse.models.features import indicators, traits
 from tallyhouse.operators.changelog import logged_changes
-from tallyhouse.reports.changes import decode_changes, note_changes
-from tallyhouse.reports.settlement import PAID_FIELD, deadline
+from tallyhouse.reports.changes import PAID_FIELD, decode_changes, note_changes
+from tallyhouse.reports.settlement import deadline
 from tallyhouse.storage import materialize
 
 # The source table's columns for paid or not, service, and cash to collect on delivery.
@@ -37,7 +37,8 @@ def cancellation_risk(
     rate = training.agg(F.avg(F.col("cancelled").cast("double"))).first()[0]
     if rate in (None, 0.0, 1.0):
         return scored.select("note_id", "cancelled", F.lit(rate or 0.0).alias("risk"))
-    return with_risk(scored, fit_cancellation_model(training)).select("note_id", "cancelled", "risk")
+    model = fit_cancellation_model(training)
+    return with_risk(scored, model).select("note_id", "cancelled", "risk")
 
 
 def new_notes(messages: DataFrame) -> DataFrame:

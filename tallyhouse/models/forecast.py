@@ -25,7 +25,8 @@ def forecast_volume(notes: DataFrame, start: date, weeks: int = 7, days: int = 7
     counted = reportable(notes).withColumn("ahead", F.datediff("entry_date", F.lit(start)))
     ahead = F.col("ahead")
     weight = F.pow(F.lit(_WEEKLY_DECAY), F.floor((-1 - ahead) / 7))
-    weekday_sums = (F.sum(F.when(F.pmod(ahead, 7) == day, weight).otherwise(0.0)) for day in range(7))
+    weekday = F.pmod(ahead, 7)
+    weekday_sums = (F.sum(F.when(weekday == day, weight).otherwise(0.0)) for day in range(7))
     pattern = F.struct(F.array(*weekday_sums).alias("by_day"), F.sum(weight).alias("total"))
     history = counted.where(ahead.between(-7 * weeks, -1))
     customers = history.groupBy("customer_code").agg(pattern.alias("own"))

@@ -45,7 +45,8 @@ def top_partners(memberships: DataFrame, n: int, short_list: int = SHORT_LIST) -
     def add_longest(pairs: DataFrame) -> DataFrame:
         held = in_long.selectExpr("owner AS longest", "item AS partner", "1 AS held")
         counted = pairs.join(held, ["longest", "partner"], "left")
-        return counted.withColumn("shared", F.expr("shared + coalesce(held, 0)")).where("shared > 1")
+        counted = counted.withColumn("shared", F.expr("shared + coalesce(held, 0)"))
+        return counted.where("shared > 1")
 
     best_first = [F.desc("shared"), "partner"]
     met_in_short = add_longest(

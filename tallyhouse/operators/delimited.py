@@ -1,72 +1,77 @@
-"""Validate headerless, unquoted delimited lines into typed records."""
+"""Validate headerless, unquoted delimited lines into typed records.
+
+Fields are trimmed of spaces and control characters, and extra fields are ignored. One pattern
+checks the shape of a whole line; after that its fields are cut out and cast without any other.
+"""
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
-from functools import cache, reduce
-from operator import or_
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import parse_integer, trim_blanks
-from tallyhouse.operators.evaluation import with_evaluated
+from tallyhouse.functions.scalars import trim_blanks
 
 
 @dataclass(frozen=True)
 class RecordFormat:
-    """The leading fields of a line. Those not in ``text_fields`` are positive 32-bit integers."""
+    """The leading fields of ``line_text``. Those not in ``text_fields`` are positive integers."""
 
     fields: tuple[str, ...]
     text_fields: tuple[str, ...] = ()
     separator: str = ","
 
-
-def check_lines(lines: DataFrame, record: RecordFormat) -> DataFrame:
-    """Add the typed fields of ``line_text``, and ``reason``: why the line is rejected, or null.
-
-    Fields are trimmed and extra ones are ignored. The reason is the first that applies of
-    ``missing_field``, ``bad_number`` and ``not_positive``.
-    """
-    texts, typed, reason = _columns(record)
-    parsed = with_evaluated(lines.withColumns(texts), typed, keep=lines.columns)
-    return parsed.select(*lines.columns, *record.fields, reason.alias("reason"))
-
-
-def accepted(checked: DataFrame) -> DataFrame:
-    """The rows that have no ``reason`` against them."""
-    return checked.where("reason IS NULL").drop("reason")
-
-
-def rejected(checked: DataFrame) -> DataFrame:
-    """The rejected lines, unchanged, with their file and reason."""
-    return checked.where("reason IS NOT NULL").select("file_name", "file_ts", "line_text", "reason")
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator in "+-0123456789":
+            raise ValueError(f"can't separate fields by {self.separator!r}")
+
+    @cached_property
+    def values(self) -> dict[str, Column]:
+        """The typed fields by name. They mean something only where the line is valid."""
+        values = {}
+        for number, name in enumerate(self.fields, 1):
+            through_field = F.substring_index("line_text", self.separator, number)
+            text = F.substring_index(through_field, self.separator, -1)
+            values[name] = trim_blanks(text) if name in self.text_fields else text.try_cast("int")
+        return values
+
+    @cached_property
+    def is_valid(self) -> Column:
+        """Whether no field is empty and all numbers are positive 32-bit integers. Never null."""
+        positive = (number > 0 for number in self._numbers)
+        return reduce(and_, positive, self._has_shape(check_digits=True)).eqNullSafe(True)
+
+    @cached_property
+    def reason(self) -> Column:
+        """For a line that isn't valid: ``missing_field``, ``bad_number`` or ``not_positive``."""
+        fitting = (number.isNotNull() for number in self._numbers)
+        return (
+            F.when(~self._has_shape(check_digits=False), "missing_field")
+            .when(reduce(and_, fitting, self._has_shape(check_digits=True)), "not_positive")
+            .otherwise("bad_number")
+        )
+
+    @property
+    def _numbers(self) -> list[Column]:
+        return [value for name, value in self.values.items() if name not in self.text_fields]
+
+    def _has_shape(self, *, check_digits: bool) -> Column:
+        separator = rf"\x{{{ord(self.separator):x}}}"
+        blanks = rf"[\x00-\x20&&[^{separator}]]*+"
+        filled, digits = f"{blanks}[^{separator}]++", f"{blanks}[+-]?[0-9]++{blanks}"
+        number = digits if check_digits else filled
+        shapes = (filled if name in self.text_fields else number for name in self.fields)
+        return F.col("line_text").rlike(rf"^{separator.join(shapes)}(?:{separator}|\z)")
 
 
 def valid_records(lines: DataFrame, record: RecordFormat) -> DataFrame:
     """The valid lines with their typed fields."""
-    return accepted(check_lines(lines, record))
-
-
-@cache
-def _columns(record: RecordFormat) -> tuple[dict[str, Column], dict[str, Column], Column]:
-    """The trimmed texts of a line, the typed fields made from those, and the verdict on these."""
-    parts = F.split("line_text", re.escape(record.separator), len(record.fields) + 1)
-    texts = {f"_{name}": trim_blanks(F.get(parts, at)) for at, name in enumerate(record.fields)}
-    typed = {
-        name: F.col(text) if name in record.text_fields else parse_integer(F.col(text))
-        for name, text in zip(record.fields, texts)
-    }
-    typed["_missing"] = _any([F.coalesce(text, F.lit("")) == "" for text in texts])
-    numbers = [F.col(name) for name in record.fields if name not in record.text_fields]
-    reason = (
-        F.when(F.col("_missing"), "missing_field")
-        .when(_any([number.isNull() for number in numbers]), "bad_number")
-        .when(_any([number <= 0 for number in numbers]), "not_positive")
-    )
-    return texts, typed, reason
-
-
-def _any(conditions: list[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    return lines.where(record.is_valid).withColumns(record.values)
+
+
+def invalid_lines(lines: DataFrame, record: RecordFormat) -> DataFrame:
+    """All other lines, unchanged, with the ``reason``."""
+    return lines.where(~record.is_valid).withColumn("reason", record.reason)

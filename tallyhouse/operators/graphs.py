@@ -10,7 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import ROWS_PER_SHARD, every_shard, lookup_join, shard_count, shard_of
+from tallyhouse.operators.joins import (
+    ROWS_PER_SHARD,
+    every_shard,
+    lookup_join,
+    shard_count,
+    shard_of,
+)
 from tallyhouse.storage import cached, materialize
 
 _WALK_STEPS_PER_PASS = 5
@@ -103,13 +109,15 @@ def walk_scores(
 
     def outgoing(at: int) -> DataFrame:
         hubs = degrees[at].select("node", shards.alias("shards")).where("shards > 1")
-        directed = lookup_join(links.select(*sides[at]).toDF("node", "target"), hubs, "node", "left")
+        directed = links.select(*sides[at]).toDF("node", "target")
+        directed = lookup_join(directed, hubs, "node", "left")
         shard = shard_of("target", F.coalesce("shards", F.lit(1))).alias("shard")
         by_sender = directed.select("node", shard, "target").repartition("node", "shard")
         return by_sender.sortWithinPartitions("node", "shard")
 
     sent = [every_shard(shards).alias("shard"), F.expr("score / degree AS share")]
-    received = [F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("score")]
+    score = 1 - damping + damping * F.sum("share")
+    received = [F.count("*").alias("degree"), score.alias("score")]
     scores = degrees[steps % 2].withColumn("score", F.lit(1.0))
     with cached(outgoing(0)) as from_items, cached(outgoing(1)) as from_owners:
         for remaining in range(steps, 0, -1):

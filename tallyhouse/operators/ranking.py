@@ -15,13 +15,14 @@ def top_n(rows: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
 
 
 def top_n_per_group(
-    rows: DataFrame, group: str, n: int, order: Sequence[Column | str]
+    rows: DataFrame, group: str | Sequence[str], n: int, order: Sequence[Column | str]
 ) -> DataFrame:
     """The first ``n`` rows of each group with their ``place``.
 
     Spark applies a limit on a row number before the shuffle as well as after it, so even the
     largest group sends at most ``n`` rows from each task.
     """
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    others = [name for name in rows.columns if name != group]
-    return rows.select(group, place.alias("place"), *others).where(F.col("place") <= n)
+    keys = [group] if isinstance(group, str) else list(group)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    others = [name for name in rows.columns if name not in keys]
+    return rows.select(*keys, place.alias("place"), *others).where(F.col("place") <= n)

@@ -77,11 +77,12 @@ def _rarest_first(entries: DataFrame, rows_per_shard: int) -> DataFrame:
         position=F.struct(band.alias("band"), "item"),
         block=F.when(F.col("size") > rows_per_shard, band),
     )
-    return ranked.where("holders > 1").selectExpr("list", "size", "item", "size - place + 1 AS rest")
+    shareable = ranked.where("holders > 1")
+    return shareable.selectExpr("list", "size", "item", "size - place + 1 AS rest")
 
 
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that share an item early enough for the rest to reach the threshold; ``a`` is smaller."""
+    """Pairs, smaller list first, that share an item early enough to reach the threshold."""
     needed_of_both = threshold / (1 + threshold)
 
     def early(side: str, share: Fraction) -> DataFrame:

@@ -43,7 +43,7 @@ def varscale_decimal_as_written(spark: SparkSession, data_dir: str) -> DataFrame
 
 def changed_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields updates really change, including those that no report reads."""
-    return feed_content.changed_fields(inputs.decoded_note_messages(spark, data_dir))
+    return feed_content.changed_fields(inputs.note_messages(spark, data_dir))
 
 
 def image_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,7 @@ def image_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offsets and uneven load in the partitions of both topics."""
-    names = ("consignment_topic", "product_topic")
-    return topics.offset_audit({name: read_table(spark, data_dir, name) for name in names})
+    return topics.offset_audit(_both_topics(spark, data_dir))
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +61,16 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.lateness_audit(read_table(spark, data_dir, "consignment_topic"))
 
 
+def commit_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed runs behind the source database, and so how fresh a report can be."""
+    return feed_content.commit_delays(inputs.note_messages(spark, data_dir))
+
+
+def topic_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest keys of every partition of both topics, to explain uneven load."""
+    return topics.busiest_keys(_both_topics(spark, data_dir))
+
+
 def topic_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product topic shrunk to the last message of each key that still exists."""
     messages = read_table(spark, data_dir, "product_topic")
@@ -75,3 +84,8 @@ def topic_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "tail")
     start_tail(messages, output, inputs.catch_up(spark)).awaitTermination()
     return spark.read.schema(topics.as_text(messages).schema).parquet(output)
+
+
+def _both_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    names = ("consignment_topic", "product_topic")
+    return {name: read_table(spark, data_dir, name) for name in names}

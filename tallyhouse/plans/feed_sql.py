@@ -4,6 +4,8 @@ from tallyhouse.plans.inputs_sql import CHANGES, base64_bytes, member, number, u
 
 _SCALE = number(member("encoded", "scale"))
 _VALUE = member("encoded", "value")
+_BOTH_TOPICS = """both_topics AS (SELECT 'consignment_topic' AS source, * FROM consignment_topic
+    UNION ALL SELECT 'product_topic', * FROM product_topic)"""
 
 CONSIGNMENT_CHANGES_DECODED = f"""WITH {CHANGES}
     SELECT msg_partition, msg_offset, msg_ts, kind,
@@ -12,7 +14,8 @@ CONSIGNMENT_CHANGES_DECODED = f"""WITH {CHANGES}
         a.customer_code AS after_customer, a.entry_date AS after_date,
         a.amount AS after_amount, a.vat AS after_vat
     FROM (FROM images WHERE image = 'before') b
-    FULL JOIN (FROM images WHERE image = 'after') a USING (msg_partition, msg_offset, msg_ts, kind)"""
+    FULL JOIN (FROM images WHERE image = 'after') a
+        USING (msg_partition, msg_offset, msg_ts, kind)"""
 
 CHANGE_DEAD_LETTERS = f"""WITH {CHANGES}
     SELECT msg_partition, msg_offset, coalesce(defect, 'incomplete_update') AS reason
@@ -53,7 +56,8 @@ CHANGED_FIELD_COUNTS = f"""WITH {CHANGES},
     differing AS (SELECT DISTINCT msg_partition, msg_offset, field FROM nodes
         GROUP BY msg_partition, msg_offset, field, fullkey, text HAVING count(*) = 1)
     SELECT field, count(*) AS updates, count(*) FILTER (changed = 1) AS sole_updates
-    FROM (SELECT *, count(*) OVER (PARTITION BY msg_partition, msg_offset) AS changed FROM differing)
+    FROM (SELECT *, count(*) OVER (PARTITION BY msg_partition, msg_offset) AS changed
+        FROM differing)
     GROUP BY ALL"""
 
 IMAGE_FIELD_PROFILE = f"""WITH {CHANGES},
@@ -64,9 +68,7 @@ IMAGE_FIELD_PROFILE = f"""WITH {CHANGES},
         count(*) FILTER (member.type = 'NULL') AS nulls, day_images - count(*) AS absent
     FROM main, json_each(fields) member GROUP BY window_day, member.key, day_images"""
 
-TOPIC_OFFSET_AUDIT = """
-    WITH both_topics AS (SELECT 'consignment_topic' AS source, * FROM consignment_topic
-        UNION ALL SELECT 'product_topic', * FROM product_topic),
+TOPIC_OFFSET_AUDIT = f"""WITH {_BOTH_TOPICS},
     spaced AS (SELECT *, coalesce(msg_offset - 1 - lag(msg_offset)
             OVER (PARTITION BY source, msg_partition ORDER BY msg_offset), 0) AS gap
         FROM both_topics)
@@ -86,6 +88,23 @@ LATE_MESSAGE_AUDIT = f"""
         max(high_mark - sent) // 1000 AS max_lag_ms
     FROM marked GROUP BY window_day"""
 
+COMMIT_DELAY_AUDIT = f"""WITH {CHANGES}
+    SELECT window_day, count(*) AS messages, count(*) FILTER (delay > 1000) AS over_second,
+        count(*) FILTER (delay > 60000) AS over_minute,
+        count(*) FILTER (delay > 3600000) AS over_hour, max(delay) AS max_delay_ms
+    FROM (SELECT window_day, try(epoch_us(msg_ts) // 1000 - committed_ms) AS delay FROM envelopes)
+    WHERE delay IS NOT NULL GROUP BY ALL"""
+
+TOPIC_HOT_KEYS = f"""WITH {_BOTH_TOPICS}
+    SELECT source, msg_partition,
+        row_number() OVER (same_partition ORDER BY msg_key IS NULL, count(*) DESC, msg_key)::INT
+            AS place,
+        coalesce(try(decode(msg_key)), hex(msg_key)) AS key_text, count(*) AS messages,
+        count(*) / sum(count(*)) OVER same_partition AS share
+    FROM both_topics GROUP BY source, msg_partition, msg_key
+    WINDOW same_partition AS (PARTITION BY source, msg_partition)
+    QUALIFY place <= 3 AND msg_key IS NOT NULL"""
+
 TOPIC_LATEST_PER_KEY = """
     SELECT msg_partition, msg_offset, msg_ts, count(*) OVER same_key - 1 AS superseded
     FROM product_topic WHERE msg_key IS NOT NULL

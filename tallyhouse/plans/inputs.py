@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import together
 from tallyhouse.operators.delimited import valid_records
 from tallyhouse.reports import catalog
 from tallyhouse.reports.changes import decode_changes
@@ -14,7 +17,7 @@ from tallyhouse.reports.deliveries import PRODUCT, USER, WISH, Deliveries
 from tallyhouse.reports.notes import note_rows
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources.replay import replay_table
+from tallyhouse.sources.replay import deliver_in_turn, replay_table
 from tallyhouse.sources.tables import read_messages, read_table
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming.runs import Run
@@ -26,7 +29,7 @@ def deliveries(
     read: Callable[[SparkSession, str, str], DataFrame] = read_table,
 ) -> Deliveries:
     tables = ("user_lines", "product_lines", "wish_lines")
-    return Deliveries(*(read(spark, data_dir, name) for name in tables))
+    return Deliveries(*together(spark, *(partial(read, spark, data_dir, name) for name in tables)))
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +82,14 @@ def report_copy(spark: SparkSession, data_dir: str) -> KeyedTable:
 def catch_up(spark: SparkSession) -> Run:
     """Settings for a stream that starts afresh and ends with its input."""
     return Run(scratch_folder(spark, "checkpoint"), until_caught_up=True)
+
+
+def replay_notes_in_order(
+    spark: SparkSession,
+    data_dir: str,
+    portions: Callable[[DataFrame], DataFrame],
+    start: Callable[..., StreamingQuery],
+) -> None:
+    """Run ``start(messages, run=...)`` afresh over the note topic, in the order of ``portions``."""
+    archive = read_table(spark, data_dir, "consignment_topic")
+    deliver_in_turn(portions(archive), partial(start, run=Run(scratch_folder(spark, "checkpoint"))))

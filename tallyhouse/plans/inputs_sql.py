@@ -65,7 +65,8 @@ def _lines(source: str, table: str, numbers: tuple[int, ...], width: int) -> str
                     THEN 'missing_field'
                 WHEN first_number IS NULL OR second_number IS NULL THEN 'bad_number'
                 WHEN first_number <= 0 OR second_number <= 0 THEN 'not_positive' END AS reason
-        FROM (SELECT *, list_transform(string_split(line_text, ','), lambda part: {trimmed}) AS parts
+        FROM (
+            SELECT *, list_transform(string_split(line_text, ','), lambda part: {trimmed}) AS parts
             FROM {table})"""
 
 
@@ -194,18 +195,23 @@ STATEMENT_TAIL = (
     "san_luong = test.san_luong + EXCLUDED.san_luong, "
     "doanh_thu = test.doanh_thu + EXCLUDED.doanh_thu"
 )
-_STATEMENT = rf"^\Q{STATEMENT_HEAD}\E'((?:[^']|'')*)', '(.{{10}})', (\S+), (\S+)\Q{STATEMENT_TAIL}\E *$"
+_STATEMENT_VALUES = "'((?:[^']|'')*)', '([^',]*)', ([^,]*), ([^,]*)"
+_STATEMENT = rf"$pattern$^\Q{STATEMENT_HEAD}\E{_STATEMENT_VALUES}\Q{STATEMENT_TAIL}\E *$$pattern$"
 
 STATEMENTS = f"""
-    statements AS (
-        SELECT file_name, replace(part.code, '''''', '''') AS customer_code,
+    checked_lines AS (
+        SELECT file_name, line_text, replace(part.code, '''''', '''') AS customer_code,
             {real_date("part.day")} AS entry_date, {number("part.volume")} AS volume,
-            {money("part.revenue")} AS revenue
-        FROM (SELECT file_name, regexp_extract(line_text, $pattern${_STATEMENT}$pattern$,
+            {money("part.revenue")} AS revenue,
+            CASE WHEN NOT regexp_matches(line_text, {_STATEMENT}) THEN 'not_a_statement'
+                WHEN length(customer_code) > 36 THEN 'bad_customer'
+                WHEN entry_date IS NULL THEN 'bad_date'
+                WHEN volume IS NULL THEN 'bad_volume'
+                WHEN revenue IS NULL THEN 'bad_revenue' END AS reason
+        FROM (SELECT *, regexp_extract(line_text, {_STATEMENT},
                 ['code', 'day', 'volume', 'revenue']) AS part
-            FROM statement_lines)
-        WHERE length(customer_code) <= 36
-            AND entry_date IS NOT NULL AND volume IS NOT NULL AND revenue IS NOT NULL)"""
+            FROM statement_lines)),
+    statements AS (FROM checked_lines WHERE reason IS NULL)"""
 
 TOTALS = "sum(volume)::BIGINT AS volume, sum(revenue) AS revenue"
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import change_feed, report_upkeep
 from tallyhouse.plans import inputs
-from tallyhouse.reports import customer_report, ledger
+from tallyhouse.reports import customer_report, ledger, statements
+from tallyhouse.reports.notes import note_totals, reportable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import scratch_folder
 
@@ -39,6 +40,12 @@ def report_additive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_upkeep.merge_backlog(inputs.note_messages(spark, data_dir), report, "backlog")
 
 
+def stored_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored report disagrees with an export of the notes: what a rebuild would move."""
+    counted = note_totals(reportable(inputs.notes(spark, data_dir)))
+    return customer_report.report_differences(inputs.stored_report(spark, data_dir), counted)
+
+
 def report_rebuild_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report after the dates that an export of the notes covers are recounted."""
     report = inputs.report_copy(spark, data_dir)
@@ -57,6 +64,12 @@ def statement_backlog_compaction(spark: SparkSession, data_dir: str) -> DataFram
     return report_upkeep.compact_statements(lines, scratch_folder(spark, "compacted"))
 
 
+def statement_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement line that the database writer refuses, with the value that is wrong."""
+    checked = statements.check_statements(read_table(spark, data_dir, "statement_lines"))
+    return statements.rejected(checked).drop("file_ts")
+
+
 def top_customers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry date's ten customers with the most revenue."""
     return customer_report.top_customers(inputs.stored_report(spark, data_dir))

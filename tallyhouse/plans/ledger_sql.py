@@ -38,6 +38,19 @@ _ACTION = """CASE WHEN s.entry_date IS NULL THEN 'inserted'
 
 REPORT_ADDITIVE_UPSERT = f"WITH {CHANGES}, {STORED} {added_to_stored('net', _ACTION)}"
 
+STORED_REPORT_AUDIT = f"""WITH {NOTES}, {STORED},
+    counted AS (SELECT customer_code, entry_date, count(*) AS volume, sum(amount - vat) AS revenue
+        FROM reportable GROUP BY ALL)
+    SELECT customer_code, entry_date,
+        if(s.entry_date IS NULL, 0, s.volume) AS stored_volume,
+        coalesce(c.volume, 0) AS counted_volume,
+        if(s.entry_date IS NULL, 0, s.revenue) AS stored_revenue,
+        coalesce(c.revenue, 0) AS counted_revenue
+    FROM (FROM stored SEMI JOIN counted USING (entry_date)) s
+    FULL JOIN counted c USING (customer_code, entry_date)
+    WHERE stored_volume IS DISTINCT FROM counted_volume
+        OR stored_revenue IS DISTINCT FROM counted_revenue"""
+
 REPORT_REBUILD_FROM_SOURCE = f"""WITH {NOTES}, {STORED}
     SELECT *, false AS rebuilt FROM stored ANTI JOIN reportable USING (entry_date)
     UNION ALL
@@ -59,6 +72,9 @@ STATEMENT_BACKLOG_COMPACTION = f"""WITH {STATEMENTS}
         count(*) AS statements, count(DISTINCT file_name) AS files
     FROM statements GROUP BY ALL"""
 
+STATEMENT_DEAD_LETTERS = f"""WITH {STATEMENTS}
+    SELECT file_name, line_text, reason FROM checked_lines WHERE reason IS NOT NULL"""
+
 TOP_CUSTOMERS_BY_DAY = f"""WITH {STORED}
     SELECT entry_date,
         row_number() OVER (PARTITION BY entry_date ORDER BY revenue DESC, customer_code)::INT
@@ -68,7 +84,8 @@ TOP_CUSTOMERS_BY_DAY = f"""WITH {STORED}
 
 CUSTOMER_MONTHLY_TOTALS = f"""WITH {STORED},
     months AS (
-        SELECT customer_code, date_trunc('month', entry_date)::DATE AS month_start, count(*) AS days,
+        SELECT customer_code, date_trunc('month', entry_date)::DATE AS month_start,
+            count(*) AS days,
             count(*) FILTER (volume IS NULL OR revenue IS NULL) AS incomplete_days,
             sum(coalesce(volume, 0))::BIGINT AS volume, sum(coalesce(revenue, 0)) AS revenue
         FROM stored GROUP BY ALL)

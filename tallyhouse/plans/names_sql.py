@@ -15,7 +15,8 @@ DISTINCT_NAME_COUNT = f"""WITH {NAMES}
 
 # Unicode lower-cases a dotted capital I and a final sigma by special rules, which DuckDB lacks.
 NAME_SPELLING_VARIANTS = rf"""WITH {NAMES},
-    lowered AS (SELECT *, lower(regexp_replace(replace(nfc_normalize(hero_name), 'İ', 'i' || chr(775)),
+    lowered AS (
+        SELECT *, lower(regexp_replace(replace(nfc_normalize(hero_name), 'İ', 'i' || chr(775)),
             '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS lower_case
         FROM name_counts)
     SELECT trim(regexp_replace(lower_case, '[ \t]+', ' ', 'g'), ' ') AS folded_name,

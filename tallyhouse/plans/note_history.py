@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import change_feed
 from tallyhouse.plans import inputs
-from tallyhouse.reports import history, replica, settlement
+from tallyhouse.reports import history, replica, settlement, timeline
+from tallyhouse.reports.notes import note_totals
 from tallyhouse.sinks.files import read_batches
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources import replay
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.replay import portions_by_time
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming import notes
 
@@ -39,12 +42,34 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.reconciliation(inputs.notes(spark, data_dir), changes)
 
 
+def notes_needing_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notes to fetch from the source again, because their latest change was damaged."""
+    return history.stale_notes(inputs.decoded_note_messages(spark, data_dir))
+
+
+def repaired_change_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ledger without drift: each change counts once, and takes back what was really booked."""
+    return timeline.repaired_ledger(_timeline(spark, data_dir))
+
+
+def customer_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer report as it stood when the books closed on February, at local midnight."""
+    closing = datetime.fromisoformat("2024-02-29T23:59:59.999+07:00")
+    return note_totals(timeline.notes_as_of(_timeline(spark, data_dir), closing))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer still owed at the end of 24 March, by the age of the unpaid notes."""
+    closing = datetime.fromisoformat("2024-03-24T23:59:59.999+07:00")
+    standing = timeline.notes_as_of(_timeline(spark, data_dir), closing)
+    return timeline.unpaid_by_age(standing, closing.date())
+
+
 def changes_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change exactly once, although the feed sends some again days later."""
-    output, run = scratch_folder(spark, "changes"), inputs.catch_up(spark)
-    archive = read_table(spark, data_dir, "consignment_topic")
-    for messages in replay.deliver_in_turn(replay.portions_by_time(archive)):
-        notes.start_deduplication(messages, output, run).awaitTermination()
+    output = scratch_folder(spark, "changes")
+    start = partial(notes.start_deduplication, output=output)
+    inputs.replay_notes_in_order(spark, data_dir, portions_by_time, start)
     return read_batches(spark, output, notes.DISTINCT_CHANGES)
 
 
@@ -65,3 +90,8 @@ def unpaid_notes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = inputs.note_stream(spark, data_dir)
     notes.start_payment_watch(messages, events, status, inputs.catch_up(spark)).awaitTermination()
     return settlement.unpaid_outcomes(status.read())
+
+
+def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    exported, messages = inputs.notes(spark, data_dir), inputs.note_messages(spark, data_dir)
+    return timeline.note_timeline(exported, messages)

@@ -1,8 +1,24 @@
 """The results of ``note_history`` in DuckDB SQL."""
 
-from tallyhouse.plans.inputs_sql import CHANGES, CURRENT_NOTES, TOTALS, member, number
+from tallyhouse.plans.inputs_sql import CHANGES, CURRENT_NOTES, NOTES, TOTALS, member, number
 
 _NOTE_ENTRY = "customer_code, entry_date, 1 AS volume, amount - vat AS revenue"
+_PAID = number(member("after_json", "da_thanh_toan"))
+
+
+def _notes_as_of(instant: str) -> str:
+    return f"""{CHANGES}, {NOTES},
+        known AS (SELECT l.*, {_PAID} AS paid
+            FROM note_log l JOIN envelopes USING (msg_partition, msg_offset)
+            WHERE l.committed_ms <= epoch_ms(TIMESTAMP '{instant}')),
+        standing AS (
+            SELECT r.*, da_thanh_toan AS paid
+            FROM reportable r JOIN consignment_notes ON id_phieugui = note_id
+            WHERE note_id NOT IN (SELECT note_id FROM known)
+            UNION ALL
+            SELECT note_id, customer_code, entry_date, amount, vat, paid FROM known
+            QUALIFY lsn = max(lsn) OVER (PARTITION BY note_id) AND kind <> 'delete')"""
+
 
 NOTES_MERGE_CURRENT = f"WITH {CURRENT_NOTES} SELECT * FROM current_notes"
 
@@ -38,15 +54,53 @@ LEDGER_RECONCILIATION = f"""WITH {CURRENT_NOTES},
         FROM (SELECT {_NOTE_ENTRY} FROM current_notes) GROUP BY ALL)
     SELECT customer_code, entry_date,
         coalesce(booked.volume, 0) AS booked_volume, coalesce(actual.volume, 0) AS actual_volume,
-        coalesce(booked.revenue, 0) AS booked_revenue, coalesce(actual.revenue, 0) AS actual_revenue
+        coalesce(booked.revenue, 0) AS booked_revenue,
+        coalesce(actual.revenue, 0) AS actual_revenue
     FROM booked FULL JOIN actual USING (customer_code, entry_date)
     WHERE booked_volume <> actual_volume OR booked_revenue <> actual_revenue"""
 
+NOTES_NEEDING_RESYNC = f"""WITH {CHANGES}
+    SELECT note_id, lsn AS damaged_lsn, defect AS reason,
+        (SELECT max(lsn) FROM note_log good WHERE good.note_id = i.note_id) AS last_good_lsn
+    FROM verdicts JOIN typed_images i USING (msg_partition, msg_offset)
+    WHERE (image = 'after' OR kind = 'delete') AND note_id IS NOT NULL AND lsn IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY lsn DESC, defect DESC NULLS FIRST) = 1
+        AND defect IS NOT NULL"""
+
+REPAIRED_CHANGE_LEDGER = f"""WITH {CHANGES}, {NOTES},
+    valued AS (SELECT *, struct_pack(customer_code, entry_date, amount, vat) AS note FROM images),
+    sides AS (
+        SELECT l.note_id, l.lsn,
+            max(note) FILTER (v.sign < 0) AS claimed, max(note) FILTER (v.sign > 0) AS new
+        FROM note_log l JOIN valued v USING (msg_partition, msg_offset) GROUP BY ALL),
+    starts AS (SELECT note_id, struct_pack(customer_code, entry_date, amount, vat) AS exported_note
+        FROM reportable),
+    steps AS (SELECT *, lag(new, 1, exported_note) OVER (PARTITION BY note_id ORDER BY lsn) AS old
+        FROM sides LEFT JOIN starts USING (note_id)),
+    entries AS (SELECT *, 'before' AS image, -1 AS counter, old AS note FROM steps
+        UNION ALL SELECT *, 'after', 1, new FROM steps)
+    SELECT note_id, lsn, image, note.customer_code, note.entry_date, counter,
+        counter * (note.amount - note.vat) AS revenue, claimed IS DISTINCT FROM old AS repaired
+    FROM entries WHERE note IS NOT NULL"""
+
+CUSTOMER_REPORT_AS_OF = f"""WITH {_notes_as_of("2024-02-29 16:59:59.999")}
+    SELECT customer_code, entry_date, count(*) AS volume, sum(amount - vat) AS revenue
+    FROM standing GROUP BY ALL"""
+
+RECEIVABLES_AGING = f"""WITH {_notes_as_of("2024-03-24 16:59:59.999")}
+    SELECT customer_code, count(*) AS unpaid_notes, min(entry_date) AS oldest_date,
+        sum(if(age <= 7, amount, 0)) AS up_to_7_days,
+        sum(if(age BETWEEN 8 AND 30, amount, 0)) AS up_to_30_days,
+        sum(if(age BETWEEN 31 AND 60, amount, 0)) AS up_to_60_days,
+        sum(if(age > 60, amount, 0)) AS older
+    FROM (SELECT *, DATE '2024-03-24' - entry_date AS age FROM standing WHERE paid = 0)
+    GROUP BY ALL"""
+
 CHANGES_DEDUP_STREAM = f"""WITH {CHANGES}
     SELECT note_id, lsn, kind, customer_code, entry_date, revenue FROM note_log"""
 
 UNPAID_NOTES_STREAM = f"""WITH {CHANGES},
-    timed AS (SELECT l.*, {number(member("after_json", "da_thanh_toan"))} AS paid
+    timed AS (SELECT l.*, {_PAID} AS paid
         FROM note_log l JOIN envelopes USING (msg_partition, msg_offset)
         WHERE l.committed_ms IS NOT NULL),
     opened AS (SELECT *, committed_ms::HUGEINT + 72 * 3600000 AS deadline FROM timed

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import inputs
 from tallyhouse.reports.customer_report import CUSTOMER_REPORT, DAILY_REPORT
 from tallyhouse.sinks.targets import new_table
 from tallyhouse.sources import replay
-from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming import booking, daily
 from tallyhouse.streaming.statements import start_statement_writer
@@ -69,38 +70,32 @@ def report_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_report_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's customer report, published once when the day closes."""
-    output, run = scratch_folder(spark, "closed-days"), inputs.catch_up(spark)
-    archive = read_table(spark, data_dir, "consignment_topic")
-    for messages in replay.deliver_in_turn(replay.portions_by_time(archive)):
-        daily.start_closed_days(messages, output, run).awaitTermination()
+    output = scratch_folder(spark, "closed-days")
+    start = partial(daily.start_closed_days, output=output)
+    inputs.replay_notes_in_order(spark, data_dir, replay.portions_by_time, start)
     return spark.read.schema(DAILY_REPORT.schema).parquet(output)
 
 
 def business_day_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running customer totals per business day at UTC+7, with state for open days only."""
-    report, run = new_table(spark, "daily", daily.RUNNING_REPORT), inputs.catch_up(spark)
-    archive = read_table(spark, data_dir, "consignment_topic")
-    for messages in replay.deliver_in_turn(replay.portions_by_time(archive)):
-        daily.start_running_days(messages, report, run, utc_offset_minutes=420).awaitTermination()
+    report = new_table(spark, "daily", daily.RUNNING_REPORT)
+    start = partial(daily.start_running_days, report=report, utc_offset_minutes=7 * 60)
+    inputs.replay_notes_in_order(spark, data_dir, replay.portions_by_time, start)
     return report.read().withColumnRenamed("window_day", "business_day")
 
 
 def daily_report_late_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily customer totals without the messages that missed their day, which are counted."""
-    report = new_table(spark, "daily", DAILY_REPORT)
-    late, run = scratch_folder(spark, "late"), inputs.catch_up(spark)
-    archive = read_table(spark, data_dir, "consignment_topic")
-    for messages in replay.deliver_in_turn(replay.portions_by_offset(archive)):
-        daily.start_late_tracking(messages, report, late, run, correct=False).awaitTermination()
+    report, late = new_table(spark, "daily", DAILY_REPORT), scratch_folder(spark, "late")
+    start = partial(daily.start_late_tracking, report=report, late_entries=late, correct=False)
+    inputs.replay_notes_in_order(spark, data_dir, replay.portions_by_offset, start)
     counted = daily.with_late_messages(spark, report, late)
     return counted.withColumnRenamed("late_messages", "dropped_messages")
 
 
 def daily_report_late_correction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily customer totals in which messages that missed their day correct it afterwards."""
-    report = new_table(spark, "daily", DAILY_REPORT)
-    late, run = scratch_folder(spark, "late"), inputs.catch_up(spark)
-    archive = read_table(spark, data_dir, "consignment_topic")
-    for messages in replay.deliver_in_turn(replay.portions_by_offset(archive)):
-        daily.start_late_tracking(messages, report, late, run, correct=True).awaitTermination()
+    report, late = new_table(spark, "daily", DAILY_REPORT), scratch_folder(spark, "late")
+    start = partial(daily.start_late_tracking, report=report, late_entries=late, correct=True)
+    inputs.replay_notes_in_order(spark, data_dir, replay.portions_by_offset, start)
     return report.read()

@@ -1,6 +1,13 @@
 """The final results of ``report_streams`` in DuckDB SQL."""
 
-from tallyhouse.plans.inputs_sql import CHANGES, STATEMENTS, STORED, TOTALS, added_to_stored, utc_day
+from tallyhouse.plans.inputs_sql import (
+    CHANGES,
+    STATEMENTS,
+    STORED,
+    TOTALS,
+    added_to_stored,
+    utc_day,
+)
 
 CONSIGNMENT_REPORT_STREAM = f"""WITH {CHANGES}
     SELECT window_day, customer_code, strftime(entry_date, '%Y-%m-%d') AS entry_date, {TOTALS}

@@ -11,6 +11,7 @@ from tallyhouse.sinks.targets import new_table
 from tallyhouse.sources.replay import read_as_text_files, replay_table, replay_text_files
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming import counts
+from tallyhouse.streaming.catalog import CATALOG, start_catalog
 
 
 def product_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,19 @@ def wishes_while_sold_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.wishes_by_stock_state(inputs.wishes(spark, data_dir), changes)
 
 
+def product_stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product sold out, and when and how that ended."""
+    return catalog.stockout_periods(inputs.product_changes(spark, data_dir))
+
+
+def product_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed products, kept current by following the product feed."""
+    table, products = new_table(spark, "catalog", CATALOG), inputs.products(spark, data_dir)
+    messages = replay_table(spark, data_dir, "product_topic")
+    start_catalog(messages, products, table, inputs.catch_up(spark)).awaitTermination()
+    return table.read().where("listed").drop("listed")
+
+
 def product_trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trending counts, kept current as wish files arrive."""
     table = new_table(spark, "trending", counts.TRENDING_COUNTS)

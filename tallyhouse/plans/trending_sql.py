@@ -55,15 +55,30 @@ PRODUCT_CHANGES_DECODED = f"""WITH {PRODUCT_CHANGES}
         before_name, before_quantity, after_name, after_quantity
     FROM product_changes"""
 
-TRENDING_WITH_LIVE_CATALOG = f"""WITH {RECORDS}, {PRODUCT_CHANGES},
+_LIVE_CATALOG = f"""{RECORDS}, {PRODUCT_CHANGES},
     live AS (
         SELECT * FROM {_LAST_PRODUCTS} WHERE id NOT IN (SELECT product_id FROM product_log)
         UNION ALL
         SELECT product_id, after_name, after_quantity FROM product_log
-        QUALIFY lsn = max(lsn) OVER (PARTITION BY product_id) AND kind <> 'delete')
+        QUALIFY lsn = max(lsn) OVER (PARTITION BY product_id) AND kind <> 'delete')"""
+
+PRODUCT_CATALOG_STREAM = f"WITH {_LIVE_CATALOG} SELECT * FROM live"
+
+TRENDING_WITH_LIVE_CATALOG = f"""WITH {_LIVE_CATALOG}
     SELECT id, name, quantity, count(*) AS total_wished
     FROM {_KNOWN_WISHES} JOIN live ON id = product_id GROUP BY ALL"""
 
+PRODUCT_STOCKOUT_PERIODS = f"""WITH {PRODUCT_CHANGES},
+    turns AS (SELECT product_id, lsn, try(epoch_ms(committed_ms)) AS committed_at,
+            CASE WHEN kind = 'delete' THEN 'delisted' WHEN after_quantity > 0 THEN 'in_stock'
+                WHEN after_quantity <= 0 THEN 'sold_out' ELSE 'stock_unknown' END AS state
+        FROM product_log
+        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY product_id ORDER BY lsn))
+    SELECT product_id, lsn, committed_at AS sold_out_at, lead(committed_at) OVER by_lsn AS ended_at,
+        lead(state) OVER by_lsn AS next_state
+    FROM turns WINDOW by_lsn AS (PARTITION BY product_id ORDER BY lsn) QUALIFY state = 'sold_out'
+    """
+
 WISHES_WHILE_SOLD_OUT = f"""WITH {RECORDS}, {PRODUCT_CHANGES},
     found AS (SELECT product_id, (
             SELECT CASE WHEN kind = 'delete' THEN 'delisted' WHEN after_quantity > 0 THEN 'in_stock'

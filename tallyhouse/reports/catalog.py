@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from tallyhouse.functions.aggregates import sum_or_zero
-from tallyhouse.operators.changelog import latest_changes, logged_changes
+from tallyhouse.functions.dates import instant_of
+from tallyhouse.operators.changelog import (
+    latest_changes,
+    logged_changes,
+    with_next_change,
+    with_previous_change,
+)
 from tallyhouse.operators.envelopes import decode_envelopes, main_image
 from tallyhouse.operators.sequences import with_running
 from tallyhouse.reports.trending import known_wishes, last_delivered
@@ -18,6 +24,8 @@ PRODUCT_ROW = (
     StructType().add("id", IntegerType()).add("name", StringType()).add("quantity", IntegerType())
 )
 STOCK_STATES = ("in_stock", "sold_out", "delisted", "stock_unknown")
+_STOCK_STATE = """CASE WHEN after IS NULL THEN 'delisted' WHEN after.quantity > 0 THEN 'in_stock'
+    WHEN after.quantity <= 0 THEN 'sold_out' ELSE 'stock_unknown' END AS state"""
 # One task sorts a product's events within 2^24 milliseconds, under five hours, and no more.
 _TIME_BLOCK_BITS = 24
 
@@ -27,7 +35,8 @@ def product_changes(messages: DataFrame) -> DataFrame:
     return (
         decode_envelopes(messages, PRODUCT_ROW)
         .where("defect IS NULL")
-        .where("(before IS NULL OR before.id IS NOT NULL) AND (after IS NULL OR after.id IS NOT NULL)")
+        .where("before IS NULL OR before.id IS NOT NULL")
+        .where("after IS NULL OR after.id IS NOT NULL")
         .withColumn("product_id", main_image()["id"])
     )
 
@@ -46,7 +55,7 @@ def product_change_table(changes: DataFrame) -> DataFrame:
 
 
 def live_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
-    """``id``, ``name`` and ``quantity``: from the latest change, or else the last delivered file."""
+    """``id``, ``name`` and ``quantity``, from the latest change or else the last delivery."""
     latest = latest_changes(changes, "product_id", "after").withColumnRenamed("product_id", "id")
     return (
         last_delivered(products, "quantity", "name")
@@ -71,12 +80,8 @@ def wishes_by_stock_state(wishes: DataFrame, changes: DataFrame) -> DataFrame:
     This is an as-of join without the join: changes and wishes share one timeline per product,
     along which the state with the greatest lsn so far is carried forward.
     """
-    state = F.expr(
-        "CASE WHEN after IS NULL THEN 'delisted' WHEN after.quantity > 0 THEN 'in_stock' "
-        "WHEN after.quantity <= 0 THEN 'sold_out' END AS state"
-    )
     stock = (
-        logged_changes(changes, "product_id", "committed_ms", state)
+        logged_changes(changes, "product_id", "committed_ms", F.expr(_STOCK_STATE))
         .where("committed_ms IS NOT NULL")
         .selectExpr("product_id", "committed_ms AS at_ms", "struct(lsn, state) AS change")
     )
@@ -98,3 +103,24 @@ def wishes_by_stock_state(wishes: DataFrame, changes: DataFrame) -> DataFrame:
     found = F.coalesce("in_force.state", F.lit("stock_unknown"))
     counts = (sum_or_zero(F.when(found == s, F.col("wishes"))).alias(s) for s in STOCK_STATES)
     return matched.where("wishes IS NOT NULL").groupBy("product_id").agg(*counts)
+
+
+def stockout_periods(changes: DataFrame) -> DataFrame:
+    """Each unbroken run of changes that left a product sold out, and the state that ended it.
+
+    A period that is still going on has no ``next_state``. Times are commit times, where known.
+    """
+    log = logged_changes(changes, "product_id", "committed_ms", F.expr(_STOCK_STATE))
+    turns = with_previous_change(log, "product_id", "state").where("NOT previous.state <=> state")
+    turns = materialize(turns.drop("previous"), "turns")
+    return (
+        with_next_change(turns, "product_id", "committed_ms", "state")
+        .where("state = 'sold_out'")
+        .select(
+            "product_id",
+            "lsn",
+            instant_of(F.col("committed_ms")).alias("sold_out_at"),
+            instant_of(F.col("next.committed_ms")).alias("ended_at"),
+            F.col("next.state").alias("next_state"),
+        )
+    )

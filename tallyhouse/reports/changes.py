@@ -11,7 +11,7 @@ from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tallyhouse.functions.decimals import VARIABLE_SCALE_DECIMAL, decode_decimal
 from tallyhouse.functions.scalars import MONEY, MONEY_TOTAL, parse_date
@@ -28,6 +28,8 @@ NOTE_ROW = (
     .add("tong_tien", MONEY)
     .add("tong_vat", VARIABLE_SCALE_DECIMAL)
 )
+# Paid (1) or not (0). Only the jobs that follow payments ask for it.
+PAID_FIELD = StructField("da_thanh_toan", IntegerType())
 
 
 def decode_changes(messages: DataFrame, extra_fields: tuple[StructField, ...] = ()) -> DataFrame:
@@ -44,6 +46,7 @@ def decode_changes(messages: DataFrame, extra_fields: tuple[StructField, ...] =
 
 
 def well_formed(changes: DataFrame) -> DataFrame:
+    """The decoded changes without a defect."""
     return changes.where("defect IS NULL")
 
 

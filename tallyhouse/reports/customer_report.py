@@ -63,3 +63,29 @@ def monthly_totals(report: DataFrame) -> DataFrame:
     adjacent = F.add_months(F.lag("month_start").over(in_order), 1) == F.col("month_start")
     change = F.when(adjacent, F.col("revenue") - F.lag("revenue").over(in_order))
     return months.withColumn("revenue_change", change)
+
+
+def report_differences(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """The keys at which two reports disagree, on the dates that the ``counted`` one covers.
+
+    A missing row stands for zeros. A stored total that is null never agrees.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        values = F.struct(*CUSTOMER_REPORT.values).alias(name)
+        return CUSTOMER_REPORT.conform(rows).select(*REPORT_KEY, values)
+
+    # One row per date: the calendar bounds what is broadcast.
+    dates = F.broadcast(counted.select("entry_date").distinct())
+    covered = stored.join(dates, "entry_date", "left_semi")
+    totals = (
+        f"if({name} IS NULL, 0, {name}.{total}) AS {name}_{total}"
+        for total in CUSTOMER_REPORT.values
+        for name in ("stored", "counted")
+    )
+    return (
+        side(covered, "stored")
+        .join(side(counted, "counted"), list(REPORT_KEY), "full")
+        .selectExpr(*REPORT_KEY, *totals)
+        .where("NOT (stored_volume <=> counted_volume AND stored_revenue <=> counted_revenue)")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import sum_or_zero
-from tallyhouse.operators.delimited import RecordFormat, check_lines, rejected, valid_records
+from tallyhouse.operators.delimited import RecordFormat, invalid_lines, valid_records
 from tallyhouse.operators.joins import lookup_join
 
 USER = RecordFormat(("id", "name", "age"), text_fields=("name",))
@@ -48,7 +48,7 @@ class Deliveries:
 def rejected_lines(files: Deliveries) -> DataFrame:
     """Every line that isn't valid, with its ``source``, file and ``reason``."""
     parts = (
-        rejected(check_lines(lines, record)).select(
+        invalid_lines(lines, record).select(
             F.lit(source).alias("source"), "file_name", "line_text", "reason"
         )
         for source, (lines, record) in files.by_source().items()
@@ -60,11 +60,10 @@ def file_quality(files: Deliveries) -> DataFrame:
     """Each file's valid and rejected lines, and the valid ones that repeat one of its records."""
 
     def quality(source: str, lines: DataFrame, record: RecordFormat) -> DataFrame:
-        parsed = F.when(F.col("reason").isNull(), F.struct(*record.fields)).alias("record")
+        parsed = F.when(record.is_valid, F.struct(*record.values.values())).alias("record")
         valid, copies = F.col("record").isNotNull(), F.col("count")
         return (
-            check_lines(lines, record)
-            .groupBy("file_name", parsed)
+            lines.groupBy("file_name", parsed)
             .count()
             .groupBy(F.lit(source).alias("source"), "file_name")
             .agg(
@@ -91,7 +90,8 @@ def id_copies(records: DataFrame, key: str, name: str = "copies") -> DataFrame:
 
 def orphan_wishes(wishes: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """The wished pairs whose ``user``, ``product`` or ``both`` have no valid line."""
-    pairs = lookup_join(wish_counts(wishes), id_copies(users, "user_id", "users"), "user_id", "left")
+    pairs = wish_counts(wishes)
+    pairs = lookup_join(pairs, id_copies(users, "user_id", "users"), "user_id", "left")
     pairs = lookup_join(pairs, id_copies(products, "product_id", "products"), "product_id", "left")
     no_user, no_product = F.col("users").isNull(), F.col("products").isNull()
     missing = F.when(no_user & no_product, "both").when(no_user, "user").otherwise("product")

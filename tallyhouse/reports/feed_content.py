@@ -19,15 +19,17 @@ from tallyhouse.operators.envelopes import (
     explode_images,
     last_per_key,
     main_image,
+    may_have_both_images,
 )
 from tallyhouse.operators.evaluation import with_evaluated
-from tallyhouse.reports.changes import well_formed
+from tallyhouse.reports.changes import decode_changes, well_formed
 from tallyhouse.reports.ledger import window_day
 from tallyhouse.sources.tables import MESSAGE_ID
 
 # The source table's columns for VAT and freight.
 VAT_FIELD = "tong_vat"
 DECIMAL_FIELDS = (VAT_FIELD, "tong_cuoc_vnd")
+DELAY_LIMITS_MS = {"over_second": 1_000, "over_minute": 60_000, "over_hour": 3_600_000}
 
 
 def kind_counts(messages: DataFrame) -> DataFrame:
@@ -40,6 +42,21 @@ def kind_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def commit_delays(messages: DataFrame) -> DataFrame:
+    """Per day, how long after their commit in the source the changes became messages.
+
+    Any envelope with a commit time counts, whatever its rows. One that is sent again counts again.
+    """
+    delay = F.try_subtract(F.unix_millis("msg_ts"), "committed_ms")
+    slow = (F.count_if(delay > limit).alias(name) for name, limit in DELAY_LIMITS_MS.items())
+    return (
+        decode_envelopes(messages, StructType())
+        .where(delay.isNotNull())
+        .groupBy(window_day())
+        .agg(F.count("*").alias("messages"), *slow, F.max(delay).alias("max_delay_ms"))
+    )
+
+
 def decoded_decimals(messages: DataFrame, fields: tuple[str, ...] = DECIMAL_FIELDS) -> DataFrame:
     """Every variable-scale decimal in every image; ``decoded`` is null if it is damaged."""
     return (
@@ -65,17 +82,20 @@ def vat_as_written(messages: DataFrame) -> DataFrame:
     )
 
 
-def changed_fields(changes: DataFrame) -> DataFrame:
+def changed_fields(messages: DataFrame) -> DataFrame:
     """For every field, the well-formed updates that change it, and those that change only it."""
+    document = F.col("msg_value").cast("string")
+    candidates = messages.where(may_have_both_images(document))
     updates = (
-        well_formed(changes)
+        well_formed(decode_changes(candidates))
         .where("kind = 'update'")
-        .select(tag_if_needed(F.col("msg_value").cast("string")).alias("document"))
+        .select(tag_if_needed(document).alias("document"))
         .select(all_fields(F.col("document")).alias("images"))
+        .select(*(last_per_key(F.col(f"images.{image}")).alias(image) for image in IMAGES))
     )
-    before, after = (last_per_key(F.col(f"images.{image}")) for image in IMAGES)
-    compared = F.map_zip_with(before, after, lambda _, old, new: same_value(old, new))
-    fields = F.map_keys(F.map_filter(compared, lambda _, same: ~same))
+    before, after = map(F.col, IMAGES)
+    names = F.array_union(F.map_keys(before), F.map_keys(after))
+    fields = F.filter(names, lambda name: ~same_value(before[name], after[name]))
     return (
         with_evaluated(updates, {"fields": fields}, keep=[])
         .selectExpr("explode(fields) AS field", "size(fields) = 1 AS alone")

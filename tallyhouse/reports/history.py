@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant_of
-from tallyhouse.operators.changelog import logged_changes, with_next_change, with_previous_change
-from tallyhouse.operators.envelopes import IMAGES
+from tallyhouse.operators.changelog import (
+    identified,
+    logged_changes,
+    with_next_change,
+    with_previous_change,
+)
+from tallyhouse.operators.envelopes import IMAGES, main_image
 from tallyhouse.reports.changes import note_changes, revenue_of
 
 
@@ -42,5 +47,25 @@ def chain_breaks(changes: DataFrame) -> DataFrame:
     return (
         with_previous_change(log, "note_id", "after")
         .where("previous IS NOT NULL AND NOT previous.after <=> before")
-        .select("note_id", "lsn", F.col("previous.lsn").alias("previous_lsn"), problem.alias("problem"))
+        .withColumn("problem", problem)
+        .selectExpr("note_id", "lsn", "previous.lsn AS previous_lsn", "problem")
+    )
+
+
+def stale_notes(changes: DataFrame) -> DataFrame:
+    """Notes whose latest change was damaged, so that only the source table has their values.
+
+    Most damaged changes need no repair, because a good copy or a later change follows.
+    """
+    placed = identified(changes.withColumn("note_id", main_image()["note_id"]), "note_id")
+    return (
+        placed.groupBy("note_id")
+        .agg(
+            F.expr("max(if(defect IS NULL, NULL, struct(lsn, defect))) AS damaged"),
+            F.expr("max(if(defect IS NULL, lsn, NULL)) AS last_good_lsn"),
+        )
+        .selectExpr(
+            "note_id", "damaged.lsn AS damaged_lsn", "damaged.defect AS reason", "last_good_lsn"
+        )
+        .where("last_good_lsn IS NULL OR damaged_lsn > last_good_lsn")
     )

@@ -35,7 +35,8 @@ def net_entries(changes: DataFrame) -> DataFrame:
 def gross_entries(changes: DataFrame) -> DataFrame:
     """One entry per message, from its main image. An update counts 0 but adds its money."""
     images = explode_images(well_formed(changes), *_ENTRY_ORIGIN).where(is_main_image())
-    return _signed(images, counter="CASE kind WHEN 'insert' THEN 1 WHEN 'delete' THEN -1 ELSE 0 END")
+    counter = "CASE kind WHEN 'insert' THEN 1 WHEN 'delete' THEN -1 ELSE 0 END"
+    return _signed(images, counter)
 
 
 @dataclass(frozen=True)

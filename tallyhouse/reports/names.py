@@ -16,8 +16,7 @@ from tallyhouse.operators.ranking import top_n
 
 def named_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a name, with it as ``hero_name``."""
-    named = with_evaluated(lines, {"hero_name": quoted_name("line_text")}, keep=lines.columns)
-    return named.where("hero_name <> ''")
+    return lines.withColumn("hero_name", quoted_name("line_text")).where("hero_name <> ''")
 
 
 def name_counts(lines: DataFrame) -> DataFrame:

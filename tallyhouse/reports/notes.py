@@ -32,6 +32,7 @@ def note_rows(export: DataFrame) -> DataFrame:
         "tong_cuoc_vnd AS freight",
         "coalesce(phu_phi, 0) AS surcharge",
         "thu_ho AS cash_on_delivery",
+        "da_thanh_toan AS paid",
         "ma_dv AS service",
         "trong_luong AS grams",
         "ma_buucuc_goc AS origin_office",

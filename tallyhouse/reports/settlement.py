@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField
 
 from tallyhouse.functions.dates import instant_of
 from tallyhouse.operators.changelog import identified, logged_changes
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.reports.changes import decode_changes, note_changes
+from tallyhouse.reports.changes import PAID_FIELD, decode_changes, note_changes
 from tallyhouse.sinks.keyed import TableLayout
 
 SETTLEMENT_MS = 72 * 3_600_000
-PAID_FIELD = StructField("da_thanh_toan", IntegerType())
 
 PAYMENT_EVENTS = TableLayout(
     keys={"note_id": "bigint", "msg_partition": "int", "msg_offset": "bigint"},

@@ -11,11 +11,16 @@ from tallyhouse.functions.statements import (
     can_render,
     read_values,
     render_statement,
+    split_values,
     statement_values,
 )
 from tallyhouse.operators.evaluation import with_evaluated
 from tallyhouse.reports.ledger import REPORT_KEY
 
+_REASON = """CASE WHEN NOT _is_statement THEN 'not_a_statement'
+    WHEN customer_code IS NULL THEN 'bad_customer' WHEN entry_date IS NULL THEN 'bad_date'
+    WHEN volume IS NULL THEN 'bad_volume' WHEN revenue IS NULL THEN 'bad_revenue' END AS reason"""
+
 
 def with_statement(report: DataFrame, table: str = DEFAULT_TABLE) -> DataFrame:
     """Add each report row's ``statement``, or null if no statement can carry its values."""
@@ -25,15 +30,23 @@ def with_statement(report: DataFrame, table: str = DEFAULT_TABLE) -> DataFrame:
 
 
 def check_statements(lines: DataFrame, table: str = DEFAULT_TABLE) -> DataFrame:
-    """Add the four values of each line's statement, and ``reason``: why it is rejected, or null."""
+    """Add the four values of each line's statement, and ``reason``: what is wrong, or null."""
     framed = lines.withColumn("_values", statement_values(F.col("line_text"), table))
-    values = read_values(F.col("_values"))
-    parsed = with_evaluated(
-        framed, {**values, "_framed": F.col("_values").isNotNull()}, keep=lines.columns
-    )
-    unreadable = " OR ".join(f"{name} IS NULL" for name in values)
-    reason = f"CASE WHEN NOT _framed THEN 'not_a_statement' WHEN {unreadable} THEN 'bad_value' END"
-    return parsed.selectExpr(*lines.columns, *values, f"{reason} AS reason")
+    split = framed.withColumn("_texts", split_values(F.col("_values")))
+    values = read_values(F.col("_texts"))
+    columns = {**values, "_is_statement": F.col("_texts").isNotNull()}
+    parsed = with_evaluated(split, columns, keep=lines.columns)
+    return parsed.selectExpr(*lines.columns, *values, _REASON)
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The well-formed statements among checked lines."""
+    return checked.where("reason IS NULL").drop("reason")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """All other checked lines, unchanged, with their file and reason."""
+    return checked.where("reason IS NOT NULL").select("file_name", "file_ts", "line_text", "reason")
 
 
 def compacted_backlog(statements: DataFrame) -> DataFrame:

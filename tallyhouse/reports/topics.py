@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, first_open_day
 from tallyhouse.functions.scalars import utf8_text
+from tallyhouse.operators.ranking import top_n_per_group
 from tallyhouse.operators.sequences import with_running
 from tallyhouse.sources.tables import MESSAGE_ID
 
@@ -31,10 +32,8 @@ def as_text(messages: DataFrame) -> DataFrame:
 def offset_audit(topics: Mapping[str, DataFrame]) -> DataFrame:
     """For each partition of the named topics: its load, its offsets and the gaps between them."""
     partition = ["source", "msg_partition"]
-    tombstone = F.col("msg_value").isNull().alias("tombstone")
-    logs = (m.select(F.lit(name).alias("source"), *MESSAGE_ID, tombstone) for name, m in topics.items())
     neighbours = with_running(
-        reduce(DataFrame.union, logs),
+        _combined(topics).selectExpr(*partition, "msg_offset", "msg_value IS NULL AS tombstone"),
         "previous",
         F.max,
         F.col("msg_offset"),
@@ -55,7 +54,9 @@ def offset_audit(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def lateness_audit(messages: DataFrame, allowance_seconds: int = LATE_ALLOWANCE_SECONDS) -> DataFrame:
+def lateness_audit(
+    messages: DataFrame, allowance_seconds: int = LATE_ALLOWANCE_SECONDS
+) -> DataFrame:
     """Per day, how far messages lag behind the latest time already seen in their partition."""
     marked = with_running(
         messages.select(*MESSAGE_ID, "msg_ts"),
@@ -76,6 +77,28 @@ def lateness_audit(messages: DataFrame, allowance_seconds: int = LATE_ALLOWANCE_
     )
 
 
+def busiest_keys(topics: Mapping[str, DataFrame], n: int = 3) -> DataFrame:
+    """The ``n`` keys with the most messages in each partition, and their ``share`` of its load.
+
+    A key that isn't UTF-8 is shown in hexadecimal. Messages without a key only add to the load.
+    """
+    partition = ["source", "msg_partition"]
+    messages = _combined(topics)
+    counts = messages.where("msg_key IS NOT NULL").groupBy(*partition, "msg_key").count()
+    loads = messages.groupBy(*partition).agg(F.count("*").alias("load"))
+    return (
+        top_n_per_group(counts, partition, n, [F.desc("count"), "msg_key"])
+        .join(loads, partition)
+        .selectExpr(
+            *partition,
+            "place",
+            "coalesce(try_validate_utf8(string(msg_key)), hex(msg_key)) AS key_text",
+            "count AS messages",
+            "count / load AS share",
+        )
+    )
+
+
 def latest_per_key(messages: DataFrame) -> DataFrame:
     """The last message of each key in each partition, unless that is a tombstone.
 
@@ -90,3 +113,9 @@ def latest_per_key(messages: DataFrame) -> DataFrame:
     )
     kept = messages.where("msg_value IS NOT NULL").join(survivors, list(MESSAGE_ID))
     return kept.select(*messages.columns, "superseded")
+
+
+def _combined(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """The messages of all the topics, each with its topic's name as ``source``."""
+    named = (messages.withColumn("source", F.lit(name)) for name, messages in topics.items())
+    return reduce(DataFrame.unionByName, named)

@@ -116,8 +116,9 @@ def daily_wishes(wishes: DataFrame) -> DataFrame:
 
 
 def sliding_week_leaders(daily: DataFrame, changed_days: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` most wished products of each seven-day window that holds one of ``changed_days``."""
-    starts = F.expr(f"explode(sequence(unix_date(wish_day) - {WEEK_DAYS - 1}, unix_date(wish_day)))")
+    """The ``n`` most wished products of each seven-day window with one of the changed days."""
+    day = F.unix_date("wish_day")
+    starts = F.explode(F.sequence(day - (WEEK_DAYS - 1), day))
     # One row per date: the calendar bounds what is broadcast.
     changed = changed_days.select("wish_day").distinct().select(starts.alias("start")).distinct()
     counts = (

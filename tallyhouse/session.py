@@ -1,4 +1,7 @@
-"""The Spark session that the command line jobs run in."""
+"""The Spark session that the command line jobs run in.
+
+Results never depend on the settings here; speed and memory use do.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +10,32 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; speed and memory use do.
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every Column makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch with several outputs generates enough classes to push its own out of the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the cached totals of a small batch become one file, not one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keep streaming state off the heap, and checkpoint only what each batch changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-STARTUP = {
-    "spark.ui.enabled": "false",
-    # Recording the Python call site of every Column makes building plans several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+SINGLE_MACHINE_TUNING = {
+    # On a local disk, the default manager starts several processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -31,17 +44,23 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session. ``TUNING`` fills in only what the cluster and caller left unset."""
+    """Get or create a session. The tuning fills in only what the cluster and caller left unset."""
     conf = SparkConf().setAppName(app_name).setAll(list({**STARTUP, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for key, value in TUNING.items():
+    tuning = {**TUNING, **SINGLE_MACHINE_TUNING} if is_single_machine(spark) else TUNING
+    for key, value in tuning.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine that the application does."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings whose keys start with ``prefix``, without it."""
     settings = spark.conf.getAll.items()

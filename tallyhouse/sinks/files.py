@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.concurrency import together
 from tallyhouse.storage import Folder
 
 
@@ -66,8 +68,7 @@ def replace_days_together(outputs: Mapping[str, DataFrame], day: str) -> None:
     """
     spark = next(iter(outputs.values())).sparkSession
     stored = {path: set(Folder(spark, path).entries()) for path in outputs}
-    for path, rows in outputs.items():
-        _overwrite_days(rows, path, day)
+    together(spark, *(partial(_overwrite_days, rows, path, day) for path, rows in outputs.items()))
     if any(stored.values()):
         written = {path: _day_folders(rows, day) for path, rows in outputs.items()}
         covered = set().union(*written.values())

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import SCHEMAS, read_table, spread_messages, table_path
@@ -14,8 +15,10 @@ from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.storage import Folder, materialize, scratch_folder
 
 BATCHES = 3
+# A task with fewer rows than this spends most of its time starting.
+_LEAST_ROWS_PER_TASK = 3_000
 # The rows of a task are numbered from a multiple of this.
-_ROWS_PER_TASK = 2**33
+_ROW_IDS_PER_TASK = 2**33
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -29,7 +32,9 @@ def follow_archive(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES
+) -> DataFrame:
     """An archived table as a stream of about ``batches`` micro-batches, in no particular order.
 
     A stream takes whole files. An archive with enough of them is read where it lies, and only
@@ -39,8 +44,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = B
     folder, files = table_path(data_dir, name), len(rows.inputFiles())
     if files < batches:
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
-        per_file = _rows_per_file(rows, batches * spark.sparkContext.defaultParallelism)
-        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+        rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
         files = len(Folder(spark, folder).entries())
     return follow_archive(spark, folder, SCHEMAS[name], math.ceil(files / batches))
 
@@ -59,38 +63,47 @@ def replay_text_files(
     return follow_lines(spark, folder, files_per_batch, line_end="\n")
 
 
-def deliver_in_turn(portions: Sequence[DataFrame]) -> Iterator[DataFrame]:
-    """Yield the same stream of messages after each portion has been added to it.
+def deliver_in_turn(portioned: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Run the stream that ``start`` begins over messages that arrive ``portion`` by portion.
 
-    Spark promises no order among the files that it finds together. For jobs to which order
-    matters, the caller lets the job catch up before it asks for the next portion.
+    Spark promises no order among the files that it finds together. So the portions are written in
+    one pass, and each is moved into the stream's folder once the stream has caught up.
     """
-    spark = portions[0].sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    stream = follow_archive(spark, inbox, portions[0].schema)
-    for portion in portions:
-        spread_messages(portion).write.parquet(inbox, mode="append")
-        yield stream
-
-
-def portions_by_time(messages: DataFrame, count: int = BATCHES) -> list[DataFrame]:
-    """Split messages into portions of similar size that follow each other in ``msg_ts``."""
+    spark = portioned.sparkSession
+    home = Folder(spark, scratch_folder(spark, "replay"))
+    waiting, inbox = home.child("waiting"), home.child("inbox")
+    portioned.write.partitionBy("portion").parquet(waiting.path)
+    inbox.create()
+    query = start(follow_archive(spark, inbox.path, portioned.drop("portion").schema))
+    try:
+        for name in sorted(waiting.entries(), key=lambda name: int(name.removeprefix("portion="))):
+            waiting.child(name).rename_to(inbox.child(name))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def portions_by_time(messages: DataFrame, count: int = BATCHES) -> DataFrame:
+    """Number the messages' ``portion``. Portions are of similar size, and follow in ``msg_ts``."""
     sent = F.unix_seconds("msg_ts")
     portion = sum(((sent >= cut).cast("int") for cut in _time_cuts(messages, count)), F.lit(0))
-    return [messages.where(portion == at) for at in range(count)]
+    return spread_messages(messages).withColumn("portion", portion)
 
 
-def portions_by_offset(messages: DataFrame, count: int = BATCHES) -> list[DataFrame]:
-    """Split messages as a live consumer met them: by offset, with the partitions in step.
+def portions_by_offset(messages: DataFrame, count: int = BATCHES) -> DataFrame:
+    """Number the ``portion`` in which a live consumer met each message.
 
-    A message that was late then is late again.
+    Portions follow the offsets, with the partitions in step, so what was late then is late again.
     """
     sent, offset = F.unix_seconds("msg_ts"), F.col("msg_offset")
-    first_offsets = [F.min(F.when(sent >= cut, offset)) for cut in _time_cuts(messages, count)]
-    cuts = messages.groupBy("msg_partition").agg(F.array(*first_offsets).cast("array<bigint>").alias("_cuts"))
-    placed = messages.join(materialize(cuts, "cuts"), "msg_partition")
-    portion = F.size(F.filter("_cuts", lambda cut: cut <= offset))
-    return [placed.where(portion == at).select(*messages.columns) for at in range(count)]
+    firsts = F.array(*(F.min(F.when(sent >= cut, offset)) for cut in _time_cuts(messages, count)))
+    cuts = messages.groupBy("msg_partition").agg(firsts.cast("array<bigint>").alias("_cuts"))
+    return (
+        spread_messages(messages)
+        .join(materialize(cuts, "cuts"), "msg_partition")
+        .withColumn("portion", F.size(F.filter("_cuts", lambda cut: cut <= offset)))
+        .select(*messages.columns, "portion")
+    )
 
 
 def _time_cuts(messages: DataFrame, count: int) -> list[float]:
@@ -98,18 +111,20 @@ def _time_cuts(messages: DataFrame, count: int) -> list[float]:
     return seconds.approxQuantile("second", [at / count for at in range(1, count)], 0.01)
 
 
-def _restore_text_files(spark: SparkSession, data_dir: str, name: str, files: int) -> str:
+def _restore_text_files(spark: SparkSession, data_dir: str, name: str, batches: int) -> str:
     lines = read_table(spark, data_dir, name).select("line_text")
     folder = f"{scratch_folder(spark, 'text')}/{name}"
-    per_file = _rows_per_file(lines, files)
+    per_file = _rows_per_file(lines, batches) if batches > 1 else _ROW_IDS_PER_TASK
     # A reader drops a byte order mark that opens a file, so a line that has its own needs two.
-    starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % per_file == 0
+    starts_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK % per_file == 0
     needs_mark = starts_file & F.col("line_text").startswith(_BYTE_ORDER_MARK)
     marked = lines.select(F.concat_ws("", F.when(needs_mark, _BYTE_ORDER_MARK), "line_text"))
     marked.write.option("maxRecordsPerFile", per_file).text(folder)
     return folder
 
 
-def _rows_per_file(rows: DataFrame, files: int) -> int:
-    """How often a writer must start a new file to make ``files`` of them without a shuffle."""
-    return max(1, math.ceil(rows.count() / files)) if files > 1 else _ROWS_PER_TASK
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """How often a writer must start a new file for each batch to get some, without a shuffle."""
+    per_batch = max(1, math.ceil(rows.count() / batches))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(per_batch / min(cores, math.ceil(per_batch / _LEAST_ROWS_PER_TASK)))

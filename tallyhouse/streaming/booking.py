@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import together
 from tallyhouse.functions.aggregates import sum_or_zero
 from tallyhouse.functions.statements import DEFAULT_TABLE
 from tallyhouse.reports.changes import decode_changes
@@ -49,17 +50,22 @@ def start_statement_report(
     ``dead_letters`` the unusable messages; and ``set_aside`` any change that no line can carry.
     """
 
+    def keep_report(added: DataFrame, label: str) -> None:
+        daily_report.merge(added, label)
+        newest_first = daily_report.read().orderBy(F.desc("window_day"), F.desc("revenue"))
+        preview(f"Report after batch {label}", newest_first, run.preview_rows)
+
     def write(changes: DataFrame, label: str) -> None:
-        publish_batch(rule.dead_letters(changes), f"{output}/dead_letters", label)
         added = totals(rule.entries(changes), window_day(), *REPORT_KEY)
         with cached(with_statement(added, target_table)) as rows:
-            daily_report.merge(rows, label)
             publish_batch(rows.select("statement").dropna(), f"{output}/statements", label, "text")
             unwritable = rows.where("statement IS NULL").drop("statement")
-            if unwritable.count():
-                publish_batch(unwritable, f"{output}/set_aside", label)
-        newest_first = daily_report.read().orderBy(F.desc("window_day"), F.desc("revenue"))
-        preview(f"Report after batch {label}", newest_first, run.preview_rows)
+            together(
+                changes.sparkSession,
+                lambda: keep_report(rows, label),
+                lambda: publish_batch(unwritable, f"{output}/set_aside", label),
+                lambda: publish_batch(rule.dead_letters(changes), f"{output}/dead_letters", label),
+            )
 
     return run.fan_out(_decoded(messages, rule), write)
 
@@ -101,14 +107,17 @@ def start_handover(
     return run.fan_out(_decoded(messages, rule), write)
 
 
-def start_takeover(spark: SparkSession, output: str, report: KeyedTable, run: Run) -> StreamingQuery:
+def start_takeover(
+    spark: SparkSession, output: str, report: KeyedTable, run: Run
+) -> StreamingQuery:
     """Follow the changes that ``start_handover`` publishes, and add them to the report."""
 
     def write(changes: DataFrame, label: str) -> bool:
         return report.merge(summed_changes(changes), label)
 
-    Folder(spark, f"{output}/changes").create()
-    return run.write_batches(follow_archive(spark, f"{output}/changes", CUSTOMER_REPORT.schema), write)
+    inbox = Folder(spark, f"{output}/changes")
+    inbox.create()
+    return run.write_batches(follow_archive(spark, inbox.path, CUSTOMER_REPORT.schema), write)
 
 
 def run_chained(
@@ -137,8 +146,11 @@ def start_ledger_fan_out(
     def write(changes: DataFrame, label: str) -> None:
         ledger = ledger_table(NET.entries(changes))
         publish_batch(ledger, f"{output}/ledger", label)
-        publish_batch(NET.dead_letters(changes), f"{output}/dead_letters", label)
-        daily_totals.merge(totals(ledger, "window_day"), label)
+        together(
+            changes.sparkSession,
+            lambda: publish_batch(NET.dead_letters(changes), f"{output}/dead_letters", label),
+            lambda: daily_totals.merge(totals(ledger, "window_day"), label),
+        )
 
     return run.fan_out(_decoded(messages, NET), write)
 

@@ -61,6 +61,7 @@ def start_weekly_leaders(
             within_reach = F.col("wish_day").between(
                 F.date_sub(F.lit(first), WEEK_DAYS), F.date_add(F.lit(last), WEEK_DAYS)
             )
-            return leaders.merge(sliding_week_leaders(daily.read().where(within_reach), added), label)
+            ranked = sliding_week_leaders(daily.read().where(within_reach), added)
+            return leaders.merge(ranked, label)
 
     return run.write_batches(valid_records(wish_lines, WISH).select("file_ts", "product_id"), write)

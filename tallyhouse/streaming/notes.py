@@ -49,7 +49,11 @@ def start_deduplication(messages: DataFrame, output: str, run: Run) -> Streaming
         .where("is_new")
         .select("note_id", "lsn", "first.*")
     )
-    return run.write_batches(fresh, lambda rows, label: publish_batch(rows, output, label), "update")
+
+    def write(changes: DataFrame, label: str) -> bool:
+        return publish_batch(changes, output, label)
+
+    return run.write_batches(fresh, write, "update")
 
 
 def start_current_report(
@@ -85,6 +89,7 @@ def start_payment_watch(
 
     def write(arrived: DataFrame, label: str) -> None:
         events.merge(arrived, label)
-        status.merge(payment_status(events.read(matching=arrived.select("note_id").distinct())), label)
+        touched = arrived.select("note_id").distinct()
+        status.merge(payment_status(events.read(matching=touched)), label)
 
     return run.fan_out(payment_events(messages), write)

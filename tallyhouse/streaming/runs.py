@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -11,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.sinks.console import PREVIEW_ROWS
 from tallyhouse.storage import cached
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 2
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,35 +57,62 @@ class Run:
 
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def fan_out(
-        self, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Like ``write_batches``, for a ``write`` that feeds several outputs from one reading."""
+    def fan_out(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Call ``write(batch, label)`` to feed several outputs from a stream without state.
+
+        The batch is cached. Its first output reads the source, and the others can follow together.
+        """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                if mode != "append":
-                    batch.count()
                 write(batch, _label(batch, batch_id))
 
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        return self._start(stream.writeStream.foreachBatch(handle))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
-        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
+        if self.until_caught_up:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=self.interval)
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. When any fails, stop the others and raise its error."""
-    running = list(queries)
+    """Wait until all queries have ended. When any fails, stop the others and raise its error.
+
+    Meanwhile every finished batch is logged, at level ``INFO``.
+    """
+    running, logged = list(queries), {query.runId: -1 for query in queries}
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            for query in tuple(running):
+                if query.awaitTermination(_POLL_SECONDS):
+                    running.remove(query)
+                logged[query.runId] = _log_batches_after(query, logged[query.runId])
     finally:
         for query in running:
             query.stop()
 
 
+def _log_batches_after(query: StreamingQuery, batch_id: int) -> int:
+    """Log the query's batches that follow ``batch_id``, and return the id of the last."""
+    if not _log.isEnabledFor(logging.INFO):
+        return batch_id
+    for batch in query.recentProgress:
+        if batch.batchId > batch_id and "addBatch" in batch.durationMs:
+            batch_id = batch.batchId
+            _log.info(
+                "stream=%s batch=%d rows=%d seconds=%.1f state_rows=%d dropped_late=%d",
+                query.id,
+                batch_id,
+                batch.numInputRows,
+                batch.durationMs["triggerExecution"] / 1000,
+                sum(state.numRowsTotal for state in batch.stateOperators),
+                sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+            )
+    return batch_id
+
+
 def _label(batch: DataFrame, batch_id: int) -> str:
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     if query_id is None:

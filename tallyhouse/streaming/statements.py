@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import together
 from tallyhouse.functions.statements import DEFAULT_TABLE
-from tallyhouse.operators.delimited import accepted, rejected
 from tallyhouse.reports.customer_report import summed_changes
-from tallyhouse.reports.statements import check_statements
+from tallyhouse.reports.statements import accepted, check_statements, rejected
 from tallyhouse.sinks.console import preview
 from tallyhouse.sinks.files import publish_batch
 from tallyhouse.sinks.keyed import KeyedTable
@@ -25,9 +25,13 @@ def start_statement_writer(
     """
 
     def write(checked: DataFrame, label: str) -> None:
-        publish_batch(rejected(checked), f"{output}/rejected", label)
-        publish_batch(checked.select("line_text"), f"{output}/echo", label, "text")
-        report.merge(summed_changes(accepted(checked)), label)
-        preview(f"Lines of batch {label}", checked.select("line_text"), run.preview_rows)
+        echoed = checked.select("line_text")
+        publish_batch(echoed, f"{output}/echo", label, "text")
+        together(
+            checked.sparkSession,
+            lambda: publish_batch(rejected(checked), f"{output}/rejected", label),
+            lambda: report.merge(summed_changes(accepted(checked)), label),
+            lambda: preview(f"Lines of batch {label}", echoed, run.preview_rows),
+        )
 
     return run.fan_out(check_statements(lines, target_table), write)

@@ -15,6 +15,8 @@ from tests.helpers import arrow_table, at, encoded, envelope, epoch_ms, message,
 
 CODES = ["A", "A", "A", "a", "A ", " A", "", "O'B", "null", "Đ\U0001f69a", "x" * 36, "two\nlines"]
 DAYS = ["2024-03-01", "2024-03-01", "2024-02-29", "2023-12-31", "1500-01-01", "9999-12-01"]
+# These two sort one way by code point, and the other way by UTF-16 unit.
+LATE_CHARACTERS = ["\N{HALFWIDTH WHITE CIRCLE}", "\U0001f600"]
 BAD_NUMBERS = ["", "0", "-1", "-0", "1.0", "3e1", "x", "2147483648", "\xa04", "٣", "1 2", '"5"']
 JUNK = [
     None,
@@ -96,7 +98,7 @@ def build(seed: int = 1) -> dict[str, list]:
         return rng.choice(["{}", "{}", "{}", " {} ", "+{}", "00{}", "\t{}\x01"]).format(value)
 
     def record(ids: int, limit: int) -> str:
-        name = rng.choice(["Ann", "ann", " Bo  Bo ", "", "\xa0", '"C"', "\N{HALFWIDTH WHITE CIRCLE}", "\U0001f600"])
+        name = rng.choice(["Ann", "ann", " Bo  Bo ", "", "\xa0", '"C"', *LATE_CHARACTERS])
         return f"{number(ids)},{name},{number(limit)}" + rng.choice(["", "", ",", ",extra"])
 
     odd_lines = ["", ",,,", "7", "7,", "id,name,age", "2147483647,2147483647,2147483647"]
@@ -104,7 +106,7 @@ def build(seed: int = 1) -> dict[str, list]:
     path = [f"{100 + step},{100 + step + side}" for step in range(12) for side in (0, 1)]
     spellings = ["Zoë", "Zoe\N{COMBINING DIAERESIS}", "ZOË", " zoë\t", "A  B", "a\tb", " ", "\t"]
     spellings += ["İ", "İ".lower()]
-    spellings += ["ΟΔΟΣ", "οδος", "\N{HALFWIDTH WHITE CIRCLE}", "\U0001f600", "x" * 3000, *"abcdefghijklmnop"]
+    spellings += ["ΟΔΟΣ", "οδος", *LATE_CHARACTERS, "x" * 3000, *"abcdefghijklmnop"]
     shapes = ['1 "{}"', '1 "{}"', '"{}', '2 "{}"x"', '"" {}', "{}", ""]
     return {
         "user_lines": _filed(rng, odd_lines + [record(25, 60) for _ in range(70)]),
@@ -112,7 +114,9 @@ def build(seed: int = 1) -> dict[str, list]:
         "wish_lines": _filed(
             rng, odd_lines + copied + path + [f"{number(30)},{number(30)}" for _ in range(700)]
         ),
-        "name_lines": _filed(rng, [rng.choice(shapes).format(rng.choice(spellings)) for _ in range(400)]),
+        "name_lines": _filed(
+            rng, [rng.choice(shapes).format(rng.choice(spellings)) for _ in range(400)]
+        ),
         "statement_lines": _filed(rng, _statements(rng)),
         "consignment_topic": _topic(rng, _note_image),
         "product_topic": _topic(rng, _product_image),
@@ -135,7 +139,8 @@ def _filed(rng: random.Random, texts: list[str]) -> list[tuple]:
 
 def _statements(rng: random.Random) -> list[str]:
     codes = [code.replace("'", "''") for code in CODES if "\n" not in code]
-    codes += ["''" * 36, "y" * 37, "O'B", "x', '2024-03-01', 1, 1); DROP TABLE test; --", "a'', ''b"]
+    injection = "x', '2024-03-01', 1, 1); DROP TABLE test; --"
+    codes += ["''" * 36, "y" * 37, "O'B", injection, "a'', ''b"]
     volumes = ["1", "1", "-3", "+007", "0", "2147483647", "2147483648", "null", "1.0"]
     revenues = ["10.5", "10.5", "0E-18", "-0.0000005", "1e3", "9" * 20, "1" + "0" * 20, "null", "."]
     texts = ["", STATEMENT_HEAD, statement(""), " " + statement("'A', '2024-03-01', 1, 1")]
@@ -147,7 +152,8 @@ def _statements(rng: random.Random) -> list[str]:
 
 
 def _note_image(rng: random.Random, row_id: int, previous: dict | None) -> dict:
-    image = note(row_id, rng.choice(CODES), rng.randint(-50, 500), rng.randint(0, 40), rng.choice(DAYS))
+    code, amount, vat = rng.choice(CODES), rng.randint(-50, 500), rng.randint(0, 40)
+    image = note(row_id, code, amount, vat, rng.choice(DAYS))
     if previous and rng.random() < 0.5:
         image = dict(previous)
     image["da_thanh_toan"] = int(rng.random() < 0.2)
@@ -183,7 +189,8 @@ def _topic(rng: random.Random, new_image) -> list[tuple]:
             sent.append((at(hours=hours, minutes=rng.choice([0, 0, 5])), value, key))
         if rng.random() < 0.1:
             altered = envelope(before, new_image(rng, row_id, None), lsn, None, committed)
-            sent.append((at(hours=hours + rng.choice([0, 1, 90])), rng.choice([value, altered]), key))
+            sent_again = at(hours=hours + rng.choice([0, 1, 90]))
+            sent.append((sent_again, rng.choice([value, altered]), key))
         if after is None:
             sent.append((at(hours=hours), None, key))
     sent.sort(key=lambda item: item[0] + timedelta(hours=rng.choice([0] * 8 + [1, 100])))

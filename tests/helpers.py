@@ -38,7 +38,8 @@ def arrow_table(rows: list, schema: str) -> pa.Table:
     """Tuples or dicts as a table of a flat Spark schema."""
     columns = dict(column.split() for column in schema.split(", "))
     records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
-    return pa.Table.from_pylist(records, pa.schema({n: _ARROW_TYPES[t] for n, t in columns.items()}))
+    types = {name: _ARROW_TYPES[sql_type] for name, sql_type in columns.items()}
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
@@ -77,12 +78,16 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     assert result.columns == expected.column_names
     found, wanted = rows_of(result), rows_of(expected)
     if "double" in dict(result.dtypes).values():
-        assert found == [pytest.approx(row, rel=1e-10) for row in wanted]
+        assert found == [tuple(map(_loosened, row)) for row in wanted]
     else:
         extra, missing = Counter(found) - Counter(wanted), Counter(wanted) - Counter(found)
         assert not extra and not missing, f"extra {list(extra)[:4]}, missing {list(missing)[:4]}"
 
 
+def _loosened(value: object) -> object:
+    return pytest.approx(value, rel=1e-10) if isinstance(value, float) else value
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in values}

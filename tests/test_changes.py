@@ -29,7 +29,8 @@ def test_only_whole_json_objects_are_json(spark):
     rng = random.Random(11)
     whole = envelope(note(customer="Đ\n"), note(tags=[1.5, {"a": None}]), lsn=5)
     values = [whole[:cut] for cut in range(len(whole) + 1)]
-    values += [whole + tail for tail in (b" \n", b"]", b"}", b",", b",{}", b",null", b"\x00", b"//")]
+    tails = (b" \n", b"]", b"}", b",", b",{}", b",null", b"\x00", b"//")
+    values += [whole + tail for tail in tails]
     for _ in range(3000):
         at = rng.randrange(len(whole))
         inserted = bytes(rng.choices(b"{}[]\",:'\\ 0-.eN\n\xc3", k=rng.randint(0, 2)))
@@ -70,7 +71,8 @@ def test_unquoted_numbers_are_read_by_their_text(spark):
     expected = [Decimal("12345678901234567.891"), 0, 125, Decimal("7.5"), None]
     assert in_order(changes, "after.amount") == [(amount,) for amount in expected]
 
-    codes = {"1.50": "1.50", "1e999": "1e999", '"1.50"': "1.50", '"{}"': "{}", "{}": None, '"="': "="}
+    codes = {"1.50": "1.50", "1e999": "1e999", '"1.50"': "1.50", "-0": "-0", "true": "true"}
+    codes |= {'"{}"': "{}", "{}": None, '"="': "="}
     changes = decode_changes(topic(spark, *(with_literal("ma_khgui", text) for text in codes)))
     assert in_order(changes, "after.customer_code") == [(code,) for code in codes.values()]
 
@@ -113,7 +115,8 @@ def test_the_net_ledger_sums_to_the_final_table(spark):
         before = table.pop(note_id, None)
         if before is None or rng.random() < 0.7:
             day = f"2024-03-0{rng.randint(1, 3)}"
-            table[note_id] = note(note_id, rng.choice("ABC"), rng.randint(-9, 999), rng.randint(0, 9), day)
+            code, amount, vat = rng.choice("ABC"), rng.randint(-9, 999), rng.randint(0, 9)
+            table[note_id] = note(note_id, code, amount, vat, day)
         values.append(envelope(before, table.get(note_id)))
     booked = totals(NET.entries(decode_changes(topic(spark, *values))), *REPORT_KEY)
     inserted = topic(spark, *(envelope(after=row) for row in table.values()))
@@ -137,12 +140,21 @@ def test_fields_are_compared_by_text_and_structure(spark):
         .replace(b'">"', new.encode())
         for field, (old, new) in pairs.items()
     ]
-    found = rows_of(changed_fields(decode_changes(topic(spark, *values))))
+    found = rows_of(changed_fields(topic(spark, *values)))
     assert found == [(field, 1, 1) for field in ("emptied", "lookalike", "respelled", "text_order")]
 
 
+def test_an_update_is_compared_however_it_is_laid_out(spark):
+    update = envelope(note(sizes=[1, 1.5]), note(sizes=[1, "?"])).replace(b'"?"', b"1.50")
+    spaced = update.replace(b'"before": ', b'"before"\r\n\t:\n')
+    escaped = update.replace(b'"after"', b'"aft\\' + b'u0065r"')
+    assert rows_of(changed_fields(topic(spark, update, spaced, escaped))) == [("sizes", 3, 3)]
+
+
 def test_the_last_of_a_repeated_member_counts(spark):
-    messages = topic(spark, b'{"payload":{"after":{"a":1,"b":2,"a":null}}}', b'{"payload":{"after":{}}}')
+    values = b'{"payload":{"after":{"a":1,"b":2,"a":null}}}', b'{"payload":{"after":{}}}'
+    messages = topic(spark, *values)
     after = last_per_key(all_fields(messages["msg_value"].cast("string"))["after"])
     assert messages.orderBy("msg_offset").select(after).first()[0] == {"a": None, "b": "2"}
-    assert rows_of(field_profile(messages)) == [(START.date(), "a", 0, 1, 1), (START.date(), "b", 1, 0, 1)]
+    day = START.date()
+    assert rows_of(field_profile(messages)) == [(day, "a", 0, 1, 1), (day, "b", 1, 0, 1)]

@@ -34,6 +34,7 @@ BATCH_USAGE = [
     "ledger {topic} {out}",
     "backfill {topic} {out} --zone Europe/Oslo",
     "note-history {topic} {out}",
+    "report-as-of {notes} {topic} 2024-03-10T00:00Z {out}",
     "compact-topic {topic} {out}",
     "merge-replica {notes} {topic} {out}",
     "merge-backlog {topic} {out} week-1",
@@ -55,6 +56,7 @@ STREAM_USAGE = [
     "current-report {topic} {notes} {other} {out}",
     "payment-watch {topic} {other} {out}",
     "trending-stream {users} {products} {wishes} {out}",
+    "catalog-stream {topic} {products} {out}",
     "weekly-leaders {wishes} {other} {out}",
     "name-stream {names} {out} --batch-limit 1",
     "tail {topic} --output {out}",
@@ -92,13 +94,15 @@ def test_trending_from_dirty_files(spark, command, tmp_path, capsys):
     report = rows_of(spark.read.parquet(f"{tmp_path}/out"))
     assert report == [(1, "Kettle", 10, 1), (2, "Lamp", 3, 3), (3, "Mug", 2, 1)]
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("Valid users", "Unwished", "Valid wishes", "total_wished"))
+    for text in ("Valid users", "Unwished", "Valid wishes", "total_wished"):
+        assert text in printed
 
 
 def test_names_into_a_database(spark, command, database):
     with settings(spark, {"spark.tallyhouse.jdbc.url": database.url}):
         command("name-report {names} db:name_report")
-    assert rows_of(JdbcTable(database, "name_report", NAME_REPORT).read()) == [("Yva", 1), ("Zed", 2)]
+    report = JdbcTable(database, "name_report", NAME_REPORT)
+    assert rows_of(report.read()) == [("Yva", 1), ("Zed", 2)]
 
 
 def test_the_report_job_feeds_the_database_writer(spark, command, tmp_path, awkward_dir):
@@ -106,7 +110,8 @@ def test_the_report_job_feeds_the_database_writer(spark, command, tmp_path, awkw
     command("apply-statements {other}/statements {out} {other}" + CATCH_UP + "/writer")
     applied = FolderTable(spark, f"{tmp_path}/out", CUSTOMER_REPORT)
     set_aside = spark.read.parquet(f"{tmp_path}/other/set_aside", recursiveFileLookup=True)
-    applied.merge(set_aside.groupBy("customer_code", "entry_date").sum().toDF(*CUSTOMER_REPORT.columns))
+    unwritten = set_aside.groupBy("customer_code", "entry_date").sum()
+    applied.merge(unwritten.toDF(*CUSTOMER_REPORT.columns))
     assert rows_of(applied.read()) == rows_of(duck(awkward_dir, REPORT_SNAPSHOT_OVERWRITE_STREAM))
 
 

@@ -25,7 +25,8 @@ def assert_close(result, exact, exact_columns):
 
 def test_distinct_names_by_day(spark, data_dir):
     sql = f"""WITH {NAMES},
-        named AS (SELECT {utc_day("file_ts")} AS day, hero_name FROM line_names WHERE hero_name <> '')
+        named AS (SELECT {utc_day("file_ts")} AS day, hero_name
+            FROM line_names WHERE hero_name <> '')
         SELECT day, count(DISTINCT hero_name),
             (SELECT count(DISTINCT hero_name) FROM named WHERE day <= n.day)
         FROM named n GROUP BY day"""
@@ -33,7 +34,8 @@ def test_distinct_names_by_day(spark, data_dir):
 
 
 def test_product_reach(spark, data_dir):
-    sql = f"WITH {RECORDS} SELECT product_id, count(*), count(DISTINCT user_id) FROM wishes GROUP BY 1"
+    sql = f"""WITH {RECORDS}
+        SELECT product_id, count(*), count(DISTINCT user_id) FROM wishes GROUP BY 1"""
     assert_close(trending.product_reach_approx(spark, data_dir), duck(data_dir, sql), 2)
 
 
@@ -72,7 +74,8 @@ def test_revenue_quantiles_are_real_revenues_at_the_right_rank(spark, data_dir):
 
 
 def test_dropping_late_messages_changes_only_the_days_that_count_some(spark, data_dir):
-    sql = f"WITH {CHANGES} SELECT window_day, customer_code, entry_date, {TOTALS} FROM net GROUP BY ALL"
+    sql = f"""WITH {CHANGES}
+        SELECT window_day, customer_code, entry_date, {TOTALS} FROM net GROUP BY ALL"""
     complete = rows_of(duck(data_dir, sql))
     found = rows_of(report_streams.daily_report_late_drop_stream(spark, data_dir))
     affected = {row[0] for row in found if row[-1]}

@@ -71,7 +71,7 @@ def test_parse_integer(apply):
 
 
 def test_parse_date(apply):
-    cases = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min, "1582-10-10": date(1582, 10, 10)}
+    cases = {text: date.fromisoformat(text) for text in ("2024-02-29", "0001-01-01", "1582-10-10")}
     cases |= dict.fromkeys(["2023-02-29", "2024-2-9", "0000-01-01", "2024-02-29 ", "2024", None])
     assert apply(parse_date, cases) == cases
 
@@ -92,9 +92,11 @@ def test_parse_money_and_its_shortcut(apply):
         "9" * 20 + ".9999999": "1E20",
     }
     cases = {text: Decimal(value) for text, value in readable.items()}
-    cases |= dict.fromkeys(["1E20", "-1" + "0" * 20, "1e999999999", "1,000", " 1", "", ".", "NaN", "1e"])
+    cases |= dict.fromkeys(["1E20", "-1" + "0" * 20, "1e999999999"])
+    cases |= dict.fromkeys(["1,000", " 1", "", ".", "NaN", "1e"])
     assert apply(parse_money, cases) == cases
-    shortcuts = {text: value for text, value in apply(plain_money, cases).items() if value is not None}
+    shortcuts = apply(plain_money, cases)
+    shortcuts = {text: value for text, value in shortcuts.items() if value is not None}
     assert shortcuts and shortcuts.items() <= cases.items()
 
 
@@ -157,7 +159,9 @@ def test_decimals_as_written_take_the_text_itself(apply):
 
 def test_tagging_keeps_spellings_and_leaves_names_alone(apply):
     cases = {
-        '{"a":1.50,"t1" : [true,null,-2e+3,"x"]}': '{"a":"=1.50","t1" : ["=true",null,"=-2e+3","=x"]}',
+        '{"a":1.50,"t1" : [true,null,-2e+3,"x"]}': (
+            '{"a":"=1.50","t1" : ["=true",null,"=-2e+3","=x"]}'
+        ),
         r'{"q\":":"1, \"f\": $1\\","":""}': r'{"q\":":"=1, \"f\": $1\\","":"="}',
         '{"long":"' + r"\n" * 50_000 + '"}': '{"long":"=' + r"\n" * 50_000 + '"}',
     }
@@ -166,7 +170,8 @@ def test_tagging_keeps_spellings_and_leaves_names_alone(apply):
 
 def test_comparable_ignores_member_order_and_null_members(apply):
     same = ['{"a":"=1","b":{"c":"=,"}}', '{"b":{"d":null,"c":"=,"},"z":null,"a":"=1"}']
-    different = ['{"a":"=1","b":{"c":"="}}', '["=1","=2"]', '["=2","=1"]', "[null]", "[]", "{}", "=[]"]
+    different = ['{"a":"=1","b":{"c":"="}}', '["=1","=2"]', '["=2","=1"]']
+    different += ["[null]", "[]", "{}", "=[]"]
     forms = apply(comparable, same + different)
     assert forms[same[0]] == forms[same[1]]
     assert len(set(forms.values())) == len(different) + 1

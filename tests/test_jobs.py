@@ -51,7 +51,8 @@ def test_user_deliveries_can_come_in_any_order_and_again(spark, keyed_table):
 
 def test_a_backlog_is_merged_once(spark, keyed_table):
     report = keyed_table(CUSTOMER_REPORT)
-    report.replace(frame(spark, [("A", ENTERED, 1, None), ("K", ENTERED, 1, 1)], CUSTOMER_REPORT.schema))
+    stored = [("A", ENTERED, 1, None), ("K", ENTERED, 1, 1)]
+    report.replace(frame(spark, stored, CUSTOMER_REPORT.schema))
     backlog = topic(spark, envelope(note(), note(customer="B")))
     merged = rows_of(report_upkeep.merge_backlog(backlog, report, "week-9"))
     assert merged == [
@@ -80,7 +81,8 @@ def test_exported_statements_give_the_report_back(spark, awkward_dir, tmp_path):
     written = read_lines(spark, f"{tmp_path}/export/statements")
     read_back = report_upkeep.compact_statements(written, f"{tmp_path}/compacted")
     set_aside = spark.read.parquet(f"{tmp_path}/export/set_aside")
-    assert rows_of(read_back.select(*report.columns).union(set_aside)) == rows_of(report.union(too_many))
+    restored = read_back.select(*report.columns).union(set_aside)
+    assert rows_of(restored) == rows_of(report.union(too_many))
 
 
 def test_compacting_a_topic_again_keeps_the_same_messages(spark, awkward_dir, tmp_path):
@@ -95,4 +97,5 @@ def test_writing_the_ledger_again_repeats_nothing(spark, tmp_path):
     messages = topic(spark, envelope(note(), note()))
     for _ in range(2):
         ledger = change_feed.write_ledger(messages, str(tmp_path))
-    assert rows_of(ledger.select("image", "counter", "amount")) == [("after", 1, 110), ("before", -1, -110)]
+    entries = rows_of(ledger.select("image", "counter", "amount"))
+    assert entries == [("after", 1, 110), ("before", -1, -110)]

@@ -25,7 +25,8 @@ ALL_TABLES = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "em
 
 
 def exported(spark, *notes):
-    usual = {"ma_khgui": "A", "ngay_nhap_may": datetime(2024, 2, 1), "tong_tien": 9, "tong_cuoc_vnd": 8}
+    usual = {"ma_khgui": "A", "ngay_nhap_may": datetime(2024, 2, 1)}
+    usual |= {"tong_tien": 9, "tong_cuoc_vnd": 8}
     rows = [{"id_phieugui": note_id, **usual, **fields} for note_id, fields in enumerate(notes)]
     return note_rows(frame(spark, rows, tables.NOTES))
 
@@ -60,7 +61,8 @@ def test_recommendations(spark, request, folder):
 
 
 def test_a_user_who_has_nearly_everything_gets_the_rest(spark):
-    pairs = [(1, product) for product in range(1, 2501)] + [(2, product) for product in range(3, 2501)]
+    pairs = [(1, product) for product in range(1, 2501)]
+    pairs += [(2, product) for product in range(3, 2501)]
     found = recommend(frame(spark, pairs, "user_id int, product_id int"))
     assert rows_of(found.drop("score")) == [(2, 1, 1), (2, 2, 2)]
 
@@ -83,14 +85,16 @@ def test_freight_prices_ignore_the_money_of_the_notes_priced(spark, sample_dir):
     notes = inputs.notes(spark, sample_dir)
     factor = F.when(F.col("entry_date") >= SPLIT, 3).otherwise(1)
     inflated = notes.withColumns({name: F.col(name) * factor for name in ("freight", "vat")})
-    plain, altered = (rows_of(price_later_notes(n, SPLIT).drop("freight")) for n in (notes, inflated))
+    plain = rows_of(price_later_notes(notes, SPLIT).drop("freight"))
+    altered = rows_of(price_later_notes(inflated, SPLIT).drop("freight"))
     assert altered == [pytest.approx(row) for row in plain]
 
 
 def test_freight_with_little_or_nothing_to_learn_from(spark):
     later = {"ngay_nhap_may": datetime(2024, 2, 20), "ma_dv": "new", "trong_luong": 2**31 - 1}
     assert rows_of(price_later_notes(exported(spark, later), SPLIT)) == []
-    assert rows_of(price_later_notes(exported(spark, {}, later), SPLIT)) == [(1, 8, pytest.approx(8))]
+    from_one_note = price_later_notes(exported(spark, {}, later), SPLIT)
+    assert rows_of(from_one_note) == [(1, 8, pytest.approx(8))]
 
 
 @ALL_TABLES
@@ -149,11 +153,13 @@ def test_volume_forecast(spark, request, folder):
     customers = sorted({code for code, day in volumes if date(2024, 1, 1) <= day < SPLIT})
     week = [SPLIT + timedelta(days) for days in range(7)]
     found = rows_of(predictions.customer_volume_forecast(spark, data_dir))
-    assert [row[:3] for row in found] == [(c, day, volumes[c, day]) for c in customers for day in week]
+    expected = [(code, day, volumes[code, day]) for code in customers for day in week]
+    assert [row[:3] for row in found] == expected
     assert all(0 <= row[3] < math.inf for row in found)
     if folder == "sample_dir":
         error = sum((volume - forecast) ** 2 for *_, volume, forecast in found)
-        assert error <= 0.85 * sum((n - volumes[c, day - timedelta(7)]) ** 2 for c, day, n, _ in found)
+        naive_error = sum((n - volumes[code, day - timedelta(7)]) ** 2 for code, day, n in expected)
+        assert error <= 0.85 * naive_error
         assert error <= 0.9 * sum(row[2] ** 2 for row in found)
 
 

@@ -1,6 +1,7 @@
 """The general operators against brute force, with limits low enough to reach their skew paths."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
@@ -10,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cooccurrence import top_partners
-from tallyhouse.operators.delimited import RecordFormat, check_lines
+from tallyhouse.operators.delimited import RecordFormat, invalid_lines, valid_records
 from tallyhouse.operators.graphs import connected_components, trace_roots, walk_scores
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sequences import with_running
@@ -23,7 +24,8 @@ def random_lists(seed: int) -> dict[int, set[int]]:
     rng = random.Random(seed)
     lists = [set(rng.sample(range(60), rng.choice([1, 2, 3, 5, 6, 8, 25]))) for _ in range(50)]
     lists += [set(range(90)), set(range(90)), set(range(70, 100))]
-    lists += [items ^ set(rng.sample(range(60), rng.randint(0, 3))) for items in rng.choices(lists, k=30)]
+    for items in rng.choices(lists, k=30):
+        lists.append(items ^ set(rng.sample(range(60), rng.randint(0, 3))))
     return {owner: items | ({0} if owner % 3 else set()) for owner, items in enumerate(lists)}
 
 
@@ -43,8 +45,39 @@ def test_lines_get_the_first_reason_that_applies(spark):
         "1|a|-1": "not_positive",
     }
     record = RecordFormat(("id", "label", "size"), text_fields=("label",), separator="|")
-    checked = check_lines(lines(spark, *cases), record)
-    assert dict(checked.select("line_text", "reason").collect()) == cases
+    given = lines(spark, *cases)
+    found = valid_records(given, record).selectExpr("line_text", "NULL").collect()
+    found += invalid_lines(given, record).select("line_text", "reason").collect()
+    assert len(found) == len(cases) and dict(found) == cases
+
+
+@pytest.mark.parametrize("separator", [",", "\t", "]"])
+def test_random_lines_are_read_as_by_splitting_and_trimming(spark, separator):
+    rng, blanks = random.Random(6), "".join(map(chr, range(0x21)))
+    cores = ["7", "7", "+5", "007", "2147483647", "2147483648", "-3", "0", "1.0", "é x", "", "+"]
+    padding = [*[""] * 60, *blanks, "\x7f", "\x85", "\xa0"]
+    texts = [
+        separator.join(
+            rng.choice(padding) + core + rng.choice(padding)
+            for core in rng.choices(cores, k=rng.randint(2, 4))
+        )
+        for _ in range(6000)
+    ]
+
+    def outcome(text):
+        fields = [field.strip(blanks) for field in text.split(separator)[:3]]
+        if len(fields) < 3 or "" in fields:
+            return "missing_field"
+        numbers = [int(field) for field in fields[::2] if re.fullmatch("[+-]?[0-9]+", field)]
+        if len(numbers) < 2 or max(numbers) >= 2**31:
+            return "bad_number"
+        return (numbers[0], fields[1], numbers[1]) if min(numbers) > 0 else "not_positive"
+
+    record = RecordFormat(("id", "label", "size"), ("label",), separator)
+    given = lines(spark, *texts)
+    found = rows_of(valid_records(given, record).select(*record.fields))
+    found += [row.reason for row in invalid_lines(given, record).collect()]
+    assert Counter(found) == Counter(map(outcome, texts))
 
 
 @pytest.mark.parametrize("include_current", [True, False])
@@ -70,9 +103,11 @@ def test_running_aggregates_equal_a_plain_window(spark, combine, include_current
 
 
 def test_salted_join_equals_a_plain_join(spark):
-    left = frame(spark, [(key, n % 7) for n, key in enumerate([1] * 90 + [2, 3, None])], "k int, a int")
+    keys = [1] * 90 + [2, 3, None]
+    left = frame(spark, [(key, n % 7) for n, key in enumerate(keys)], "k int, a int")
     right = frame(spark, [(1, 1), (1, 1), (1, 2), (2, 3), (4, 4), (None, 5)], "k int, b int")
-    assert rows_of(salted_join(left, right, "k", rows_per_shard=10)) == rows_of(left.join(right, "k"))
+    salted = salted_join(left, right, "k", rows_per_shard=10)
+    assert rows_of(salted) == rows_of(left.join(right, "k"))
 
 
 @pytest.mark.parametrize("short_list", [1, 6, 30, 1000])
@@ -93,7 +128,12 @@ def test_top_partners_are_exact_wherever_long_lists_begin(spark, short_list):
 
 @pytest.mark.parametrize(
     ("threshold", "min_size", "rows_per_shard"),
-    [(Fraction(3, 5), 5, 1000), (Fraction(3, 5), 1, 4), (Fraction(1, 4), 3, 4), (Fraction(1), 1, 1000)],
+    [
+        (Fraction(3, 5), 5, 1000),
+        (Fraction(3, 5), 1, 4),
+        (Fraction(1, 4), 3, 4),
+        (Fraction(1), 1, 1000),
+    ],
 )
 def test_similar_lists_are_all_found(spark, threshold, min_size, rows_per_shard):
     lists = random_lists(min_size)

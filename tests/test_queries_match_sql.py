@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.plans.catalogue import named_queries
-from tests.helpers import assert_same, duck, sql_of
+from tests.helpers import assert_same, duck, settings, sql_of
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_of(query)}
 
@@ -14,3 +14,20 @@ def test_query_matches_sql(spark, request, name, tables):
     data_dir, query = request.getfixturevalue(tables), QUERIES[name]
     expected = duck(data_dir, sql_of(query))
     assert_same(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "name_frequency_report",
+        "report_statement_apply_stream",
+        "report_snapshot_overwrite_stream",
+        "report_direct_upsert_stream",
+    ],
+)
+def test_query_matches_sql_through_a_database(spark, sample_dir, database, name):
+    query = QUERIES[name]
+    with settings(spark, {"spark.tallyhouse.jdbc.url": database.url}):
+        result = query(spark, sample_dir)
+    assert result.inputFiles() == []
+    assert_same(result, duck(sample_dir, sql_of(query)))

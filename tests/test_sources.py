@@ -1,5 +1,6 @@
 """Sources, replays and the shared scratch folder. Host names are made up."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -52,7 +53,8 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_
 
 
 def test_restored_text_files_hold_the_same_lines(spark, tmp_path):
-    texts = ["\N{BYTE ORDER MARK}1,Ann,3", "", " a\t", "a\rb", "ends\r", "\x00\x85", "", "x" * 70_000]
+    texts = ["\N{BYTE ORDER MARK}1,Ann,3", "", " a\t", "a\rb", "ends\r", "\x00\x85", ""]
+    texts.append("x" * 70_000)
     awkward_tables.write(tmp_path, {"user_lines": [("f", START, text) for text in texts]})
     restored = replay.read_as_text_files(spark, str(tmp_path), "user_lines")
     assert sorted(row.line_text for row in restored.collect()) == sorted(texts)
@@ -64,15 +66,25 @@ def test_text_files_may_end_lines_either_way(spark, tmp_path):
     assert found == [("a b.csv", text) for text in ("", "1", "2", "3")]
 
 
-def test_portions_keep_their_order_and_every_message(spark, awkward_dir):
+def test_portions_keep_their_order_and_every_message(spark, awkward_dir, tmp_path):
     archive = read_table(spark, awkward_dir, "consignment_topic")
-    by_time = [portion.collect() for portion in replay.portions_by_time(archive)]
-    by_offset = [portion.collect() for portion in replay.portions_by_offset(archive)]
+
+    def received(portions):
+        batches, run = [], Run(str(tmp_path / portions.__name__))
+        start = partial(run.fan_out, write=lambda batch, _: batches.append(batch.collect()))
+        replay.deliver_in_turn(portions(archive), start)
+        assert len(batches) == replay.BATCHES and spark.streams.active == []
+        return batches
+
+    by_time, by_offset = received(replay.portions_by_time), received(replay.portions_by_offset)
     assert sum(map(len, by_time)) == sum(map(len, by_offset)) == archive.count()
     for earlier, later in zip(by_time, by_time[1:]):
         assert max(row.msg_ts for row in earlier) < min(row.msg_ts for row in later)
     for partition in range(3):
-        offsets = [sorted(r.msg_offset for r in rows if r.msg_partition == partition) for rows in by_offset]
+        offsets = [
+            sorted(row.msg_offset for row in batch if row.msg_partition == partition)
+            for batch in by_offset
+        ]
         assert all(offsets) and sum(offsets, []) == sorted(sum(offsets, []))
 
 
@@ -81,7 +93,7 @@ def test_the_tail_of_a_whole_topic(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     columns = ("msg_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")
     expected = [
-        tuple(value.decode(errors="replace") if isinstance(value, bytes) else value for value in row)
+        tuple(cell.decode(errors="replace") if isinstance(cell, bytes) else cell for cell in row)
         for row in rows_of(read_table(spark, data_dir, "product_topic").select(*columns))
     ]
     assert rows_of(topic_tail_stream(spark, data_dir)) == expected
@@ -89,7 +101,8 @@ def test_the_tail_of_a_whole_topic(spark, request, tables):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
-    assert Path(shared_root(spark).removeprefix("file:")) in Path(file.removeprefix("file:")).parents
+    root = Path(shared_root(spark).removeprefix("file:"))
+    assert root in Path(file.removeprefix("file:")).parents
 
 
 def test_a_cluster_must_name_its_shared_folder():

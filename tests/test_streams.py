@@ -1,5 +1,7 @@
 """Streams across stops, crashes and late messages."""
 
+import logging
+import re
 from datetime import date
 from itertools import count
 
@@ -18,6 +20,7 @@ from tallyhouse.sources.replay import follow_archive
 from tallyhouse.sources.tables import LINES, NOTES, TOPIC
 from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.streaming import booking, counts, daily, notes
+from tallyhouse.streaming.catalog import CATALOG, start_catalog
 from tallyhouse.streaming.runs import Run, await_all
 from tallyhouse.streaming.statements import start_statement_writer
 from tallyhouse.streaming.tail import start_tail
@@ -92,7 +95,9 @@ def expect_crash(query):
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_direct_upsert_counts_once_around_a_crash(spark, feed, run, output, keyed_table, after_commit):
+def test_direct_upsert_counts_once_around_a_crash(
+    spark, feed, run, output, keyed_table, after_commit
+):
     report = keyed_table(CUSTOMER_REPORT)
     feed.send(INSERT, None)
     crashing = Crashing(report, after_commit=after_commit)
@@ -103,7 +108,7 @@ def test_direct_upsert_counts_once_around_a_crash(spark, feed, run, output, keye
     assert rows_of(read_batches(spark, output, "reason string")) == [("tombstone",)]
 
 
-def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(feed, run, output, folder_table):
+def test_a_new_checkpoint_starts_with_new_labels(feed, run, output, folder_table):
     report = folder_table(CUSTOMER_REPORT)
     feed.send(INSERT)
     for name in ("first", "second"):
@@ -113,7 +118,8 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(feed, run, o
 
 def test_the_statements_of_a_report_rebuild_it(spark, feed, run, output, keyed_table, capsys):
     days, report = keyed_table(DAILY_REPORT), keyed_table(CUSTOMER_REPORT)
-    feed.send(INSERT, envelope(after=note(customer="O'B'); --")), envelope(after=note(customer="a\nb")))
+    # An injection attempt and a code that no line can hold, both made up for the test.
+    feed.send(INSERT, *(envelope(after=note(customer=code)) for code in ("O'B'); --", "a\nb")))
     expect_crash(booking.start_statement_report(feed.stream, Crashing(days), output, run))
     feed.send(INSERT, sent=at(days=1))
     await_all(booking.start_statement_report(feed.stream, days, output, run))
@@ -122,11 +128,14 @@ def test_the_statements_of_a_report_rebuild_it(spark, feed, run, output, keyed_t
     statements = follow_lines(spark, f"{output}/statements")
     await_all(start_statement_writer(statements, report, output, run.stage("writer")))
     assert rows_of(report.read()) == [("A", ENTERED, 2, 200), ("O'B'); --", ENTERED, 1, 100)]
-    assert rows_of(read_batches(spark, f"{output}/set_aside", "customer_code string")) == [("a\nb",)]
+    set_aside = read_batches(spark, f"{output}/set_aside", "customer_code string")
+    assert rows_of(set_aside) == [("a\nb",)]
     assert [row[3] for row in rows_of(days.read())] == [1] * 4
 
 
-def test_the_writer_applies_repeated_lines_but_no_batch_twice(spark, tmp_path, run, output, keyed_table):
+def test_the_writer_applies_repeated_lines_but_no_batch_twice(
+    spark, tmp_path, run, output, keyed_table
+):
     report, folder = keyed_table(CUSTOMER_REPORT), tmp_path / "statements"
     good = statement("'A', '2024-03-01', 1, 2.5")
     # An injection attempt, made up for the test.
@@ -162,7 +171,9 @@ def test_snapshots_keep_their_totals_when_a_written_batch_is_retried(feed, run,
     assert rows_of(report.read()) == [("A", ENTERED, 2, 200), ("B", ENTERED, -1, -100)]
 
 
-def test_a_fan_out_that_wrote_only_some_outputs_leaves_no_repeats(spark, feed, run, output, folder_table):
+def test_a_fan_out_that_wrote_only_some_outputs_leaves_no_repeats(
+    spark, feed, run, output, folder_table
+):
     totals = folder_table(booking.DAILY_TOTALS)
     feed.send(INSERT, envelope(note(), note(amount=210)), b"junk")
     crashing = Crashing(totals, after_commit=False)
@@ -189,7 +200,9 @@ def test_a_day_is_published_once_five_minutes_after_it_ends(spark, feed, run, ou
     assert published_after(INSERT, sent=at(hours=1)) == (closed, 1)
 
 
-def test_late_messages_are_dropped_as_by_a_watermark_or_corrected(spark, feed, run, output, folder_table):
+def test_late_messages_are_dropped_as_by_a_watermark_or_corrected(
+    spark, feed, run, output, folder_table
+):
     dropping, correcting = folder_table(DAILY_REPORT), folder_table(DAILY_REPORT)
     watermarked = folder_table(daily.RUNNING_REPORT)
 
@@ -251,7 +264,8 @@ def test_the_current_report_ignores_stale_changes(spark, feed, run, folder_table
     def start(**replaced):
         return notes.start_current_report(feed.stream, export, run=run, **(tables | replaced))
 
-    feed.send(envelope(before=note(1), lsn=9), envelope(after=note(2, "Copy"), lsn=4), sent=at(days=1))
+    deletion, copy = envelope(before=note(1), lsn=9), envelope(after=note(2, "Copy"), lsn=4)
+    feed.send(deletion, copy, sent=at(days=1))
     expect_crash(start(**{crash_in: Crashing(tables[crash_in])}))
     feed.send(envelope(after=note(1, "Stale"), lsn=8), envelope(after=note(2, "First"), lsn=4))
     await_all(start())
@@ -259,7 +273,7 @@ def test_the_current_report_ignores_stale_changes(spark, feed, run, folder_table
 
 
 def test_a_late_change_revises_a_payment_outcome(feed, run, folder_table):
-    events, status = folder_table(settlement.PAYMENT_EVENTS), folder_table(settlement.PAYMENT_STATUS)
+    events, status = map(folder_table, (settlement.PAYMENT_EVENTS, settlement.PAYMENT_STATUS))
     unpaid, paid = note(da_thanh_toan=0), note(da_thanh_toan=1)
 
     def outcomes_after(before, after, lsn, **elapsed):
@@ -309,6 +323,29 @@ def test_late_wishes_rerank_only_their_windows(spark, tmp_path, run, folder_tabl
     assert rows_of(leaders.read().where("place = 2")) == [(DAY_0, 2, 7, 1)]
 
 
+def test_the_catalog_keeps_the_latest_change_across_a_crash(spark, feed, run, keyed_table):
+    table = keyed_table(CATALOG)
+    products = valid_records(lines(spark, "1,Mug,2", "2,Pot,4"), PRODUCT)
+    mug = {"id": 1, "name": "Mug", "quantity": 9}
+    feed.send(envelope(before=mug, lsn=8))
+    expect_crash(start_catalog(feed.stream, products, Crashing(table), run))
+    feed.send(envelope(after=mug, lsn=7), envelope(after={"id": 3}, lsn=9))
+    await_all(start_catalog(feed.stream, products, table, run))
+    assert rows_of(table.read()) == [
+        (1, None, None, False),
+        (2, "Pot", 4, True),
+        (3, None, None, True),
+    ]
+
+
+def test_each_batch_is_logged_once(feed, run, output, caplog):
+    feed.send(INSERT, INSERT)
+    feed.send(INSERT)
+    with caplog.at_level(logging.INFO, "tallyhouse"):
+        await_all(start_tail(feed.stream, output, run))
+    assert sorted(re.findall(r" rows=(\d+)", caplog.text)) == ["1", "2"]
+
+
 def test_the_tail_shows_every_message_once(spark, feed, run, output, capsys):
     for values in ([None, b""], [b"caf\xc3\xa9 \xff"]):
         feed.send(*values)
