@@ -17,6 +17,7 @@ from tallyhouse.reports.replica import NOTE_STATES
 from tallyhouse.reports.timeline import note_timeline, notes_as_of
 from tallyhouse.sinks.console import preview
 from tallyhouse.sinks.files import replace_table
+from tallyhouse.sinks.folder_table import superseded_batches
 from tallyhouse.sinks.targets import open_table
 from tallyhouse.sources.tables import NOTES, TOPIC, spread_messages
 from tallyhouse.sources.text import read_lines
@@ -148,6 +149,12 @@ def compact_statements(
     report_upkeep.compact_statements(read_lines(spark, files), output, statement_table)
 
 
+def superseded(spark: SparkSession, folder: str) -> None:
+    """Print the paths in a folder table that are no longer read, for a retention job to remove."""
+    for path in superseded_batches(spark, folder):
+        print(path)
+
+
 def read_notes(spark: SparkSession, export: str) -> DataFrame:
     return note_rows(spark.read.schema(NOTES).parquet(export))
 
@@ -181,4 +188,5 @@ COMMANDS = (
     rebuild_report,
     export_statements,
     compact_statements,
+    superseded,
 )

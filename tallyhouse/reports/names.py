@@ -13,6 +13,8 @@ from tallyhouse.functions.names import fold_name, quoted_name
 from tallyhouse.operators.evaluation import with_evaluated
 from tallyhouse.operators.ranking import top_n
 
+_SKETCH_BRANCHES = 512
+
 
 def named_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a name, with it as ``hero_name``."""
@@ -91,13 +93,21 @@ def distinct_names_by_day(sketches: DataFrame) -> DataFrame:
 def heavy_hitters(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Every name on at least ``share`` of the named lines, and none on under half as many.
 
-    Each task keeps one frequent-items sketch of fixed size, and only the sketches are shuffled.
-    With 100 / ``share`` counters, an estimate is off by under a twentieth of ``share``.
+    Each task keeps one frequent-items sketch of fixed size. The sketches are merged in two steps,
+    so that no task has to read them all. With 100 / ``share`` counters, an estimate is off by
+    under a twentieth of ``share``.
     """
-    leaders = f"approx_top_k(hero_name, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
+    counters, candidates = math.ceil(100 / share), math.ceil(2 / share)
+    sketch = f"approx_top_k_accumulate(hero_name, {counters})"
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
     return (
         named_lines(lines)
-        .agg(F.expr(leaders).alias("leaders"), F.count("*").alias("lines"))
+        .withColumn("branch", F.spark_partition_id() % _SKETCH_BRANCHES)
+        .groupBy("branch")
+        .agg(F.expr(sketch).alias("sketch"), F.count("*").alias("lines"))
+        # Without a grouping key, a task that has no rows would fail on its empty sketch.
+        .groupBy(F.lit(True))
+        .agg(F.expr(leaders).alias("leaders"), F.sum("lines").alias("lines"))
         .select(F.inline("leaders"), "lines")
         .where(F.col("count") >= 0.75 * share * F.col("lines"))
         .selectExpr("item AS hero_name", "count AS estimated_number")

@@ -111,7 +111,7 @@ def active_customers(notes: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Dat
 
 
 def revenue_quantiles(notes: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
-    """Quantiles of revenue per note by service and month, to a ten-thousandth in rank.
+    """Quantiles of revenue per note by service and month, to a thousandth in rank.
 
     Spark's summary holds doubles, which can't keep every digit of money. A second scan turns each
     estimate back into the exact revenue of the note that it came from.
@@ -128,7 +128,7 @@ def revenue_quantiles(notes: DataFrame, quantiles: Mapping[str, float] = QUANTIL
         revenues.groupBy(*group)
         .agg(
             F.count("*").alias("notes"),
-            F.percentile_approx("estimate", list(quantiles.values()), 10_000).alias("estimates"),
+            F.percentile_approx("estimate", list(quantiles.values()), 1_000).alias("estimates"),
         )
         .select(*group, "notes", F.posexplode("estimates").alias("at", "estimate"))
     )

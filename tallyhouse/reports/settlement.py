@@ -22,6 +22,7 @@ PAYMENT_EVENTS = TableLayout(
         "customer_code": "string",
         "event": "string",
     },
+    append_only=True,
 )
 PAYMENT_STATUS = TableLayout(
     keys={"note_id": "bigint"},
@@ -56,27 +57,24 @@ def payment_status(events: DataFrame) -> DataFrame:
     """One row per note from all of its events: how it began, and how it was settled in time."""
     log = logged_changes(events, "note_id", "committed_ms", "customer_code", "event")
     log = log.where("committed_ms IS NOT NULL")
-    first = F.struct(
+    beginning = F.struct(
         F.expr("event = 'created_unpaid' AS created_unpaid"),
         "customer_code",
         F.col("committed_ms").alias("created_ms"),
     )
-    notes = (
-        log.groupBy("note_id")
-        .agg(F.min_by(first, "lsn").alias("first"), F.max("committed_ms").alias("last_commit_ms"))
-        .select("note_id", "first.*", "last_commit_ms")
+    firsts = log.groupBy("note_id").agg(F.min_by(beginning, "lsn").alias("first"))
+    in_time = F.col("committed_ms") <= deadline("first.created_ms")
+    settling_lsn = F.when(F.col("event").isin("paid", "cancelled") & in_time, F.col("lsn"))
+    return (
+        lookup_join(log, firsts, "note_id")
+        .groupBy("note_id", "first")
+        .agg(
+            F.coalesce(F.min_by("event", settling_lsn), F.lit("none")).alias("settlement"),
+            F.min_by("committed_ms", settling_lsn).alias("settled_ms"),
+            F.max("committed_ms").alias("last_commit_ms"),
+        )
+        .select("note_id", "first.*", "settlement", "settled_ms", "last_commit_ms")
     )
-    settling = log.where(F.col("event").isin("paid", "cancelled")).selectExpr(
-        "note_id", "lsn", "event AS settlement", "committed_ms AS settled_ms"
-    )
-    settled = (
-        lookup_join(settling, notes, "note_id")
-        .where(F.col("settled_ms") <= deadline("created_ms"))
-        .groupBy("note_id")
-        .agg(F.min_by(F.struct("settlement", "settled_ms"), "lsn").alias("first"))
-        .select("note_id", "first.*")
-    )
-    return notes.join(settled, "note_id", "left").fillna({"settlement": "none"})
 
 
 def unpaid_outcomes(status: DataFrame) -> DataFrame:

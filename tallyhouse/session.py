@@ -61,6 +61,19 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks run at once. With dynamic allocation, set ``spark.default.parallelism``."""
+    return spark.sparkContext.defaultParallelism
+
+
+def tasks_per_batch(spark: SparkSession) -> int:
+    """The most files, or slices of a topic, that one micro-batch takes unless told otherwise.
+
+    Without a bound, a backlog of any size would be one batch, cached and retried as a whole.
+    """
+    return 8 * task_slots(spark)
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings whose keys start with ``prefix``, without it."""
     settings = spark.conf.getAll.items()

@@ -31,6 +31,11 @@ def publish_batch(rows: DataFrame, folder: str, label: str, file_format: str = "
     return True
 
 
+def publish_rejects(rows: DataFrame, folder: str, label: str) -> bool:
+    """``publish_batch`` for the few rows that a batch sets aside, without a tiny file per task."""
+    return publish_batch(rows.hint("rebalance"), folder, label)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of all Parquet batches published to a folder so far."""
     if not Folder(spark, folder).exists():

@@ -31,7 +31,7 @@ class FolderTable:
 
     Every write publishes one numbered batch, and reading groups the batches since the last
     snapshot by key. After ``compact_after`` batches the result is written as a new snapshot.
-    Nothing is ever deleted; ``superseded`` tells a retention job what is no longer read.
+    Nothing is ever deleted; ``superseded_batches`` tells a retention job what is no longer read.
     """
 
     def __init__(
@@ -43,13 +43,13 @@ class FolderTable:
         self._compact_after = compact_after
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        live = self._live(self._batches())
+        live = _live(_batches(self._folder))
         if not live:
             return no_rows(self._spark, self.layout.schema)
         rows = self._without_replaced_dates(self._scan(live), live)
         if matching is not None:
             rows = lookup_join(rows, matching, matching.columns, "left_semi")
-        if len(live) > 1 and any(batch.kind == "merge" for batch in live):
+        if not self.layout.append_only and any(batch.kind == "merge" for batch in live[1:]):
             rows = self._one_per_key(rows)
         if self.layout.remove_at_zero:
             rows = rows.where(f"NOT {self.layout.remove_at_zero} <=> 0")
@@ -66,38 +66,22 @@ class FolderTable:
             raise ValueError("the table's layout names no date key")
         return self._commit(rows, "dates", label)
 
-    def superseded(self) -> list[str]:
-        """Paths of batches older than the last snapshot. Removing one also forgets its label."""
-        batches = self._batches()
-        return self._paths(batches[: len(batches) - len(self._live(batches))])
-
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> bool:
         label = checked_label(label)
-        batches = self._batches()
+        batches = _batches(self._folder)
         if any(batch.label == label for batch in batches):
             return False
         number = int(batches[-1].number) + 1 if batches else 0
         batch = _Batch(f"{number:012d}", kind, label)
         numbered = self.layout.conform(rows).selectExpr("*", f"{number}L AS _batch")
         publish_batch(numbered, self._folder.path, batch.name)
-        if len(self._live([*batches, batch])) > self._compact_after:
+        if len(_live([*batches, batch])) > self._compact_after:
             self.replace(self.read())
         return True
 
-    def _batches(self) -> list[_Batch]:
-        return [_Batch(*name.split(".", 2)) for name in self._folder.entries()]
-
-    @staticmethod
-    def _live(batches: list[_Batch]) -> list[_Batch]:
-        snapshots = [at for at, batch in enumerate(batches) if batch.kind == "snapshot"]
-        return batches[max(snapshots, default=0) :]
-
-    def _paths(self, batches: list[_Batch]) -> list[str]:
-        return [f"{self._folder.path}/{batch.name}" for batch in batches]
-
     def _scan(self, batches: list[_Batch]) -> DataFrame:
         reader = self._spark.read.schema(f"{self.layout.schema}, _batch bigint")
-        return reader.parquet(*self._paths(batches))
+        return reader.parquet(*_paths(self._folder, batches))
 
     def _without_replaced_dates(self, rows: DataFrame, live: list[_Batch]) -> DataFrame:
         replacing = [batch for batch in live if batch.kind == "dates"]
@@ -114,3 +98,23 @@ class FolderTable:
             return by_key.agg(*(strict_sum(name).alias(name) for name in values))
         last = F.max_by(F.struct(*values), "_batch").alias("_last")
         return by_key.agg(last).select(*self.layout.keys, "_last.*")
+
+
+def superseded_batches(spark: SparkSession, path: str) -> list[str]:
+    """Paths of a table's batches before its last snapshot. Removing one also forgets its label."""
+    folder = Folder(spark, path)
+    batches = _batches(folder)
+    return _paths(folder, batches[: len(batches) - len(_live(batches))])
+
+
+def _batches(folder: Folder) -> list[_Batch]:
+    return [_Batch(*name.split(".", 2)) for name in folder.entries()]
+
+
+def _live(batches: list[_Batch]) -> list[_Batch]:
+    snapshots = [at for at, batch in enumerate(batches) if batch.kind == "snapshot"]
+    return batches[max(snapshots, default=0) :]
+
+
+def _paths(folder: Folder, batches: list[_Batch]) -> list[str]:
+    return [f"{folder.path}/{batch.name}" for batch in batches]

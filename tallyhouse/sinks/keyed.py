@@ -22,6 +22,7 @@ class TableLayout:
         values: The other columns.
         additive: Add a row's values to the stored ones, a null total staying null. Otherwise
             the row replaces the stored one.
+        append_only: A promise that no merged row has a stored key, which makes reading cheaper.
         remove_at_zero: An additive count. A key is removed when it reaches 0.
         date_key: The key by which ``replace_dates`` replaces rows.
         database_names: Columns that have another name in a database.
@@ -30,6 +31,7 @@ class TableLayout:
     keys: Mapping[str, str]
     values: Mapping[str, str]
     additive: bool = False
+    append_only: bool = False
     remove_at_zero: str | None = None
     date_key: str | None = None
     database_names: Mapping[str, str] = field(default_factory=dict)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import settings_under
+from tallyhouse.session import settings_under, tasks_per_batch
 
 SCHEME = "kafka://"
 SETTINGS_PREFIX = "spark.tallyhouse.topic."
@@ -33,7 +33,7 @@ class KafkaTopic:
 
     bootstrap_servers: str
     name: str
-    messages_per_batch: int | None = None
+    messages_per_batch: int
     messages_per_task: int = 250_000
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -48,20 +48,19 @@ class KafkaTopic:
         servers, _, name = url.removeprefix(SCHEME).partition("/")
         if not servers or not name:
             raise ValueError(f"expected {SCHEME}HOST:PORT/NAME, not {url!r}")
-        options = settings_under(spark, SETTINGS_PREFIX)
-        return cls(servers, name, messages_per_batch, extra_options=options)
+        limit = messages_per_batch or tasks_per_batch(spark) * cls.messages_per_task
+        return cls(servers, name, limit, extra_options=settings_under(spark, SETTINGS_PREFIX))
 
     def options(self) -> dict[str, str]:
         """Connector options. The bound per task splits a hot partition over many tasks."""
-        options = {
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
             "maxRecordsPerPartition": str(self.messages_per_task),
+            **self.extra_options,
         }
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return {**options, **self.extra_options}
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import task_slots, tasks_per_batch
 from tallyhouse.sources.tables import SCHEMAS, read_table, spread_messages, table_path
 from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.storage import Folder, materialize, scratch_folder
@@ -26,16 +27,14 @@ def follow_archive(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that are, or later appear, in and below a folder."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch or tasks_per_batch(spark))
+    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES
 ) -> DataFrame:
-    """An archived table as a stream of about ``batches`` micro-batches, in no particular order.
+    """An archived table as a stream, in no particular order, of about ``batches`` or more batches.
 
     A stream takes whole files. An archive with enough of them is read where it lies, and only
     one with too few is first cut into more.
@@ -46,7 +45,7 @@ def replay_table(
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
         rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
         files = len(Folder(spark, folder).entries())
-    return follow_archive(spark, folder, SCHEMAS[name], math.ceil(files / batches))
+    return follow_archive(spark, folder, SCHEMAS[name], _files_per_batch(spark, files, batches))
 
 
 def read_as_text_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,9 +56,9 @@ def read_as_text_files(spark: SparkSession, data_dir: str, name: str) -> DataFra
 def replay_text_files(
     spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES
 ) -> DataFrame:
-    """An archived table of lines as a stream of text files, in about ``batches`` micro-batches."""
+    """An archived table of lines as a stream of text files, cut as by ``replay_table``."""
     folder = _restore_text_files(spark, data_dir, name, batches)
-    files_per_batch = math.ceil(len(Folder(spark, folder).entries()) / batches)
+    files_per_batch = _files_per_batch(spark, len(Folder(spark, folder).entries()), batches)
     return follow_lines(spark, folder, files_per_batch, line_end="\n")
 
 
@@ -67,14 +66,15 @@ def deliver_in_turn(portioned: DataFrame, start: Callable[[DataFrame], Streaming
     """Run the stream that ``start`` begins over messages that arrive ``portion`` by portion.
 
     Spark promises no order among the files that it finds together. So the portions are written in
-    one pass, and each is moved into the stream's folder once the stream has caught up.
+    one pass, and each is moved into the stream's folder, as one batch, once it has caught up.
     """
     spark = portioned.sparkSession
     home = Folder(spark, scratch_folder(spark, "replay"))
     waiting, inbox = home.child("waiting"), home.child("inbox")
     portioned.write.partitionBy("portion").parquet(waiting.path)
     inbox.create()
-    query = start(follow_archive(spark, inbox.path, portioned.drop("portion").schema))
+    reader = spark.readStream.schema(portioned.drop("portion").schema)
+    query = start(reader.parquet(inbox.path, recursiveFileLookup=True))
     try:
         for name in sorted(waiting.entries(), key=lambda name: int(name.removeprefix("portion="))):
             waiting.child(name).rename_to(inbox.child(name))
@@ -85,9 +85,8 @@ def deliver_in_turn(portioned: DataFrame, start: Callable[[DataFrame], Streaming
 
 def portions_by_time(messages: DataFrame, count: int = BATCHES) -> DataFrame:
     """Number the messages' ``portion``. Portions are of similar size, and follow in ``msg_ts``."""
-    sent = F.unix_seconds("msg_ts")
-    portion = sum(((sent >= cut).cast("int") for cut in _time_cuts(messages, count)), F.lit(0))
-    return spread_messages(messages).withColumn("portion", portion)
+    cuts = F.lit(_time_cuts(messages, count)).cast("array<bigint>")
+    return spread_messages(messages).withColumn("portion", _passed(cuts, F.unix_seconds("msg_ts")))
 
 
 def portions_by_offset(messages: DataFrame, count: int = BATCHES) -> DataFrame:
@@ -101,14 +100,21 @@ def portions_by_offset(messages: DataFrame, count: int = BATCHES) -> DataFrame:
     return (
         spread_messages(messages)
         .join(materialize(cuts, "cuts"), "msg_partition")
-        .withColumn("portion", F.size(F.filter("_cuts", lambda cut: cut <= offset)))
+        .withColumn("portion", _passed(F.col("_cuts"), offset))
         .select(*messages.columns, "portion")
     )
 
 
-def _time_cuts(messages: DataFrame, count: int) -> list[float]:
+def _passed(cuts: Column, position: Column) -> Column:
+    return F.size(F.filter(cuts, lambda cut: cut <= position))
+
+
+def _time_cuts(messages: DataFrame, least_count: int) -> list[float]:
+    """The epoch seconds at which portions begin; more of them for an archive of many files."""
+    needed = math.ceil(len(messages.inputFiles()) / tasks_per_batch(messages.sparkSession))
+    count = max(least_count, needed)
     seconds = messages.select(F.unix_seconds("msg_ts").alias("second"))
-    return seconds.approxQuantile("second", [at / count for at in range(1, count)], 0.01)
+    return seconds.approxQuantile("second", [at / count for at in range(1, count)], 0.03 / count)
 
 
 def _restore_text_files(spark: SparkSession, data_dir: str, name: str, batches: int) -> str:
@@ -123,8 +129,12 @@ def _restore_text_files(spark: SparkSession, data_dir: str, name: str, batches:
     return folder
 
 
+def _files_per_batch(spark: SparkSession, files: int, batches: int) -> int:
+    return min(math.ceil(files / batches), tasks_per_batch(spark))
+
+
 def _rows_per_file(rows: DataFrame, batches: int) -> int:
     """How often a writer must start a new file for each batch to get some, without a shuffle."""
     per_batch = max(1, math.ceil(rows.count() / batches))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = task_slots(rows.sparkSession)
     return math.ceil(per_batch / min(cores, math.ceil(per_batch / _LEAST_ROWS_PER_TASK)))

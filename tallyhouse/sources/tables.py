@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import task_slots
+
 LINES = "file_name string, file_ts timestamp, line_text string"
 TOPIC = (
     "msg_key binary, msg_value binary, topic string, msg_partition int, msg_offset bigint, "
@@ -54,7 +56,7 @@ def spread_messages(messages: DataFrame) -> DataFrame:
     Envelopes compress so well that a few megabytes of file can be seconds of parsing. A scan of
     a large archive has tasks enough, and is never shuffled.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
+    cores = task_slots(messages.sparkSession)
     if 2 * messages.rdd.getNumPartitions() > cores:
         return messages
     return messages.repartition(cores, *MESSAGE_ID)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import tasks_per_batch
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """All lines of a file, or of the files in and below a folder; by default any ending counts."""
@@ -18,9 +20,7 @@ def follow_lines(
     line_end: str | None = None,
 ) -> DataFrame:
     """A stream of the lines of the files that are, or later appear, in and below a folder."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch or tasks_per_batch(spark))
     return _as_lines(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_single_machine
@@ -18,7 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Folder:
@@ -35,13 +36,20 @@ class Folder:
         """The sorted names in the folder, except those that Spark's readers treat as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The paths cross from the JVM as one text. Asking for each would take a call per entry.
+        listing = self._files.listStatus(self._location)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        joined = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in joined.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def rename_to(self, target: Folder) -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.

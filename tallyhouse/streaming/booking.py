@@ -27,7 +27,7 @@ from tallyhouse.reports.ledger import (
 )
 from tallyhouse.reports.statements import with_statement
 from tallyhouse.sinks.console import preview
-from tallyhouse.sinks.files import publish_batch, read_batches
+from tallyhouse.sinks.files import publish_batch, publish_rejects, read_batches
 from tallyhouse.sinks.keyed import KeyedTable, TableLayout
 from tallyhouse.sources.replay import follow_archive
 from tallyhouse.storage import Folder, cached
@@ -56,6 +56,7 @@ def start_statement_report(
         preview(f"Report after batch {label}", newest_first, run.preview_rows)
 
     def write(changes: DataFrame, label: str) -> None:
+        dead_letters = rule.dead_letters(changes)
         added = totals(rule.entries(changes), window_day(), *REPORT_KEY)
         with cached(with_statement(added, target_table)) as rows:
             publish_batch(rows.select("statement").dropna(), f"{output}/statements", label, "text")
@@ -63,8 +64,8 @@ def start_statement_report(
             together(
                 changes.sparkSession,
                 lambda: keep_report(rows, label),
-                lambda: publish_batch(unwritable, f"{output}/set_aside", label),
-                lambda: publish_batch(rule.dead_letters(changes), f"{output}/dead_letters", label),
+                lambda: publish_rejects(unwritable, f"{output}/set_aside", label),
+                lambda: publish_rejects(dead_letters, f"{output}/dead_letters", label),
             )
 
     return run.fan_out(_decoded(messages, rule), write)
@@ -76,7 +77,7 @@ def start_direct_upsert(
     """Add each batch's changes straight to the customer report."""
 
     def write(changes: DataFrame, label: str) -> None:
-        publish_batch(rule.dead_letters(changes), dead_letters, label)
+        publish_rejects(rule.dead_letters(changes), dead_letters, label)
         report.merge(totals(rule.entries(changes), *REPORT_KEY), label)
 
     return run.fan_out(_decoded(messages, rule), write)
@@ -100,7 +101,7 @@ def start_handover(
     """Publish each batch's report ``changes`` and ``dead_letters`` in folders under ``output``."""
 
     def write(changes: DataFrame, label: str) -> None:
-        publish_batch(rule.dead_letters(changes), f"{output}/dead_letters", label)
+        publish_rejects(rule.dead_letters(changes), f"{output}/dead_letters", label)
         added = CUSTOMER_REPORT.conform(totals(rule.entries(changes), *REPORT_KEY))
         publish_batch(added, f"{output}/changes", label)
 
@@ -148,7 +149,7 @@ def start_ledger_fan_out(
         publish_batch(ledger, f"{output}/ledger", label)
         together(
             changes.sparkSession,
-            lambda: publish_batch(NET.dead_letters(changes), f"{output}/dead_letters", label),
+            lambda: publish_rejects(NET.dead_letters(changes), f"{output}/dead_letters", label),
             lambda: daily_totals.merge(totals(ledger, "window_day"), label),
         )
 

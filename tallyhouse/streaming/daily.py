@@ -25,7 +25,7 @@ from tallyhouse.reports.ledger import (
     windowed_report,
 )
 from tallyhouse.reports.topics import LATE_ALLOWANCE_SECONDS
-from tallyhouse.sinks.files import publish_batch, read_batches
+from tallyhouse.sinks.files import publish_rejects, read_batches
 from tallyhouse.sinks.keyed import KeyedTable, TableLayout
 from tallyhouse.storage import Folder
 from tallyhouse.streaming.runs import Run
@@ -66,7 +66,7 @@ def start_late_tracking(
     def write(entries: DataFrame, label: str) -> None:
         first_open = max(map(date.fromisoformat, open_days.entries()), default=date.min)
         is_late = F.col("window_day") < F.lit(first_open.isoformat()).cast("date")
-        publish_batch(entries.where(is_late), late_entries, label)
+        publish_rejects(entries.where(is_late), late_entries, label)
         booked = entries if correct else entries.where(~is_late)
         report.merge(totals(booked, "window_day", *REPORT_KEY), label)
         # Closing days comes last: a retry either splits as before, or finds both writes done.

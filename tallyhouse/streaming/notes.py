@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import together
 from tallyhouse.operators.changelog import first_copy, identified
 from tallyhouse.operators.envelopes import main_image
 from tallyhouse.reports import replica
@@ -64,8 +65,11 @@ def start_current_report(
     Both tables start from the exported ``notes``, once. A change takes back the note's stored
     state rather than its own before image, so lost, repeated or reordered messages leave no drift.
     """
-    states.replace(replica.exported_states(notes), "export")
-    report.replace(note_totals(reportable(notes)), "export")
+    together(
+        notes.sparkSession,
+        lambda: states.replace(replica.exported_states(notes), "export"),
+        lambda: report.replace(note_totals(reportable(notes)), "export"),
+    )
 
     def write(changes: DataFrame, label: str) -> bool:
         with cached(replica.changed_states(changes)) as incoming:

@@ -10,7 +10,7 @@ from tallyhouse.functions.statements import DEFAULT_TABLE
 from tallyhouse.reports.customer_report import summed_changes
 from tallyhouse.reports.statements import accepted, check_statements, rejected
 from tallyhouse.sinks.console import preview
-from tallyhouse.sinks.files import publish_batch
+from tallyhouse.sinks.files import publish_batch, publish_rejects
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.streaming.runs import Run
 
@@ -29,7 +29,7 @@ def start_statement_writer(
         publish_batch(echoed, f"{output}/echo", label, "text")
         together(
             checked.sparkSession,
-            lambda: publish_batch(rejected(checked), f"{output}/rejected", label),
+            lambda: publish_rejects(rejected(checked), f"{output}/rejected", label),
             lambda: report.merge(summed_changes(accepted(checked)), label),
             lambda: preview(f"Lines of batch {label}", echoed, run.preview_rows),
         )

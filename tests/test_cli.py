@@ -42,6 +42,7 @@ BATCH_USAGE = [
     "export-statements {other} {out}",
     "compact-statements {statements} {out}",
 ]
+RETENTION_USAGE = "superseded {out}"
 STREAM_USAGE = [
     "report-stream {topic} {out} --net --statement-table report",
     "apply-statements {statements} {out} {other}",
@@ -77,7 +78,8 @@ def command(spark, tmp_path, awkward_dir):
 
 
 def test_every_command_is_tried():
-    tried = [usage.split()[0].replace("-", "_") for usage in BATCH_USAGE + STREAM_USAGE]
+    usages = [*BATCH_USAGE, RETENTION_USAGE, *STREAM_USAGE]
+    tried = [usage.split()[0].replace("-", "_") for usage in usages]
     assert tried == [command.__name__ for command in (*batch.COMMANDS, *streams.COMMANDS)]
 
 
@@ -115,6 +117,14 @@ def test_the_report_job_feeds_the_database_writer(spark, command, tmp_path, awkw
     assert rows_of(applied.read()) == rows_of(duck(awkward_dir, REPORT_SNAPSHOT_OVERWRITE_STREAM))
 
 
+def test_a_replaced_report_is_listed_for_retention(command, tmp_path, capsys):
+    for _ in range(2):
+        command("name-report {names} {out}")
+    capsys.readouterr()
+    command(RETENTION_USAGE)
+    assert capsys.readouterr().out.split() == [str(min((tmp_path / "out").iterdir()))]
+
+
 def test_queries_are_listed_and_unknown_ones_refused(command, capsys):
     command("list")
     assert "product_trending_report" in capsys.readouterr().out

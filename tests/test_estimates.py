@@ -7,7 +7,8 @@ import pytest
 
 from tallyhouse.plans import names, notes, report_streams, trending
 from tallyhouse.plans.inputs_sql import CHANGES, NAMES, RECORDS, TOTALS, utc_day
-from tests.helpers import duck, rows_of
+from tallyhouse.reports.names import heavy_hitters
+from tests.helpers import duck, rows_of, settings
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -59,6 +60,14 @@ def test_heavy_hitters(spark, data_dir):
         assert counts[name] >= half_percent >= abs(estimate - counts[name])
 
 
+def test_heavy_hitters_among_more_names_than_counters(spark):
+    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 60 = 1 THEN 'warm' ELSE string(id) END"
+    many = spark.range(0, 300_000, 1, 3).selectExpr(f"""concat('"', {name}) AS line_text""")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = dict(rows_of(heavy_hitters(many)))
+    assert found == pytest.approx({"hot": 100_000, "warm": 5_000}, abs=150)
+
+
 def test_revenue_quantiles_are_real_revenues_at_the_right_rank(spark, data_dir):
     sql = """SELECT ma_dv, date_trunc('month', ngay_nhap_may)::DATE AS month,
             list_sort(list(tong_tien - coalesce(tong_vat, 0)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.reports.customer_report import CUSTOMER_REPORT
 from tallyhouse.sinks.files import publish_batch, read_batches, replace_days
-from tallyhouse.sinks.folder_table import FolderTable
+from tallyhouse.sinks.folder_table import FolderTable, superseded_batches
 from tallyhouse.sinks.jdbc_sql import table_sql
 from tallyhouse.sinks.jdbc_table import Database, JdbcTable
 from tallyhouse.sinks.targets import new_table, open_table
@@ -103,7 +103,7 @@ def test_compaction_keeps_totals_and_labels(spark, tmp_path, report):
         table.merge(report(("A", MON, 1, 10)), f"batch-{batch}")
     assert not table.merge(report(("A", MON, 1, 10)), "batch-0")
     assert rows_of(table.read()) == [("A", MON, 4, 40)]
-    superseded = {Path(path).name for path in table.superseded()}
+    superseded = {Path(path).name for path in superseded_batches(spark, str(tmp_path))}
     assert len(superseded) == 3
     assert not superseded & {Path(file).parent.name for file in table.read().inputFiles()}
 

@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.plans.feed import topic_tail_stream
+from tallyhouse.session import tasks_per_batch
 from tallyhouse.sources import replay
 from tallyhouse.sources.kafka import KafkaTopic, as_messages
 from tallyhouse.sources.tables import MESSAGE_COLUMNS, read_table, table_path
-from tallyhouse.sources.text import read_lines
+from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.storage import materialize, shared_root
 from tallyhouse.streaming.runs import Run, await_all
 from tests import awkward_tables
@@ -52,6 +53,17 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(archive)
 
 
+def test_a_backlog_of_files_is_taken_in_bounded_batches(spark, tmp_path):
+    folder, limit = tmp_path / "backlog", tasks_per_batch(spark)
+    folder.mkdir()
+    for number in range(limit + 1):
+        (folder / f"{number}.txt").write_text("line")
+    run = Run(f"{tmp_path}/checkpoint", until_caught_up=True)
+    query = run.append_to(follow_lines(spark, str(folder)), f"{tmp_path}/out")
+    await_all(query)
+    assert [batch.numInputRows for batch in query.recentProgress] == [limit, 1]
+
+
 def test_restored_text_files_hold_the_same_lines(spark, tmp_path):
     texts = ["\N{BYTE ORDER MARK}1,Ann,3", "", " a\t", "a\rb", "ends\r", "\x00\x85", ""]
     texts.append("x" * 70_000)
