@@ -17,8 +17,7 @@ from tallyhouse.reports.settlement import PAYMENT_EVENTS, PAYMENT_STATUS
 from tallyhouse.sinks.keyed import KeyedTable, TableLayout
 from tallyhouse.sinks.targets import open_table
 from tallyhouse.sources.kafka import SCHEME, KafkaTopic
-from tallyhouse.sources.replay import follow_archive
-from tallyhouse.sources.tables import TOPIC
+from tallyhouse.sources.tables import TOPIC, follow_archive
 from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.streaming import booking, counts, daily
 from tallyhouse.streaming.catalog import CATALOG, start_catalog

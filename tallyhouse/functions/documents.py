@@ -43,8 +43,9 @@ _NEXT_SCALAR = (
 _NULL_MEMBER_OR_COMMA = rf"{_STRING}:null|,|({_STRING})"
 # Asked for text, Spark's parser respells fractions and -0, and prints containers as JSON.
 _MAY_BE_RESPELLED = r'^(?:[\[{]|-?[0-9]++\.|0\z|"-?Infinity)'
-# A member whose number would be respelled, or whose string could pass for a container.
-_NEEDS_TAGS = r'[:\[,]\s*+(?:-0|-?[0-9]++[.eE]|"[\[{\\])'
+# A number that would be respelled, or a string that could pass for a container. A colon after a
+# digit is part of a clock time, not the start of a value.
+_NEEDS_TAGS = r'[:\[,](?<![0-9]:)\s*+(?:-0|-?[0-9]++[.eE]|"[\[{\\])'
 
 
 def is_object(document: Column) -> Column:

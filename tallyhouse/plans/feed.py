@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import change_feed
-from tallyhouse.plans import inputs
+from tallyhouse.plans import inputs, replays
 from tallyhouse.reports import feed_content, topics
-from tallyhouse.sources.replay import replay_table
+from tallyhouse.sinks.files import read_like
 from tallyhouse.sources.tables import MESSAGE_ID, read_table
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming.tail import start_tail
@@ -80,10 +82,9 @@ def topic_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic viewer: every key and value of the product topic as text."""
-    messages = replay_table(spark, data_dir, "product_topic")
     output = scratch_folder(spark, "tail")
-    start_tail(messages, output, inputs.catch_up(spark)).awaitTermination()
-    return spark.read.schema(topics.as_text(messages).schema).parquet(output)
+    replays.in_any_order(spark, data_dir, "product_topic", partial(start_tail, output=output))
+    return read_like(topics.as_text(read_table(spark, data_dir, "product_topic")), output)
 
 
 def _both_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -1,4 +1,4 @@
-"""The inputs that several named queries share."""
+"""The inputs that several named queries share, each read from a folder of archived tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import together
 from tallyhouse.operators.delimited import valid_records
@@ -17,10 +16,7 @@ from tallyhouse.reports.deliveries import PRODUCT, USER, WISH, Deliveries
 from tallyhouse.reports.notes import note_rows
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources.replay import deliver_in_turn, replay_table
 from tallyhouse.sources.tables import read_messages, read_table
-from tallyhouse.storage import scratch_folder
-from tallyhouse.streaming.runs import Run
 
 
 def deliveries(
@@ -28,47 +24,53 @@ def deliveries(
     data_dir: str,
     read: Callable[[SparkSession, str, str], DataFrame] = read_table,
 ) -> Deliveries:
+    """The raw user, product and wish lines."""
     tables = ("user_lines", "product_lines", "wish_lines")
     return Deliveries(*together(spark, *(partial(read, spark, data_dir, name) for name in tables)))
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid user records."""
     return valid_records(read_table(spark, data_dir, "user_lines"), USER)
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid product records."""
     return valid_records(read_table(spark, data_dir, "product_lines"), PRODUCT)
 
 
 def wishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid wish records."""
     return valid_records(read_table(spark, data_dir, "wish_lines"), WISH)
 
 
 def wishes_users_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """All three, in the order in which the trending reports take them."""
     return wishes(spark, data_dir), users(spark, data_dir), products(spark, data_dir)
 
 
 def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed changes of the product feed."""
     return catalog.product_changes(read_messages(spark, data_dir, "product_topic"))
 
 
 def notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported consignment notes."""
     return note_rows(read_table(spark, data_dir, "consignment_notes"))
 
 
 def note_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages of the consignment note feed."""
     return read_messages(spark, data_dir, "consignment_topic")
 
 
 def decoded_note_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the note feed, decoded and with its verdict."""
     return decode_changes(note_messages(spark, data_dir))
 
 
-def note_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, data_dir, "consignment_topic")
-
-
 def stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived customer report."""
     return report_rows(read_table(spark, data_dir, "customer_report"))
 
 
@@ -77,19 +79,3 @@ def report_copy(spark: SparkSession, data_dir: str) -> KeyedTable:
     report = new_table(spark, "report", CUSTOMER_REPORT)
     report.replace(stored_report(spark, data_dir))
     return report
-
-
-def catch_up(spark: SparkSession) -> Run:
-    """Settings for a stream that starts afresh and ends with its input."""
-    return Run(scratch_folder(spark, "checkpoint"), until_caught_up=True)
-
-
-def replay_notes_in_order(
-    spark: SparkSession,
-    data_dir: str,
-    portions: Callable[[DataFrame], DataFrame],
-    start: Callable[..., StreamingQuery],
-) -> None:
-    """Run ``start(messages, run=...)`` afresh over the note topic, in the order of ``portions``."""
-    archive = read_table(spark, data_dir, "consignment_topic")
-    deliver_in_turn(portions(archive), partial(start, run=Run(scratch_folder(spark, "checkpoint"))))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.text_files import NAME_REPORT, report_names
-from tallyhouse.plans import inputs
+from tallyhouse.plans import replays
 from tallyhouse.reports import names
 from tallyhouse.sinks.files import replace_days
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources.replay import read_as_text_files, replay_table
+from tallyhouse.sources.replay import read_as_text_files
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming.counts import NAME_SIGHTINGS, start_name_counts
@@ -52,6 +54,5 @@ def name_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name counts, kept current as lines arrive, with first and last sightings."""
     counts = new_table(spark, "names", NAME_SIGHTINGS)
-    lines = replay_table(spark, data_dir, "name_lines")
-    start_name_counts(lines, counts, inputs.catch_up(spark)).awaitTermination()
+    replays.in_any_order(spark, data_dir, "name_lines", partial(start_name_counts, names=counts))
     return counts.read()

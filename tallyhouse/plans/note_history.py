@@ -8,12 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import change_feed
-from tallyhouse.plans import inputs
+from tallyhouse.plans import inputs, replays
 from tallyhouse.reports import history, replica, settlement, timeline
 from tallyhouse.reports.notes import note_totals
 from tallyhouse.sinks.files import read_batches
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources.replay import portions_by_time
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming import notes
 
@@ -69,7 +68,7 @@ def changes_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change exactly once, although the feed sends some again days later."""
     output = scratch_folder(spark, "changes")
     start = partial(notes.start_deduplication, output=output)
-    inputs.replay_notes_in_order(spark, data_dir, portions_by_time, start)
+    replays.in_time_order(spark, data_dir, "consignment_topic", start)
     return read_batches(spark, output, notes.DISTINCT_CHANGES)
 
 
@@ -77,9 +76,9 @@ def report_from_note_state_stream(spark: SparkSession, data_dir: str) -> DataFra
     """The customer report, kept true to the latest state of every note."""
     states = new_table(spark, "notes", replica.NOTE_STATES)
     report = new_table(spark, "report", notes.CURRENT_REPORT)
-    exported, run = inputs.notes(spark, data_dir), inputs.catch_up(spark)
-    messages = inputs.note_stream(spark, data_dir)
-    notes.start_current_report(messages, exported, states, report, run).awaitTermination()
+    exported = inputs.notes(spark, data_dir)
+    start = partial(notes.start_current_report, notes=exported, states=states, report=report)
+    replays.in_any_order(spark, data_dir, "consignment_topic", start)
     return report.read()
 
 
@@ -87,8 +86,8 @@ def unpaid_notes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note created unpaid, flagged if it is neither paid nor cancelled within 72 hours."""
     events = new_table(spark, "events", settlement.PAYMENT_EVENTS)
     status = new_table(spark, "status", settlement.PAYMENT_STATUS)
-    messages = inputs.note_stream(spark, data_dir)
-    notes.start_payment_watch(messages, events, status, inputs.catch_up(spark)).awaitTermination()
+    start = partial(notes.start_payment_watch, events=events, status=status)
+    replays.in_any_order(spark, data_dir, "consignment_topic", start)
     return settlement.unpaid_outcomes(status.read())
 
 

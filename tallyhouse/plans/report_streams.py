@@ -1,4 +1,7 @@
-"""The streaming report jobs, each run over a replay of the consignment note topic."""
+"""The streaming report jobs, each run over a replay of its archived input.
+
+Their keyed tables are new ones in the session's database, or folders if it names no database.
+"""
 
 from __future__ import annotations
 
@@ -6,73 +9,74 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import inputs
+from tallyhouse.plans import inputs, replays
 from tallyhouse.reports.customer_report import CUSTOMER_REPORT, DAILY_REPORT
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources import replay
-from tallyhouse.storage import scratch_folder
+from tallyhouse.sources.replay import replay_table
+from tallyhouse.storage import scratch_folder, temporary_folder
 from tallyhouse.streaming import booking, daily
+from tallyhouse.streaming.runs import Run
 from tallyhouse.streaming.statements import start_statement_writer
 
+_TOPIC = "consignment_topic"
+
 
 def consignment_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report job: daily volume and revenue per customer, also written as statements."""
-    report = new_table(spark, "daily", DAILY_REPORT)
-    output, run = scratch_folder(spark, "report"), inputs.catch_up(spark)
-    messages = inputs.note_stream(spark, data_dir)
-    booking.start_statement_report(messages, report, output, run).awaitTermination()
+    report, output = new_table(spark, "daily", DAILY_REPORT), scratch_folder(spark, "report")
+    start = partial(booking.start_statement_report, daily_report=report, output=output)
+    replays.in_any_order(spark, data_dir, _TOPIC, start)
     rows = report.read()
     return rows.withColumn("entry_date", rows["entry_date"].cast("string"))
 
 
 def report_statement_apply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database writer job: the stored report after every statement file is applied once."""
-    report = inputs.report_copy(spark, data_dir)
-    output, run = scratch_folder(spark, "writer"), inputs.catch_up(spark)
-    lines = replay.replay_text_files(spark, data_dir, "statement_lines")
-    start_statement_writer(lines, report, output, run).awaitTermination()
+    report, output = inputs.report_copy(spark, data_dir), scratch_folder(spark, "writer")
+    start = partial(start_statement_writer, report=report, output=output)
+    replays.as_text_files(spark, data_dir, "statement_lines", start)
     return report.read()
 
 
 def consignment_report_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report, brought up to date by two streams chained through a folder."""
-    report = inputs.report_copy(spark, data_dir)
-    messages = inputs.note_stream(spark, data_dir)
-    booking.run_chained(messages, scratch_folder(spark, "handover"), report, inputs.catch_up(spark))
+    report, output = inputs.report_copy(spark, data_dir), scratch_folder(spark, "handover")
+    with (
+        replay_table(spark, data_dir, _TOPIC) as messages,
+        temporary_folder(spark, "checkpoint") as checkpoint,
+    ):
+        booking.run_chained(messages, output, report, Run(checkpoint.path, until_caught_up=True))
     return report.read()
 
 
 def report_snapshot_overwrite_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A report table whose rows are replaced by the totals so far after every batch."""
     report = new_table(spark, "report", CUSTOMER_REPORT)
-    messages = inputs.note_stream(spark, data_dir)
-    booking.start_snapshots(messages, report, inputs.catch_up(spark)).awaitTermination()
+    replays.in_any_order(spark, data_dir, _TOPIC, partial(booking.start_snapshots, report=report))
     return report.read()
 
 
 def report_direct_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report with each batch's net changes added straight to it."""
-    report = inputs.report_copy(spark, data_dir)
-    dead_letters, run = scratch_folder(spark, "dead-letters"), inputs.catch_up(spark)
-    messages = inputs.note_stream(spark, data_dir)
-    booking.start_direct_upsert(messages, report, dead_letters, run).awaitTermination()
+    report, dead_letters = inputs.report_copy(spark, data_dir), scratch_folder(spark, "rejected")
+    start = partial(booking.start_direct_upsert, report=report, dead_letters=dead_letters)
+    replays.in_any_order(spark, data_dir, _TOPIC, start)
     return report.read()
 
 
 def report_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger, dead letters and daily totals fed from one reading, compared day by day."""
     totals = new_table(spark, "totals", booking.DAILY_TOTALS)
-    output, run = scratch_folder(spark, "fan-out"), inputs.catch_up(spark)
-    messages = inputs.note_stream(spark, data_dir)
-    booking.start_ledger_fan_out(messages, output, totals, run).awaitTermination()
+    output = scratch_folder(spark, "fan-out")
+    start = partial(booking.start_ledger_fan_out, output=output, daily_totals=totals)
+    replays.in_any_order(spark, data_dir, _TOPIC, start)
     return booking.fan_out_summary(spark, output, totals)
 
 
 def daily_report_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's customer report, published once when the day closes."""
     output = scratch_folder(spark, "closed-days")
-    start = partial(daily.start_closed_days, output=output)
-    inputs.replay_notes_in_order(spark, data_dir, replay.portions_by_time, start)
+    replays.in_time_order(spark, data_dir, _TOPIC, partial(daily.start_closed_days, output=output))
     return spark.read.schema(DAILY_REPORT.schema).parquet(output)
 
 
@@ -80,7 +84,7 @@ def business_day_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running customer totals per business day at UTC+7, with state for open days only."""
     report = new_table(spark, "daily", daily.RUNNING_REPORT)
     start = partial(daily.start_running_days, report=report, utc_offset_minutes=7 * 60)
-    inputs.replay_notes_in_order(spark, data_dir, replay.portions_by_time, start)
+    replays.in_time_order(spark, data_dir, _TOPIC, start)
     return report.read().withColumnRenamed("window_day", "business_day")
 
 
@@ -88,7 +92,7 @@ def daily_report_late_drop_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Daily customer totals without the messages that missed their day, which are counted."""
     report, late = new_table(spark, "daily", DAILY_REPORT), scratch_folder(spark, "late")
     start = partial(daily.start_late_tracking, report=report, late_entries=late, correct=False)
-    inputs.replay_notes_in_order(spark, data_dir, replay.portions_by_offset, start)
+    replays.in_offset_order(spark, data_dir, _TOPIC, start)
     counted = daily.with_late_messages(spark, report, late)
     return counted.withColumnRenamed("late_messages", "dropped_messages")
 
@@ -97,5 +101,5 @@ def daily_report_late_correction_stream(spark: SparkSession, data_dir: str) -> D
     """Daily customer totals in which messages that missed their day correct it afterwards."""
     report, late = new_table(spark, "daily", DAILY_REPORT), scratch_folder(spark, "late")
     start = partial(daily.start_late_tracking, report=report, late_entries=late, correct=True)
-    inputs.replay_notes_in_order(spark, data_dir, replay.portions_by_offset, start)
+    replays.in_offset_order(spark, data_dir, _TOPIC, start)
     return report.read()

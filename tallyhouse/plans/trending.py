@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.text_files import report_trending
-from tallyhouse.plans import inputs
+from tallyhouse.plans import inputs, replays
 from tallyhouse.reports import catalog, trending
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources.replay import read_as_text_files, replay_table, replay_text_files
+from tallyhouse.sources.replay import read_as_text_files
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming import counts
 from tallyhouse.streaming.catalog import CATALOG, start_catalog
@@ -71,18 +73,17 @@ def product_stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed products, kept current by following the product feed."""
     table, products = new_table(spark, "catalog", CATALOG), inputs.products(spark, data_dir)
-    messages = replay_table(spark, data_dir, "product_topic")
-    start_catalog(messages, products, table, inputs.catch_up(spark)).awaitTermination()
+    start = partial(start_catalog, products=products, catalog=table)
+    replays.in_any_order(spark, data_dir, "product_topic", start)
     return table.read().where("listed").drop("listed")
 
 
 def product_trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trending counts, kept current as wish files arrive."""
     table = new_table(spark, "trending", counts.TRENDING_COUNTS)
-    lines = replay_text_files(spark, data_dir, "wish_lines")
     users, products = inputs.users(spark, data_dir), inputs.products(spark, data_dir)
-    run = inputs.catch_up(spark)
-    counts.start_trending_counts(lines, users, products, table, run).awaitTermination()
+    start = partial(counts.start_trending_counts, users=users, products=products, counts=table)
+    replays.as_text_files(spark, data_dir, "wish_lines", start)
     return table.read()
 
 
@@ -90,6 +91,6 @@ def trending_sliding_week_stream(spark: SparkSession, data_dir: str) -> DataFram
     """The twenty most wished products of every seven-day window, refreshed batch by batch."""
     daily = new_table(spark, "daily", counts.DAILY_WISHES)
     leaders = new_table(spark, "leaders", counts.WEEKLY_LEADERS)
-    lines = replay_table(spark, data_dir, "wish_lines")
-    counts.start_weekly_leaders(lines, daily, leaders, inputs.catch_up(spark)).awaitTermination()
+    start = partial(counts.start_weekly_leaders, daily=daily, leaders=leaders)
+    replays.in_any_order(spark, data_dir, "wish_lines", start)
     return leaders.read()

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyhouse.session import task_slots, tasks_per_batch
-from tallyhouse.sources.tables import SCHEMAS, read_table, spread_messages, table_path
+from tallyhouse.sources.tables import (
+    SCHEMAS,
+    follow_archive,
+    read_table,
+    spread_messages,
+    table_path,
+)
 from tallyhouse.sources.text import follow_lines, read_lines
-from tallyhouse.storage import Folder, materialize, scratch_folder
+from tallyhouse.storage import materialize, scratch_folder, temporary_folder
 
+# A replay has about this many batches; more if the archive is too large for so few.
 BATCHES = 3
 # A task with fewer rows than this spends most of its time starting.
 _LEAST_ROWS_PER_TASK = 3_000
@@ -23,43 +30,38 @@ _ROW_IDS_PER_TASK = 2**33
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def follow_archive(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files that are, or later appear, in and below a folder."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch or tasks_per_batch(spark))
-    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
-
-
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES
-) -> DataFrame:
-    """An archived table as a stream, in no particular order, of about ``batches`` or more batches.
+@contextmanager
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+    """An archived table as a stream, in no particular order.
 
     A stream takes whole files. An archive with enough of them is read where it lies, and only
     one with too few is first cut into more.
     """
     rows = read_table(spark, data_dir, name)
-    folder, files = table_path(data_dir, name), len(rows.inputFiles())
-    if files < batches:
-        folder = f"{scratch_folder(spark, 'replay')}/{name}"
-        rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
-        files = len(Folder(spark, folder).entries())
-    return follow_archive(spark, folder, SCHEMAS[name], _files_per_batch(spark, files, batches))
+    path, files = table_path(data_dir, name), len(rows.inputFiles())
+    with temporary_folder(spark, "replay") as copy:
+        if files < BATCHES:
+            writer = rows.write.mode("append").option("maxRecordsPerFile", _rows_per_file(rows))
+            writer.parquet(copy.path)
+            path, files = copy.path, len(copy.entries())
+        yield follow_archive(spark, path, SCHEMAS[name], _files_per_batch(spark, files))
 
 
-def read_as_text_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An archived table of lines as a job gets them: read from text files."""
-    return read_lines(spark, _restore_text_files(spark, data_dir, name, 1), line_end="\n")
+@contextmanager
+def replay_text_files(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+    """An archived table of lines as a stream of text files."""
+    lines = read_table(spark, data_dir, name)
+    with temporary_folder(spark, "text") as folder:
+        _write_text_files(lines, folder.path, _rows_per_file(lines))
+        files_per_batch = _files_per_batch(spark, len(folder.entries()))
+        yield follow_lines(spark, folder.path, files_per_batch, line_end="\n")
 
 
-def replay_text_files(
-    spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES
-) -> DataFrame:
-    """An archived table of lines as a stream of text files, cut as by ``replay_table``."""
-    folder = _restore_text_files(spark, data_dir, name, batches)
-    files_per_batch = _files_per_batch(spark, len(Folder(spark, folder).entries()), batches)
-    return follow_lines(spark, folder, files_per_batch, line_end="\n")
+def read_as_text_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An archived table of lines as a batch job gets them: read from text files."""
+    folder = scratch_folder(spark, "text")
+    _write_text_files(read_table(spark, data_dir, name), folder, _ROW_IDS_PER_TASK)
+    return read_lines(spark, folder, line_end="\n")
 
 
 def deliver_in_turn(portioned: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
@@ -69,33 +71,31 @@ def deliver_in_turn(portioned: DataFrame, start: Callable[[DataFrame], Streaming
     one pass, and each is moved into the stream's folder, as one batch, once it has caught up.
     """
     spark = portioned.sparkSession
-    home = Folder(spark, scratch_folder(spark, "replay"))
-    waiting, inbox = home.child("waiting"), home.child("inbox")
-    portioned.write.partitionBy("portion").parquet(waiting.path)
-    inbox.create()
-    reader = spark.readStream.schema(portioned.drop("portion").schema)
-    query = start(reader.parquet(inbox.path, recursiveFileLookup=True))
-    try:
-        for name in sorted(waiting.entries(), key=lambda name: int(name.removeprefix("portion="))):
-            waiting.child(name).rename_to(inbox.child(name))
-            query.processAllAvailable()
-    finally:
-        query.stop()
-
-
-def portions_by_time(messages: DataFrame, count: int = BATCHES) -> DataFrame:
+    with temporary_folder(spark, "waiting") as waiting, temporary_folder(spark, "inbox") as inbox:
+        portioned.write.mode("append").partitionBy("portion").parquet(waiting.path)
+        reader = spark.readStream.schema(portioned.drop("portion").schema)
+        query = start(reader.parquet(inbox.path, recursiveFileLookup=True))
+        try:
+            for name in sorted(waiting.entries(), key=lambda name: int(name.partition("=")[2])):
+                waiting.child(name).rename_to(inbox.child(name))
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def portions_by_time(messages: DataFrame) -> DataFrame:
     """Number the messages' ``portion``. Portions are of similar size, and follow in ``msg_ts``."""
-    cuts = F.lit(_time_cuts(messages, count)).cast("array<bigint>")
+    cuts = F.lit(_time_cuts(messages)).cast("array<bigint>")
     return spread_messages(messages).withColumn("portion", _passed(cuts, F.unix_seconds("msg_ts")))
 
 
-def portions_by_offset(messages: DataFrame, count: int = BATCHES) -> DataFrame:
+def portions_by_offset(messages: DataFrame) -> DataFrame:
     """Number the ``portion`` in which a live consumer met each message.
 
     Portions follow the offsets, with the partitions in step, so what was late then is late again.
     """
     sent, offset = F.unix_seconds("msg_ts"), F.col("msg_offset")
-    firsts = F.array(*(F.min(F.when(sent >= cut, offset)) for cut in _time_cuts(messages, count)))
+    firsts = F.array(*(F.min(F.when(sent >= cut, offset)) for cut in _time_cuts(messages)))
     cuts = messages.groupBy("msg_partition").agg(firsts.cast("array<bigint>").alias("_cuts"))
     return (
         spread_messages(messages)
@@ -105,36 +105,32 @@ def portions_by_offset(messages: DataFrame, count: int = BATCHES) -> DataFrame:
     )
 
 
-def _passed(cuts: Column, position: Column) -> Column:
-    return F.size(F.filter(cuts, lambda cut: cut <= position))
-
-
-def _time_cuts(messages: DataFrame, least_count: int) -> list[float]:
-    """The epoch seconds at which portions begin; more of them for an archive of many files."""
-    needed = math.ceil(len(messages.inputFiles()) / tasks_per_batch(messages.sparkSession))
-    count = max(least_count, needed)
+def _time_cuts(messages: DataFrame) -> list[float]:
+    """The epoch seconds at which the second and later portions begin."""
+    files, spark = len(messages.inputFiles()), messages.sparkSession
+    count = max(BATCHES, math.ceil(files / tasks_per_batch(spark)))
     seconds = messages.select(F.unix_seconds("msg_ts").alias("second"))
     return seconds.approxQuantile("second", [at / count for at in range(1, count)], 0.03 / count)
 
 
-def _restore_text_files(spark: SparkSession, data_dir: str, name: str, batches: int) -> str:
-    lines = read_table(spark, data_dir, name).select("line_text")
-    folder = f"{scratch_folder(spark, 'text')}/{name}"
-    per_file = _rows_per_file(lines, batches) if batches > 1 else _ROW_IDS_PER_TASK
+def _passed(cuts: Column, position: Column) -> Column:
+    return F.size(F.filter(cuts, lambda cut: cut <= position))
+
+
+def _write_text_files(lines: DataFrame, folder: str, lines_per_file: int) -> None:
     # A reader drops a byte order mark that opens a file, so a line that has its own needs two.
-    starts_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK % per_file == 0
+    starts_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK % lines_per_file == 0
     needs_mark = starts_file & F.col("line_text").startswith(_BYTE_ORDER_MARK)
     marked = lines.select(F.concat_ws("", F.when(needs_mark, _BYTE_ORDER_MARK), "line_text"))
-    marked.write.option("maxRecordsPerFile", per_file).text(folder)
-    return folder
+    marked.write.mode("append").option("maxRecordsPerFile", lines_per_file).text(folder)
 
 
-def _files_per_batch(spark: SparkSession, files: int, batches: int) -> int:
-    return min(math.ceil(files / batches), tasks_per_batch(spark))
+def _files_per_batch(spark: SparkSession, files: int) -> int:
+    return min(math.ceil(files / BATCHES), tasks_per_batch(spark))
 
 
-def _rows_per_file(rows: DataFrame, batches: int) -> int:
+def _rows_per_file(rows: DataFrame) -> int:
     """How often a writer must start a new file for each batch to get some, without a shuffle."""
-    per_batch = max(1, math.ceil(rows.count() / batches))
-    cores = task_slots(rows.sparkSession)
-    return math.ceil(per_batch / min(cores, math.ceil(per_batch / _LEAST_ROWS_PER_TASK)))
+    per_batch = max(1, math.ceil(rows.count() / BATCHES))
+    tasks = min(task_slots(rows.sparkSession), math.ceil(per_batch / _LEAST_ROWS_PER_TASK))
+    return math.ceil(per_batch / tasks)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import task_slots
+from tallyhouse.session import task_slots, tasks_per_batch
 
 LINES = "file_name string, file_ts timestamp, line_text string"
 TOPIC = (
@@ -45,6 +45,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def follow_archive(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that are, or later appear, in and below a folder."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch or tasks_per_batch(spark))
+    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an archived topic whose values are about to be parsed."""
     return spread_messages(read_table(spark, data_dir, name))

@@ -68,12 +68,21 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named shared folder that lasts until the application ends."""
-    folder = Folder(spark, f"{shared_root(spark)}/tallyhouse-{purpose}-{uuid.uuid4().hex}")
-    folder.create()
+    folder = _new_folder(spark, purpose)
     folder._files.deleteOnExit(folder._location)
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """Make a new, uniquely named shared folder that lasts until the end of the block."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._location, True)
+
+
 def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
@@ -94,3 +103,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
+    folder = Folder(spark, f"{shared_root(spark)}/tallyhouse-{purpose}-{uuid.uuid4().hex}")
+    folder.create()
+    return folder

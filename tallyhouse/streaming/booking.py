@@ -29,7 +29,7 @@ from tallyhouse.reports.statements import with_statement
 from tallyhouse.sinks.console import preview
 from tallyhouse.sinks.files import publish_batch, publish_rejects, read_batches
 from tallyhouse.sinks.keyed import KeyedTable, TableLayout
-from tallyhouse.sources.replay import follow_archive
+from tallyhouse.sources.tables import follow_archive
 from tallyhouse.storage import Folder, cached
 from tallyhouse.streaming.runs import Run, await_all
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, first_open_day, instant_of, week_start
 from tallyhouse.functions.decimals import FINE_DECIMAL, decode_decimal, decode_decimal_as_written
-from tallyhouse.functions.documents import comparable, tag_scalars
+from tallyhouse.functions.documents import comparable, tag_if_needed, tag_scalars
 from tallyhouse.functions.names import fold_name, quoted_name
 from tallyhouse.functions.scalars import (
     MONEY,
@@ -168,6 +168,12 @@ def test_tagging_keeps_spellings_and_leaves_names_alone(apply):
     assert apply(tag_scalars, cases) == cases
 
 
+def test_only_documents_with_doubtful_values_are_tagged(apply):
+    usual = '{"at":"2024-03-01 09:30:00.000","n":-12,"d":{"scale":0}}'
+    cases = {usual: usual, '{"n1" : 1.0}': '{"n1" : "=1.0"}', '{"a":[1,-0]}': '{"a":["=1","=-0"]}'}
+    assert apply(tag_if_needed, cases) == cases
+
+
 def test_comparable_ignores_member_order_and_null_members(apply):
     same = ['{"a":"=1","b":{"c":"=,"}}', '{"b":{"d":null,"c":"=,"},"z":null,"a":"=1"}']
     different = ['{"a":"=1","b":{"c":"="}}', '["=1","=2"]', '["=2","=1"]']

@@ -12,7 +12,7 @@ from tallyhouse.sources import replay
 from tallyhouse.sources.kafka import KafkaTopic, as_messages
 from tallyhouse.sources.tables import MESSAGE_COLUMNS, read_table, table_path
 from tallyhouse.sources.text import follow_lines, read_lines
-from tallyhouse.storage import materialize, shared_root
+from tallyhouse.storage import materialize, shared_root, temporary_folder
 from tallyhouse.streaming.runs import Run, await_all
 from tests import awkward_tables
 from tests.helpers import START, frame, message, rows_of, settings
@@ -46,9 +46,10 @@ def test_connector_records_get_the_archives_columns(spark):
 def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_path, files):
     archive = read_table(spark, awkward_dir, "product_topic")
     archive.repartition(files).write.parquet(table_path(tmp_path, "product_topic"))
-    stream = replay.replay_table(spark, str(tmp_path), "product_topic")
-    query = Run(f"{tmp_path}/checkpoint", until_caught_up=True).append_to(stream, f"{tmp_path}/out")
-    await_all(query)
+    run = Run(f"{tmp_path}/checkpoint", until_caught_up=True)
+    with replay.replay_table(spark, str(tmp_path), "product_topic") as stream:
+        query = run.append_to(stream, f"{tmp_path}/out")
+        await_all(query)
     assert len(query.recentProgress) == replay.BATCHES
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(archive)
 
@@ -117,6 +118,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert root in Path(file.removeprefix("file:")).parents
 
 
+def test_a_temporary_folder_goes_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), temporary_folder(spark, "trial") as folder:
+        folder.child("part").create()
+        assert folder.entries() == ["part"]
+        raise ZeroDivisionError
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

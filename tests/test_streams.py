@@ -16,8 +16,7 @@ from tallyhouse.reports.deliveries import PRODUCT, USER
 from tallyhouse.reports.notes import note_rows
 from tallyhouse.reports.replica import NOTE_STATES
 from tallyhouse.sinks.files import publish_batch, read_batches
-from tallyhouse.sources.replay import follow_archive
-from tallyhouse.sources.tables import LINES, NOTES, TOPIC
+from tallyhouse.sources.tables import LINES, NOTES, TOPIC, follow_archive
 from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.streaming import booking, counts, daily, notes
 from tallyhouse.streaming.catalog import CATALOG, start_catalog
