@@ -14,10 +14,11 @@ from tallyhouse.reports.deliveries import PRODUCT, USER, Deliveries
 from tallyhouse.reports.ledger import BUSINESS_ZONE
 from tallyhouse.reports.notes import note_rows, note_totals
 from tallyhouse.reports.replica import NOTE_STATES
+from tallyhouse.reports.settlement import PAYMENT_STATUS, unpaid_outcomes
 from tallyhouse.reports.timeline import note_timeline, notes_as_of
 from tallyhouse.sinks.console import preview
 from tallyhouse.sinks.files import replace_table
-from tallyhouse.sinks.folder_table import superseded_batches
+from tallyhouse.sinks.folder_table import FolderTable, superseded_batches
 from tallyhouse.sinks.targets import open_table
 from tallyhouse.sources.tables import NOTES, TOPIC, spread_messages
 from tallyhouse.sources.text import read_lines
@@ -31,11 +32,7 @@ def query(
     queries = named_queries()
     if query_name not in queries:
         raise SystemExit(f"there is no query {query_name!r}; 'tallyhouse list' names them")
-    result = queries[query_name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        preview(query_name, result)
+    _show_or_write(query_name, queries[query_name](spark, data_dir), output)
 
 
 def name_report(spark: SparkSession, files: str, table: str) -> None:
@@ -149,6 +146,17 @@ def compact_statements(
     report_upkeep.compact_statements(read_lines(spark, files), output, statement_table)
 
 
+def read_table(spark: SparkSession, folder: str, *, output: str | None = None) -> None:
+    """Show the current rows of a folder table, or write them to a new folder as plain Parquet."""
+    _show_or_write(folder, FolderTable.existing(spark, folder).read(), output)
+
+
+def unpaid_notes(spark: SparkSession, table: str, *, output: str | None = None) -> None:
+    """Show or write each unpaid note's outcome so far, from the table that payment-watch keeps."""
+    status = open_table(spark, table, PAYMENT_STATUS).read()
+    _show_or_write("Notes created unpaid", unpaid_outcomes(status), output)
+
+
 def superseded(spark: SparkSession, folder: str) -> None:
     """Print the paths in a folder table that are no longer read, for a retention job to remove."""
     for path in superseded_batches(spark, folder):
@@ -156,9 +164,17 @@ def superseded(spark: SparkSession, folder: str) -> None:
 
 
 def read_notes(spark: SparkSession, export: str) -> DataFrame:
+    """The consignment notes in a Parquet export of the source table."""
     return note_rows(spark.read.schema(NOTES).parquet(export))
 
 
+def _show_or_write(title: str, rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        preview(title, rows)
+
+
 def _messages(spark: SparkSession, archive: str) -> DataFrame:
     return spread_messages(spark.read.schema(TOPIC).parquet(archive))
 
@@ -188,5 +204,7 @@ COMMANDS = (
     rebuild_report,
     export_statements,
     compact_statements,
+    read_table,
+    unpaid_notes,
     superseded,
 )

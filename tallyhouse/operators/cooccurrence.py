@@ -32,7 +32,7 @@ def top_partners(memberships: DataFrame, n: int, short_list: int = SHORT_LIST) -
     """
     sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
     long_sizes = materialize(sizes.where(F.col("size") > short_list), "partners")
-    in_short = memberships.join(long_sizes, "owner", "left_anti")
+    in_short = lookup_join(memberships, long_sizes, "owner", "left_anti")
     in_long = memberships.join(long_sizes, "owner")
 
     longest = F.max_by("owner", F.struct("size", "owner")).alias("longest")

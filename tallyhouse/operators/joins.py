@@ -18,7 +18,8 @@ def lookup_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle, which a side
     that was just grouped by the join key doesn't. Joining on the key's hash as well gives that
-    side, the smaller one, a shuffle of its own. A lookup that proves small is still broadcast.
+    side, the smaller one, a shuffle of its own. It also keeps a later grouping from relying on
+    the join's partitions, which would forbid the split. A small lookup is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = F.hash(*keys).alias("_route")

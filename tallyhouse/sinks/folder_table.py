@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from tallyhouse.sinks.files import no_rows, publish_batch
 from tallyhouse.sinks.keyed import TableLayout, checked_label
 from tallyhouse.storage import Folder
 
+_LAYOUT_FILE = "_layout.json"
+
 
 class _Batch(NamedTuple):
     """A subfolder named ``<number>.<kind>.<label>``."""
@@ -32,6 +36,8 @@ class FolderTable:
     Every write publishes one numbered batch, and reading groups the batches since the last
     snapshot by key. After ``compact_after`` batches the result is written as a new snapshot.
     Nothing is ever deleted; ``superseded_batches`` tells a retention job what is no longer read.
+
+    The folder records its layout. A job whose rows would be combined differently is refused.
     """
 
     def __init__(
@@ -41,6 +47,17 @@ class FolderTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._compact_after = compact_after
+        stored = _stored_layout(self._folder)
+        if stored and not stored.combines_like(layout):
+            raise ValueError(f"{path} holds a table of another layout: {stored}")
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> FolderTable:
+        """The table in a folder, with the layout that it was first written with."""
+        layout = _stored_layout(Folder(spark, path))
+        if layout is None:
+            raise ValueError(f"{path} holds no keyed table")
+        return cls(spark, path, layout)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         live = _live(_batches(self._folder))
@@ -71,6 +88,8 @@ class FolderTable:
         batches = _batches(self._folder)
         if any(batch.label == label for batch in batches):
             return False
+        if not self._folder.child(_LAYOUT_FILE).exists():
+            self._folder.write_text(_LAYOUT_FILE, json.dumps(asdict(self.layout), indent=2))
         number = int(batches[-1].number) + 1 if batches else 0
         batch = _Batch(f"{number:012d}", kind, label)
         numbered = self.layout.conform(rows).selectExpr("*", f"{number}L AS _batch")
@@ -107,6 +126,11 @@ def superseded_batches(spark: SparkSession, path: str) -> list[str]:
     return _paths(folder, batches[: len(batches) - len(_live(batches))])
 
 
+def _stored_layout(folder: Folder) -> TableLayout | None:
+    text = folder.read_text(_LAYOUT_FILE)
+    return TableLayout(**json.loads(text)) if text else None
+
+
 def _batches(folder: Folder) -> list[_Batch]:
     return [_Batch(*name.split(".", 2)) for name in folder.entries()]
 

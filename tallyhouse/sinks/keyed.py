@@ -48,6 +48,10 @@ class TableLayout:
     def schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.spark_types.items())
 
+    def combines_like(self, other: TableLayout) -> bool:
+        """Whether rows written under either layout mean the same under the other."""
+        return (self.keys, self.values, self.additive) == (other.keys, other.values, other.additive)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The layout's columns of ``rows``, in its order and types."""
         return rows.selectExpr(*(f"cast({n} AS {t}) AS {n}" for n, t in self.spark_types.items()))

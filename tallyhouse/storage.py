@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,21 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file in the folder, or None if there is none."""
+        file = self.child(name)
+        if not file.exists():
+            return None
+        with closing(self._files.open(file._location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file to the folder, wholly or not at all."""
+        pending = self.child(f"_pending-{uuid.uuid4().hex}")
+        with closing(self._files.create(pending._location)) as stream:
+            stream.write(text.encode())
+        pending.rename_to(self.child(name))
+
     def _java_class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
 

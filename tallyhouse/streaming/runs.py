@@ -96,9 +96,10 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def _log_batches_after(query: StreamingQuery, batch_id: int) -> int:
     """Log the query's batches that follow ``batch_id``, and return the id of the last."""
-    if not _log.isEnabledFor(logging.INFO):
+    latest = query.lastProgress if _log.isEnabledFor(logging.INFO) else None
+    if latest is None:
         return batch_id
-    for batch in query.recentProgress:
+    for batch in query.recentProgress if latest.batchId > batch_id + 1 else [latest]:
         if batch.batchId > batch_id and "addBatch" in batch.durationMs:
             batch_id = batch.batchId
             _log.info(

@@ -4,13 +4,14 @@ import pytest
 
 from tallyhouse.cli import batch, main, streams
 from tallyhouse.jobs.text_files import NAME_REPORT
+from tallyhouse.plans.note_history_sql import UNPAID_NOTES_STREAM
 from tallyhouse.plans.report_streams_sql import REPORT_SNAPSHOT_OVERWRITE_STREAM
 from tallyhouse.reports.customer_report import CUSTOMER_REPORT
 from tallyhouse.sinks.folder_table import FolderTable
 from tallyhouse.sinks.jdbc_table import JdbcTable
 from tallyhouse.sources.tables import read_table, table_path
 from tests.awkward_tables import statement
-from tests.helpers import duck, rows_of, settings
+from tests.helpers import assert_same, duck, rows_of, settings
 
 # All of these lines, good and bad, are made up.
 FILES = {
@@ -42,7 +43,7 @@ BATCH_USAGE = [
     "export-statements {other} {out}",
     "compact-statements {statements} {out}",
 ]
-RETENTION_USAGE = "superseded {out}"
+READING_USAGE = ["read-table {out}", "unpaid-notes {out}", "superseded {out}"]
 STREAM_USAGE = [
     "report-stream {topic} {out} --net --statement-table report",
     "apply-statements {statements} {out} {other}",
@@ -78,7 +79,7 @@ def command(spark, tmp_path, awkward_dir):
 
 
 def test_every_command_is_tried():
-    usages = [*BATCH_USAGE, RETENTION_USAGE, *STREAM_USAGE]
+    usages = [*BATCH_USAGE, *READING_USAGE, *STREAM_USAGE]
     tried = [usage.split()[0].replace("-", "_") for usage in usages]
     assert tried == [command.__name__ for command in (*batch.COMMANDS, *streams.COMMANDS)]
 
@@ -117,12 +118,21 @@ def test_the_report_job_feeds_the_database_writer(spark, command, tmp_path, awkw
     assert rows_of(applied.read()) == rows_of(duck(awkward_dir, REPORT_SNAPSHOT_OVERWRITE_STREAM))
 
 
-def test_a_replaced_report_is_listed_for_retention(command, tmp_path, capsys):
+def test_only_the_last_snapshot_of_a_table_is_read(command, tmp_path, capsys):
     for _ in range(2):
         command("name-report {names} {out}")
     capsys.readouterr()
-    command(RETENTION_USAGE)
-    assert capsys.readouterr().out.split() == [str(min((tmp_path / "out").iterdir()))]
+    command("read-table {out}")
+    assert capsys.readouterr().out.count("Zed") == 1
+    command("superseded {out}")
+    first, _ = sorted((tmp_path / "out").glob("*.snapshot.*"))
+    assert capsys.readouterr().out.split() == [str(first)]
+
+
+def test_the_payment_watch_is_read_as_outcomes(spark, command, tmp_path, awkward_dir):
+    command("payment-watch {topic} {other}/events {other}/status" + CATCH_UP)
+    command("unpaid-notes {other}/status --output {out}")
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), duck(awkward_dir, UNPAID_NOTES_STREAM))
 
 
 def test_queries_are_listed_and_unknown_ones_refused(command, capsys):

@@ -82,6 +82,8 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, executed_plan):
         sizes = rows.groupBy("key").count()
         assert "skew=true" not in executed_plan(rows.join(sizes, "key"))
         assert "skew=true" in executed_plan(lookup_join(rows, sizes, "key"))
+        regrouped = lookup_join(rows, sizes, "key").groupBy("key").agg(F.max("id"))
+        assert "skew=true" in executed_plan(regrouped)
 
 
 def test_salting_spreads_a_hot_key(spark):

@@ -108,6 +108,15 @@ def test_compaction_keeps_totals_and_labels(spark, tmp_path, report):
     assert not superseded & {Path(file).parent.name for file in table.read().inputFiles()}
 
 
+def test_a_folder_remembers_its_layout(spark, tmp_path, report):
+    with pytest.raises(ValueError, match="no keyed table"):
+        FolderTable.existing(spark, str(tmp_path))
+    FolderTable(spark, str(tmp_path), CUSTOMER_REPORT).merge(report(("A", MON, 1, 10)))
+    assert FolderTable.existing(spark, str(tmp_path)).layout == CUSTOMER_REPORT
+    with pytest.raises(ValueError, match="another layout"):
+        FolderTable(spark, str(tmp_path), replace(CUSTOMER_REPORT, additive=False))
+
+
 def test_the_database_table_keeps_its_primary_key(database, report):
     table = JdbcTable(database, "report", CUSTOMER_REPORT)
     table.replace(report(("A", MON, 1, 10)))
