@@ -37,10 +37,9 @@ class Run:
         """The same settings for one of a job's several streams."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def append_to(self, stream: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:
+    def append_to(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append a stream to a Parquet folder, each row exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", folder)
-        return self._start(writer.partitionBy(*partition_by))
+        return self._start(stream.writeStream.format("parquet").option("path", folder))
 
     def write_batches(
         self, stream: DataFrame, write: Callable[[DataFrame, str], bool], mode: str = "append"
