@@ -5,8 +5,6 @@ Each pass is written to the shared scratch folder, so losing an executor costs o
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,11 @@ from tallyhouse.operators.joins import (
     ROWS_PER_SHARD,
     every_shard,
     lookup_join,
+    salted_join,
     shard_count,
     shard_of,
 )
-from tallyhouse.storage import cached, materialize
+from tallyhouse.storage import Passes, cached, materialize
 
 _WALK_STEPS_PER_PASS = 5
 
@@ -29,9 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2014) turns every component into a star in few passes, even a long path, and never adds edges.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct(), "components")
+    passes = Passes("components")
+    links = passes.write(links.distinct())
     while True:
-        links = materialize(_small_star(_large_star(links.select("high", "low"))), "components")
+        links = passes.write(_small_star(_large_star(links.select("high", "low"))))
         if links.where("moved").isEmpty():
             return links.selectExpr("high AS node", "low AS component")
 
@@ -67,23 +67,19 @@ def trace_roots(links: DataFrame) -> DataFrame:
     Every pass doubles the distance covered, so a chain of a billion links takes thirty.
     """
     start = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS done")
-    climbing = materialize(start, "roots")
-    finished: list[DataFrame] = []
+    passes = Passes("roots")
+    nodes, open_before = passes.write(start), None
     # While any node is still below a root, the one nearest to it finishes in the next pass.
-    while not finished or not finished[-1].isEmpty():
-        onward = reduce(DataFrame.union, finished, climbing).toDF(
-            "ancestor", "next_ancestor", "next_depth", "next_done"
-        )
-        jumped = climbing.join(onward, "ancestor", "left").selectExpr(
+    while (still_open := nodes.where("NOT done").count()) not in (0, open_before):
+        onward = nodes.toDF("ancestor", "next_ancestor", "next_depth", "next_done")
+        jumped = salted_join(nodes.where("NOT done"), onward, "ancestor", how="left").selectExpr(
             "node",
             "coalesce(next_ancestor, ancestor) AS ancestor",
             "depth + coalesce(next_depth, 0) AS depth",
             "coalesce(next_done, true) AS done",
         )
-        jumped = materialize(jumped, "roots")
-        finished.append(jumped.where("done"))
-        climbing = jumped.where("NOT done")
-    return reduce(DataFrame.union, finished, climbing).selectExpr(
+        nodes, open_before = passes.write(jumped.union(nodes.where("done"))), still_open
+    return nodes.selectExpr(
         "node", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth"
     )
 
@@ -118,12 +114,12 @@ def walk_scores(
     sent = [every_shard(shards).alias("shard"), F.expr("score / degree AS share")]
     score = 1 - damping + damping * F.sum("share")
     received = [F.count("*").alias("degree"), score.alias("score")]
-    scores = degrees[steps % 2].withColumn("score", F.lit(1.0))
+    scores, passes = degrees[steps % 2].withColumn("score", F.lit(1.0)), Passes("walk")
     with cached(outgoing(0)) as from_items, cached(outgoing(1)) as from_owners:
         for remaining in range(steps, 0, -1):
             routes = from_owners if remaining % 2 else from_items
             shares = routes.join(scores.select("node", *sent), ["node", "shard"])
             scores = shares.groupBy(F.col("target").alias("node")).agg(*received)
             if remaining % _WALK_STEPS_PER_PASS == 1:
-                scores = materialize(scores, "walk")
+                scores = passes.write(scores)
     return scores.withColumnRenamed("node", "item")

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.storage import materialize
+
 ROWS_PER_SHARD = 20_000
+PAIRS_PER_SHARD = 200_000
 MAX_HOT_KEYS = 1_000
 
 
@@ -28,9 +31,13 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    rows_per_shard: int = ROWS_PER_SHARD,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join for rows that can't be aggregated first, such as those of a detail table.
+    """Inner or left join for rows that can't be aggregated first, such as those of a detail table.
 
     The rows of each hot key are dealt over several shards, and only those keys' lookup rows are
     copied. At most ``MAX_HOT_KEYS`` keys are broadcast; any other key then holds under a
@@ -51,13 +58,39 @@ def salted_join(
     dealt = dealt.withColumn("_shard", shard_of(salt, shards))
     copied = lookup.join(F.broadcast(hot_keys), key, "left")
     copied = copied.withColumn("_shard", every_shard(shards))
-    return dealt.join(copied, [key, "_shard"]).drop("_shard", "_shards")
+    return dealt.join(copied, [key, "_shard"], how).drop("_shard", "_shards")
+
+
+def pairing_join(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_shard: int = PAIRS_PER_SHARD
+) -> DataFrame:
+    """Inner join for keys with many rows on both sides, sharded by the pairs that they produce.
+
+    Adaptive execution sees only the input of such a join, and would merge its small partitions
+    rather than split them. Here a key's larger side is dealt over the shards, the other is copied,
+    and the number of tasks is fixed. Both sides are read twice, and should be materialized.
+    """
+    sizes = left.groupBy(key).count().toDF(key, "left_rows")
+    sizes = sizes.join(right.groupBy(key).count().toDF(key, "right_rows"), key)
+    wanted = shard_count(left, F.expr("double(left_rows) * right_rows"), pairs_per_shard)
+    hot_keys = sizes.select(key, wanted.alias("_shards"), F.expr("left_rows > right_rows AS _left"))
+    hot_keys = materialize(hot_keys.where("_shards > 1"), "hot-keys")
+    shards = F.coalesce("_shards", F.lit(1))
+
+    def sharded(rows: DataFrame, is_dealt: Column) -> DataFrame:
+        own = F.array(shard_of(F.struct(*rows.columns), shards))
+        targets = F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), shards - 1))
+        marked = rows.join(hot_keys, key, "left")
+        marked = marked.select(*rows.columns, F.explode(targets).alias("_shard"))
+        return marked.repartition(_shuffle_tasks(rows), key, "_shard")
+
+    joined = sharded(left, F.col("_left")).join(sharded(right, ~F.col("_left")), [key, "_shard"])
+    return joined.drop("_shard")
 
 
 def shard_count(rows: DataFrame, size: Column, rows_per_shard: int = ROWS_PER_SHARD) -> Column:
     """How many shards a group of ``size`` rows is split into; more than the tasks can't help."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.least(F.ceil(size / rows_per_shard), F.lit(4 * tasks)).cast("int")
+    return F.least(F.ceil(size / rows_per_shard), F.lit(4 * _shuffle_tasks(rows))).cast("int")
 
 
 def shard_of(value: Column | str, shards: Column) -> Column:
@@ -68,3 +101,7 @@ def shard_of(value: Column | str, shards: Column) -> Column:
 def every_shard(shards: Column) -> Column:
     """A generator that copies a row of the other side to each shard."""
     return F.explode(F.sequence(F.lit(0), shards - 1))
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

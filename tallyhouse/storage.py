@@ -77,15 +77,15 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    root = Folder(spark, f"file:{tempfile.mkdtemp(prefix='tallyhouse-')}")
+    root._files.deleteOnExit(root._location)
+    context.setCheckpointDir(root.path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named shared folder that lasts until the application ends."""
-    folder = _new_folder(spark, purpose)
-    folder._files.deleteOnExit(folder._location)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -95,7 +95,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
     try:
         yield folder
     finally:
-        folder._files.delete(folder._location, True)
+        _discard(folder)
 
 
 def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
@@ -104,10 +104,23 @@ def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     This cuts the lineage in a way that outlives any executor, and gives the optimizer the true
     size of the rows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, _new_folder(rows.sparkSession, purpose))
+
+
+class Passes:
+    """Materializes the passes of an iteration, and frees each one once the next is written."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._latest: Folder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        folder = _new_folder(rows.sparkSession, self._purpose)
+        table = _write_table(rows, folder)
+        if self._latest:
+            _discard(self._latest)
+        self._latest = folder
+        return table
 
 
 @contextmanager
@@ -123,4 +136,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _new_folder(spark: SparkSession, purpose: str) -> Folder:
     folder = Folder(spark, f"{shared_root(spark)}/tallyhouse-{purpose}-{uuid.uuid4().hex}")
     folder.create()
+    folder._files.deleteOnExit(folder._location)
     return folder
+
+
+def _discard(folder: Folder) -> None:
+    """Remove a folder that ``_new_folder`` made."""
+    folder._files.delete(folder._location, True)
+    folder._files.cancelDeleteOnExit(folder._location)
+
+
+def _write_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
