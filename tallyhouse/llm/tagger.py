@@ -21,7 +21,7 @@ MARGIN = 20
 _CORE = WINDOW - 2 * MARGIN
 _EMBEDDING = 8
 _HIDDEN = 8
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 1_280
 _NON_ASCII = 128
 _SYMBOL_OF_BYTE = np.minimum(np.arange(256), _NON_ASCII).astype(np.uint8)
 _SYMBOL_OF_BYTE[ord("0") : ord("9") + 1] = ord("0")
@@ -37,8 +37,7 @@ def symbols_of(texts: Ragged) -> Ragged:
 class Tagger:
     """The first axis of ``gates`` and ``output`` is the direction; their last column is a bias.
 
-    ``transitions[a, b]`` scores tag ``b`` after ``a``. Staying scores 0 and no change scores more,
-    so where tag 0 wins at every character, it is also the best path.
+    ``transitions[a, b]`` scores tag ``b`` after ``a``. Staying scores 0, and no change more.
     """
 
     embedding: np.ndarray
@@ -159,7 +158,7 @@ class Tagger:
     def _live_windows(
         self, texts: Ragged, rows: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The windows in whose core some tag beats tag 0, and the scores of those cores."""
+        """The windows that may hold a span, and the scores of their cores."""
         starts = texts.bounds[:-1] + WINDOW * np.arange(len(texts))
         padded = np.full(len(texts.values) + WINDOW * (len(texts) + 1), PADDING, np.uint8)
         for start, text in zip(starts + MARGIN, texts):
@@ -168,12 +167,20 @@ class Tagger:
         live, kept = [np.empty(0, np.int64)], [np.empty((_CORE, len(self.transitions), 0), "f4")]
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             symbols = windows[first : first + _WINDOWS_AT_ONCE].T.astype(np.intp, order="C")
-            scores = self.emissions(symbols)[MARGIN:-MARGIN]
-            found = np.flatnonzero((scores[:, 1:] > scores[:, :1]).any((0, 1)))
+            scores = self.emissions(symbols)
+            found = np.flatnonzero(self._leaves_outside(scores))
             live.append(first + found)
-            kept.append(scores[:, :, found])
+            kept.append(scores[MARGIN:-MARGIN, :, found])
         return np.concatenate(live), np.concatenate(kept, 2)
 
+    def _leaves_outside(self, scores: np.ndarray) -> np.ndarray:
+        """Viterbi's forward pass, only to see whether a path in a span ever leads in each window."""
+        entering = self.transitions[0, 1:, None]
+        leads, lead = scores[:, 1:] - scores[:, :1], entering
+        for here in leads:
+            lead = np.add(here, np.maximum(lead, entering), out=here)
+        return (leads.max(0) > 0).any(0)
+
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Viterbi: the best tags, shaped (position, window), of paths that come from and go to tag 0."""
