@@ -14,20 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import sliced_udf, whole_text
+from tallyhouse.llm.frames import sliced_udf, whole_text, written
 from tallyhouse.llm.learning import Adam, labelled_texts, sigmoid
 from tallyhouse.llm.ragged import Ragged, byte_class, hashed_words
-from tallyhouse.storage import materialize
 
 _ASCII_SIGNS = byte_class(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 # Punctuation of the Latin-1, general and East Asian blocks.
 _OTHER_SIGNS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _PRIOR_LOGIT = -2.0
 _MIN_EVIDENCE = 7.0
-_STEPS = 600
-_BATCH = 1_024
+_STEPS = 500
+_BATCH = 512
 _RATE = 0.1
-_WEIGHT_PENALTY = 0.5
+_WEIGHT_PENALTY = 0.05
 _FACTOR_PENALTY = 2.0
 
 
@@ -55,15 +54,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents, with vectors of length ``rank``.
 
-    Spark hashes and counts their terms. The model gets parameters for the ``max_terms`` that lean
-    most clearly towards toxic texts, and only those terms' positions are collected. Without toxic
-    examples, it finds nothing toxic.
+    Spark hashes and counts their terms, copies once. The model gets parameters for the
+    ``max_terms`` that lean most clearly towards toxic texts, and only those terms' positions are
+    collected. Without toxic examples, it finds nothing toxic.
     """
     hashed = sliced_udf(lambda texts: hashed_terms(texts).to_lists(), "array<int>")
     examples = labelled_texts(docs, labels, label, max_examples)
     examples = examples.select("doc_id", "label", hashed("text").alias("terms"))
     examples = examples.groupBy("doc_id", "label").agg(F.max("terms").alias("terms"))
-    examples = materialize(examples, "toxicity-examples")
+    examples = examples.groupBy("label", "terms").agg(F.min("doc_id").alias("doc_id"))
+    examples = written(examples, "toxicity-examples")
     leaning = _leaning_terms(examples, max_terms).toArrow().sort_by("term")
     terms, leanings = leaning["term"].to_numpy(), leaning["leaning"].to_numpy()
     located = sliced_udf(
@@ -71,7 +71,11 @@ def fit_toxicity(
     )
     sample = examples.withColumn("terms", located("terms")).toArrow().sort_by("doc_id")
     present = Ragged.of_lists(sample["terms"].combine_chunks())
-    return ToxicityModel(terms, *_descend(present, sample["label"].to_numpy(), leanings, rank))
+    marks = sample["label"].to_numpy()
+    # Trusting terms as far as they lean suits slurs and few labels, but stifles pairs of mild words.
+    options = (leanings, np.ones(len(terms)))
+    trust = min(options, key=lambda option: _validation_loss(present, marks, option, rank))
+    return ToxicityModel(terms, *_descend(present, marks, trust, rank))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -131,18 +135,26 @@ def _forward(
     return present.sums(alone[present.values]) + 0.5 * (summed**2).sum(1), summed
 
 
+def _validation_loss(present: Ragged, labels: np.ndarray, trust: np.ndarray, rank: int) -> float:
+    """The logistic loss on every fourth example, of a model that learned from the others."""
+    aside = np.arange(len(labels)) % 4 == 0
+    bias, *parameters = _descend(present.take(np.flatnonzero(~aside)), labels[~aside], trust, rank)
+    logits = bias + _forward(present.take(np.flatnonzero(aside)), *parameters)[0]
+    return np.logaddexp(0, np.where(labels[aside], -logits, logits)).sum()
+
+
 def _descend(
-    present: Ragged, labels: np.ndarray, leanings: np.ndarray, rank: int
+    present: Ragged, labels: np.ndarray, trust: np.ndarray, rank: int
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Minimise the logistic loss. The less a term leans, the more its parameters cost."""
-    random, size = np.random.default_rng(0), len(leanings)
+    """Minimise the logistic loss. The less a term is trusted, the more its parameters cost."""
+    random, size = np.random.default_rng(0), len(trust)
     bias, weights = np.array([_PRIOR_LOGIT]), np.zeros(size)
     factors = random.normal(0, 0.05, (size, rank))
-    optimizer = Adam([bias, weights, factors])
+    optimizer, scales = Adam([bias, weights, factors]), trust**3
     for step in range(_STEPS if len(labels) else 0):
         chosen = random.choice(len(labels), min(_BATCH, len(labels)), replace=False)
-        batch, vectors = present.take(chosen), factors * leanings[:, None]
-        logits, summed = _forward(batch, weights * leanings, vectors)
+        batch, vectors = present.take(chosen), factors * trust[:, None]
+        logits, summed = _forward(batch, weights * scales, vectors)
         errors = (sigmoid(bias + logits) - labels[chosen]) * len(labels) / len(chosen)
         by_term = np.column_stack(
             [
@@ -153,8 +165,8 @@ def _descend(
         paired = by_term[:, 1:] - by_term[:, :1] * vectors
         gradients = [
             errors.sum() + 0.1 * (bias - _PRIOR_LOGIT),
-            by_term[:, 0] * leanings + _WEIGHT_PENALTY * np.tanh(10 * weights),
-            paired * leanings[:, None] + _FACTOR_PENALTY * factors,
+            by_term[:, 0] * scales + _WEIGHT_PENALTY * np.tanh(10 * weights),
+            paired * trust[:, None] + _FACTOR_PENALTY * factors,
         ]
         optimizer.step(gradients, _RATE * (1 - step / _STEPS))
-    return float(bias[0]), weights * leanings, factors * leanings[:, None]
+    return float(bias[0]), weights * scales, factors * trust[:, None]
