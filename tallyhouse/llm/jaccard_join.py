@@ -31,11 +31,10 @@ from tallyhouse.llm.frames import (
 from tallyhouse.llm.prefix_signatures import CLASS_LIMITS, prefix_signatures
 from tallyhouse.llm.ragged import Ragged, folded_words, hashed_shingles
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import every_shard, lookup_join, shard_count, shard_of
+from tallyhouse.operators.joins import lookup_join, pairing_join
 
 _MAX_HUB_ROUNDS = 8
 _CROWD = 30
-_MEMBERS_PER_SHARD = 200
 _SIGNED = "text_key binary, size long, signatures array<long>, reaches array<long>"
 _POSTING = ("signature", "text_key", "size", "reach")
 
@@ -176,12 +175,9 @@ class JaccardJoin:
 
     def _remaining_pairs(self, unsettled: DataFrame) -> DataFrame:
         """Pair outsiders with the holders in other components. Large buckets are sharded."""
-        shards = shard_count(unsettled, F.col("n_members"), _MEMBERS_PER_SHARD)
-        members = unsettled.withColumn("shard", shard_of("text_key", shards))
         other = F.struct("text_key", "size", "reach", "component").alias("other")
-        outsiders = unsettled.where("outsider")
-        outsiders = outsiders.select("signature", other, every_shard(shards).alias("shard"))
-        met = members.join(outsiders, ["signature", "shard"])
+        outsiders = unsettled.where("outsider").select("signature", other)
+        met = pairing_join(unsettled, outsiders, "signature")
         once = F.expr("NOT outsider OR component < other.component")
         return _as_pairs(met.where(once & self._pair_may_link()))
 
@@ -248,7 +244,6 @@ def _unsettled(postings: DataFrame, components: DataFrame | None) -> DataFrame:
         .count()
         .groupBy("signature")
         .agg(
-            F.sum("count").alias("n_members"),
             (F.sum("count") - F.max("count")).alias("n_outsiders"),
             F.max(F.struct("count", "component"))["component"].alias("largest"),
         )

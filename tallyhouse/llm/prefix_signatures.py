@@ -21,6 +21,8 @@ from tallyhouse.llm.ragged import Ragged, chained, place_in_run, ranges, run_sta
 # Tokens in up to 16 sets are indexed alone, in up to 1,024 in pairs, and the others in triples.
 CLASS_LIMITS = (16, 1_024)
 
+_PREFIX_TOKENS_PER_CELL = 3
+
 
 def prefix_signatures(
     sets: Ragged, frequencies: np.ndarray, percent: int, class_limits: Sequence[int] = CLASS_LIMITS
@@ -57,7 +59,8 @@ def _cell_count(size: int, percent: int, frequent_classes: int) -> int:
     """Cells per class, few enough for the prefix of a set of ``size`` to end within the set."""
     idle_per_cell = max(frequent_classes * (frequent_classes + 1) // 2, 1)
     least_overlap = -(-size * percent // 100)
-    return min(size - least_overlap + 1, (least_overlap - 1) // idle_per_cell)
+    wanted = (size - least_overlap) // _PREFIX_TOKENS_PER_CELL + 1
+    return min(wanted, (least_overlap - 1) // idle_per_cell)
 
 
 def _combinations(
