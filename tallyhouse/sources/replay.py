@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.session import task_slots, tasks_per_batch
 from tallyhouse.sources.tables import (
     SCHEMAS,
+    file_stream,
     follow_archive,
     read_table,
     spread_messages,
@@ -73,8 +74,8 @@ def deliver_in_turn(portioned: DataFrame, start: Callable[[DataFrame], Streaming
     spark = portioned.sparkSession
     with temporary_folder(spark, "waiting") as waiting, temporary_folder(spark, "inbox") as inbox:
         portioned.write.mode("append").partitionBy("portion").parquet(waiting.path)
-        reader = spark.readStream.schema(portioned.drop("portion").schema)
-        query = start(reader.parquet(inbox.path, recursiveFileLookup=True))
+        reader = file_stream(spark).schema(portioned.drop("portion").schema)
+        query = start(reader.parquet(inbox.path))
         try:
             for name in sorted(waiting.entries(), key=lambda name: int(name.partition("=")[2])):
                 waiting.child(name).rename_to(inbox.child(name))

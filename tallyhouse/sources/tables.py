@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.session import task_slots, tasks_per_batch
 
@@ -45,12 +46,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of every new file. By default Spark skips those a week older than the newest."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="365000d")
+
+
 def follow_archive(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that are, or later appear, in and below a folder."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch or tasks_per_batch(spark))
-    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
+    limit = files_per_batch or tasks_per_batch(spark)
+    return file_stream(spark).options(maxFilesPerTrigger=limit).schema(schema).parquet(folder)
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import tasks_per_batch
+from tallyhouse.sources.tables import file_stream
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -20,8 +21,9 @@ def follow_lines(
     line_end: str | None = None,
 ) -> DataFrame:
     """A stream of the lines of the files that are, or later appear, in and below a folder."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch or tasks_per_batch(spark))
-    return _as_lines(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
+    limit = files_per_batch or tasks_per_batch(spark)
+    reader = file_stream(spark).options(maxFilesPerTrigger=limit)
+    return _as_lines(reader.text(folder, lineSep=line_end))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
