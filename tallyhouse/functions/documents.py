@@ -11,7 +11,10 @@ are two ways to get there, and they agree wherever both give an answer:
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,11 +32,14 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.functions.binding import bind
-from tallyhouse.functions.scalars import parse_integer, parse_money
+from tallyhouse.functions.scalars import MONEY, MONEY_DIGITS, parse_integer, parse_money
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_SCALARS = (StringType, IntegerType, LongType, DoubleType, BooleanType)
 
+# A member name that no document can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = rf'"{_STRING_BODY}"'
 # Everything up to the next scalar value, then that value: a string's body, or a bare literal.
@@ -58,17 +64,18 @@ def parse_typed(document: Column, schema: StructType) -> Column:
     """One pass of the parser, to be looked at through ``regular_value``.
 
     The schema holds structs, strings, integers, doubles, booleans and decimals. A decimal stands
-    for money, of which whole amounts are regular.
+    for money, which is regular if it is a number, or plain digits in quotes.
     """
-    return parse_checked(document, _as_sent(schema))
+    parsed, money = parse_checked(document, _as_sent(schema)), sorted(set(_money_names(schema)))
+    return F.when(~_has_odd_money(document, money), parsed) if money else parsed
 
 
 def regular_value(parsed: Column, schema: StructType) -> Column:
     """The outcome of ``parse_typed`` as ``schema``; null unless the document is regular."""
     regular = parsed["error"].isNull()
-    for text in _strings(F.get(parsed["items"], 0), schema):
+    for text in _strings(F.get(parsed[_SEAL], 0), schema):
         regular &= ~text.rlike(_MAY_BE_RESPELLED).eqNullSafe(True)
-    return F.when(regular, _only_item(parsed).cast(schema))
+    return F.when(regular, _only_item(parsed).dropFields(_SEAL).cast(schema))
 
 
 def parse_checked(document: Column, schema: StructType) -> Column:
@@ -79,7 +86,7 @@ def parse_checked(document: Column, schema: StructType) -> Column:
 
 def checked_value(parsed: Column) -> Column:
     """The outcome of ``parse_checked``; null unless it is a JSON object that fits the schema."""
-    return F.when(parsed["error"].isNull(), _only_item(parsed))
+    return F.when(parsed["error"].isNull(), _only_item(parsed).dropFields(_SEAL))
 
 
 def tag_scalars(document: Column) -> Column:
@@ -137,25 +144,44 @@ def comparable(tagged: Column) -> Column:
 
 
 def _wrapper(schema: StructType) -> StructType:
-    return StructType().add("items", ArrayType(schema)).add("end", "boolean")
+    return StructType().add(_SEAL, ArrayType(StructType([*schema]).add(_SEAL, "boolean")))
 
 
 def _parse_wrapped(document: Column, wrapper: StructType, options: dict[str, str]) -> Column:
-    # ``from_json`` ignores whatever follows the first value, so the document is wrapped in one
-    # that must be read to its end.
-    wrapped = F.concat(F.lit('{"items":['), document, F.lit('],"end":true}'))
+    # ``from_json`` ignores whatever follows the first value. So the document becomes the first of
+    # two items, and one that closes the list itself can't forge the second.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), document, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.when(F.is_valid_utf8(document), F.from_json(wrapped, wrapper, options))
 
 
 def _only_item(parsed: Column) -> Column:
-    return F.when(parsed["end"] & (F.size(parsed["items"]) == 1), F.get(parsed["items"], 0))
+    return F.when(F.get(parsed[_SEAL], 1)[_SEAL], F.get(parsed[_SEAL], 0))
+
+
+def _has_odd_money(document: Column, names: Iterable[str]) -> Column:
+    """Whether a member of these names may be one that Spark's parser would misread as a decimal.
+
+    It forgives commas and digits of other scripts in quotes, and writes out any power of ten.
+    """
+    odd = r'(?:"(?!-?[0-9]{1,20}+(?:\.[0-9]{1,20}+)?")|[0-9.-]++[eE][+-]?[0-9]{3})'
+    has_escaped_name = document.contains("\\u00") & document.rlike(r"\\u00[3-7]")
+    found = (document.rlike(rf'"\Q{name}\E"\s*+:\s*+{odd}') for name in names)
+    return reduce(or_, found, has_escaped_name)
+
+
+def _money_names(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, DecimalType):
+            yield field.name
+        elif isinstance(field.dataType, StructType):
+            yield from _money_names(field.dataType)
 
 
 def _as_sent(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return StructType([StructField(f.name, _as_sent(f.dataType)) for f in data_type])
     if isinstance(data_type, DecimalType):
-        return LongType()
+        return DecimalType(MONEY_DIGITS + MONEY.scale, MONEY.scale)
     if isinstance(data_type, _JSON_SCALARS):
         return data_type
     raise TypeError(f"JSON has no {data_type.simpleString()}; declare the field as a string")

@@ -7,8 +7,14 @@ from decimal import Decimal
 
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
-from tallyhouse.operators.envelopes import all_fields, decode_envelopes, last_per_key
-from tallyhouse.reports.changes import decode_changes
+from tallyhouse.functions.documents import parse_typed, regular_value
+from tallyhouse.operators.envelopes import (
+    all_fields,
+    decode_envelopes,
+    envelope_schema,
+    last_per_key,
+)
+from tallyhouse.reports.changes import NOTE_ROW, decode_changes
 from tallyhouse.reports.feed_content import changed_fields, field_profile
 from tallyhouse.reports.ledger import GROSS, NET, REPORT_KEY, totals
 from tests.helpers import START, envelope, note, rows_of, topic
@@ -30,6 +36,7 @@ def test_only_whole_json_objects_are_json(spark):
     whole = envelope(note(customer="Đ\n"), note(tags=[1.5, {"a": None}]), lsn=5)
     values = [whole[:cut] for cut in range(len(whole) + 1)]
     tails = (b" \n", b"]", b"}", b",", b",{}", b",null", b"\x00", b"//")
+    tails += (b'],"x":[1', b'],"end":true} junk', b',{"end":true}]}', b'],"items":[{}')
     values += [whole + tail for tail in tails]
     for _ in range(3000):
         at = rng.randrange(len(whole))
@@ -67,8 +74,13 @@ def test_the_first_reason_that_applies_is_given(spark):
 
 def test_unquoted_numbers_are_read_by_their_text(spark):
     amounts = ["12345678901234567.891", "0.00000049999999999999999999", "1.25e2", '"7.5"', "1e999"]
-    changes = decode_changes(topic(spark, *(with_literal("tong_tien", text) for text in amounts)))
+    amounts += ["-0.0000005", '"1,000"', '"٣"', '" 5"', "1e999999999", "1e-999999999", "1e20"]
+    amounts += ["99999999999999999999.9999999"]
+    values = [with_literal("tong_tien", text) for text in amounts]
+    values += [with_literal("tong_tien", '"1,0"').replace(b"g_tien", b"g\\" + b"u005ftien")]
+    changes = decode_changes(topic(spark, *values))
     expected = [Decimal("12345678901234567.891"), 0, 125, Decimal("7.5"), None]
+    expected += [Decimal("-0.000001"), None, None, None, None, 0, None, 10**20, None]
     assert in_order(changes, "after.amount") == [(amount,) for amount in expected]
 
     codes = {"1.50": "1.50", "1e999": "1e999", '"1.50"': "1.50", "-0": "-0", "true": "true"}
@@ -77,6 +89,14 @@ def test_unquoted_numbers_are_read_by_their_text(spark):
     assert in_order(changes, "after.customer_code") == [(code,) for code in codes.values()]
 
 
+def test_fractional_and_quoted_amounts_need_only_one_pass(spark):
+    amounts = ["110.5", '"110.5"', "1.105E+2"]
+    messages = topic(spark, *(with_literal("tong_tien", text) for text in amounts))
+    schema = envelope_schema(NOTE_ROW)
+    regular = regular_value(parse_typed(messages["msg_value"].cast("string"), schema), schema)
+    assert rows_of(messages.select(regular["payload"]["after"]["tong_tien"])) == [(110.5,)] * 3
+
+
 def test_layout_and_unknown_members_do_not_matter(spark):
     plain = json.loads(envelope(after=note(), lsn=9))
     padded = {"schema": {"fields": [{"payload": 1}] * 50}, **plain}
