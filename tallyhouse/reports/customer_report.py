@@ -27,7 +27,9 @@ CUSTOMER_REPORT = TableLayout(
     },
 )
 # The same totals, kept apart by the day on which the changes were sent.
-DAILY_REPORT = replace(CUSTOMER_REPORT, keys={"window_day": "date", **CUSTOMER_REPORT.keys})
+DAILY_REPORT = replace(
+    CUSTOMER_REPORT, keys={"window_day": "date", **CUSTOMER_REPORT.keys}, partition_key="window_day"
+)
 
 
 def report_rows(export: DataFrame) -> DataFrame:

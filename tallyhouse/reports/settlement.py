@@ -23,6 +23,7 @@ PAYMENT_EVENTS = TableLayout(
         "event": "string",
     },
     append_only=True,
+    lookup_key="note_id",
 )
 PAYMENT_STATUS = TableLayout(
     keys={"note_id": "bigint"},

@@ -14,7 +14,9 @@ from tallyhouse.concurrency import together
 from tallyhouse.storage import Folder
 
 
-def publish_batch(rows: DataFrame, folder: str, label: str, file_format: str = "parquet") -> bool:
+def publish_batch(
+    rows: DataFrame, folder: str, label: str, file_format: str = "parquet", **options: object
+) -> bool:
     """Add ``rows`` to a folder as its subfolder ``label``; return False if that already exists.
 
     The files are written in parallel under a hidden name and appear with one rename. A reader,
@@ -26,7 +28,7 @@ def publish_batch(rows: DataFrame, folder: str, label: str, file_format: str = "
     if target.exists():
         return False
     pending = parent.child(f"_pending-{uuid.uuid4().hex}")
-    rows.write.format(file_format).save(pending.path)
+    rows.write.format(file_format).save(pending.path, **options)
     pending.rename_to(target)
     return True
 

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import strict_sum
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sinks.files import no_rows, publish_batch
-from tallyhouse.sinks.keyed import TableLayout, checked_label
+from tallyhouse.sinks.keyed import TableLayout, checked_label, key_ranges, within_ranges
 from tallyhouse.storage import Folder
 
 _LAYOUT_FILE = "_layout.json"
+# Parquet skips whole pages, so this many rows are read for a key that is looked up.
+_LOOKUP_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 
 class _Batch(NamedTuple):
-    """A subfolder named ``<number>.<kind>.<label>``."""
+    """A subfolder named ``<number>.<kind>.<label>``.
+
+    The label of a rollup is the number of the first batch that it stands for.
+    """
 
     number: str
     kind: str
@@ -34,7 +39,8 @@ class FolderTable:
     """A ``KeyedTable`` whose writes cost as much as their own rows, not as the table.
 
     Every write publishes one numbered batch, and reading groups the batches since the last
-    snapshot by key. After ``compact_after`` batches the result is written as a new snapshot.
+    snapshot by key. Beyond ``compact_after`` batches, the newest are rolled up into one; a large
+    batch is written again only once as many bytes have come after it.
     Nothing is ever deleted; ``superseded_batches`` tells a retention job what is no longer read.
 
     The folder records its layout. A job whose rows would be combined differently is refused.
@@ -63,11 +69,7 @@ class FolderTable:
         live = _live(_batches(self._folder))
         if not live:
             return no_rows(self._spark, self.layout.schema)
-        rows = self._without_replaced_dates(self._scan(live), live)
-        if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi")
-        if not self.layout.append_only and any(batch.kind == "merge" for batch in live[1:]):
-            rows = self._one_per_key(rows)
+        rows = self._combined(live, matching)
         if self.layout.remove_at_zero:
             rows = rows.where(f"NOT {self.layout.remove_at_zero} <=> 0")
         return self.layout.conform(rows)
@@ -86,20 +88,51 @@ class FolderTable:
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> bool:
         label = checked_label(label)
         batches = _batches(self._folder)
-        if any(batch.label == label for batch in batches):
+        if any(batch.label == label and batch.kind != "rollup" for batch in batches):
             return False
         if not self._folder.child(_LAYOUT_FILE).exists():
             self._folder.write_text(_LAYOUT_FILE, json.dumps(asdict(self.layout), indent=2))
-        number = int(batches[-1].number) + 1 if batches else 0
+        live = _live([*batches, self._publish(rows, batches, kind, label)])
+        if len(live) > self._compact_after:
+            self._compact(live)
+        return True
+
+    def _publish(self, rows: DataFrame, earlier: list[_Batch], kind: str, label: str) -> _Batch:
+        number = int(earlier[-1].number) + 1 if earlier else 0
         batch = _Batch(f"{number:012d}", kind, label)
-        numbered = self.layout.conform(rows).selectExpr("*", f"{number}L AS _batch")
-        publish_batch(numbered, self._folder.path, batch.name)
-        if len(_live([*batches, batch])) > self._compact_after:
+        rows = self.layout.conform(rows).selectExpr("*", f"{number}L AS _batch")
+        day, key = self.layout.partition_key, self.layout.lookup_key
+        if day:
+            rows = rows.hint("rebalance", day)
+        elif key:
+            rows = rows if kind == "merge" else rows.repartitionByRange(key)
+            rows = rows.sortWithinPartitions(key)
+        options = _LOOKUP_PAGES if key else {}
+        publish_batch(rows, self._folder.path, batch.name, partitionBy=day, **options)
+        return batch
+
+    def _compact(self, live: list[_Batch]) -> None:
+        sizes = [self._folder.child(batch.name).size() for batch in live]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        newest = live[next(outgrown, -2) :]
+        if newest == live or any(batch.kind == "dates" for batch in newest):
             self.replace(self.read())
-        return True
+        else:
+            self._publish(self._combined(newest), live, "rollup", newest[0].number)
+
+    def _combined(self, batches: list[_Batch], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._without_replaced_dates(self._scan(batches), batches)
+        if (ranges := key_ranges(self.layout, matching)) is not None:
+            rows = rows.where(within_ranges(self.layout.lookup_key, ranges))
+        if matching is not None:
+            rows = lookup_join(rows, matching, matching.columns, "left_semi")
+        may_repeat = any(batch.kind in ("merge", "rollup") for batch in batches[1:])
+        return self._one_per_key(rows) if may_repeat and not self.layout.append_only else rows
 
     def _scan(self, batches: list[_Batch]) -> DataFrame:
         reader = self._spark.read.schema(f"{self.layout.schema}, _batch bigint")
+        # Each batch has date folders of its own.
+        reader = reader.options(ignoreInvalidPartitionPaths=True)
         return reader.parquet(*_paths(self._folder, batches))
 
     def _without_replaced_dates(self, rows: DataFrame, live: list[_Batch]) -> DataFrame:
@@ -120,10 +153,10 @@ class FolderTable:
 
 
 def superseded_batches(spark: SparkSession, path: str) -> list[str]:
-    """Paths of a table's batches before its last snapshot. Removing one also forgets its label."""
+    """Paths of a table's batches that are no longer read. Removing one also forgets its label."""
     folder = Folder(spark, path)
     batches = _batches(folder)
-    return _paths(folder, batches[: len(batches) - len(_live(batches))])
+    return _paths(folder, sorted(set(batches) - set(_live(batches))))
 
 
 def _stored_layout(folder: Folder) -> TableLayout | None:
@@ -136,8 +169,14 @@ def _batches(folder: Folder) -> list[_Batch]:
 
 
 def _live(batches: list[_Batch]) -> list[_Batch]:
-    snapshots = [at for at, batch in enumerate(batches) if batch.kind == "snapshot"]
-    return batches[max(snapshots, default=0) :]
+    live: list[_Batch] = []
+    for batch in batches:
+        if batch.kind == "snapshot":
+            live = []
+        elif batch.kind == "rollup":
+            live = [earlier for earlier in live if earlier.number < batch.label]
+        live.append(batch)
+    return live
 
 
 def _paths(folder: Folder, batches: list[_Batch]) -> list[str]:

@@ -35,6 +35,12 @@ class TableSql(ABC):
     def select(self) -> str:
         return f"SELECT {self._columns} FROM {self._table}"
 
+    def every_nth(self, name: str, step: int) -> str:
+        """A column's values at every ``step``-th place of their order."""
+        ordered = f"SELECT {self.column(name)} AS cut FROM {self._table} ORDER BY 1"
+        numbered = f"SELECT cut, row_number() OVER () AS place FROM ({ordered}) o"
+        return f"SELECT cut FROM ({numbered}) n WHERE mod(place, {step}) = 0 ORDER BY cut"
+
     def create_table(self) -> str:
         primary_key = f"PRIMARY KEY ({self._list(self._keys)})"
         return f"CREATE TABLE {self._table} ({self._definitions(self._types)}, {primary_key})"

@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import settings_under
 from tallyhouse.sinks.jdbc_sql import table_sql
-from tallyhouse.sinks.keyed import MAX_LABEL_LENGTH, TableLayout, checked_label
+from tallyhouse.sinks.keyed import (
+    MAX_LABEL_LENGTH,
+    TableLayout,
+    checked_label,
+    key_ranges,
+    within_ranges,
+)
 
 SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
 # The SQL states with which PostgreSQL and Derby report a missing table.
 _NO_SUCH_TABLE = ("42P01", "42X05")
 _ROWS_PER_TRIP = "10000"
+_ORDERED_TYPES = ("date", "int", "bigint")
 
 
 @dataclass(frozen=True)
@@ -63,10 +70,14 @@ class Database:
                 runner.execute(statement)
 
     def value_of(self, query: str) -> str | None:
-        """The first value that a query returns, as text."""
+        """The value that a query of one row returns, as text."""
+        return next(iter(self.values_of(query)), None)
+
+    def values_of(self, query: str) -> list[str]:
+        """The first column of a query with few rows, as text."""
         with self._transaction() as runner:
             result = runner.executeQuery(query)
-            return result.getString(1) if result.next() else None
+            return [result.getString(1) for _ in iter(result.next, False)]
 
     def has_table(self, table: str) -> bool:
         try:
@@ -116,9 +127,10 @@ class JdbcTable:
             database.execute(f"CREATE TABLE {self._commits} ({label})")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        options = {**self._database.spark_options(), **self._read_ranges()}
-        reader = self._database.spark.read.format("jdbc").options(**options)
-        stored = reader.load(dbtable=f"({self._sql.select()}) t")
+        options = self._database.spark_options()
+        url, source = options.pop("url"), f"({self._sql.select()}) t"
+        parts = self._parts_of(key_ranges(self.layout, matching))
+        stored = self._database.spark.read.jdbc(url, source, predicates=parts, properties=options)
         rows = self.layout.conform(stored.toDF(*self.layout.columns))
         if matching is None:
             return rows
@@ -152,13 +164,25 @@ class JdbcTable:
             database.execute(f"DROP TABLE {stage}")
         return True
 
-    def _read_ranges(self) -> dict[str, str]:
-        """Options that split a read over the range of the first date or integer column."""
-        for name, sql_type in self.layout.columns.items():
-            if sql_type in ("date", "int", "bigint"):
-                column = self._sql.column(name)
-                low = self._database.value_of(f"SELECT min({column}) FROM {self._name}")
-                high = self._database.value_of(f"SELECT max({column}) FROM {self._name}")
-                if low != high:
-                    return {"partitionColumn": column, "lowerBound": low, "upperBound": high}
-        return {}
+    def _parts_of(self, ranges: list[tuple[int, int]] | None) -> list[str]:
+        """A condition for each connection of a read, of the whole table or of these key ranges."""
+        if ranges is None:
+            return self._even_parts()
+        column = self._sql.column(self.layout.lookup_key)
+        count = min(self._database.connections, len(ranges) or 1)
+        return [within_ranges(column, ranges[at::count]) for at in range(count)]
+
+    def _even_parts(self) -> list[str]:
+        """Cut at quantiles of the first date or integer key, which no outlier can stretch."""
+        keys = (name for name, kind in self.layout.keys.items() if kind in _ORDERED_TYPES)
+        cuts = []
+        if key := next(keys, None):
+            rows = int(self._database.value_of(f"SELECT count(*) FROM {self._name}"))
+            every = rows // self._database.connections + 1
+            cuts = list(dict.fromkeys(self._database.values_of(self._sql.every_nth(key, every))))
+        if not cuts:
+            return ["1 = 1"]
+        column = self._sql.column(key)
+        cuts = [f"'{cut}'" if self.layout.keys[key] == "date" else cut for cut in cuts]
+        inner = (f"{column} > {low} AND {column} <= {high}" for low, high in zip(cuts, cuts[1:]))
+        return [f"{column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}"]

@@ -9,9 +9,13 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_LABEL_LENGTH = 128
 
+_MAX_KEY_RANGES = 64
+_BITS_PER_COARSENING = 4
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -25,6 +29,9 @@ class TableLayout:
         append_only: A promise that no merged row has a stored key, which makes reading cheaper.
         remove_at_zero: An additive count. A key is removed when it reaches 0.
         date_key: The key by which ``replace_dates`` replaces rows.
+        partition_key: A date key that reads filter on. A folder keeps its dates in separate files.
+        lookup_key: An integer key that reads match on. A folder keeps its files sorted by it; in
+            a database it should lead the primary key.
         database_names: Columns that have another name in a database.
     """
 
@@ -34,6 +41,8 @@ class TableLayout:
     append_only: bool = False
     remove_at_zero: str | None = None
     date_key: str | None = None
+    partition_key: str | None = None
+    lookup_key: str | None = None
     database_names: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -68,7 +77,11 @@ class KeyedTable(Protocol):
     layout: TableLayout
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that agree with a row of ``matching`` in its (key) columns."""
+        """All rows, or those that agree with a row of ``matching`` in its (key) columns.
+
+        If those include the layout's ``lookup_key``, only the stretches of the table around the
+        wanted keys are read. ``matching`` is then used three times, and should be cached.
+        """
 
     def merge(self, rows: DataFrame, label: str | None = None) -> bool:
         """Insert new keys; add to or replace stored ones, as the layout says."""
@@ -80,6 +93,28 @@ class KeyedTable(Protocol):
         """Put ``rows`` in place of all stored rows of the dates that they cover."""
 
 
+def key_ranges(layout: TableLayout, matching: DataFrame | None) -> list[tuple[int, int]] | None:
+    """A few dozen ranges, as narrow as they can be, that cover the wanted values of the lookup key.
+
+    None if the read doesn't match on that key.
+    """
+    key = layout.lookup_key
+    if matching is None or key not in matching.columns:
+        return None
+    wanted = matching.select(F.col(key).cast("bigint")).dropna()
+    shift = F.explode(F.sequence(F.lit(0), F.lit(63), F.lit(_BITS_PER_COARSENING))).alias("shift")
+    blocks = F.approx_count_distinct(F.expr(f"shiftright({key}, shift)"))
+    counts = wanted.select(key, shift).groupBy("shift").agg(blocks).collect()
+    finest = min((shift for shift, count in counts if count <= _MAX_KEY_RANGES), default=63)
+    spans = wanted.groupBy(F.shiftright(key, finest)).agg(F.min(key), F.max(key)).collect()
+    return sorted((low, high) for _, low, high in spans)
+
+
+def within_ranges(column: str, ranges: list[tuple[int, int]]) -> str:
+    """A condition that both Spark and databases understand."""
+    return " OR ".join(f"{column} BETWEEN {low} AND {high}" for low, high in ranges) or "1 = 0"
+
+
 def checked_label(label: str | None) -> str:
     """The label if it is safe in a folder name and in SQL text; a new one in place of None."""
     if label is None:

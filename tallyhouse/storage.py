@@ -43,6 +43,10 @@ class Folder:
         names = (path.rpartition("/")[2] for path in joined.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def rename_to(self, target: Folder) -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")

@@ -7,6 +7,8 @@ doesn't count again.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,8 @@ from tallyhouse.streaming.runs import Run, await_all
 
 DAILY_TOTALS = TableLayout({"window_day": "date"}, CUSTOMER_REPORT.values, additive=True)
 
+_PREVIEW_REACH_DAYS = (0, 31, 100_000)
+
 
 def start_statement_report(
     messages: DataFrame,
@@ -52,8 +56,9 @@ def start_statement_report(
 
     def keep_report(added: DataFrame, label: str) -> None:
         daily_report.merge(added, label)
-        newest_first = daily_report.read().orderBy(F.desc("window_day"), F.desc("revenue"))
-        preview(f"Report after batch {label}", newest_first, run.preview_rows)
+        if run.preview_rows and (day := added.agg(F.max("window_day")).first()[0]):
+            newest = _newest_rows(daily_report.read(), day, run.preview_rows)
+            preview(f"Report after batch {label}", newest, run.preview_rows)
 
     def write(changes: DataFrame, label: str) -> None:
         dead_letters = rule.dead_letters(changes)
@@ -170,6 +175,16 @@ def fan_out_summary(spark: SparkSession, output: str, daily_totals: KeyedTable)
     )
 
 
+def _newest_rows(report: DataFrame, day: date, count: int) -> DataFrame:
+    """The top of a daily report. Days before ``day`` are read only if later ones can't fill it."""
+    for days_back in _PREVIEW_REACH_DAYS:
+        recent = report.where(F.col("window_day") >= F.date_sub(F.lit(day), days_back))
+        top = recent.orderBy(F.desc("window_day"), F.desc("revenue")).limit(count).toArrow()
+        if len(top) == count:
+            break
+    return report.sparkSession.createDataFrame(top, report.schema)
+
+
 def _decoded(messages: DataFrame, rule: BookingRule) -> DataFrame:
     """Decoded changes of which only the dead letters keep their bytes, so a batch caches small."""
     is_dead = rule.rejection().isNotNull()

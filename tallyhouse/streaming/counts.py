@@ -20,7 +20,10 @@ NAME_SIGHTINGS = TableLayout(
 )
 TRENDING_COUNTS = TableLayout({"id": "int"}, {"total_wished": "bigint"}, additive=True)
 DAILY_WISHES = TableLayout(
-    {"wish_day": "date", "product_id": "int"}, {"wishes": "bigint"}, additive=True
+    {"wish_day": "date", "product_id": "int"},
+    {"wishes": "bigint"},
+    additive=True,
+    partition_key="wish_day",
 )
 WEEKLY_LEADERS = TableLayout(
     {"window_start": "date", "place": "int"}, {"product_id": "int", "wishes": "bigint"}

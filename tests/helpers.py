@@ -15,6 +15,8 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import LINES, SCHEMAS, TOPIC, table_path
 
@@ -74,8 +76,8 @@ def sql_of(query: Callable) -> str | None:
 
 
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
-    """Equal columns and rows; doubles may differ in their last digits."""
-    assert result.columns == expected.column_names
+    """Equal columns, types and rows; doubles may differ in their last digits."""
+    assert result.dtypes == [(f.name, f.dataType.simpleString()) for f in _schema_of(expected)]
     found, wanted = rows_of(result), rows_of(expected)
     if "double" in dict(result.dtypes).values():
         assert found == [tuple(map(_loosened, row)) for row in wanted]
@@ -84,6 +86,21 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         assert not extra and not missing, f"extra {list(extra)[:4]}, missing {list(missing)[:4]}"
 
 
+def _schema_of(table: pa.Table) -> StructType:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=False)
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a result, and return how many rows its scans of files delivered."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = (leaves.apply(at) for at in range(leaves.size()))
+    scans = (node for node in nodes if "parquet" in node.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _loosened(value: object) -> object:
     return pytest.approx(value, rel=1e-10) if isinstance(value, float) else value
 

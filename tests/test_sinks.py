@@ -15,10 +15,12 @@ from tallyhouse.sinks.files import publish_batch, read_batches, replace_days
 from tallyhouse.sinks.folder_table import FolderTable, superseded_batches
 from tallyhouse.sinks.jdbc_sql import table_sql
 from tallyhouse.sinks.jdbc_table import Database, JdbcTable
+from tallyhouse.sinks.keyed import TableLayout
 from tallyhouse.sinks.targets import new_table, open_table
-from tests.helpers import frame, rows_of, settings
+from tests.helpers import frame, rows_of, rows_scanned, settings
 
 MON, TUE = date(2024, 3, 4), date(2024, 3, 5)
+BY_ID = TableLayout({"id": "bigint"}, {"amount": "int"}, lookup_key="id")
 
 
 @pytest.fixture
@@ -108,6 +110,50 @@ def test_compaction_keeps_totals_and_labels(spark, tmp_path, report):
     assert not superseded & {Path(file).parent.name for file in table.read().inputFiles()}
 
 
+def test_small_batches_are_rolled_up_without_rewriting_a_large_one(spark, tmp_path, report):
+    layout = replace(CUSTOMER_REPORT, remove_at_zero="volume")
+    table = FolderTable(spark, str(tmp_path), layout, compact_after=3)
+    others = [(f"{code * 7919 % 10007:x}-{code}", MON, 1, code) for code in range(20_000)]
+    table.replace(report(("A", MON, 1, 10), *others), "large")
+    for batch in range(6):
+        table.merge(report(("A", MON, 0, 5), ("B", MON, (-1) ** batch, 0)), f"small-{batch}")
+    live = {Path(file).parent.name.split(".", 1)[1] for file in table.read().inputFiles()}
+    assert "snapshot.large" in live and len(live) <= 3
+    assert not table.merge(report(), "small-1")
+    assert rows_of(table.read()) == sorted([("A", MON, 1, 40), *others])
+
+
+def test_a_lookup_reads_no_more_of_a_table_a_hundred_times_the_size(spark, folder_table):
+    wanted = frame(spark, [(2_500 * at + 7,) for at in range(10)], "id bigint")
+
+    def scanned(size):
+        table = folder_table(BY_ID)
+        table.replace(spark.range(size).selectExpr(f"id * 7919 % {size} AS id", "1 AS amount"))
+        table.merge(wanted.selectExpr("id", "2 AS amount"))
+        assert rows_of(table.read(wanted)) == rows_of(wanted.selectExpr("id", "2"))
+        return rows_scanned(table.read(wanted))
+
+    assert max(scanned(30_000), scanned(3_000_000)) <= 10_010
+
+
+def test_a_database_read_is_even_despite_an_outlier_and_a_lookup_is_pushed_down(spark, database):
+    table = JdbcTable(replace(database, connections=4), "amounts", BY_ID)
+    ids = "if(id = 0, 1e15, id * 7 % 401) AS id"
+    table.replace(spark.range(400).selectExpr(ids, "1 AS amount"))
+    loads = rows_of(table.read().groupBy(F.spark_partition_id()).count().select("count"))
+    assert loads == [(97,), (101,), (101,), (101,)]
+    assert rows_of(table.read(frame(spark, [(7,), (999,)], "id bigint"))) == [(7, 1)]
+    assert rows_of(table.read(frame(spark, [], "id bigint"))) == []
+
+
+def test_a_date_filter_skips_the_files_of_other_dates(folder_table, report):
+    table = folder_table(replace(CUSTOMER_REPORT, partition_key="entry_date"))
+    for rows in ([("A", MON, 1, 1), ("B", MON, 1, 1), ("A", TUE, 1, 1)], [], [("A", TUE, 1, 2)]):
+        table.merge(report(*rows))
+    newest = table.read().where(F.col("entry_date") >= TUE)
+    assert rows_of(newest) == [("A", TUE, 2, 3)] and rows_scanned(newest) == 2
+
+
 def test_a_folder_remembers_its_layout(spark, tmp_path, report):
     with pytest.raises(ValueError, match="no keyed table"):
         FolderTable.existing(spark, str(tmp_path))
