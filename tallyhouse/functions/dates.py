@@ -21,9 +21,9 @@ def day_of(instant: Column | str, zone: str = "UTC") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(local) / SECONDS_PER_DAY).cast("int"))
 
 
-def first_open_day(high_mark: Column | str, allowance_seconds: int) -> Column:
-    """The earliest UTC date that ended less than the allowance before ``high_mark``, if at all."""
-    return day_of(F.timestamp_seconds(F.unix_seconds(high_mark) - allowance_seconds))
+def first_open_day(high_mark: Column | str, allowance_seconds: int, zone: str = "UTC") -> Column:
+    """The earliest date that ended less than the allowance before ``high_mark``, if at all."""
+    return day_of(F.timestamp_seconds(F.unix_seconds(high_mark) - allowance_seconds), zone)
 
 
 def week_start(day: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import inputs, replays
 from tallyhouse.reports.customer_report import CUSTOMER_REPORT, DAILY_REPORT
+from tallyhouse.reports.ledger import BUSINESS_ZONE
 from tallyhouse.sinks.targets import new_table
 from tallyhouse.sources.replay import replay_table
 from tallyhouse.storage import scratch_folder, temporary_folder
@@ -81,10 +82,10 @@ def daily_report_closed_windows_stream(spark: SparkSession, data_dir: str) -> Da
 
 
 def business_day_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running customer totals per business day at UTC+7, with state for open days only."""
-    report = new_table(spark, "daily", daily.RUNNING_REPORT)
-    start = partial(daily.start_running_days, report=report, utc_offset_minutes=7 * 60)
-    replays.in_time_order(spark, data_dir, _TOPIC, start)
+    """Running customer totals per business day at UTC+7, which late messages correct."""
+    report, late = new_table(spark, "daily", DAILY_REPORT), scratch_folder(spark, "late")
+    start = partial(daily.start_late_tracking, report=report, late_entries=late, correct=True)
+    replays.in_offset_order(spark, data_dir, _TOPIC, partial(start, zone=BUSINESS_ZONE))
     return report.read().withColumnRenamed("window_day", "business_day")
 
 

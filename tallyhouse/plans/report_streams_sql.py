@@ -38,5 +38,16 @@ BUSINESS_DAY_REPORT_STREAM = f"""WITH {CHANGES}
     SELECT {utc_day("msg_ts", 7)} AS business_day, customer_code, entry_date, {TOTALS}
     FROM net GROUP BY ALL"""
 
+DAILY_REPORT_LATE_DROP_STREAM = f"""WITH {CHANGES},
+    judged AS (SELECT msg_partition, msg_offset,
+            max(epoch_us(msg_ts)) OVER (PARTITION BY msg_partition ORDER BY msg_offset)
+                >= epoch_us(window_day + 1) + 300000000 AS late
+        FROM envelopes)
+    SELECT window_day, customer_code, entry_date, sum(if(late, 0, sign))::BIGINT AS volume,
+        sum(if(late, 0, sign) * revenue) AS revenue,
+        count(*) FILTER (late AND is_main) AS dropped_messages
+    FROM images JOIN judged USING (msg_partition, msg_offset) WHERE NOT incomplete
+    GROUP BY ALL HAVING bool_or(is_main OR NOT late)"""
+
 DAILY_REPORT_LATE_CORRECTION_STREAM = f"""WITH {CHANGES}
     SELECT window_day, customer_code, entry_date, {TOTALS} FROM net GROUP BY ALL"""

@@ -1,80 +1,72 @@
-"""Daily customer totals as a stream, under different answers to what a late message should do.
-
-A day *closes* once a booked message is five minutes or more past its end. As with any Spark
-watermark, that takes effect from the next batch on.
-"""
+"""Daily customer totals as a stream, under different answers to what a late message should do."""
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import together
 from tallyhouse.functions.aggregates import sum_or_zero
-from tallyhouse.functions.dates import first_open_day
+from tallyhouse.functions.dates import day_of, first_open_day
 from tallyhouse.reports.changes import decode_changes
 from tallyhouse.reports.customer_report import DAILY_REPORT
-from tallyhouse.reports.ledger import (
-    REPORT_KEY,
-    is_main_image,
-    net_entries,
-    totals,
-    window_day,
-    windowed_report,
-)
+from tallyhouse.reports.ledger import is_main_image, net_entries, totals, windowed_report
 from tallyhouse.reports.topics import LATE_ALLOWANCE_SECONDS
 from tallyhouse.sinks.files import publish_rejects, read_batches
+from tallyhouse.sinks.folder_table import FolderTable
 from tallyhouse.sinks.keyed import KeyedTable, TableLayout
-from tallyhouse.storage import Folder
 from tallyhouse.streaming.runs import Run
 
-RUNNING_REPORT = TableLayout(DAILY_REPORT.keys, DAILY_REPORT.values)
+# From ``since_offset`` on, the days before ``open_day`` are closed in that partition.
+_CLOSINGS = TableLayout({"msg_partition": "int", "open_day": "date"}, {"since_offset": "bigint"})
+_IS_LATE = "exists(closings, c -> c.since_offset <= msg_offset AND c.open_day > window_day)"
 
 
 def start_closed_days(
     messages: DataFrame, output: str, run: Run, utc_offset_minutes: int = 0
 ) -> StreamingQuery:
-    """Append each day's totals to a folder once, when the day closes, and then forget the day."""
-    return run.append_to(_watermarked_report(messages, utc_offset_minutes), output)
-
-
-def start_running_days(
-    messages: DataFrame, report: KeyedTable, run: Run, utc_offset_minutes: int = 0
-) -> StreamingQuery:
-    """Upsert the open days' changed totals into a ``RUNNING_REPORT``; late messages vanish."""
-    if report.layout.additive:
-        raise ValueError("running totals must replace the stored ones, not add to them")
-    running = _watermarked_report(messages, utc_offset_minutes)
-    return run.write_batches(running, report.merge, "update")
+    """Append each day's totals to a folder once, when Spark's watermark closes the day."""
+    entries = net_entries(decode_changes(messages))
+    marked = entries.withWatermark("msg_ts", f"{LATE_ALLOWANCE_SECONDS} seconds")
+    return run.append_to(windowed_report(marked, utc_offset_minutes), output)
 
 
 def start_late_tracking(
-    messages: DataFrame, report: KeyedTable, late_entries: str, run: Run, *, correct: bool
+    messages: DataFrame,
+    report: KeyedTable,
+    late_entries: str,
+    run: Run,
+    *,
+    correct: bool,
+    zone: str = "UTC",
 ) -> StreamingQuery:
-    """Keep a ``DAILY_REPORT``, and publish every entry that arrives after its day has closed.
+    """Keep a ``DAILY_REPORT`` of days in ``zone``, and publish every entry that misses its day.
 
     With ``correct``, those entries are also added to the stored rows; without, they are dropped.
 
-    A watermark discards late rows inside the aggregation, where they can be neither kept nor
-    counted exactly. So each batch is split here and added to the table, which leaves no totals
-    in Spark's state at all. The only thing remembered is the first day that is still open.
+    A message is late if one at a lower offset of its partition is five minutes or more past the
+    end of its day. Unlike a watermark, that doesn't depend on where batches end. Spark holds no
+    totals: all that is remembered is the offsets at which each partition last closed a day.
     """
-    open_days = Folder(messages.sparkSession, f"{run.checkpoint}/open_days")
-
-    def write(entries: DataFrame, label: str) -> None:
-        first_open = max(map(date.fromisoformat, open_days.entries()), default=date.min)
-        is_late = F.col("window_day") < F.lit(first_open.isoformat()).cast("date")
-        publish_rejects(entries.where(is_late), late_entries, label)
-        booked = entries if correct else entries.where(~is_late)
-        report.merge(totals(booked, "window_day", *REPORT_KEY), label)
-        # Closing days comes last: a retry either splits as before, or finds both writes done.
-        reached = entries.select(first_open_day(F.max("msg_ts"), LATE_ALLOWANCE_SECONDS)).first()[0]
-        if reached and reached > first_open:
-            open_days.child(reached.isoformat()).create()
-
-    return run.fan_out(net_entries(decode_changes(messages)).select("*", window_day()), write)
+    spark = messages.sparkSession
+    closings = FolderTable(spark, f"{run.checkpoint}/closings", _CLOSINGS)
+
+    def write(changes: DataFrame, label: str) -> None:
+        closings.replace(_closings_for(changes, closings.read(), zone), label)
+        # One row per partition and date: the topic and the calendar bound what is broadcast.
+        known = closings.read().groupBy("msg_partition")
+        known = known.agg(F.collect_list(F.struct("open_day", "since_offset")).alias("closings"))
+        entries = net_entries(changes).withColumn("window_day", day_of("msg_ts", zone))
+        judged = entries.join(F.broadcast(known), "msg_partition")
+        booked = entries if correct else judged.where(f"NOT {_IS_LATE}")
+        together(
+            changes.sparkSession,
+            lambda: publish_rejects(judged.where(_IS_LATE).drop("closings"), late_entries, label),
+            lambda: report.merge(totals(booked, *DAILY_REPORT.keys), label),
+        )
+
+    return run.fan_out(decode_changes(messages).drop("msg_key", "msg_value"), write)
 
 
 def with_late_messages(spark: SparkSession, report: KeyedTable, late_entries: str) -> DataFrame:
@@ -89,7 +81,19 @@ def with_late_messages(spark: SparkSession, report: KeyedTable, late_entries: st
     )
 
 
-def _watermarked_report(messages: DataFrame, utc_offset_minutes: int) -> DataFrame:
-    entries = net_entries(decode_changes(messages))
-    marked = entries.withWatermark("msg_ts", f"{LATE_ALLOWANCE_SECONDS} seconds")
-    return windowed_report(marked, utc_offset_minutes)
+def _closings_for(batch: DataFrame, earlier: DataFrame, zone: str) -> DataFrame:
+    """The closing in force where the batch begins in each partition, and those that follow it."""
+    open_day = first_open_day("msg_ts", LATE_ALLOWANCE_SECONDS, zone).alias("open_day")
+    reached = batch.groupBy("msg_partition", open_day).agg(F.min("msg_offset").alias("new_offset"))
+    partition = Window.partitionBy("msg_partition")
+    by_day = partition.orderBy("open_day")
+    later_days = by_day.rowsBetween(1, Window.unboundedFollowing)
+    return (
+        reached.withColumn("since_offset", F.col("new_offset"))
+        .unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*_CLOSINGS.keys)
+        .agg(*(F.min(name).alias(name) for name in ("since_offset", "new_offset")))
+        .withColumn("overtaken_at", F.min("since_offset").over(later_days))
+        .withColumn("batch_start", F.min("new_offset").over(partition))
+        .where("overtaken_at IS NULL OR overtaken_at > greatest(since_offset, batch_start)")
+    )

@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans import names, notes, report_streams, trending
-from tallyhouse.plans.inputs_sql import CHANGES, NAMES, RECORDS, TOTALS, utc_day
+from tallyhouse.plans import names, notes, trending
+from tallyhouse.plans.inputs_sql import NAMES, RECORDS, utc_day
 from tallyhouse.reports.names import heavy_hitters
 from tests.helpers import duck, rows_of, settings
 
@@ -80,14 +80,3 @@ def test_revenue_quantiles_are_real_revenues_at_the_right_rank(spark, data_dir):
         for estimate, quantile in zip(row[3:], map(Decimal, ("0.5", "0.9", "0.99")), strict=True):
             first = max(1, math.floor((quantile - Decimal("0.005")) * size))
             assert estimate in revenues[first - 1 : math.ceil((quantile + Decimal("0.005")) * size)]
-
-
-def test_dropping_late_messages_changes_only_the_days_that_count_some(spark, data_dir):
-    sql = f"""WITH {CHANGES}
-        SELECT window_day, customer_code, entry_date, {TOTALS} FROM net GROUP BY ALL"""
-    complete = rows_of(duck(data_dir, sql))
-    found = rows_of(report_streams.daily_report_late_drop_stream(spark, data_dir))
-    affected = {row[0] for row in found if row[-1]}
-    assert bool(affected) == bool(complete)
-    untouched = [row for row in complete if row[0] not in affected]
-    assert [row[:-1] for row in found if row[0] not in affected] == untouched
