@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import change_feed
 from tallyhouse.plans import inputs, replays
 from tallyhouse.reports import feed_content, topics
-from tallyhouse.sinks.files import read_like
+from tallyhouse.sinks.files import read_batches
 from tallyhouse.sources.tables import MESSAGE_ID, read_table
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming.tail import start_tail
@@ -84,7 +84,8 @@ def topic_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic viewer: every key and value of the product topic as text."""
     output = scratch_folder(spark, "tail")
     replays.in_any_order(spark, data_dir, "product_topic", partial(start_tail, output=output))
-    return read_like(topics.as_text(read_table(spark, data_dir, "product_topic")), output)
+    schema = topics.as_text(read_table(spark, data_dir, "product_topic")).schema
+    return read_batches(spark, output, schema)
 
 
 def _both_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

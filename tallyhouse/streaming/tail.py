@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.reports.topics import as_text
 from tallyhouse.sinks.console import preview
+from tallyhouse.sinks.files import publish_batch, read_like
 from tallyhouse.streaming.runs import Run
 
 
-def start_tail(messages: DataFrame, output: str | None, run: Run) -> StreamingQuery:
-    """Append every message as text to a Parquet folder; without one, print each batch's start."""
-    if output:
-        return run.append_to(as_text(messages), output)
+def start_tail(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
+    """Publish every message as text to a folder of batches, and show how each batch begins."""
 
-    def show(batch: DataFrame, label: str) -> bool:
-        preview(f"Messages of batch {label}", batch, run.preview_rows)
-        return True
+    def write(batch: DataFrame, label: str) -> bool:
+        is_new = publish_batch(batch, output, label)
+        published = read_like(batch, f"{output}/{label}")
+        preview(f"Messages of batch {label}", published, run.preview_rows)
+        return is_new
 
-    return run.write_batches(as_text(messages), show)
+    return run.write_batches(as_text(messages), write)
