@@ -1,6 +1,14 @@
 """The results of ``feed`` in DuckDB SQL."""
 
-from tallyhouse.plans.inputs_sql import CHANGES, base64_bytes, member, number, utc_day, with_decimal
+from tallyhouse.plans.inputs_sql import (
+    CHANGES,
+    FIRST_COPY,
+    base64_bytes,
+    member,
+    number,
+    utc_day,
+    with_decimal,
+)
 
 _SCALE = number(member("encoded", "scale"))
 _VALUE = member("encoded", "value")
@@ -88,12 +96,19 @@ LATE_MESSAGE_AUDIT = f"""
         max(high_mark - sent) // 1000 AS max_lag_ms
     FROM marked GROUP BY window_day"""
 
-COMMIT_DELAY_AUDIT = f"""WITH {CHANGES}
-    SELECT window_day, count(*) AS messages, count(*) FILTER (delay > 1000) AS over_second,
+COMMIT_DELAY_AUDIT = f"""WITH {CHANGES},
+    timed AS (SELECT *, try(epoch_us(msg_ts) // 1000 - committed_ms) AS delay,
+            {number(member("coalesce(after_json, before_json)", "id_phieugui"), "BIGINT")} AS id,
+            id IS NULL OR lsn IS NULL AS unplaced
+        FROM envelopes WHERE delay IS NOT NULL),
+    firsts AS (
+        SELECT window_day, delay, if(unplaced, 1, count(*) OVER (PARTITION BY id, lsn)) AS copies
+        FROM timed QUALIFY unplaced OR row_number() OVER (PARTITION BY id, lsn {FIRST_COPY}) = 1)
+    SELECT window_day, count(*) AS changes, count(*) FILTER (delay > 1000) AS over_second,
         count(*) FILTER (delay > 60000) AS over_minute,
-        count(*) FILTER (delay > 3600000) AS over_hour, max(delay) AS max_delay_ms
-    FROM (SELECT window_day, try(epoch_us(msg_ts) // 1000 - committed_ms) AS delay FROM envelopes)
-    WHERE delay IS NOT NULL GROUP BY ALL"""
+        count(*) FILTER (delay > 3600000) AS over_hour, max(delay) AS max_delay_ms,
+        sum(copies - 1)::BIGINT AS resent
+    FROM firsts GROUP BY ALL"""
 
 TOPIC_HOT_KEYS = f"""WITH {_BOTH_TOPICS}
     SELECT source, msg_partition,

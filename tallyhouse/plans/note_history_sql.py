@@ -6,6 +6,12 @@ _NOTE_ENTRY = "customer_code, entry_date, 1 AS volume, amount - vat AS revenue"
 _PAID = number(member("after_json", "da_thanh_toan"))
 
 
+def _salvaged(name: str) -> str:
+    pattern = rf'"{name}"\s*:\s*"?([+-]?[0-9]+)["\s,}}]'
+    found = f"regexp_extract_all(decode(msg_value, 'replace'), '{pattern}', 1)[-1]"
+    return f"if(defect = 'not_json', try_cast({found} AS BIGINT), NULL)"
+
+
 def _notes_as_of(instant: str) -> str:
     return f"""{CHANGES}, {NOTES},
         known AS (SELECT l.*, {_PAID} AS paid
@@ -59,13 +65,36 @@ LEDGER_RECONCILIATION = f"""WITH {CURRENT_NOTES},
     FROM booked FULL JOIN actual USING (customer_code, entry_date)
     WHERE booked_volume <> actual_volume OR booked_revenue <> actual_revenue"""
 
-NOTES_NEEDING_RESYNC = f"""WITH {CHANGES}
-    SELECT note_id, lsn AS damaged_lsn, defect AS reason,
-        (SELECT max(lsn) FROM note_log good WHERE good.note_id = i.note_id) AS last_good_lsn
-    FROM verdicts JOIN typed_images i USING (msg_partition, msg_offset)
-    WHERE (image = 'after' OR kind = 'delete') AND note_id IS NOT NULL AND lsn IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY lsn DESC, defect DESC NULLS FIRST) = 1
-        AND defect IS NOT NULL"""
+NOTES_NEEDING_RESYNC = f"""WITH {CHANGES},
+    damaged AS (
+        SELECT coalesce(note_id, {_salvaged("id_phieugui")}) AS note_id, defect,
+            coalesce(v.lsn, {_salvaged("lsn")}) AS lsn,
+            (v.msg_ts, msg_partition, msg_offset) AS arrival
+        FROM verdicts v JOIN envelopes USING (msg_partition, msg_offset)
+            LEFT JOIN typed_images USING (msg_partition, msg_offset)
+        WHERE defect <> 'tombstone' AND (image IS NULL OR image = 'after' OR v.kind = 'delete'))
+    SELECT note_id, max(lsn) AS damaged_lsn, last(defect ORDER BY arrival) AS reason,
+        (SELECT max(lsn) FROM note_log good WHERE good.note_id = d.note_id) AS last_good_lsn,
+        count(*) AS dead_letters
+    FROM damaged d
+    WHERE NOT EXISTS (FROM note_log good WHERE good.note_id = d.note_id AND
+        if(d.lsn IS NULL, (msg_ts, msg_partition, msg_offset) > d.arrival, good.lsn >= d.lsn))
+    GROUP BY note_id"""
+
+CUSTOMER_REVENUE_BRIDGE = f"""WITH {CURRENT_NOTES},
+    sides AS (SELECT o.customer_code AS was, c.customer_code AS is_now,
+            o.amount - o.vat AS old, c.amount - c.vat AS new
+        FROM reportable o FULL JOIN current_notes c USING (note_id)),
+    own AS (SELECT unnest(list_distinct([was, is_now])) AS customer_code, * FROM sides)
+    SELECT customer_code,
+        sum(if(was = customer_code, old, 0)) AS opening,
+        sum(if(was IS NULL, new, 0)) AS added,
+        sum(if(is_now IS NULL, old, 0)) AS removed,
+        sum(if(was <> customer_code, old, 0)) AS moved_in,
+        sum(if(is_now <> customer_code, old, 0)) AS moved_out,
+        sum(if(is_now = customer_code AND was IS NOT NULL, new - old, 0)) AS repriced,
+        sum(if(is_now = customer_code, new, 0)) AS closing
+    FROM own GROUP BY customer_code"""
 
 REPAIRED_CHANGE_LEDGER = f"""WITH {CHANGES}, {NOTES},
     valued AS (SELECT *, struct_pack(customer_code, entry_date, amount, vat) AS note FROM images),

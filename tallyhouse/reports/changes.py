@@ -28,6 +28,7 @@ NOTE_ROW = (
     .add("tong_tien", MONEY)
     .add("tong_vat", VARIABLE_SCALE_DECIMAL)
 )
+NOTE_ID_FIELD = NOTE_ROW["id_phieugui"]
 # Paid (1) or not (0). Only the jobs that follow payments ask for it.
 PAID_FIELD = StructField("da_thanh_toan", IntegerType())
 

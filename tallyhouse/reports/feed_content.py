@@ -12,6 +12,7 @@ from tallyhouse.functions.decimals import (
     decode_decimal_as_written,
 )
 from tallyhouse.functions.documents import same_value, tag_if_needed
+from tallyhouse.operators.changelog import ARRIVAL, first_copy
 from tallyhouse.operators.envelopes import (
     IMAGES,
     all_fields,
@@ -22,7 +23,7 @@ from tallyhouse.operators.envelopes import (
     may_have_both_images,
 )
 from tallyhouse.operators.evaluation import with_evaluated
-from tallyhouse.reports.changes import decode_changes, well_formed
+from tallyhouse.reports.changes import NOTE_ID_FIELD, decode_changes, well_formed
 from tallyhouse.reports.ledger import window_day
 from tallyhouse.sources.tables import MESSAGE_ID
 
@@ -43,17 +44,30 @@ def kind_counts(messages: DataFrame) -> DataFrame:
 
 
 def commit_delays(messages: DataFrame) -> DataFrame:
-    """Per day, how long after their commit in the source the changes became messages.
+    """Per day, how long after their commit in the source the changes first became messages.
 
-    Any envelope with a commit time counts, whatever its rows. One that is sent again counts again.
+    Any envelope with a commit time counts, whatever its rows. Later copies of a note's id and lsn
+    delay nothing: they are counted as ``resent``, under the day of the first.
     """
-    delay = F.try_subtract(F.unix_millis("msg_ts"), "committed_ms")
-    slow = (F.count_if(delay > limit).alias(name) for name, limit in DELAY_LIMITS_MS.items())
+    timed = decode_envelopes(messages, StructType([NOTE_ID_FIELD])).select(
+        *ARRIVAL,
+        "lsn",
+        main_image()[NOTE_ID_FIELD.name].alias("note_id"),
+        F.try_subtract(F.unix_millis("msg_ts"), "committed_ms").alias("delay"),
+    )
+    unplaced = F.when(F.expr("note_id IS NULL OR lsn IS NULL"), F.struct(*MESSAGE_ID))
+    delay = F.col("first.delay")
     return (
-        decode_envelopes(messages, StructType())
-        .where(delay.isNotNull())
-        .groupBy(window_day())
-        .agg(F.count("*").alias("messages"), *slow, F.max(delay).alias("max_delay_ms"))
+        timed.where("delay IS NOT NULL")
+        .groupBy("note_id", "lsn", unplaced)
+        .agg(first_copy(window_day(), "delay").alias("first"), F.count("*").alias("copies"))
+        .groupBy("first.window_day")
+        .agg(
+            F.count("*").alias("changes"),
+            *(F.count_if(delay > limit).alias(name) for name, limit in DELAY_LIMITS_MS.items()),
+            F.max(delay).alias("max_delay_ms"),
+            F.expr("sum(copies - 1) AS resent"),
+        )
     )
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant_of
+from tallyhouse.functions.scalars import utf8_text
 from tallyhouse.operators.changelog import (
+    ARRIVAL,
     identified,
     logged_changes,
     with_next_change,
     with_previous_change,
 )
 from tallyhouse.operators.envelopes import IMAGES, main_image
-from tallyhouse.reports.changes import note_changes, revenue_of
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.reports.changes import NOTE_ID_FIELD, note_changes, revenue_of
+from tallyhouse.storage import materialize
 
 
 def version_history(changes: DataFrame) -> DataFrame:
@@ -55,17 +59,43 @@ def chain_breaks(changes: DataFrame) -> DataFrame:
 def stale_notes(changes: DataFrame) -> DataFrame:
     """Notes whose latest change was damaged, so that only the source table has their values.
 
-    Most damaged changes need no repair, because a good copy or a later change follows.
+    Most damaged changes need no repair, because a good copy or a later change follows. The id and
+    lsn of a value that isn't JSON are read from what is left of its text. Where the lsn is gone,
+    only a good change that first arrives later repairs it.
+
+    ``dead_letters`` counts a note's unrepaired messages, and ``reason`` is that of the last. One
+    row with a null ``note_id`` counts those that name no note. Tombstones aren't damage.
     """
-    placed = identified(changes.withColumn("note_id", main_image()["note_id"]), "note_id")
+    placed = changes.where("NOT defect <=> 'tombstone'").select(
+        F.coalesce(main_image()["note_id"], _salvaged_number(NOTE_ID_FIELD.name)).alias("note_id"),
+        F.coalesce("lsn", _salvaged_number("lsn")).alias("lsn"),
+        F.struct(*ARRIVAL).alias("arrival"),
+        "defect",
+    )
+    placed = materialize(placed, "placed-changes")
+    good = (
+        identified(placed.where("defect IS NULL"), "note_id")
+        .groupBy("note_id", "lsn")
+        .agg(F.min("arrival").alias("arrival"))
+        .groupBy("note_id")
+        .agg(F.max("lsn").alias("last_good_lsn"), F.max("arrival").alias("last_good_arrival"))
+    )
     return (
-        placed.groupBy("note_id")
+        lookup_join(placed.where("defect IS NOT NULL"), good, "note_id", "left")
+        .where("coalesce(lsn > last_good_lsn, arrival > last_good_arrival, true)")
+        .groupBy("note_id")
         .agg(
-            F.expr("max(if(defect IS NULL, NULL, struct(lsn, defect))) AS damaged"),
-            F.expr("max(if(defect IS NULL, lsn, NULL)) AS last_good_lsn"),
+            F.max("lsn").alias("damaged_lsn"),
+            F.max_by("defect", "arrival").alias("reason"),
+            F.max("last_good_lsn").alias("last_good_lsn"),
+            F.count("*").alias("dead_letters"),
         )
-        .selectExpr(
-            "note_id", "damaged.lsn AS damaged_lsn", "damaged.defect AS reason", "last_good_lsn"
-        )
-        .where("last_good_lsn IS NULL OR damaged_lsn > last_good_lsn")
     )
+
+
+def _salvaged_number(member: str) -> Column:
+    """The last whole integer of this name in a value that isn't JSON. A cut one doesn't count."""
+    pattern = rf'"{member}"\s*:\s*"?([+-]?[0-9]+)["\s,}}]'
+    found = F.regexp_extract_all(utf8_text(F.col("msg_value")), F.lit(pattern))
+    last = F.try_element_at(found, F.lit(-1))
+    return F.when(F.col("defect") == "not_json", last.try_cast("bigint"))
