@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import together
+from tallyhouse.functions.aggregates import strict_sum
 from tallyhouse.functions.statements import DEFAULT_TABLE
 from tallyhouse.reports.changes import decode_changes
-from tallyhouse.reports.ledger import REPORT_KEY, net_entries, totals
+from tallyhouse.reports.ledger import REPORT_KEY, net_entries
 from tallyhouse.reports.notes import note_totals, reportable
 from tallyhouse.reports.statements import (
     accepted,
@@ -28,13 +29,21 @@ def merge_backlog(messages: DataFrame, report: KeyedTable, label: str) -> DataFr
     Returns the whole report with what this call did to each row: ``action`` is ``inserted``,
     ``updated`` or ``kept``.
     """
-    keys = list(REPORT_KEY)
-    stored = report.read().selectExpr(*keys, "'updated' AS action")
-    changes = totals(net_entries(decode_changes(messages)), *keys).join(stored, keys, "left")
-    changes = materialize(changes.fillna({"action": "inserted"}), "backlog")
-    applied = changes if report.merge(changes, label) else changes.limit(0)
-    merged = report.read().join(applied.select(*keys, "action"), keys, "left")
-    return merged.fillna({"action": "kept"})
+    entries = net_entries(decode_changes(messages))
+    booked = entries.selectExpr(*REPORT_KEY, "counter AS volume", "amount - vat AS revenue", "true")
+    rows = report.read().withColumn("is_new", F.lit(False)).union(booked)
+    values, is_new = report.layout.values, F.col("is_new")
+    action = F.when(F.every(is_new), "inserted").when(F.some(is_new), "updated").otherwise("kept")
+    added = (F.sum(F.when(is_new, F.col(name))).alias(name) for name in values)
+    merged = rows.groupBy(*REPORT_KEY).agg(
+        *(strict_sum(name).alias(name) for name in values),
+        action.alias("action"),
+        F.struct(*added).alias("added"),
+    )
+    merged = materialize(merged, "backlog")
+    if report.merge(merged.where("action <> 'kept'").select(*REPORT_KEY, "added.*"), label):
+        return merged.drop("added")
+    return report.read().withColumn("action", F.lit("kept"))
 
 
 def rebuild_dates(notes: DataFrame, report: KeyedTable) -> DataFrame:
