@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import (
     shard_count,
     shard_of,
 )
-from tallyhouse.storage import Passes, cached, materialize
+from tallyhouse.storage import Passes, cached
 
 _WALK_STEPS_PER_PASS = 5
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import set_fingerprint
-from tallyhouse.operators.joins import ROWS_PER_SHARD, lookup_join
+from tallyhouse.operators.joins import ROWS_PER_SHARD, lookup_join, pairing_join
 from tallyhouse.operators.sequences import with_running
 from tallyhouse.storage import materialize
 
@@ -39,9 +39,9 @@ def similar_lists(
 
     entries = memberships.join(owners.where("owner = list"), "owner").drop("owner")
     entries = materialize(_rarest_first(entries, rows_per_shard), "similar")
+    candidates = materialize(_candidates(entries, threshold), "similar")
     similar = (
-        _candidates(entries, threshold)
-        .join(entries.selectExpr("list AS list_a", "item"), "list_a")
+        pairing_join(candidates, entries.selectExpr("list AS list_a", "item"), "list_a")
         .join(entries.selectExpr("list AS list_b", "item"), ["list_b", "item"], "left_semi")
         .groupBy("list_a", "list_b", "sizes")
         .agg(F.count("*").alias("shared"))
@@ -50,17 +50,15 @@ def similar_lists(
     copied = owners.where("owner <> list").selectExpr(
         "list AS list_a", "list AS list_b", "2 * size AS sizes", "size AS shared"
     )
-    return (
-        similar.union(copied.distinct())
-        .join(owners.selectExpr("list AS list_a", "owner AS a"), "list_a")
-        .join(owners.selectExpr("list AS list_b", "owner AS b"), "list_b")
-        .where("list_a <> list_b OR a < b")
-        .selectExpr(
-            "least(a, b) AS owner_a",
-            "greatest(a, b) AS owner_b",
-            "shared",
-            "shared / (sizes - shared) AS jaccard",
-        )
+    pairs = similar.union(copied.distinct())
+    for side in "ab":
+        holders = owners.selectExpr(f"list AS list_{side}", f"owner AS {side}")
+        pairs = pairing_join(materialize(pairs, "similar"), holders, f"list_{side}")
+    return pairs.where("list_a <> list_b OR a < b").selectExpr(
+        "least(a, b) AS owner_a",
+        "greatest(a, b) AS owner_b",
+        "shared",
+        "shared / (sizes - shared) AS jaccard",
     )
 
 
@@ -92,8 +90,7 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
     sizes = F.expr("size_a + size_b")
     return (
-        early("a", 2 * needed_of_both)
-        .join(early("b", threshold), "item")
+        pairing_join(early("a", 2 * needed_of_both), early("b", threshold), "item")
         .where("size_a < size_b OR (size_a = size_b AND list_a < list_b)")
         .where(_at_least(F.least("rest_a", "rest_b"), needed_of_both, sizes))
         .select("list_a", "list_b", sizes.alias("sizes"))

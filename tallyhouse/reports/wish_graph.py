@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cooccurrence import top_partners
 from tallyhouse.operators.graphs import connected_components, walk_scores
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.operators.similarity import similar_lists
 from tallyhouse.storage import materialize
 
@@ -54,17 +54,15 @@ def wish_components(wishes: DataFrame) -> DataFrame:
     links = wish_links(wishes)
     anchors = materialize(links.groupBy("owner").agg(F.min("item").alias("node")), "anchors")
     components = connected_components(
-        links.join(anchors, "owner").selectExpr("item AS a", "node AS b")
+        salted_join(links, anchors, "owner").selectExpr("item AS a", "node AS b")
     )
     users = anchors.selectExpr("'user' AS node_type", "owner AS node_id", "node")
     products = links.select("item").distinct().selectExpr("'product'", "item", "item AS node")
-    members = (
-        users.union(products)
-        .join(components, "node", "left")
-        .selectExpr("node_type", "node_id", "coalesce(component, node) AS component_id")
-    )
+    members = salted_join(users.union(products), components, "node", how="left")
+    members = members.selectExpr("node_type", "node_id", "coalesce(component, node) component_id")
+    members = materialize(members, "members")
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return lookup_join(members, sizes, "component_id").select(*members.columns, "component_size")
+    return salted_join(members, sizes, "component_id").select(*members.columns, "component_size")
 
 
 def walk_rank(wishes: DataFrame, steps: int = 20) -> DataFrame:

@@ -1,14 +1,17 @@
 """Properties of the executed plans that decide whether they hold up on large, skewed data."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join, salted_join
+from tallyhouse.operators.similarity import similar_lists
 from tallyhouse.plans import feed, inputs, ledger, names, note_history, notes
 from tallyhouse.reports.history import version_history
 from tallyhouse.sources.tables import read_table, spread_messages
+from tallyhouse.storage import Folder, Passes
 from tests.helpers import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -91,3 +94,19 @@ def test_salting_spreads_a_hot_key(spark):
         joined = salted_join(skewed(spark), spark.range(97).toDF("key"), "key", rows_per_shard=1000)
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 60_000 and max(loads) < 30_000
+
+
+def test_the_pairs_of_thousands_of_equal_lists_are_spread_over_the_tasks(spark):
+    links = spark.range(3_000 * 5).selectExpr("id DIV 5 AS owner", "id % 5 AS item")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "16"}):
+        pairs = similar_lists(links, Fraction(3, 5))
+        loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3_000 * 2_999 // 2 and max(loads) < sum(loads) / 4
+
+
+def test_a_pass_is_freed_once_the_next_is_written(spark):
+    passes = Passes("test")
+    first = passes.write(spark.range(3))
+    files = [Folder(spark, path) for path in first.inputFiles()]
+    assert passes.write(first.where("id > 0")).count() == 2
+    assert files and not any(file.exists() for file in files)
