@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField
 
 from tallyhouse.functions.dates import day_of, instant_of
-from tallyhouse.models.features import indicators, traits
+from tallyhouse.models.features import CategoryTable
 from tallyhouse.operators.changelog import logged_changes
 from tallyhouse.reports.changes import PAID_FIELD, decode_changes, note_changes
 from tallyhouse.reports.settlement import deadline
@@ -21,6 +21,10 @@ from tallyhouse.storage import materialize
 
 # The source table's columns for paid or not, service, and cash to collect on delivery.
 _FIELDS = (PAID_FIELD, StructField("ma_dv", StringType()), StructField("thu_ho", IntegerType()))
+_TRAITS = ("paid", "service", "collects_cash")
+_INPUTS = (*(f"{name}_odds" for name in _TRAITS), "log_cash", "log_amount")
+# Each category is imagined to have this many more notes, cancelled at the usual rate.
+_PRIOR_NOTES = 20
 
 
 def cancellation_risk(
@@ -37,8 +41,8 @@ def cancellation_risk(
     rate = training.agg(F.avg(F.col("cancelled").cast("double"))).first()[0]
     if rate in (None, 0.0, 1.0):
         return scored.select("note_id", "cancelled", F.lit(rate or 0.0).alias("risk"))
-    model = fit_cancellation_model(training)
-    return with_risk(scored, model).select("note_id", "cancelled", "risk")
+    model = fit_cancellation_model(training, rate)
+    return model.with_risk(scored).select("note_id", "cancelled", "risk")
 
 
 def new_notes(messages: DataFrame) -> DataFrame:
@@ -68,35 +72,45 @@ def new_notes(messages: DataFrame) -> DataFrame:
         "note_id",
         day_of(instant_of(F.col("created_ms"))).alias("created_on"),
         (F.col("deleted_ms") <= deadline("created_ms")).eqNullSafe(True).alias("cancelled"),
-        traits("paid", "service", "collects_cash").alias("traits"),
+        *_TRAITS,
         "log_cash",
         "log_amount",
     )
 
 
-def fit_cancellation_model(training: DataFrame) -> PipelineModel:
-    """A logistic regression on ``new_notes`` that include both outcomes."""
-    stages = [
-        indicators("traits", "categories", 256),
-        VectorAssembler(inputCols=["categories", "log_cash", "log_amount"], outputCol="features"),
-        LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.expr("double(cancelled)")))
+@dataclass(frozen=True)
+class CancellationModel:
+    """A logistic regression on the amounts, and on the log odds of each trait's categories.
 
+    It holds coefficients and not the fitted stage, which holds on to its session and then can't be
+    serialized once anything in that has used an ``Observation``.
+    """
 
-def with_risk(notes: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the model's ``risk`` to ``new_notes``.
+    traits: Sequence[CategoryTable]
+    intercept: float
+    weights: Sequence[float]
 
-    Only the coefficients go to the executors. The fitted stage itself holds on to its session,
-    which can't be serialized once anything in it has used an ``Observation``.
-    """
-    *feature_stages, regression = model.stages
-    weights = F.lit(regression.coefficients.toArray().tolist())
-    terms = F.zip_with("_values", weights, lambda value, weight: value * weight)
-    margin = F.aggregate(terms, F.lit(regression.intercept), lambda total, term: total + term)
-    return (
-        PipelineModel(feature_stages)
-        .transform(notes)
-        .withColumn("_values", vector_to_array("features"))
-        .select(*notes.columns, (1 / (1 + F.exp(-margin))).alias("risk"))
+    def with_risk(self, notes: DataFrame) -> DataFrame:
+        """Add ``risk`` to ``new_notes``."""
+        terms = (F.col(name) * weight for name, weight in zip(_INPUTS, self.weights))
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return _with_odds(notes, self.traits).select(*notes.columns, risk.alias("risk"))
+
+
+def fit_cancellation_model(training: DataFrame, rate: float) -> CancellationModel:
+    """Learn from ``new_notes`` of which the share ``rate``, neither 0 nor 1, was cancelled."""
+    cancelled = F.count_if("cancelled") / rate + _PRIOR_NOTES
+    kept = F.count_if(~F.col("cancelled")) / (1 - rate) + _PRIOR_NOTES
+    odds = F.log(cancelled / kept)
+    traits = [CategoryTable.learn(training, [name], **{f"{name}_odds": odds}) for name in _TRAITS]
+    examples = _with_odds(training, traits).select(
+        array_to_vector(F.array(*_INPUTS)).alias("features"), F.expr("double(cancelled) AS label")
     )
+    fitted = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-5).fit(examples)
+    return CancellationModel(traits, fitted.intercept, fitted.coefficients.toArray().tolist())
+
+
+def _with_odds(notes: DataFrame, traits: Sequence[CategoryTable]) -> DataFrame:
+    for trait in traits:
+        notes = trait.attach(notes)
+    return notes

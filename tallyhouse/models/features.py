@@ -1,21 +1,35 @@
-"""Feature vectors for the linear models."""
+"""What a model has learned about each category, kept as a table with no limit on their number."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.storage import materialize
+
+
+@dataclass(frozen=True)
+class CategoryTable:
+    """Numbers for each combination of some columns' values. Null is a value of its own."""
+
+    columns: Sequence[str]
+    rows: DataFrame
 
-def traits(*names: str) -> Column:
-    """Categorical columns as an array of ``name=value`` tokens. Null is a category of its own."""
-    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in names))
+    @classmethod
+    def learn(cls, training: DataFrame, columns: Sequence[str], **numbers: Column) -> CategoryTable:
+        """Aggregate the named ``numbers`` over the training rows of each category."""
+        aggregates = (number.alias(name) for name, number in numbers.items())
+        rows = training.groupBy(_category(columns)).agg(*aggregates)
+        return cls(columns, materialize(rows, "categories"))
 
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the numbers of each row's category; they are 0 for one that training never saw."""
+        joined = rows.select("*", _category(self.columns)).join(self.rows, "_category", "left")
+        return joined.fillna(0.0, self.rows.columns[1:]).drop("_category")
 
-def indicators(tokens: str, output: str, size: int) -> CountVectorizer:
-    """A stage that gives each of the ``size`` most common tokens a coefficient.
 
-    A rarer or new category adds nothing to a row's vector and is priced at the baseline, so the
-    model's size is fixed however many codes the data holds.
-    """
-    return CountVectorizer(inputCol=tokens, outputCol=output, vocabSize=size, binary=True)
+def _category(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns)).alias("_category")

@@ -1,65 +1,87 @@
-"""The usual freight of a consignment note, given its weight, service and route."""
+"""The usual freight of a consignment note, given its weight, service and route.
+
+The model has the shape of a carrier's tariff: a base price and a rate per kilo. Each level, from
+the coarsest on, corrects both for its own categories, so a rare lane still gets its own price.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Interaction, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.scalars import MONEY_TOTAL
-from tallyhouse.models.features import indicators, traits
+from tallyhouse.models.features import CategoryTable
 from tallyhouse.storage import cached
 
+_LEVELS = (
+    ("weighed",),
+    ("weighed", "service"),
+    ("weighed", "service", "delivery_region"),
+    ("origin_office",),
+    ("delivery_office",),
+)
+# Each category is imagined to have this many more notes that need no correction.
+_PRIOR_NOTES = 0.5
+
+
+@dataclass(frozen=True)
+class Tariff:
+    """The usual freight, and the corrections that each level adds to it."""
+
+    usual: float
+    levels: tuple[CategoryTable, ...] = ()
+
+    def price(self, notes: DataFrame) -> DataFrame:
+        """Add ``price`` to rows of ``freight_features``."""
+        priced = notes.withColumn("price", F.lit(self.usual))
+        for level in self.levels:
+            corrected = F.expr("price + base + rate * kilos")
+            priced = level.attach(priced).withColumn("price", corrected).drop("base", "rate")
+        return priced
+
 
 def price_later_notes(notes: DataFrame, learn_before: date) -> DataFrame:
     """Learn from the notes entered before a date; give each later one its ``predicted_freight``."""
-    priced = freight_features(notes.where("freight > 0 AND entry_date IS NOT NULL"))
-    later = priced.where(F.col("entry_date") >= learn_before)
-    with cached(priced.where(F.col("entry_date") < learn_before)) as training:
-        if training.isEmpty():
-            predicted = later.limit(0).withColumn("prediction", F.lit(0.0))
-        else:
-            predicted = fit_freight_model(training).transform(later)
-    return predicted.select(
+    described = freight_features(notes.where("freight > 0 AND entry_date IS NOT NULL"))
+    later = described.where(F.col("entry_date") >= learn_before)
+    with cached(described.where(F.col("entry_date") < learn_before)) as training:
+        priced = fit_tariff(training).price(later.limit(0) if training.isEmpty() else later)
+    return priced.select(
         "note_id",
         F.col("freight").cast(MONEY_TOTAL).alias("freight"),
-        F.greatest("prediction", F.lit(0.0)).alias("predicted_freight"),
+        F.greatest("price", F.lit(0.0)).alias("predicted_freight"),
     )
 
 
 def freight_features(notes: DataFrame) -> DataFrame:
-    """The model's inputs. None of them is a money field."""
+    """The freight, and the model's inputs. None of those is a money field."""
     described = notes.withColumns(
-        {
-            "lane": F.concat_ws("/", "service", "delivery_region"),
-            "weighed": F.col("grams").isNotNull(),
-        }
-    )
-    return described.select(
-        "note_id",
-        "entry_date",
-        "freight",
-        (F.greatest("grams", F.lit(0)) / 1000).alias("kilos"),
-        traits("service", "lane").alias("tariff"),
-        traits("weighed", "delivery_region", "origin_office", "delivery_office").alias("route"),
+        {"weighed": F.col("grams").isNotNull(), "kilos": F.greatest("grams", F.lit(0)) / 1000}
     )
+    categories = sorted(set().union(*_LEVELS))
+    return described.select("note_id", "entry_date", "freight", "kilos", *categories)
 
 
-def fit_freight_model(training: DataFrame) -> PipelineModel:
-    """A tariff in the shape that carriers use: a base price by lane and route, and a rate per kilo.
+def fit_tariff(training: DataFrame) -> Tariff:
+    """Fit a line through each category's remaining errors, with one aggregation per level.
 
-    Errors count relative to the freight, so that a few heavy notes don't set every price. The
-    normal equations need one pass over the rows.
+    Errors count relative to the freight, so that a few heavy notes don't set every price.
     """
-    stages = [
-        indicators("tariff", "tariffs", 256),
-        indicators("route", "routes", 1024),
-        Interaction(inputCols=["tariffs", "kilos"], outputCol="rates"),
-        VectorAssembler(inputCols=["tariffs", "routes", "rates", "kilos"], outputCol="features"),
-        LinearRegression(labelCol="freight", weightCol="weight", regParam=1.0, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumn("weight", F.expr("1 / sqrt(freight)")))
+    weight, kilos = F.expr("1 / sqrt(freight)"), F.col("kilos")
+    error = F.col("freight") - F.col("price")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    doubt = _PRIOR_NOTES / F.count("*")
+    spread = F.greatest(mean(kilos * kilos) - mean(kilos) ** 2, F.lit(0.0))
+    rate = (mean(kilos * error) - mean(kilos) * mean(error)) / (spread + doubt) / (1 + doubt)
+    base = mean(error) / (1 + doubt) - rate * mean(kilos)
+    tariff = Tariff(training.agg(mean(F.col("freight"))).first()[0] or 0.0)
+    for columns in _LEVELS:
+        level = CategoryTable.learn(tariff.price(training), columns, base=base, rate=rate)
+        tariff = Tariff(tariff.usual, (*tariff.levels, level))
+    return tariff

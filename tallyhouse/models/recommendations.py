@@ -1,65 +1,93 @@
-"""Recommend products by item-to-item collaborative filtering."""
+"""Recommend the products that users of the same taste wish for.
+
+Tastes are communities in the graph of all wishes. Users and products take turns to join the group
+in which most of their links lie, beyond what its size would give by chance (Barber, 2007).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cooccurrence import top_partners
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.operators.ranking import top_n_per_group
 from tallyhouse.operators.sequences import with_running
 from tallyhouse.reports.wish_graph import wish_links
+from tallyhouse.storage import Passes, materialize
 
-# Imagined wishers added to each product, so that what few users did together counts for little.
-_SHRINKAGE = 10
-_RANKS_PER_ROW = 1024
+_PRODUCTS_PER_TASTE = 16
+# Each taste is imagined to have this many more members, who wish as all users do.
+_PRIOR_MEMBERS = 2
+_EVERYONE = -1
+_RANKS_PER_PAGE = 16
 
 
-def recommend(wishes: DataFrame, n: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(wishes: DataFrame, n: int = 10, turns: int = 10) -> DataFrame:
     """For every user, ``n`` products that the user hasn't wished for, or all if there are fewer.
 
-    The model is each product's ``neighbours`` most frequent partners, weighted by the share of
-    its wishers who also wish for the partner. A product's score for a user sums the weights from
-    the user's own products. Popular products fill short lists and break ties.
-
-    No user is scored against the whole catalog: the work grows with the wishes alone.
+    A product's score is its wishers among the user's taste, plus a little for its popularity. The
+    result is the exact top of that score over the whole catalog. Yet a user with k products is
+    compared only with the k + n leaders of its taste and of everyone, of which ``n`` must be new.
     """
     links = wish_links(wishes)
-    wishers = links.groupBy("item").agg(F.count("*").alias("wishers"))
-    weights = lookup_join(top_partners(links, neighbours), wishers, "item").select(
-        "item", "partner", (F.col("shared") / (F.col("wishers") + _SHRINKAGE)).alias("score")
-    )
-    related = lookup_join(links, weights, "item").selectExpr("owner", "partner AS item", "score")
+    users = taste_groups(links, turns)
+    wishers = links.groupBy("item").count()
+    prior = (_PRIOR_MEMBERS * F.col("count") / max(users.count(), 1)).alias("score")
+    popular = wishers.select("item", prior)
+    in_taste = links.join(users, "owner").groupBy("taste", "item").count()
     scores = (
-        related.union(_popular_candidates(links, wishers, n))
+        lookup_join(in_taste, popular, "item")
+        .selectExpr("taste", "item", "count + score AS score")
+        .unionByName(popular.withColumn("taste", F.lit(_EVERYONE)))
+    )
+    last_page = f"(links + {n - 1}) DIV {_RANKS_PER_PAGE}"
+    wanted = (
+        users.selectExpr("owner", "links", f"explode(array(taste, {_EVERYONE})) AS taste")
+        .selectExpr("owner", "taste", f"explode(sequence(0, {last_page})) AS page")
+        .selectExpr("owner", "struct(taste, page) AS page")
+    )
+    offered = (
+        salted_join(wanted, _ranked_pages(materialize(scores, "scores")), "page")
+        .selectExpr("owner", "inline(leaders)")
         .groupBy("owner", "item")
-        .agg(F.round(F.sum("score"), 9).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(links, ["owner", "item"], "left_anti")
     )
-    best = top_n_per_group(scores, "owner", n, [F.desc("score"), "item"])
+    best = top_n_per_group(offered, "owner", n, [F.desc("score"), "item"])
     return best.toDF("user_id", "place", "product_id", "score")
 
 
-def _popular_candidates(links: DataFrame, wishers: DataFrame, n: int) -> DataFrame:
-    """For a user with k products, the k + n most popular: at least ``n`` of those are new."""
+def taste_groups(links: DataFrame, turns: int) -> DataFrame:
+    """Each ``owner`` of the materialized links, with its ``taste`` and its number of ``links``."""
+    total, products = links.agg(F.count("*"), F.count_distinct("item")).first()
+    at_random = F.pmod(F.xxhash64("item"), F.lit(products // _PRODUCTS_PER_TASTE + 1))
+    members = links.groupBy("item").agg(F.count("*").alias("links")).withColumn("taste", at_random)
+    for degrees in [links.groupBy(side).count() for side in ("owner", "item")]:
+        side = degrees.columns[0]
+        links = lookup_join(links, degrees.toDF(side, f"{side}_links"), side)
+    links = materialize(links, "links")
+    passes, settled, moving = Passes("tastes"), "item", "owner"
+    for _ in range(2 * turns - 1):
+        shares = members.groupBy("taste").agg((F.sum("links") / max(total, 1)).alias("share"))
+        votes = links.join(members.drop("links"), settled)
+        votes = votes.groupBy(moving, F.col(f"{moving}_links").alias("links"), "taste").count()
+        votes = lookup_join(votes, shares, "taste")
+        best = F.expr("max_by(taste, struct(count - links * share, taste)) AS taste")
+        members = passes.write(votes.groupBy(moving, "links").agg(best))
+        settled, moving = moving, settled
+    return members
+
+
+def _ranked_pages(scores: DataFrame) -> DataFrame:
+    """Each taste's products from the best on, a few to a row."""
     ranked = with_running(
-        wishers,
+        scores,
         "rank",
         F.sum,
         F.lit(1),
-        keys=[],
-        position=F.expr("struct(-wishers, item)"),
-        block=F.expr("struct(-wishers, shiftright(item, 20))"),
-    )
-    users = links.select(F.count_distinct("owner")).scalar()
-    popularity = ranked.select("rank", "item", (0.1 * F.col("wishers") / users).alias("score"))
-    wanted = (
-        links.groupBy("owner")
-        .agg((F.count("*") + n).alias("last"))
-        .selectExpr("owner", "last", f"explode(sequence(1L, last, {_RANKS_PER_ROW}L)) AS first")
-        .selectExpr(
-            "owner", f"explode(sequence(first, least(last, first + {_RANKS_PER_ROW - 1}))) AS rank"
-        )
+        keys=["taste"],
+        position=F.expr("struct(-score, item)"),
+        block=F.expr("struct(-score, shiftright(item, 20))"),
     )
-    return wanted.join(popularity, "rank").select("owner", "item", "score")
+    page = F.expr(f"struct(taste, (rank - 1) DIV {_RANKS_PER_PAGE} AS page) AS page")
+    return ranked.groupBy(page).agg(F.collect_list(F.struct("item", "score")).alias("leaders"))

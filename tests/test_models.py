@@ -90,6 +90,14 @@ def test_freight_prices_ignore_the_money_of_the_notes_priced(spark, sample_dir):
     assert altered == [pytest.approx(row) for row in plain]
 
 
+def test_a_rare_lane_among_thousands_gets_its_own_price(spark):
+    usual = [{"ma_dv": "air", "ma_vung_phat": f"region-{lane}"} for lane in range(2_000)]
+    rare = {"ma_dv": "air", "ma_vung_phat": "island", "tong_cuoc_vnd": 80}
+    later = [lane | {"ngay_nhap_may": datetime(2024, 2, 20)} for lane in (usual[0], rare)]
+    priced = price_later_notes(exported(spark, *usual * 6, *[rare] * 5, *later), SPLIT)
+    assert [row[2] for row in rows_of(priced)] == pytest.approx([8, 80], rel=0.1)
+
+
 def test_freight_with_little_or_nothing_to_learn_from(spark):
     later = {"ngay_nhap_may": datetime(2024, 2, 20), "ma_dv": "new", "trong_luong": 2**31 - 1}
     assert rows_of(price_later_notes(exported(spark, later), SPLIT)) == []
