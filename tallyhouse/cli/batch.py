@@ -104,8 +104,12 @@ def note_history(spark: SparkSession, archive: str, output: str) -> None:
 def report_as_of(spark: SparkSession, notes: str, archive: str, instant: str, output: str) -> None:
     """Replace OUTPUT with the customer report as it stood at INSTANT, such as 2024-03-01T00:00Z."""
     timeline = note_timeline(read_notes(spark, notes), _messages(spark, archive))
-    moment = datetime.fromisoformat(instant.replace("Z", "+00:00"))
-    replace_table(note_totals(notes_as_of(timeline, moment)), output)
+    replace_table(note_totals(notes_as_of(timeline, _moment(instant))), output)
+
+
+def publish_snapshot(spark: SparkSession, notes: str, instant: str, output: str) -> None:
+    """Replace the archive OUTPUT with an initial-read message, sent at INSTANT, for each note."""
+    change_feed.publish_snapshot(spark.read.schema(NOTES).parquet(notes), output, _moment(instant))
 
 
 def compact_topic(spark: SparkSession, archive: str, output: str) -> None:
@@ -175,6 +179,10 @@ def _show_or_write(title: str, rows: DataFrame, output: str | None) -> None:
         preview(title, rows)
 
 
+def _moment(instant: str) -> datetime:
+    return datetime.fromisoformat(instant.replace("Z", "+00:00"))
+
+
 def _messages(spark: SparkSession, archive: str) -> DataFrame:
     return spread_messages(spark.read.schema(TOPIC).parquet(archive))
 
@@ -198,6 +206,7 @@ COMMANDS = (
     backfill,
     note_history,
     report_as_of,
+    publish_snapshot,
     compact_topic,
     merge_replica,
     merge_backlog,

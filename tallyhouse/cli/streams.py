@@ -27,6 +27,7 @@ from tallyhouse.streaming.notes import (
     start_deduplication,
     start_payment_watch,
 )
+from tallyhouse.streaming.restocks import RESTOCK_ALERTS, start_restock_alerts
 from tallyhouse.streaming.runs import Run, await_all
 from tallyhouse.streaming.statements import start_statement_writer
 from tallyhouse.streaming.tail import start_tail
@@ -108,19 +109,16 @@ def closed_days(job: Context, topic: str, output: str, *, utc_offset_minutes: in
     await_all(daily.start_closed_days(job.messages(topic), output, job.run, utc_offset_minutes))
 
 
-def running_days(job: Context, topic: str, table: str, *, utc_offset_minutes: int = 0) -> None:
-    """Keep the customer totals of the open days current, ignoring messages for closed ones."""
-    report = job.table(table, daily.RUNNING_REPORT)
-    await_all(daily.start_running_days(job.messages(topic), report, job.run, utc_offset_minutes))
-
-
-def corrected_days(job: Context, topic: str, table: str, late: str, *, drop: bool = False) -> None:
+def running_days(
+    job: Context, topic: str, table: str, late: str, *, drop: bool = False, zone: str = "UTC"
+) -> None:
     """Keep daily customer totals; entries for closed days go to LATE and correct those days.
 
     With --drop they only go to LATE.
     """
     messages, report = job.messages(topic), job.table(table, DAILY_REPORT)
-    await_all(daily.start_late_tracking(messages, report, late, job.run, correct=not drop))
+    options = {"correct": not drop, "zone": zone}
+    await_all(daily.start_late_tracking(messages, report, late, job.run, **options))
 
 
 def dedup_stream(job: Context, topic: str, output: str) -> None:
@@ -163,14 +161,20 @@ def weekly_leaders(job: Context, wishes: str, daily_counts: str, table: str) ->
     await_all(counts.start_weekly_leaders(job.lines(wishes), *tables, job.run))
 
 
+def restock_alerts(job: Context, wishes: str, topic: str, table: str) -> None:
+    """Follow wish files and the product feed, and list whom to tell when a product is back."""
+    alerts = job.table(table, RESTOCK_ALERTS)
+    await_all(start_restock_alerts(job.lines(wishes), job.messages(topic), alerts, job.run))
+
+
 def name_stream(job: Context, folder: str, table: str) -> None:
     """Keep the name counts current as text files arrive."""
     names = job.table(table, counts.NAME_SIGHTINGS)
     await_all(counts.start_name_counts(job.lines(folder), names, job.run))
 
 
-def tail(job: Context, topic: str, *, output: str | None = None) -> None:
-    """Show a topic's keys and values as text, or append all of them to a folder."""
+def tail(job: Context, topic: str, output: str) -> None:
+    """Append all of a topic's keys and values to OUTPUT as text, and show each batch's first."""
     await_all(start_tail(job.messages(topic), output, job.run))
 
 
@@ -183,13 +187,13 @@ COMMANDS = (
     ledger_stream,
     closed_days,
     running_days,
-    corrected_days,
     dedup_stream,
     current_report,
     payment_watch,
     trending_stream,
     catalog_stream,
     weekly_leaders,
+    restock_alerts,
     name_stream,
     tail,
 )

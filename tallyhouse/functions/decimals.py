@@ -55,6 +55,19 @@ def decode_decimal_as_written(number: Column, result_type: DecimalType = FINE_DE
     return F.when(text != "", _scaled(text.cast("binary"), number["scale"], result_type))
 
 
+def encode_decimal(number: Column) -> Column:
+    """A decimal(28,6) with the least scale and the fewest bytes that hold it; null stays null."""
+    parts = F.split(number.cast(DecimalType(28, 6)).cast("string"), "[.]")
+    fraction = F.regexp_replace(parts[1], "0+$", "")
+    integer = F.concat(parts[0], fraction).cast(DecimalType(30, 0))
+    low = F.pmod(integer, F.lit(2**48))
+    high = F.call_function("div", integer - low, F.lit(2**48))
+    digits = F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low.cast("bigint")), 12, "0"))
+    shortest = F.regexp_replace(digits, "^(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))", "")
+    members = F.length(fraction).alias("scale"), F.base64(F.unhex(shortest)).alias("value")
+    return F.when(number.isNotNull(), F.struct(*members))
+
+
 def _scaled(raw: Column, scale: Column, result_type: DecimalType) -> Column:
     clamped = F.least(F.greatest(scale, F.lit(-MONEY_DIGITS)), F.lit(_VANISHING_SCALE))
 

@@ -5,9 +5,11 @@ The tables kept by day replace the days that their input covers, so give them wh
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.reports import history, ledger, replica, topics
+from tallyhouse.reports import history, ledger, replica, seeding, topics
 from tallyhouse.reports.changes import change_table, decode_changes
 from tallyhouse.sinks.files import replace_days, replace_table
 from tallyhouse.sinks.keyed import KeyedTable
@@ -49,6 +51,11 @@ def compact_topic(messages: DataFrame, output: str) -> DataFrame:
     return replace_table(topics.latest_per_key(messages), output)
 
 
+def publish_snapshot(export: DataFrame, output: str, sent: datetime) -> DataFrame:
+    """The exported notes as an archive of initial reads, in place of any earlier one."""
+    return replace_table(seeding.initial_reads(export, sent, "notes_snapshot"), output)
+
+
 def merge_replica(notes: DataFrame, messages: DataFrame, states: KeyedTable) -> DataFrame:
     """Apply changes to ``NOTE_STATES``, which starts from the exported ``notes`` the first time.
 

@@ -62,14 +62,25 @@ def with_next_change(log: DataFrame, row_id: str, *values: str) -> DataFrame:
     return _with_neighbour(log, "next", row_id, F.bitwise_not("lsn"), values)
 
 
+def with_next_match(log: DataFrame, row_id: str, wanted: Column, *values: str) -> DataFrame:
+    """Like ``with_next_change``, but passing over the changes that aren't ``wanted``."""
+    return _with_neighbour(log, "next", row_id, F.bitwise_not("lsn"), values, wanted)
+
+
 def _with_neighbour(
-    log: DataFrame, name: str, row_id: str, position: Column, values: tuple[str, ...]
+    log: DataFrame,
+    name: str,
+    row_id: str,
+    position: Column,
+    values: tuple[str, ...],
+    wanted: Column | None = None,
 ) -> DataFrame:
+    change = F.struct(position.alias("position"), "lsn", *values)
     return with_running(
         log,
         name,
         F.max,
-        F.struct(position.alias("position"), "lsn", *values),
+        change if wanted is None else F.when(wanted, change),
         keys=[row_id],
         position=position,
         block=F.shiftright(position, _LOG_BLOCK_BITS),

@@ -46,6 +46,12 @@ def notes_needing_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stale_notes(inputs.decoded_note_messages(spark, data_dir))
 
 
+def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's move in revenue since the export, split by what happened to the notes."""
+    changes = inputs.decoded_note_messages(spark, data_dir)
+    return replica.revenue_bridge(inputs.notes(spark, data_dir), changes)
+
+
 def repaired_change_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ledger without drift: each change counts once, and takes back what was really booked."""
     return timeline.repaired_ledger(_timeline(spark, data_dir))

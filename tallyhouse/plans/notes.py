@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.change_feed import publish_snapshot
 from tallyhouse.plans import inputs
-from tallyhouse.reports import notes
+from tallyhouse.reports import notes, seeding
+from tallyhouse.sources.tables import read_table
+from tallyhouse.storage import scratch_folder
 
 
 def net_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +36,11 @@ def revenue_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_note_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note traced back to the first of its chain, to count a relayed shipment once."""
     return notes.note_chains(inputs.notes(spark, data_dir))
+
+
+def notes_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeding job: every exported note as an initial-read message for the report streams."""
+    export = read_table(spark, data_dir, "consignment_notes")
+    feed_start = datetime.fromisoformat("2024-02-26T00:00+07:00")
+    messages = publish_snapshot(export, scratch_folder(spark, "snapshot"), feed_start)
+    return seeding.published_notes(messages)

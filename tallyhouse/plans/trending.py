@@ -10,10 +10,11 @@ from tallyhouse.jobs.text_files import report_trending
 from tallyhouse.plans import inputs, replays
 from tallyhouse.reports import catalog, trending
 from tallyhouse.sinks.targets import new_table
-from tallyhouse.sources.replay import read_as_text_files
+from tallyhouse.sources.replay import read_as_text_files, replay_table
 from tallyhouse.storage import scratch_folder
 from tallyhouse.streaming import counts
 from tallyhouse.streaming.catalog import CATALOG, start_catalog
+from tallyhouse.streaming.restocks import RESTOCK_ALERTS, start_restock_alerts
 
 
 def product_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +95,12 @@ def trending_sliding_week_stream(spark: SparkSession, data_dir: str) -> DataFram
     start = partial(counts.start_weekly_leaders, daily=daily, leaders=leaders)
     replays.in_any_order(spark, data_dir, "wish_lines", start)
     return leaders.read()
+
+
+def restock_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert job: whom to tell when a product that they wished for while sold out is back."""
+    alerts = new_table(spark, "alerts", RESTOCK_ALERTS)
+    with replay_table(spark, data_dir, "product_topic") as messages:
+        start = partial(start_restock_alerts, messages=messages, alerts=alerts)
+        replays.in_any_order(spark, data_dir, "wish_lines", start)
+    return alerts.read().select("user_id", "product_id", "restock_lsn", *RESTOCK_ALERTS.values)

@@ -92,3 +92,15 @@ WISHES_WHILE_SOLD_OUT = f"""WITH {RECORDS}, {PRODUCT_CHANGES},
         count(*) FILTER (state = 'delisted') AS delisted,
         count(*) FILTER (state IS NULL) AS stock_unknown
     FROM found GROUP BY ALL"""
+
+RESTOCK_ALERTS_STREAM = f"""WITH {RECORDS}, {PRODUCT_CHANGES},
+    timed AS (FROM product_log WHERE committed_ms IS NOT NULL),
+    found AS (SELECT *, (SELECT max(lsn) FROM timed c
+            WHERE c.product_id = w.product_id AND committed_ms <= epoch_us(file_ts) // 1000) AS lsn
+        FROM wishes w),
+    waiting AS (SELECT user_id, product_id, file_ts, (SELECT min(r.lsn) FROM timed r
+            WHERE r.product_id = f.product_id AND r.lsn > f.lsn AND r.after_quantity > 0) AS lsn
+        FROM found f JOIN timed USING (product_id, lsn) WHERE after_quantity <= 0)
+    SELECT user_id, product_id, lsn AS restock_lsn, epoch_ms(committed_ms) AS restocked_at,
+        after_quantity AS quantity, count(*) AS wishes, min(file_ts) AS first_wished_at
+    FROM waiting JOIN timed USING (product_id, lsn) GROUP BY ALL"""

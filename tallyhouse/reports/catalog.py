@@ -12,9 +12,11 @@ from tallyhouse.operators.changelog import (
     latest_changes,
     logged_changes,
     with_next_change,
+    with_next_match,
     with_previous_change,
 )
 from tallyhouse.operators.envelopes import decode_envelopes, main_image
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sequences import with_running
 from tallyhouse.reports.trending import known_wishes, last_delivered
 from tallyhouse.sources.tables import MESSAGE_ID
@@ -75,34 +77,44 @@ def trending_in_catalog(wishes: DataFrame, users: DataFrame, catalog: DataFrame)
 
 
 def wishes_by_stock_state(wishes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Count each product's wishes by the state of its stock when the wish arrived.
+    """Count each product's wishes by the state of its stock when the wish arrived."""
+    log = logged_changes(changes, "product_id", "committed_ms", F.expr(_STOCK_STATE))
+    counted = wishes.groupBy("product_id", "file_ts").agg(F.count("*").alias("wishes"))
+    matched = _changes_in_force(materialize(counted, "wishes"), materialize(log, "stock"), "state")
+    found = F.coalesce("in_force.state", F.lit("stock_unknown"))
+    counts = (sum_or_zero(F.when(found == s, F.col("wishes"))).alias(s) for s in STOCK_STATES)
+    return matched.groupBy("product_id").agg(*counts)
 
-    This is an as-of join without the join: changes and wishes share one timeline per product,
-    along which the state with the greatest lsn so far is carried forward.
+
+def restock_alerts(wishes: DataFrame, stock: DataFrame) -> DataFrame:
+    """Whom to tell of each restock: the users who wished for the product while it was sold out.
+
+    Takes ``wishes`` counted by product, user and ``file_ts``, and product changes with the
+    ``quantity`` that they leave. A restock is the next change in the log that leaves any.
     """
-    stock = (
-        logged_changes(changes, "product_id", "committed_ms", F.expr(_STOCK_STATE))
-        .where("committed_ms IS NOT NULL")
-        .selectExpr("product_id", "committed_ms AS at_ms", "struct(lsn, state) AS change")
-    )
-    wished = wishes.selectExpr("product_id", "unix_millis(file_ts) AS at_ms", "1 AS wishes")
-    timeline = (
-        stock.unionByName(wished, allowMissingColumns=True)
-        .groupBy("product_id", "at_ms")
-        .agg(F.max("change").alias("change"), F.sum("wishes").alias("wishes"))
+    log = logged_changes(stock, "product_id", "committed_ms", "quantity")
+    log = with_next_match(
+        log.where("committed_ms IS NOT NULL"),
+        "product_id",
+        F.col("quantity") > 0,
+        "committed_ms",
+        "quantity",
     )
-    matched = with_running(
-        materialize(timeline, "timeline"),
-        "in_force",
-        F.max,
-        F.col("change"),
-        keys=["product_id"],
-        position=F.col("at_ms"),
-        block=F.shiftright("at_ms", _TIME_BLOCK_BITS),
+    log = log.withColumn("restock", F.when(F.col("quantity") <= 0, F.col("next")))
+    waiting = _changes_in_force(wishes, log, "restock").where("in_force.restock IS NOT NULL")
+    waiting = waiting.select("product_id", "at_ms", "in_force.restock.*")
+    timed = wishes.withColumn("at_ms", F.unix_millis("file_ts"))
+    return (
+        lookup_join(timed, waiting, ["product_id", "at_ms"])
+        .groupBy(
+            "user_id",
+            "product_id",
+            F.col("lsn").alias("restock_lsn"),
+            instant_of(F.col("committed_ms")).alias("restocked_at"),
+            "quantity",
+        )
+        .agg(F.sum("wishes").alias("wishes"), F.min("file_ts").alias("first_wished_at"))
     )
-    found = F.coalesce("in_force.state", F.lit("stock_unknown"))
-    counts = (sum_or_zero(F.when(found == s, F.col("wishes"))).alias(s) for s in STOCK_STATES)
-    return matched.where("wishes IS NOT NULL").groupBy("product_id").agg(*counts)
 
 
 def stockout_periods(changes: DataFrame) -> DataFrame:
@@ -124,3 +136,30 @@ def stockout_periods(changes: DataFrame) -> DataFrame:
             F.col("next.state").alias("next_state"),
         )
     )
+
+
+def _changes_in_force(wishes: DataFrame, log: DataFrame, value: str) -> DataFrame:
+    """Per product and ``at_ms``, the ``wishes``, and as ``in_force`` the ``value`` that held then.
+
+    This is an as-of join without the join: changes and wishes share one timeline per product,
+    along which the change with the greatest lsn so far is carried forward.
+    """
+    changed = log.where("committed_ms IS NOT NULL").selectExpr(
+        "product_id", "committed_ms AS at_ms", f"struct(lsn, {value}) AS change"
+    )
+    wished = wishes.selectExpr("product_id", "unix_millis(file_ts) AS at_ms", "wishes")
+    timeline = (
+        changed.unionByName(wished, allowMissingColumns=True)
+        .groupBy("product_id", "at_ms")
+        .agg(F.max("change").alias("change"), F.sum("wishes").alias("wishes"))
+    )
+    matched = with_running(
+        timeline,
+        "in_force",
+        F.max,
+        F.col("change"),
+        keys=["product_id"],
+        position=F.col("at_ms"),
+        block=F.shiftright("at_ms", _TIME_BLOCK_BITS),
+    )
+    return matched.where("wishes IS NOT NULL")

@@ -31,6 +31,7 @@ NOTE_STATES = TableLayout(
         "msg_partition": "int",
         "msg_offset": "bigint",
     },
+    lookup_key="note_id",
 )
 _NOTE_VALUES = (*REPORT_KEY, "amount", "vat")
 
@@ -102,3 +103,34 @@ def reconciliation(notes: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(*sums)
         .where("booked_volume <> actual_volume OR booked_revenue <> actual_revenue")
     )
+
+
+def revenue_bridge(notes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Why each customer's revenue differs between the export and the current notes.
+
+    ``closing = opening + added + moved_in + repriced - removed - moved_out``. A note moves at its
+    opening revenue, and any repricing goes to the customer that has it in the end.
+    """
+    note = "struct(customer_code, amount - vat AS revenue)"
+    exported = exported_states(notes).selectExpr("note_id", f"{note} AS old")
+    latest = changed_states(changes).selectExpr("note_id", "deleted", f"{note} AS new")
+    sides = exported.join(latest, "note_id", "full").selectExpr(
+        "old", "CASE WHEN deleted IS NULL THEN old WHEN NOT deleted THEN new END AS new"
+    )
+    moved = "old.customer_code <> new.customer_code"
+    steps = {
+        "opening": ("is_old", "old.revenue"),
+        "added": ("old IS NULL", "new.revenue"),
+        "removed": ("new IS NULL", "old.revenue"),
+        "moved_in": (f"NOT is_old AND {moved}", "old.revenue"),
+        "moved_out": (f"is_old AND {moved}", "old.revenue"),
+        "repriced": ("NOT is_old", "new.revenue - old.revenue"),
+        "closing": ("NOT is_old", "new.revenue"),
+    }
+    sums = (
+        sum_or_zero(F.when(F.expr(applies), F.expr(amount))).alias(name)
+        for name, (applies, amount) in steps.items()
+    )
+    both = "stack(2, true, old.customer_code, false, new.customer_code) AS (is_old, customer_code)"
+    owned = sides.selectExpr("*", both).where("customer_code IS NOT NULL")
+    return owned.groupBy("customer_code").agg(*sums)

@@ -36,6 +36,7 @@ BATCH_USAGE = [
     "backfill {topic} {out} --zone Europe/Oslo",
     "note-history {topic} {out}",
     "report-as-of {notes} {topic} 2024-03-10T00:00Z {out}",
+    "publish-snapshot {notes} 2024-03-10T00:00Z {out}",
     "compact-topic {topic} {out}",
     "merge-replica {notes} {topic} {out}",
     "merge-backlog {topic} {out} week-1",
@@ -52,16 +53,16 @@ STREAM_USAGE = [
     "upsert-stream {topic} {out} {other}",
     "ledger-stream {topic} {other} {out}",
     "closed-days {topic} {out} --utc-offset-minutes -300",
-    "running-days {topic} {out}",
-    "corrected-days {topic} {out} {other} --drop",
+    "running-days {topic} {out} {other} --drop --zone Europe/Oslo",
     "dedup-stream {topic} {out}",
     "current-report {topic} {notes} {other} {out}",
     "payment-watch {topic} {other} {out}",
     "trending-stream {users} {products} {wishes} {out}",
     "catalog-stream {topic} {products} {out}",
     "weekly-leaders {wishes} {other} {out}",
+    "restock-alerts {wishes} {topic} {out}",
     "name-stream {names} {out} --batch-limit 1",
-    "tail {topic} --output {out}",
+    "tail {topic} {out}",
 ]
 CATCH_UP = " --until-caught-up --checkpoint {checkpoint}"
 

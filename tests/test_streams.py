@@ -1,8 +1,12 @@
 """Streams across stops, crashes and late messages."""
 
 import logging
+import os
+import random
 import re
-from datetime import date
+import time
+from collections import Counter
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -10,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.delimited import valid_records
+from tallyhouse.plans.report_streams import daily_report_late_drop_stream
 from tallyhouse.reports import settlement
 from tallyhouse.reports.customer_report import CUSTOMER_REPORT, DAILY_REPORT
 from tallyhouse.reports.deliveries import PRODUCT, USER
@@ -20,6 +25,7 @@ from tallyhouse.sources.tables import LINES, NOTES, TOPIC, follow_archive
 from tallyhouse.sources.text import follow_lines, read_lines
 from tallyhouse.streaming import booking, counts, daily, notes
 from tallyhouse.streaming.catalog import CATALOG, start_catalog
+from tallyhouse.streaming.restocks import RESTOCK_ALERTS, start_restock_alerts
 from tallyhouse.streaming.runs import Run, await_all
 from tallyhouse.streaming.statements import start_statement_writer
 from tallyhouse.streaming.tail import start_tail
@@ -199,40 +205,99 @@ def test_a_day_is_published_once_five_minutes_after_it_ends(spark, feed, run, ou
     assert published_after(INSERT, sent=at(hours=1)) == (closed, 1)
 
 
-def test_late_messages_are_dropped_as_by_a_watermark_or_corrected(
-    spark, feed, run, output, folder_table
+@pytest.mark.parametrize("correct", [False, True])
+@pytest.mark.parametrize(("zone", "midnight"), [("UTC", at(days=1)), ("+07:00", at(hours=17))])
+def test_a_day_closes_five_minutes_after_midnight_even_across_crashes(
+    spark, feed, run, output, folder_table, zone, midnight, correct
 ):
-    dropping, correcting = folder_table(DAILY_REPORT), folder_table(DAILY_REPORT)
-    watermarked = folder_table(daily.RUNNING_REPORT)
+    report = folder_table(DAILY_REPORT)
+
+    def start(table):
+        options = {"correct": correct, "zone": zone}
+        return daily.start_late_tracking(feed.stream, table, output, run, **options)
+
+    def messages(*placed):
+        return (message(INSERT, at, midnight + timedelta(seconds=s), p) for p, at, s in placed)
+
+    feed.add(*messages((0, 1, 0), (0, 2, 299), (0, 3, -1), (0, 4, 300), (0, 5, -1)))
+    expect_crash(start(Crashing(report, after_commit=correct)))
+    feed.add(*messages((0, 6, -1), (1, 7, -1)))
+    await_all(start(report))
+    booked = 4 if correct else 2
+    assert rows_of(daily.with_late_messages(spark, report, output)) == [
+        (DAY_0, "A", ENTERED, booked, 100 * booked, 2),
+        (DAY_1, "A", ENTERED, 3, 300, 0),
+    ]
+
+
+@pytest.mark.parametrize("files", [1, 200])
+def test_dropped_messages_are_those_of_a_replay_by_offset(spark, tmp_path, files):
+    chance, rows = random.Random(3), []
+    volumes, dropped, high_marks = Counter(), Counter(), {}
+    for offset in range(1_000):
+        partition, is_junk = chance.randrange(3), chance.random() < 0.1
+        sent = at(minutes=10 * offset - chance.choice([0, 0, 0, 7, 60, 3_000]))
+        rows.append(message(b"junk" if is_junk else INSERT, offset, sent, partition))
+        high_marks[partition] = max(high_marks.get(partition, sent), sent)
+        is_late = (high_marks[partition] - timedelta(minutes=5)).date() > sent.date()
+        if not is_junk:
+            volumes[sent.date()] += not is_late
+            dropped[sent.date()] += is_late
+    archive = Feed(spark, tmp_path / "consignment_topic.parquet")
+    for first in range(files):
+        archive.add(*rows[first::files])
+    assert dropped.total() > 100
+    assert rows_of(daily_report_late_drop_stream(spark, str(tmp_path))) == [
+        (day, "A", ENTERED, n, 100 * n, dropped[day]) for day, n in sorted(volumes.items())
+    ]
 
-    def start_dropping(table):
-        late = f"{output}/dropped"
-        return daily.start_late_tracking(feed.stream, table, late, run.stage("drop"), correct=False)
 
-    for sent in (at(days=1, minutes=4), at(), at(days=1, minutes=5), at()):
-        feed.send(envelope(note(), note(amount=111)), sent=sent)
-        expect_crash(start_dropping(Crashing(dropping)))
+def test_a_file_a_month_older_than_the_others_counts_once(spark, tmp_path, feed, run, folder_table):
+    users = valid_records(lines(spark, "1,Ann,30"), USER)
+    products = valid_records(lines(spark, "7,Lamp,1"), PRODUCT)
+    applied, booked = folder_table(CUSTOMER_REPORT), folder_table(CUSTOMER_REPORT)
+    names, trending = folder_table(counts.NAME_SIGHTINGS), folder_table(counts.TRENDING_COUNTS)
+    by_day, leaders = folder_table(counts.DAILY_WISHES), folder_table(counts.WEEKLY_LEADERS)
+    folder, output = tmp_path / "text", str(tmp_path / "output")
+    folder.mkdir()
+    text = follow_lines(spark, str(folder))
+    for age in (0, 30):
+        seen = {*folder.iterdir(), *(tmp_path / "feed").iterdir()}
+        content = ["1,7", '1 "Zed"', statement("'A', '2024-03-01', 1, 100")]
+        (folder / f"{age}.txt").write_text("\n".join(content))
+        feed.send(INSERT)
+        for file in {*folder.iterdir(), *(tmp_path / "feed").iterdir()} - seen:
+            os.utime(file, (time.time() - age * 86_400,) * 2)
         await_all(
-            start_dropping(dropping),
-            daily.start_running_days(feed.stream, watermarked, run.stage("watermark")),
-            daily.start_late_tracking(
-                feed.stream, correcting, f"{output}/late", run.stage("correct"), correct=True
-            ),
+            start_statement_writer(text, applied, output, run.stage("writer")),
+            booking.start_direct_upsert(feed.stream, booked, output, run.stage("topic")),
+            counts.start_name_counts(text, names, run.stage("names")),
+            counts.start_trending_counts(text, users, products, trending, run.stage("trending")),
+            counts.start_weekly_leaders(text, by_day, leaders, run.stage("weekly")),
         )
-    assert rows_of(dropping.read()) == rows_of(watermarked.read())
-    assert rows_of(daily.with_late_messages(spark, dropping, f"{output}/dropped")) == [
-        (DAY_0, "A", ENTERED, 0, 1, 1),
-        (DAY_1, "A", ENTERED, 0, 2, 0),
-    ]
-    assert rows_of(daily.with_late_messages(spark, correcting, f"{output}/late")) == [
-        (DAY_0, "A", ENTERED, 0, 2, 1),
-        (DAY_1, "A", ENTERED, 0, 2, 0),
-    ]
+    assert rows_of(applied.read()) == rows_of(booked.read()) == [("A", ENTERED, 2, 200)]
+    assert rows_of(names.read().select("hero_name", "total_number")) == [("Zed", 2)]
+    assert rows_of(trending.read()) == [(7, 2)]
+    assert rows_of(leaders.read().drop("window_start")) == [(1, 7, 1)] * 14
+
+
+def test_alerts_are_added_revised_and_withdrawn(spark, tmp_path, feed, run, folder_table):
+    alerts, wishes = folder_table(RESTOCK_ALERTS), Feed(spark, tmp_path / "wishes", LINES)
+
+    def stock(lsn, quantity, hours):
+        product = {"id": 7, "quantity": quantity}
+        return envelope(after=product, lsn=lsn, committed_ms=epoch_ms(hours=hours))
 
+    def alerts_after(*changes):
+        feed.send(*changes)
+        await_all(start_restock_alerts(wishes.stream, feed.stream, alerts, run))
+        return rows_of(alerts.read().select("user_id", "restock_lsn", "quantity", "wishes"))
 
-def test_running_totals_refuse_an_additive_table(feed, run, folder_table):
-    with pytest.raises(ValueError, match="replace"):
-        daily.start_running_days(feed.stream, folder_table(DAILY_REPORT), run)
+    wishes.add(("a", at(hours=2), "1,7"), ("a", at(hours=2), "1,7"), ("a", at(hours=-1), "2,7"))
+    expect_crash(start_restock_alerts(wishes.stream, feed.stream, Crashing(alerts), run))
+    assert alerts_after(stock(10, 0, hours=0), stock(50, 9, hours=9)) == [(1, 50, 9, 2)]
+    assert alerts_after(stock(40, 3, hours=5)) == [(1, 40, 3, 2)]
+    assert alerts_after(stock(20, 1, hours=2)) == []
 
 
 def test_only_the_first_copy_passes_even_after_a_crash(spark, feed, run, output, monkeypatch):
@@ -346,10 +411,9 @@ def test_each_batch_is_logged_once(feed, run, output, caplog):
 
 
 def test_the_tail_shows_every_message_once(spark, feed, run, output, capsys):
-    for values in ([None, b""], [b"caf\xc3\xa9 \xff"]):
+    for values in ([None, *[b""] * 30], [b"caf\xc3\xa9 \xff"]):
         feed.send(*values)
         await_all(start_tail(feed.stream, output, run))
-    texts = [(None,), ("",), ("caf\xe9 \N{REPLACEMENT CHARACTER}",)]
-    assert rows_of(spark.read.parquet(output).select("value_text")) == texts
-    await_all(start_tail(feed.stream, None, run.stage("console")))
+    texts = [(None,), *[("",)] * 30, ("caf\xe9 \N{REPLACEMENT CHARACTER}",)]
+    assert rows_of(read_batches(spark, output, "value_text string")) == texts
     assert "caf\xe9" in capsys.readouterr().out
