@@ -53,7 +53,7 @@ def fit_additive_model(
             np.bincount(cells, amounts, BINS ** len(term)).reshape((BINS,) * len(term))
             for amounts in (labels - predicted, predicted * (1 - predicted))
         )
-        return _single_tree(gradient, curvature) if len(term) == 1 else _pair_tree(gradient, curvature)
+        return (_single_tree if len(term) == 1 else _pair_tree)(gradient, curvature)
 
     def boost() -> None:
         for _ in range(cycles):

@@ -69,8 +69,8 @@ def count_hashes(
 
     def ask(block: pa.Table) -> pa.Table:
         sender = block["block"][0].as_py()
-        found = enumerate(tallies(_with_plain_texts(block)))
-        return pa.concat_tables(_requests(series, sender, *tally, fan, 1) for series, tally in found)
+        series = enumerate(tallies(_with_plain_texts(block)))
+        return pa.concat_tables(_requests(at, sender, *tally, fan, 1) for at, tally in series)
 
     return _answers(blocks.rows.groupBy("block").applyInArrow(ask, _REQUEST), fan, 1, levels)
 
@@ -89,7 +89,8 @@ def apply_with_totals(
 
         return function(_with_plain_texts(block), totals)
 
-    return blocks.rows.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
+    paired = blocks.rows.groupBy("block").cogroup(answers.groupBy("sender"))
+    return paired.applyInArrow(apply, schema)
 
 
 def _answers(requests: DataFrame, fan: int, level: int, levels: int) -> DataFrame:

@@ -125,9 +125,9 @@ def _shingle_rows(texts: DataFrame, width: int) -> DataFrame:
     )
     following = [F.get("words", F.col("start") + step) for step in range(1, width)]
     count = F.size("words") - width + 1
-    return starts.where(F.col("start") < count).select(
-        "text_key", count.alias("n_shingles"), F.concat_ws(" ", "first", *following).alias("shingle")
-    )
+    shingle = F.concat_ws(" ", "first", *following).alias("shingle")
+    whole = starts.where(F.col("start") < count)
+    return whole.select("text_key", count.alias("n_shingles"), shingle)
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, ceilings: dict[int, int]) -> DataFrame:

@@ -68,7 +68,7 @@ def attach_by_text(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     straight from a shuffle, so Spark splits the partition of a text with very many copies.
     """
     key = unused_name()
-    facts = broadcast_if_small(facts).select(F.col("text_key").alias(key), F.struct("*").alias(name))
+    facts = broadcast_if_small(facts).selectExpr(f"text_key AS {key}", f"struct(*) AS {name}")
     return docs.withColumn(key, text_key()).join(facts, key, "left").drop(key)
 
 

@@ -91,7 +91,7 @@ class JaccardJoin:
         self._sets = written(sets, "shingle-sets")
 
     def links(self) -> DataFrame:
-        """``doc_id``, ``other_id`` and ``jaccard`` of all linked distinct texts, by their least ids.
+        """``doc_id``, ``other_id`` and ``jaccard`` of linked distinct texts, by their least ids.
 
         Many near copies of one text make quadratically many links. ``groups`` avoids those.
         """
@@ -107,7 +107,7 @@ class JaccardJoin:
         )
 
     def groups(self) -> DataFrame:
-        """Each ``text_key`` and ``size``, and its group's ``n_rows``, ``first_id``, ``first_key``."""
+        """``text_key``, ``size``, and the group's ``n_rows``, ``first_id`` and ``first_key``."""
         texts = self._copies.join(self._signed.select("text_key", "size"), "text_key")
         texts = _with_component(texts, self._components())
         first = F.min(F.struct(F.isnull("first_id"), "first_id", "text_key"))
@@ -185,9 +185,8 @@ class JaccardJoin:
         for end in "ab":
             pairs = pairs.join(self._sets.toDF(end, f"set_{end}"), end)
         counted = pairs.mapInArrow(_overlaps, "a binary, b binary, shared long, either long")
-        return counted.selectExpr(
-            "a", "b", f"100 * shared >= {self._percent} * either AS linked", "shared / either jaccard"
-        )
+        linked = f"100 * shared >= {self._percent} * either AS linked"
+        return counted.selectExpr("a", "b", linked, "shared / either AS jaccard")
 
 
 def _first_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -265,4 +264,4 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             merged = np.sort(np.concatenate(sets).view(np.uint64))
             shared[row] = np.count_nonzero(merged[1:] == merged[:-1])
             either[row] = len(merged) - shared[row]
-        yield pa.record_batch({"a": pairs["a"], "b": pairs["b"], "shared": shared, "either": either})
+        yield pa.record_batch(dict(a=pairs["a"], b=pairs["b"], shared=shared, either=either))

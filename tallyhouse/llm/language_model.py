@@ -54,9 +54,9 @@ def score_texts(
 
     Tokens are the words between ASCII white space, with A to Z lowered, and then an end mark, so
     a null or empty text has one. Repeated rows are counted and scored each. The result has
-    ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and the
-    text's log10 probability by the root state alone (``base_score``) and by the model (``score``).
-    Without training rows, both are 0.
+    ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and
+    the text's log10 probability by the root state alone (``base_score``) and by the whole model
+    (``score``). Without training rows, both are 0.
     """
     if order < 1 or novelty <= 0:
         raise ValueError("order must be at least 1 and novelty above 0")
@@ -192,8 +192,10 @@ class _Automaton:
                 wanted = _arc_keys(here, reading[waiting])
                 arcs = np.searchsorted(self.arc_keys, wanted, side="right") - 1
                 found = self.arc_keys[arcs] == wanted
-                added[waiting] += np.where(found, self.arc_weights[arcs], self.failure_weights[here])
-                states[waiting] = np.where(found, self.arc_targets[arcs], self.failure_targets[here])
+                weight = np.where(found, self.arc_weights[arcs], self.failure_weights[here])
+                target = np.where(found, self.arc_targets[arcs], self.failure_targets[here])
+                added[waiting] += weight
+                states[waiting] = target
                 waiting = waiting[~found & (here != _ROOT)]
         return weights[self.history :].T.ravel()[: len(words)]
 

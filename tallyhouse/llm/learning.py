@@ -15,7 +15,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """The ``size`` rows whose keys hash lowest. Rows without a real chance never leave their task."""
+    """The ``size`` rows whose keys hash lowest. Those without a chance never leave their task."""
     draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
     likely = (2 * size + 100) / max(rows.count(), 1)
     return rows.where(draw <= likely).orderBy(draw).limit(size)

@@ -88,7 +88,8 @@ def _placed_on_curves(rows: DataFrame, probes: DataFrame, curves: int, page_rows
 
     both = rows.withColumn("is_probe", F.lit(False))
     both = both.unionByName(probes.withColumn("is_probe", F.lit(True)))
-    keyed = written(both.withColumn("keys", sliced_udf(keys_of, "array<long>")("embedding")), "keys")
+    keyed = both.withColumn("keys", sliced_udf(keys_of, "array<long>")("embedding"))
+    keyed = written(keyed, "curve-keys")
     entries = keyed.select(*both.columns, F.posexplode("keys").alias("curve", "key"))
     order = ["curve", F.size("embedding"), "key", "vec_id"]
     ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order, "is_probe")

@@ -22,7 +22,7 @@ from tallyhouse.llm.tagger import Tagger, symbols_of
 
 _MIN_LEARNED_SPAN = 7
 _SLICE_BYTES = 2 << 20
-_FOUND = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()})
+_FOUND = pa.struct({"kind": "string", "start": "int32", "end": "int32", "learned": "bool"})
 
 
 def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -94,7 +94,7 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """Each row's memory as a binary value."""
-        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
+        buffers = [None, *map(pa.py_buffer, (self.bounds * self.values.itemsize, self.values))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
 

@@ -174,7 +174,7 @@ class Tagger:
         return np.concatenate(live), np.concatenate(kept, 2)
 
     def _leaves_outside(self, scores: np.ndarray) -> np.ndarray:
-        """Viterbi's forward pass, only to see whether a path in a span ever leads in each window."""
+        """Viterbi's forward pass, only to see in which windows a path in a span ever leads."""
         entering = self.transitions[0, 1:, None]
         leads, lead = scores[:, 1:] - scores[:, :1], entering
         for here in leads:
@@ -183,7 +183,7 @@ class Tagger:
 
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Viterbi: the best tags, shaped (position, window), of paths that come from and go to tag 0."""
+    """Viterbi: the best tags, shaped (position, window), between two positions of tag 0."""
     best = transitions[0][:, None] + scores[0]
     came_from = np.zeros(scores.shape, np.uint8)
     for step in range(1, len(scores)):

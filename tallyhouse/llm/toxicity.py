@@ -72,7 +72,7 @@ def fit_toxicity(
     sample = examples.withColumn("terms", located("terms")).toArrow().sort_by("doc_id")
     present = Ragged.of_lists(sample["terms"].combine_chunks())
     marks = sample["label"].to_numpy()
-    # Trusting terms as far as they lean suits slurs and few labels, but stifles pairs of mild words.
+    # Trusting terms as far as they lean suits slurs and few labels, but not pairs of mild words.
     options = (leanings, np.ones(len(terms)))
     trust = min(options, key=lambda option: _validation_loss(present, marks, option, rank))
     return ToxicityModel(terms, *_descend(present, marks, trust, rank))

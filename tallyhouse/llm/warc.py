@@ -92,8 +92,8 @@ def write_archives(
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.{warc,warc.gz}") -> DataFrame:
     """``path`` and ``length`` of the archives in and below a folder."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path", "length")
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(folder, "binaryFile").select("path", "length")
 
 
 def read_records(
@@ -127,16 +127,16 @@ def read_records(
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """The records without payloads. A revisit gets its response's size, and its page as ``refers_to``.
+    """The records without their payloads, and with ``refers_to``.
 
-    Both stay null if that response isn't among the records.
+    A revisit gets the ``page_id`` and size of its response, or nulls if that isn't in the input.
     """
     index = written(records.drop("payload"), "record-index")
     responses = index.where("record_type = 'response'").selectExpr(
-        "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes AS revisited_bytes"
+        "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes"
     )
-    resolved = index.where("record_type = 'revisit'").join(responses, "refers_to_record", "left")
-    resolved = resolved.withColumn("payload_bytes", F.col("revisited_bytes")).drop("revisited_bytes")
+    revisits = index.where("record_type = 'revisit'").drop("payload_bytes")
+    resolved = revisits.join(responses, "refers_to_record", "left")
     others = index.where("NOT record_type <=> 'revisit'")
     return others.unionByName(resolved, allowMissingColumns=True)
 

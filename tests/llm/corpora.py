@@ -74,12 +74,13 @@ def write_tables(folder, docs=(), labels=(), benchmark=(), pages=(), embeddings=
     """A folder with all five corpus tables."""
     described = [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in docs]
     vectors = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+    embeddings = [dict(zip(vectors.names, row)) for row in embeddings]
     tables = {
         "documents": arrow_table(described, DOCUMENTS),
         "labels": arrow_table(labels, "doc_id bigint, quality int, toxic int"),
         "benchmark": arrow_table(benchmark, "item_id bigint, text string"),
         "pages": arrow_table(pages, "page_id bigint, url string, html string"),
-        "embeddings": pa.Table.from_pylist([dict(zip(vectors.names, e)) for e in embeddings], vectors),
+        "embeddings": pa.Table.from_pylist(embeddings, vectors),
     }
     for name, table in tables.items():
         pq.write_table(table, table_path(folder, name))

@@ -91,11 +91,12 @@ def test_one_kind_of_label_is_predicted_everywhere(spark, label):
     labels = labels_of(spark, [label] * 4, "mark")
     scored = score_quality(docs, fit_quality(docs, labels, "mark"))
     scored = score_toxicity(scored, fit_toxicity(docs, labels, "mark"))
-    assert {round(s) for row in rows_of(scored.select("quality", "toxicity")) for s in row} == {label}
+    assert (np.round(rows_of(scored.select("quality", "toxicity"))) == label).all()
 
 
 def test_examples_are_bounded_and_odd_labels_resolved(spark):
     docs = documents(spark, [*"abcdef", (None, "g")])
     labels = labels_of(spark, [0, None, 7, 1, (0, 1), (3, 1), (None, 1), (4, 0)], "mark")
-    assert rows_of(labelled_texts(docs, labels, "mark", 9)) == [(0, "a", 1), (3, "d", 1), (4, "e", 0)]
+    examples = rows_of(labelled_texts(docs, labels, "mark", 9))
+    assert examples == [(0, "a", 1), (3, "d", 1), (4, "e", 0)]
     assert labelled_texts(docs, labels, "mark", 2).count() == 2

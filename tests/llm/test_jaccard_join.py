@@ -44,7 +44,8 @@ def candidates(sets, percent, class_limits):
     ragged = Ragged.of_lengths(np.array(flat, np.uint64), np.array([len(s) for s in sets]))
     frequencies = np.array([counts[token] for token in flat])
     buckets = defaultdict(list)
-    for row, signature, reach in zip(*prefix_signatures(ragged, frequencies, percent, class_limits)):
+    signatures = prefix_signatures(ragged, frequencies, percent, class_limits)
+    for row, signature, reach in zip(*signatures):
         buckets[signature].append((int(row), int(reach)))
     return {
         (a, b)
@@ -124,7 +125,8 @@ def test_crowds_of_near_copies_cost_about_one_check_each(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(16), 40_000)
-    kept = [(2, text + " end"), (2, "other"), (None, "no id"), (5, None), (5, None), (6, " "), (8, "b")]
+    kept = [(2, text + " end"), (2, "other"), (None, "no id"), (8, "b")]
+    kept += [(5, None), (5, None), (6, " ")]
     dropped = [(2, text + " end"), (3, text), (None, text), (None, "NO ID"), (9, "b"), (None, "b")]
     docs = with_clashing_columns(documents(spark, [*dropped, *kept]))
     found = drop_near_duplicates(docs)

@@ -21,9 +21,8 @@ class PlainModel:
 
     def __init__(self, texts, order):
         self.order = order
-        self.counts = Counter(
-            gram[start:] for text in texts for gram in self.grams(text) for start in range(len(gram))
-        )
+        longest = (gram for text in texts for gram in self.grams(text))
+        self.counts = Counter(gram[start:] for gram in longest for start in range(len(gram)))
         singles = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.tokens, self.mass = sum(singles), sum(singles) + len(singles) + 1
 

@@ -17,7 +17,7 @@ def vectors_of(spark, rows):
 
 
 def recall_of(found, matrix, k=5):
-    """The share of true neighbours found for ids divisible by 50. Scores and order must be exact."""
+    """The share of true neighbours found for ids divisible by 50. Scores must be exact."""
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     hits = []
     for query in range(0, len(matrix), 50):

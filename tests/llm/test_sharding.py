@@ -27,7 +27,7 @@ def corpus(name):
     return {"varied": texts, "hot": texts[:600] + ["copy" * 30] * 300, "odd": ODD_TEXTS}[name]
 
 
-@pytest.mark.parametrize(("name", "shards"), [("varied", 16), ("varied", 1), ("hot", 8), ("odd", 16)])
+@pytest.mark.parametrize("name, shards", [("varied", 16), ("varied", 1), ("hot", 8), ("odd", 16)])
 def test_the_largest_shard_is_as_small_as_any_contiguous_partition_allows(spark, name, shards):
     texts = [(text or "").encode() for text in corpus(name)]
     manifest = rows_of(assign_shards(with_clashing_columns(documents(spark, corpus(name))), shards))

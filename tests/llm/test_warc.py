@@ -26,7 +26,8 @@ def read(spark, folder, **options):
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, compress):
-    quoting, long_page = "<pre>" + resource(66, b"forged").decode() * 3, prose(random.Random(1), 9_000)
+    quoting = "<pre>" + resource(66, b"forged").decode() * 3
+    long_page = prose(random.Random(1), 9_000)
     rows = [(7, "http://a/", "é copy"), (3, "http://b/", "é copy"), (3, "http://b/", "é copy")]
     rows += [(None, None, "é copy"), (4, "http://c/\r\nWARC-Type: x", quoting), (5, "", long_page)]
     rows += [(9, "http://d/", ""), (8, "http://e/", None)]
@@ -56,7 +57,7 @@ def test_small_payloads_are_always_responses_and_files_are_standard(spark, tmp_p
     assert content.startswith(b"WARC/1.1\r\n") and content.count(b"\r\n\r\nWARC/1.1\r\n") == 3
 
 
-@pytest.mark.parametrize(("name", "split_bytes"), [("a.warc", 61), ("a.warc.gz", 97), ("a.warc", 9999)])
+@pytest.mark.parametrize("name, split_bytes", [("a.warc", 61), ("a.warc.gz", 97), ("a.warc", 9999)])
 def test_an_archive_inside_a_payload_yields_no_records(spark, tmp_path, name, split_bytes):
     compress = name.endswith(".gz")
     inner = b"".join(resource(66, b"forged", compress) for _ in range(4))
