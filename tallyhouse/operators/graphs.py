@@ -30,34 +30,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     passes = Passes("components")
     links = passes.write(links.distinct())
-    while True:
-        links = passes.write(_small_star(_large_star(links.select("high", "low"))))
-        if links.where("moved").isEmpty():
-            return links.selectExpr("high AS node", "low AS component")
+    while not _are_stars(links):
+        links = passes.write(_small_star(_large_star(links)))
+    return links.selectExpr("high AS node", "low AS component")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node either has one link down and no other, or only links up."""
+    ends = links.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, down, up)")
+    roles = ends.groupBy("node").agg(F.expr("sum(down) + max(up) AS roles"))
+    return roles.where("roles > 1").count() == 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end on to that node's own least neighbour."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    rewired = lookup_join(links, least, "low", "left").selectExpr(
-        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-    )
-    return _distinct_links(rewired)
+    rewired = lookup_join(links, least, "low", "left")
+    return rewired.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node only its least neighbour, and link its other lower ones to that."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"), F.max("moved").alias("stirred"))
-    rewired = lookup_join(links, least, "high").selectExpr(
-        "if(low = least, high, low) AS high",
-        "least AS low",
-        "moved OR stirred OR low <> least AS moved",
-    )
-    return _distinct_links(rewired)
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    rewired = lookup_join(links, least, "high")
+    return rewired.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def trace_roots(links: DataFrame) -> DataFrame:

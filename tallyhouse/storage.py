@@ -102,12 +102,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         _discard(folder)
 
 
-def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str = "step", within: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer the true
-    size of the rows.
+    size of the rows. A table ``within`` a temporary folder goes when that does.
     """
+    if within:
+        return _write_table(rows, within.child(f"{purpose}-{uuid.uuid4().hex}"))
     return _write_table(rows, _new_folder(rows.sparkSession, purpose))
 
 
