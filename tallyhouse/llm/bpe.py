@@ -101,18 +101,35 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list is empty. A list with a null or unknown id gives nulls.
     """
     token_bytes = vocabulary.token_bytes()
+    decoded = sliced_udf(lambda lists: _decoded(Ragged.of_lists(lists), token_bytes), "binary")
+    rows = rows.withColumn("decoded_bytes", decoded("token_ids"))
+    return rows.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
-    def decoded(lists: pa.Array) -> pa.Array:
-        tokens = Ragged.of_lists(lists)
-        listed = (tokens.values >= 0) & (tokens.values < len(token_bytes))
-        ids = pa.array(np.where(listed, tokens.values, 0).astype(np.int32), mask=~listed)
-        pieces = token_bytes.take(ids)
-        broken = tokens.sums(pieces.is_null().to_numpy(zero_copy_only=False)) > 0
-        data = Ragged.of_bytes(pieces.fill_null(b""))
-        return pc.if_else(broken, None, Ragged(data.values, data.bounds[tokens.bounds]).to_binary())
 
-    rows = rows.withColumn("decoded_bytes", sliced_udf(decoded, "binary")("token_ids"))
-    return rows.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker, to audit a vocabulary against a corpus.
+
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and ``decoded_bytes``.
+    """
+    encoder, token_bytes = _Encoder(vocabulary), vocabulary.token_bytes()
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        tokens = encoder.tokens(Ragged.of_bytes(texts))
+        packed = Ragged(tokens.values.astype("<u4"), tokens.bounds).to_binary()
+        columns = [packed, _decoded(tokens, token_bytes)]
+        return pa.StructArray.from_arrays(columns, ["packed_ids", "decoded_bytes"])
+
+    both = sliced_udf(there_and_back, "packed_ids binary, decoded_bytes binary", _SLICE_BYTES)
+    return with_fields(docs, both(whole_text()))
+
+
+def _decoded(tokens: Ragged, token_bytes: pa.Array) -> pa.Array:
+    listed = (tokens.values >= 0) & (tokens.values < len(token_bytes))
+    ids = pa.array(np.where(listed, tokens.values, 0).astype(np.int32), mask=~listed)
+    pieces = token_bytes.take(ids)
+    broken = tokens.sums(pieces.is_null().to_numpy(zero_copy_only=False)) > 0
+    data = Ragged.of_bytes(pieces.fill_null(b""))
+    return pc.if_else(broken, None, Ragged(data.values, data.bounds[tokens.bounds]).to_binary())
 
 
 class _Encoder:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, warc
 from tallyhouse.llm.decontamination import mark_contaminated
-from tallyhouse.llm.frames import sliced_udf
 from tallyhouse.llm.inputs import multilingual_vocabulary, read_corpus_table
 from tallyhouse.llm.jaccard_join import similarity_components
 from tallyhouse.llm.language_model import score_texts
@@ -20,7 +16,6 @@ from tallyhouse.llm.pii import find_pii
 from tallyhouse.llm.pii_patterns import KINDS
 from tallyhouse.llm.pii_training import fit_pii_tagger
 from tallyhouse.llm.quality import fit_quality, score_quality
-from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhouse.storage import scratch_folder
@@ -28,12 +23,10 @@ from tallyhouse.storage import scratch_folder
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
-    vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(_documents(spark, data_dir), multilingual_vocabulary()).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sliced_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
@@ -123,9 +116,3 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    """SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    rows = Ragged.of_lists(lists)
-    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows], pa.string())
