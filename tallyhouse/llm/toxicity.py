@@ -49,13 +49,12 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 4_096,
     rank: int = 4,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents, with vectors of length ``rank``.
 
-    Spark hashes and counts their terms, copies once. The model gets parameters for the
-    ``max_terms`` that lean most clearly towards toxic texts, and only those terms' positions are
+    Spark hashes and counts their terms, copies once. Every term that leans significantly towards
+    toxic texts gets parameters, as both halves of a toxic pair do, and only those terms are
     collected. Without toxic examples, it finds nothing toxic.
     """
     hashed = sliced_udf(lambda texts: hashed_terms(texts).to_lists(), "array<int>")
@@ -64,7 +63,7 @@ def fit_toxicity(
     examples = examples.groupBy("doc_id", "label").agg(F.max("terms").alias("terms"))
     examples = examples.groupBy("label", "terms").agg(F.min("doc_id").alias("doc_id"))
     examples = written(examples, "toxicity-examples")
-    leaning = _leaning_terms(examples, max_terms).toArrow().sort_by("term")
+    leaning = _leaning_terms(examples).toArrow().sort_by("term")
     terms, leanings = leaning["term"].to_numpy(), leaning["leaning"].to_numpy()
     located = sliced_udf(
         lambda lists: _positions(Ragged.of_lists(lists), terms).to_lists(), "array<int>"
@@ -99,8 +98,8 @@ def _probability(model: ToxicityModel) -> Column:
     return sliced_udf(lambda texts: pa.array(model.probabilities(texts)), "double")(whole_text())
 
 
-def _leaning_terms(examples: DataFrame, max_terms: int) -> DataFrame:
-    """The terms that toxic texts have most significantly more of, by a likelihood-ratio test.
+def _leaning_terms(examples: DataFrame) -> DataFrame:
+    """The terms that toxic texts have significantly more of, by a likelihood-ratio test.
 
     ``leaning`` runs from 0, for a term that is no commoner there, to 1 for one found only there.
     """
@@ -115,8 +114,6 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> DataFrame:
             (2 * (F.count("*") + 1) * divergence).alias("evidence"),
         )
         .where((F.col("leaning") > 0) & (F.col("evidence") >= _MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
     )
 
 
