@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tallyhouse.sources.tables import table_path
 from tests.helpers import assert_same, rows_of, sql_of
 from tests.llm.corpora import write_tables
@@ -125,3 +126,10 @@ def test_context_makes_held_out_texts_likelier(spark, sample_dir):
 def test_nearest_embeddings(spark, sample_dir):
     matrix = np.array(list(column_by_id(sample_dir, "embeddings", "embedding").values()))
     assert recall_of(rows_of(queries.nearest_embeddings(spark, sample_dir)), matrix) >= 0.9
+
+
+def test_the_command_writes_the_result_of_a_query(spark, sample_dir, tmp_path, texts):
+    main(["shard_manifest", sample_dir, str(tmp_path / "manifest")])
+    loads = pq.read_table(tmp_path / "manifest").to_pandas().groupby("shard")["size"].sum()
+    assert loads.sum() == sum(len(text.encode()) + 1 for text in texts.values())
+    assert len(loads) == 16 and loads.max() < 1.2 * loads.min()
