@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.ragged import run_starts
-from tallyhouse.storage import materialize
+from tallyhouse.storage import Folder, materialize
 
 SLICE_SIZE = 1 << 20
 MAX_BROADCAST_ROWS = 200_000
@@ -45,15 +46,21 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialize``, but the job's shuffle files go at once, not at a garbage collection."""
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each job's shuffle files go when it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows, purpose)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, earlier)
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+
+
+def written(rows: DataFrame, purpose: str, within: Folder | None = None) -> DataFrame:
+    """``materialize``, leaving nothing but the table on disk."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose, within)
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
