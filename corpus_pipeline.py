@@ -7,17 +7,21 @@ empty passes every stage and gets no tokens.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.frames import written
+from tallyhouse.llm.frames import freeing_shuffles
 from tallyhouse.llm.inputs import multilingual_vocabulary, read_corpus_table
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.pii import mask_pii
 from tallyhouse.llm.pii_training import fit_pii_tagger
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
+from tallyhouse.session import build_session
+from tallyhouse.storage import Passes
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +62,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the folder's documents. Each result is written, and read by the next."""
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Passes("corpus")
+    for _, stage in STAGES:
+        kept = stage(spark, docs, sf_dir)
+        with freeing_shuffles(spark):
+            docs = results.write(kept)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that doesn't exist yet")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
