@@ -39,15 +39,24 @@ class Blocks:
     count: int
 
 
+def compress_texts(rows: DataFrame) -> DataFrame:
+    """Compress ``text`` more tightly than a shuffle would, and add its size as ``text_bytes``."""
+    compressed = sliced_udf(_compressed_texts, "binary")(whole_text())
+    return rows.withColumns({"text_bytes": F.octet_length(whole_text()), "text": compressed})
+
+
+def plain_texts(compressed: pa.Array | pa.ChunkedArray) -> pa.Array:
+    decompress = zstandard.ZstdDecompressor().decompress
+    texts = pa.array(map(decompress, compressed.to_pylist()), pa.large_binary())
+    return texts.cast(pa.large_string())
+
+
 def deal_into_blocks(rows: DataFrame, *keys: str, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Assign blocks by the hash of ``keys``, so that a retried task finds the same rows in each."""
-    rows = rows.withColumn("text", whole_text())
-    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    """Deal rows of ``compress_texts`` by the hash of ``keys``, so that a retry deals them alike."""
+    size = rows.agg(F.sum(F.col("text_bytes") + _ROW_BYTES)).first()[0] or 0
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = max(size // block_bytes + 1, min(tasks, size // _MIN_BLOCK_BYTES))
-    block = F.pmod(F.xxhash64(*keys), F.lit(count))
-    packed = sliced_udf(_compressed_texts, "binary")("text")
-    return Blocks(rows.withColumns({"block": block, "text": packed}), count)
+    return Blocks(rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(count))), count)
 
 
 def count_hashes(
@@ -180,6 +189,4 @@ def _compressed_texts(texts: pa.Array) -> pa.Array:
 
 
 def _with_plain_texts(block: pa.Table) -> pa.Table:
-    decompress = zstandard.ZstdDecompressor().decompress
-    texts = pa.array(map(decompress, block["text"].to_pylist()), pa.large_binary())
-    return block.drop_columns("text").append_column("text", texts.cast(pa.large_string()))
+    return block.drop_columns("text").append_column("text", plain_texts(block["text"]))

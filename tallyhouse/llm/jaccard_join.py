@@ -11,32 +11,40 @@ their whole sets.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus_counts import apply_with_totals, count_hashes, deal_into_blocks
+from tallyhouse.llm.corpus_counts import (
+    apply_with_totals,
+    compress_texts,
+    count_hashes,
+    deal_into_blocks,
+    plain_texts,
+)
 from tallyhouse.llm.frames import (
     attach_by_text,
     broadcast_if_small,
     sliced_udf,
     text_key,
     unused_name,
-    whole_text,
     written,
 )
 from tallyhouse.llm.prefix_signatures import CLASS_LIMITS, prefix_signatures
 from tallyhouse.llm.ragged import Ragged, folded_words, hashed_shingles
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup_join, pairing_join
+from tallyhouse.storage import Folder, temporary_folder
 
-_MAX_HUB_ROUNDS = 8
+_MAX_HUB_PASSES = 8
 _CROWD = 30
+_PAIRS_PER_SHARD = 2_000
 _SIGNED = "text_key binary, size long, signatures array<long>, reaches array<long>"
 _POSTING = ("signature", "text_key", "size", "reach")
+_HOLDER = ("text_key", "size", "reach", "component")
 
 
 def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -45,17 +53,16 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Rows are linked by their texts, so a repeated id can lie in two components. Null ids are never
     a component's id, unless it has no other.
     """
-    join = JaccardJoin(docs, width, percent)
     rows = docs.select("doc_id", text_key().alias("text_key"))
     component = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return rows.join(join.groups(), "text_key").select(
+    return rows.join(_groups(docs, width, percent), "text_key").select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each component, that of the least id, and every row without words."""
-    groups = JaccardJoin(docs, width, percent).groups().where("size > 0 AND n_rows > 1")
+    groups = _groups(docs, width, percent).where("size > 0 AND n_rows > 1")
     keepers = groups.select("text_key", "first_id", F.expr("text_key = first_key AS kept"))
     name = unused_name()
     group = F.col(name)
@@ -64,41 +71,55 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return marked.where(group.isNull()).unionByName(first.dropDuplicates([name])).drop(name)
 
 
-class JaccardJoin:
-    """The index of a corpus, written once, from which its links or its groups are derived."""
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 80, class_limits: Sequence[int] = CLASS_LIMITS
+) -> DataFrame:
+    """``doc_id``, ``other_id`` and ``jaccard`` of all linked distinct texts, by their least ids.
+
+    Many near copies of one text make quadratically many pairs, which components don't need.
+    """
+    with temporary_folder(docs.sparkSession, "jaccard") as scratch:
+        return written(_Index(docs, width, percent, class_limits, scratch).links(), "pairs")
+
+
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``text_key``, ``size``, and the component's ``n_rows``, ``first_id`` and ``first_key``."""
+    with temporary_folder(docs.sparkSession, "jaccard") as scratch:
+        return written(_Index(docs, width, percent, CLASS_LIMITS, scratch).groups(), "groups")
+
+
+class _Index:
+    """A corpus's distinct texts, their shared signatures, and the sets of those that have any."""
 
     def __init__(
         self,
         docs: DataFrame,
-        width: int = 5,
-        percent: int = 80,
-        class_limits: Sequence[int] = CLASS_LIMITS,
+        width: int,
+        percent: int,
+        class_limits: Sequence[int],
+        scratch: Folder,
     ) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be at least 1 and percent from 1 to 100")
         self._percent = percent
-        rows = docs.select("doc_id", "text")
-        copies = rows.groupBy(text_key().alias("text_key"))
-        copies = copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
-        self._copies = written(copies, "distinct-texts")
-        texts = _first_copies(rows, self._copies.where("n_rows > 1"))
-        self._signed = written(_signed_texts(texts, width, percent, class_limits), "signatures")
-        self._postings = written(self._useful_postings(), "postings")
-        suspects = written(self._postings.select("text_key").distinct(), "suspects")
-        shingled = sliced_udf(lambda batch: _shingle_sets(batch, width).to_binary(), "binary")
-        sets = texts.join(broadcast_if_small(suspects), "text_key", "left_semi")
-        sets = sets.select("text_key", shingled(whole_text()).alias("shingles"))
-        self._sets = written(sets, "shingle-sets")
+        self._write = write = partial(written, within=scratch)
+        self._texts = write(_distinct_texts(docs), "texts")
+        self._signed = write(_signed_texts(self._texts, width, percent, class_limits), "signatures")
+        self._postings = write(self._useful_postings(), "postings")
+        suspects = write(self._postings.select("text_key").distinct(), "suspects")
+        suspects = self._texts.join(broadcast_if_small(suspects), "text_key", "left_semi")
 
-    def links(self) -> DataFrame:
-        """``doc_id``, ``other_id`` and ``jaccard`` of linked distinct texts, by their least ids.
+        def shingled(texts: pa.Array) -> pa.Array:
+            return _shingle_sets(plain_texts(texts), width).to_binary()
 
-        Many near copies of one text make quadratically many links. ``groups`` avoids those.
-        """
-        pairs = self._remaining_pairs(_unsettled(self._postings, None))
-        links = self._verified(pairs).where("linked")
+        sets = suspects.select("text_key", sliced_udf(shingled, "binary")("text").alias("shingles"))
+        self._sets = write(sets, "sets")
+
+    def links(self) -> DataFrame:
+        unsettled = self._write(_unsettled(self._postings, None), "unsettled")
+        links = self._verified(self._remaining_pairs(unsettled)).where("linked")
         for end in "ab":
-            ids = self._copies.selectExpr(f"text_key AS {end}", f"first_id AS id_{end}")
+            ids = self._texts.selectExpr(f"text_key AS {end}", f"first_id AS id_{end}")
             links = links.join(ids, end)
         return links.selectExpr(
             "if(id_b < id_a, id_b, id_a) AS doc_id",
@@ -107,8 +128,7 @@ class JaccardJoin:
         )
 
     def groups(self) -> DataFrame:
-        """``text_key``, ``size``, and the group's ``n_rows``, ``first_id`` and ``first_key``."""
-        texts = self._copies.join(self._signed.select("text_key", "size"), "text_key")
+        texts = self._texts.join(self._signed.select("text_key", "size"), "text_key")
         texts = _with_component(texts, self._components())
         first = F.min(F.struct(F.isnull("first_id"), "first_id", "text_key"))
         totals = texts.groupBy("component").agg(
@@ -117,34 +137,38 @@ class JaccardJoin:
             first["text_key"].alias("first_key"),
         )
         members = texts.select("text_key", "size", "component")
-        return written(lookup_join(members, totals, "component").drop("component"), "groups")
+        return lookup_join(members, totals, "component").drop("component")
 
     def _components(self) -> DataFrame | None:
         """The connected components of all links, without verifying those that would add nothing.
 
         First each text is tried against one hub, which connects a crowd of near copies with as
-        many checks as it has members. That is repeated while crowds remain. The last round checks
+        many checks as it has members. That is repeated while crowds remain. The last pass checks
         every candidate pair whose texts are still in different components, so no link is lost.
         """
         components, tried = None, []
-        pairs, last = self._hub_pairs(self._postings), False
-        while True:
+
+        def connect(pairs: DataFrame) -> bool:
+            nonlocal components
             untried = reduce(lambda left, done: left.join(done, ["a", "b"], "anti"), tried, pairs)
-            tried.append(written(self._verified(untried), "verified-pairs"))
+            tried.append(self._write(self._verified(untried), "verified-pairs"))
             links = tried[-1].where("linked").select("a", "b")
-            progress = not links.isEmpty()
-            if progress:
-                known = [] if components is None else [components]
-                components = connected_components(reduce(DataFrame.union, known, links))
-            if last:
-                return components
-            unsettled = written(_unsettled(self._postings, components), "unsettled")
+            if links.isEmpty():
+                return False
+            components = connected_components(links.union(components) if components else links)
+            return True
+
+        connect(self._hub_pairs(_with_component(self._postings, None)))
+        while True:
+            unsettled = self._write(_unsettled(self._postings, components), "unsettled")
             outsiders = unsettled.where("outsider")
-            crowding = outsiders.agg(F.avg("n_outsiders")).first()[0]
+            crowding = outsiders.agg(F.max("n_outsiders")).first()[0]
             if crowding is None:
                 return components
-            last = crowding <= _CROWD or not progress or len(tried) == _MAX_HUB_ROUNDS
-            pairs = self._remaining_pairs(unsettled) if last else self._hub_pairs(outsiders)
+            worth_hubs = crowding > _CROWD and len(tried) < _MAX_HUB_PASSES
+            if not (worth_hubs and connect(self._hub_pairs(outsiders))):
+                connect(self._remaining_pairs(unsettled))
+                return components
 
     def _may_link(self, reach: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes link if they overlap in ``reach`` shingles."""
@@ -167,17 +191,17 @@ class JaccardJoin:
 
     def _hub_pairs(self, postings: DataFrame) -> DataFrame:
         """For each text one partner: the least unusual holder of its rarest shared signature."""
-        ranked = F.struct(F.expr("size - reach AS oddity"), "text_key", "size", "reach")
+        ranked = F.struct(F.expr("size - reach AS oddity"), *_HOLDER)
         hubs = postings.groupBy("signature").agg(F.min(ranked).alias("other"))
-        offers = lookup_join(postings, hubs, "signature").where("text_key <> other.text_key")
+        offers = lookup_join(postings, hubs, "signature").where("component <> other.component")
         best = F.min(F.struct(-F.col("reach"), "other"))["other"].alias("other")
         return _as_pairs(offers.where(self._pair_may_link()).groupBy("text_key").agg(best))
 
     def _remaining_pairs(self, unsettled: DataFrame) -> DataFrame:
         """Pair outsiders with the holders in other components. Large buckets are sharded."""
-        other = F.struct("text_key", "size", "reach", "component").alias("other")
+        other = F.struct(*_HOLDER).alias("other")
         outsiders = unsettled.where("outsider").select("signature", other)
-        met = pairing_join(unsettled, outsiders, "signature")
+        met = pairing_join(unsettled, outsiders, "signature", _PAIRS_PER_SHARD)
         once = F.expr("NOT outsider OR component < other.component")
         return _as_pairs(met.where(once & self._pair_may_link()))
 
@@ -189,12 +213,14 @@ class JaccardJoin:
         return counted.selectExpr("a", "b", linked, "shared / either AS jaccard")
 
 
-def _first_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``text_key`` and ``text`` of each distinct text. Only those with copies are regrouped."""
-    marked = attach_by_text(rows, repeated, "copies").withColumn("text_key", text_key())
-    first = marked.where("copies IS NOT NULL AND doc_id <=> copies.first_id")
-    distinct = marked.where("copies IS NULL").unionByName(first.dropDuplicates(["text_key"]))
-    return distinct.select("text_key", "text")
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text once, compressed. A task passes on only one of its copies of a text."""
+    keyed = compress_texts(docs.select("doc_id", "text", text_key().alias("text_key")))
+    return keyed.groupBy("text_key").agg(
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("n_rows"),
+        *(F.any_value(name).alias(name) for name in ("text", "text_bytes")),
+    )
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Ragged:

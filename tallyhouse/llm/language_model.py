@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus_counts import (
     BLOCK_BYTES,
     apply_with_totals,
+    compress_texts,
     count_hashes,
     deal_into_blocks,
 )
@@ -63,7 +64,7 @@ def score_texts(
     rows = docs.select(
         F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), "text"
     )
-    blocks = deal_into_blocks(rows, "doc_id", "text", block_bytes=block_bytes)
+    blocks = deal_into_blocks(compress_texts(rows), "doc_id", "text", block_bytes=block_bytes)
 
     def tallies(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         tokens = _tokens(block)

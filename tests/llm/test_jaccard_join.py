@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import jaccard_join
-from tallyhouse.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similarity_components
+from tallyhouse.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tallyhouse.llm.prefix_signatures import prefix_signatures
 from tallyhouse.llm.ragged import Ragged
 from tests.helpers import rows_of
@@ -102,15 +102,15 @@ def test_components_are_those_of_all_links(spark, texts):
 
 def test_links_are_all_pairs_of_distinct_texts(spark, texts):
     distinct = sorted({text or "" for text in texts})
-    join = JaccardJoin(documents(spark, distinct * 2), width=3, percent=70, class_limits=(2, 20))
-    assert rows_of(join.links()) == all_links([shingles(text, 3) for text in distinct], 70)
+    pairs = similar_pairs(documents(spark, distinct * 2), width=3, percent=70, class_limits=(2, 20))
+    assert rows_of(pairs) == all_links([shingles(text, 3) for text in distinct], 70)
 
 
 def test_crowds_of_near_copies_cost_about_one_check_each(spark, monkeypatch):
     chance, checks, write = random.Random(15), [], jaccard_join.written
 
-    def counting(rows, purpose):
-        table = write(rows, purpose)
+    def counting(rows, purpose, within=None):
+        table = write(rows, purpose, within)
         checks.append(table.count() if purpose == "verified-pairs" else 0)
         return table
 

@@ -9,7 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus_counts import apply_with_totals, count_hashes, deal_into_blocks
+from tallyhouse.llm.corpus_counts import (
+    apply_with_totals,
+    compress_texts,
+    count_hashes,
+    deal_into_blocks,
+)
 from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.ragged import folded_words
 from tests.helpers import rows_of
@@ -84,7 +89,7 @@ def test_every_block_gets_the_corpus_totals_through_any_number_of_levels(spark,
     def listed(block, totals):
         return pa.table({"hash": next(tallies(block))[0].view(np.int64), "total": totals(0)})
 
-    blocks = deal_into_blocks(documents(spark, texts), "doc_id", block_bytes=4_000)
+    blocks = deal_into_blocks(compress_texts(documents(spark, texts)), "doc_id", block_bytes=4_000)
     answers = count_hashes(blocks, tallies, fan_out)
     expected = Counter(folded_words(pa.array([t or "" for t in texts])).values.view(np.int64))
     found = rows_of(apply_with_totals(blocks, answers, listed, "hash long, total long"))
