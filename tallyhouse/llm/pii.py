@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import sliced_udf, unused_name, whole_text
 from tallyhouse.llm.pii_patterns import KINDS, Span, pattern_spans
-from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.ragged import Ragged, byte_class
 from tallyhouse.llm.tagger import Tagger, symbols_of
 
 _MIN_LEARNED_SPAN = 7
+# Every kind has digits, an at sign, or a bracket that disguises one. Plain words never count.
+_TELLING = byte_class(b"0123456789@([{")
 _SLICE_BYTES = 2 << 20
 _FOUND = pa.struct({"kind": "string", "start": "int32", "end": "int32", "learned": "bool"})
 
@@ -83,11 +85,11 @@ def _spans_by_row(texts: pa.Array, tagger: Tagger) -> dict[int, list[tuple[Span,
 
 
 def _free_parts(taken: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The stretches that no pattern took, trimmed of white space, if long enough to mean much."""
+    """The stretches that no pattern took, trimmed of white space, that could hold a value."""
     edges = np.flatnonzero(np.diff(taken, prepend=True, append=True))
     for start, end in edges.reshape(-1, 2):
         visible = start + np.flatnonzero(symbols[start:end] > ord(" "))
-        if len(visible) >= _MIN_LEARNED_SPAN:
+        if len(visible) >= _MIN_LEARNED_SPAN and _TELLING[symbols[visible]].any():
             yield int(visible[0]), int(visible[-1]) + 1
 
 

@@ -156,3 +156,10 @@ def test_given_labels_teach_a_new_format(spark):
     docs = spark.createDataFrame(rows[:200], f"doc_id long, text string, marks {SPANS}")
     found = learned(fit_pii_tagger(docs, "marks", steps=200), [row[1] for row in rows[200:]])
     assert sum(bool(re.fullmatch(r"TEL~\d{5}~X", value)) for _, value in found) >= 45
+
+
+def test_plain_words_survive_a_tagger_that_tags_everything(spark):
+    eager = Tagger.untrained(5)
+    eager.output[:, 1, -1] = 50
+    masked = mask_pii(documents(spark, ["Plain words, and more.", "pat (at) example.org"]), eager)
+    assert by_id(masked, "text") == ["Plain words, and more.", "<EMAIL>"]
