@@ -56,7 +56,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def _first_digests(groups: DataFrame, shards: int) -> list[str]:
-    """Where each shard but the first begins. A round fetches 256 totals per doubtful cut."""
+    """Where each shard but the first begins. A pass fetches 256 totals per doubtful cut."""
     ranges, doubtful = [], {""}
     while doubtful:
         kept = [known for known in ranges if known.prefix not in doubtful]

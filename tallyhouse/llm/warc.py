@@ -185,7 +185,7 @@ def _record_of(row: dict, run: uuid.UUID, place: str, captured: str) -> tuple[di
 
 
 def _reachable(starts: DataFrame, links: DataFrame, longest_chain: int) -> DataFrame:
-    """Pointer jumping: each round doubles both the length of a jump and the nodes reached."""
+    """Pointer jumping: each pass doubles both the length of a jump and the nodes reached."""
 
     def targets(edges: DataFrame) -> DataFrame:
         return edges.selectExpr("path", "length", "successor AS offset")
