@@ -12,7 +12,7 @@ the long ones three observations do the same work:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import set_fingerprint
@@ -53,6 +53,8 @@ def top_partners(memberships: DataFrame, n: int, short_list: int = SHORT_LIST) -
         _short_list_pairs(in_short)
         .join(kinds, "item", "left")
         .join(kinds.selectExpr("item AS partner", "kind AS partner_kind"), "partner", "left")
+        .withColumn("kind", _kind_or_own("kind", "item"))
+        .withColumn("partner_kind", _kind_or_own("partner_kind", "partner"))
         .join(overlaps.drop("longest"), ["kind", "partner_kind"], "left")
         .selectExpr("item", "partner", "longest", "shared + coalesce(overlap, 0) AS shared")
     )
@@ -70,6 +72,11 @@ def top_partners(memberships: DataFrame, n: int, short_list: int = SHORT_LIST) -
     return top_n_per_group(pairs.agg(F.max("shared").alias("shared")), "item", n, best_first)
 
 
+def _kind_or_own(kind: str, item: str) -> Column:
+    """Most items are in no long list. A kind each keeps them from sharing one null join key."""
+    return F.coalesce(kind, F.expr(f"struct(0L AS high, xxhash64({item}) AS low)"))
+
+
 def _short_list_pairs(memberships: DataFrame) -> DataFrame:
     """Count ordered pairs. Lists are of bounded length, so the work is linear in the rows."""
     return (
