@@ -36,13 +36,15 @@ from tallyhouse.llm.frames import (
 from tallyhouse.llm.prefix_signatures import CLASS_LIMITS, prefix_signatures
 from tallyhouse.llm.ragged import Ragged, folded_words, hashed_shingles
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup_join, pairing_join
+from tallyhouse.operators.joins import lookup_join, pairing_join, shard_of
 from tallyhouse.storage import Folder, temporary_folder
 
 _MAX_HUB_PASSES = 8
 _CROWD = 30
 _PAIRS_PER_SHARD = 2_000
+_SHINGLES_PER_TILE = 250_000
 _SIGNED = "text_key binary, size long, signatures array<long>, reaches array<long>"
+_OVERLAPS = "a binary, b binary, shared long, either long"
 _POSTING = ("signature", "text_key", "size", "reach")
 _HOLDER = ("text_key", "size", "reach", "component")
 
@@ -106,7 +108,8 @@ class _Index:
         self._texts = write(_distinct_texts(docs), "texts")
         self._signed = write(_signed_texts(self._texts, width, percent, class_limits), "signatures")
         self._postings = write(self._useful_postings(), "postings")
-        suspects = write(self._postings.select("text_key").distinct(), "suspects")
+        suspects = write(self._postings.select("text_key", "size").distinct(), "suspects")
+        self._regions = (suspects.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_TILE + 1
         suspects = self._texts.join(broadcast_if_small(suspects), "text_key", "left_semi")
 
         def shingled(texts: pa.Array) -> pa.Array:
@@ -148,15 +151,14 @@ class _Index:
         """
         components, tried = None, []
 
-        def connect(pairs: DataFrame) -> bool:
+        def connect(pairs: DataFrame) -> int:
             nonlocal components
             untried = reduce(lambda left, done: left.join(done, ["a", "b"], "anti"), tried, pairs)
             tried.append(self._write(self._verified(untried), "verified-pairs"))
             links = tried[-1].where("linked").select("a", "b")
-            if links.isEmpty():
-                return False
-            components = connected_components(links.union(components) if components else links)
-            return True
+            if found := links.count():
+                components = connected_components(links.union(components) if components else links)
+            return found
 
         connect(self._hub_pairs(_with_component(self._postings, None)))
         while True:
@@ -166,7 +168,7 @@ class _Index:
             if crowding is None:
                 return components
             worth_hubs = crowding > _CROWD and len(tried) < _MAX_HUB_PASSES
-            if not (worth_hubs and connect(self._hub_pairs(outsiders))):
+            if not worth_hubs or connect(self._hub_pairs(outsiders)) < _CROWD:
                 connect(self._remaining_pairs(unsettled))
                 return components
 
@@ -192,23 +194,40 @@ class _Index:
     def _hub_pairs(self, postings: DataFrame) -> DataFrame:
         """For each text one partner: the least unusual holder of its rarest shared signature."""
         ranked = F.struct(F.expr("size - reach AS oddity"), *_HOLDER)
-        hubs = postings.groupBy("signature").agg(F.min(ranked).alias("other"))
+        hubs = postings.groupBy("signature").agg(
+            F.min(ranked).alias("other"), F.count("*").alias("holders")
+        )
         offers = lookup_join(postings, hubs, "signature").where("component <> other.component")
-        best = F.min(F.struct(-F.col("reach"), "other"))["other"].alias("other")
-        return _as_pairs(offers.where(self._pair_may_link()).groupBy("text_key").agg(best))
+        tile = self._tile("other.text_key", F.col("holders"), F.lit(1))
+        best = F.min(F.struct(-F.col("reach"), "other", tile)).alias("best")
+        chosen = offers.where(self._pair_may_link()).groupBy("text_key").agg(best)
+        return _as_pairs(chosen.select("text_key", "best.other", "best.tile"))
 
     def _remaining_pairs(self, unsettled: DataFrame) -> DataFrame:
         """Pair outsiders with the holders in other components. Large buckets are sharded."""
-        other = F.struct(*_HOLDER).alias("other")
-        outsiders = unsettled.where("outsider").select("signature", other)
-        met = pairing_join(unsettled, outsiders, "signature", _PAIRS_PER_SHARD)
+        outsiders = unsettled.where("outsider")
+        others = outsiders.select("signature", F.struct(*_HOLDER).alias("other"))
+        met = pairing_join(unsettled, others, "signature", _PAIRS_PER_SHARD)
         once = F.expr("NOT outsider OR component < other.component")
-        return _as_pairs(met.where(once & self._pair_may_link()))
+        tile = self._tile("largest", F.col("n_members"), F.col("n_outsiders"))
+        return _as_pairs(met.where(once & self._pair_may_link()).select("text_key", "other", tile))
+
+    def _tile(self, crowd: str, members: Column, others: Column) -> Column:
+        """A group of pairs over few texts. Small crowds share one, and a large one has a grid."""
+
+        def strip(key: str, count: Column) -> Column:
+            return shard_of(key, F.ceil(count * F.col("size") / _SHINGLES_PER_TILE))
+
+        region = F.pmod(F.xxhash64(crowd), F.lit(self._regions))
+        place = strip("text_key", members), strip("other.text_key", others)
+        return F.xxhash64(region, *place).alias("tile")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        for end in "ab":
-            pairs = pairs.join(self._sets.toDF(end, f"set_{end}"), end)
-        counted = pairs.mapInArrow(_overlaps, "a binary, b binary, shared long, either long")
+        """Compare whole sets. A set travels once to each tile that needs it, not once per pair."""
+        pairs = self._write(pairs, "pairs")
+        needed = pairs.selectExpr("tile AS wanted_in", "explode(array(a, b)) AS text_key")
+        sets = needed.distinct().join(self._sets, "text_key").groupBy("wanted_in")
+        counted = pairs.groupBy("tile").cogroup(sets).applyInArrow(_overlaps, _OVERLAPS)
         linked = f"100 * shared >= {self._percent} * either AS linked"
         return counted.selectExpr("a", "b", linked, "shared / either AS jaccard")
 
@@ -269,25 +288,27 @@ def _unsettled(postings: DataFrame, components: DataFrame | None) -> DataFrame:
         .count()
         .groupBy("signature")
         .agg(
+            F.sum("count").alias("n_members"),
             (F.sum("count") - F.max("count")).alias("n_outsiders"),
             F.max(F.struct("count", "component"))["component"].alias("largest"),
         )
     )
     spanning = lookup_join(labelled, buckets.where("n_outsiders > 0"), "signature")
-    return spanning.withColumn("outsider", F.expr("component <> largest")).drop("largest")
+    return spanning.withColumn("outsider", F.expr("component <> largest"))
 
 
 def _as_pairs(met: DataFrame) -> DataFrame:
     ends = ("text_key", "other.text_key")
-    return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pairs in batches:
-        shared, either = np.zeros((2, len(pairs)), np.int64)
-        sides = zip(Ragged.of_bytes(pairs["set_a"]), Ragged.of_bytes(pairs["set_b"]))
-        for row, sets in enumerate(sides):
-            merged = np.sort(np.concatenate(sets).view(np.uint64))
-            shared[row] = np.count_nonzero(merged[1:] == merged[:-1])
-            either[row] = len(merged) - shared[row]
-        yield pa.record_batch(dict(a=pairs["a"], b=pairs["b"], shared=shared, either=either))
+    pairs = met.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return pairs.agg(F.min("tile").alias("tile"))
+
+
+def _overlaps(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    each_set = Ragged.of_bytes(sets["shingles"].combine_chunks())
+    shingles = dict(zip(sets["text_key"].to_pylist(), each_set))
+    shared, either = np.zeros((2, len(pairs)), np.int64)
+    for row, (a, b) in enumerate(zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())):
+        merged = np.sort(np.concatenate([shingles[a], shingles[b]]).view(np.uint64))
+        shared[row] = np.count_nonzero(merged[1:] == merged[:-1])
+        either[row] = len(merged) - shared[row]
+    return pa.table({"a": pairs["a"], "b": pairs["b"], "shared": shared, "either": either})
