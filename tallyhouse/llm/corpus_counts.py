@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import sliced_udf, whole_text
-from tallyhouse.llm.ragged import run_starts
+from tallyhouse.llm.ragged import numbered, run_starts
 
 BLOCK_BYTES = 6 << 20
 
@@ -139,10 +139,11 @@ def _requests(
 
 def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashes, each entry's place among them, its count, and each request's start."""
-    lists = [np.cumsum(gaps) for gaps in _unpacked(asked["hashes"])]
-    hashes, places = np.unique(np.concatenate(lists), return_inverse=True)
+    lists = [np.cumsum(gaps, dtype=np.uint64) for gaps in _unpacked(asked["hashes"])]
+    hashes = np.concatenate(lists)
+    firsts, places = numbered(hashes)
     counts = np.concatenate(_unpacked(asked["counts"])).astype(np.int64)
-    return hashes, places, counts, np.cumsum([0, *map(len, lists[:-1])])
+    return hashes[firsts], places, counts, np.cumsum([0, *map(len, lists[:-1])])
 
 
 def _answer(asked: pa.Table, above: pa.Table | None) -> pa.Table:
@@ -164,23 +165,27 @@ def _totals(answers: pa.Table) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Compress each run byte plane by byte plane, so that unused high bytes cost nothing."""
-    digits = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
+    """Each run as its numbers' width in bytes, and then their byte planes compressed one by one."""
+    width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.copy()
     compressor = zstandard.ZstdCompressor(level=1)
 
     def pack(run: np.ndarray) -> bytes:
-        frame = compressor.compressobj(run.size)
-        end_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-        planes = [frame.compress(plane.tobytes()) + frame.flush(end_plane) for plane in run.T]
-        return b"".join([*planes, frame.flush()])
+        frame, end_plane = compressor.compressobj(run.size), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+        parts = [frame.compress(plane) + frame.flush(end_plane) for plane in run]
+        return b"".join([bytes([width]), *parts, frame.flush()])
 
-    return pa.array(map(pack, np.split(digits, starts)[1:]), pa.binary())
+    return pa.array(map(pack, np.split(planes, starts, axis=1)[1:]), pa.binary())
 
 
 def _unpacked(runs: pa.ChunkedArray) -> list[np.ndarray]:
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(run), np.uint8).reshape(8, -1) for run in runs.to_pylist())
-    return [digits.T.copy().view("<u8").ravel() for digits in planes]
+
+    def unpack(run: bytes) -> np.ndarray:
+        planes = np.frombuffer(decompress(run[1:]), np.uint8).reshape(run[0], -1)
+        return planes.T.copy().view(f"<u{run[0]}").ravel()
+
+    return list(map(unpack, runs.to_pylist()))
 
 
 def _compressed_texts(texts: pa.Array) -> pa.Array:

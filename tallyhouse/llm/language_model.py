@@ -31,13 +31,13 @@ from tallyhouse.llm.corpus_counts import (
     deal_into_blocks,
 )
 from tallyhouse.llm.frames import written
-from tallyhouse.llm.ragged import Ragged, chained, folded_words
+from tallyhouse.llm.ragged import Ragged, chained, folded_words, numbered
 
 _END = np.uint64(0)
 _ROOT = 0
 # Words keep 64 bits of hash. Longer n-grams, which are most of the traffic, keep 56.
 _NGRAM_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
-_LANE = 64
+_LANE = 32
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -80,9 +80,10 @@ def score_texts(
 
     def scores(block: pa.Table, totals: Callable[[int], np.ndarray]) -> pa.Table:
         tokens = _tokens(block)
-        levels = [grams.ending_at for grams in _ngrams(tokens, order) if len(grams.hashes)]
+        levels = [grams for grams in _ngrams(tokens, order) if len(grams.hashes)]
         automaton = _Automaton.build(levels, totals, root_mass, novelty)
-        word_counts = totals(0)[levels[0]]
+        words = levels[0].ending_at
+        word_counts = totals(0)[words]
         return pa.table(
             {
                 "doc_id": block["doc_id"],
@@ -91,7 +92,7 @@ def score_texts(
                 "n_known": tokens.sums(word_counts > 0),
                 "train_tokens": np.full(len(tokens), train_tokens),
                 "base_score": tokens.sums(np.log10((word_counts + 1) / root_mass)),
-                "score": tokens.sums(automaton.traverse(levels[0])),
+                "score": tokens.sums(automaton.traverse(words)),
             }
         )
 
@@ -99,9 +100,14 @@ def score_texts(
 
 
 class _Ngrams(NamedTuple):
-    """The sorted hashes of one order, and which of them ends at each token; -1 where none fits."""
+    """The distinct n-grams of one length, in the order of their hashes.
+
+    ``found_at`` is a token at which each ends. ``ending_at`` numbers the one that ends at each
+    token, and is -1 where the text so far is too short.
+    """
 
     hashes: np.ndarray
+    found_at: np.ndarray
     ending_at: np.ndarray
 
 
@@ -116,10 +122,11 @@ def _ngrams(tokens: Ragged, order: int) -> Iterator[_Ngrams]:
     for length in range(1, order + 1):
         if length > 1:
             running = chained(np.roll(running, 1), tokens.values) & _NGRAM_BITS
-        fits = places >= length - 2
+        fits = np.flatnonzero(places >= length - 2)
         ending_at = np.full(len(places), -1, np.int32)
-        hashes, ending_at[fits] = np.unique(running[fits], return_inverse=True)
-        yield _Ngrams(hashes, ending_at)
+        firsts, ending_at[fits] = numbered(running[fits])
+        found_at = fits[firsts]
+        yield _Ngrams(running[found_at], found_at, ending_at)
 
 
 @dataclass(frozen=True)
@@ -139,42 +146,40 @@ class _Automaton:
     @classmethod
     def build(
         cls,
-        levels: list[np.ndarray],
+        levels: list[_Ngrams],
         totals: Callable[[int], np.ndarray],
         root_mass: int,
         novelty: float,
     ) -> _Automaton:
-        """``levels[n]`` numbers the n-gram of length ``n + 1`` that ends at each token."""
-        words, history = levels[0], len(levels) - 1
+        words, history = levels[0].ending_at, len(levels) - 1
         arcs, failures = [], [(np.array([_ROOT], np.int32), np.zeros(1))]
-        # What is known of the longest n-gram so far that ends at each token.
+        # These describe, for each token, the n-gram of the previous length that ends there.
         state, count, probability = np.full(len(words), _ROOT, np.int32), None, None
         for length, grams in enumerate(levels, 1):
-            counts = totals(length - 1)
-            at = np.empty(len(counts), np.int32)
-            at[grams[grams >= 0]] = np.flatnonzero(grams >= 0)
+            shorter, count = count, totals(length - 1)[grams.ending_at]
+            has_arc = np.zeros(len(words), bool)
+            has_arc[grams.found_at] = True
             if length == 1:
-                has_arc = np.ones(len(counts), bool)
-                probabilities = (counts + 1) / root_mass
+                probability = (count + 1) / root_mass
             else:
-                has_arc = (counts > 0) & (count[at - 1] > 0)
-                counts = counts * has_arc
-                reserve = _reserve(count[at - 1], novelty)
-                probabilities = (counts + reserve * probability[at]) / (count[at - 1] + reserve)
-            targets = state[at]
+                before = np.roll(shorter, 1)
+                reserve = _reserve(before, novelty)
+                probability = (count + reserve * probability) / (before + reserve)
+                count *= before > 0
+                has_arc &= count > 0
+            at = np.flatnonzero(has_arc)
+            keys = _arc_keys(state[at - 1], words[at])
             if length <= history:
-                first_state = sum(len(weights) for _, weights in failures)
-                reserve = _reserve(counts, novelty)
-                failures.append((targets, np.log10(reserve / (counts + reserve))))
                 # Word 0 is the end mark. Nothing before it is history for the next text.
-                is_state = (counts > 0) & ((length == 1) | (words[at] != 0))
-                own = np.arange(first_state, first_state + len(counts), dtype=np.int32)
-                targets = np.where(is_state, own, targets)
-            keys = _arc_keys(state[at - 1], words[at])
-            kept = np.flatnonzero(has_arc)
-            kept = kept[np.argsort(keys[kept])]
-            arcs.append((keys[kept], targets[kept], np.log10(probabilities[kept])))
-            state, count, probability = targets[grams], counts[grams], probabilities[grams]
+                new = at[(count[at] > 0) & ((length == 1) | (words[at] != 0))]
+                first_state = sum(len(targets) for targets, _ in failures)
+                reserve = _reserve(count[new], novelty)
+                failures.append((state[new], np.log10(reserve / (count[new] + reserve))))
+                own = np.zeros(len(grams.hashes) + 1, np.int32)
+                own[grams.ending_at[new]] = np.arange(first_state, first_state + len(new))
+                state = np.maximum(state, own[grams.ending_at])
+            by_key = np.argsort(keys)
+            arcs.append((keys[by_key], state[at][by_key], np.log10(probability[at])[by_key]))
         return cls(history, *map(np.concatenate, [*zip(*arcs), *zip(*failures)]))
 
     def traverse(self, words: np.ndarray) -> np.ndarray:
@@ -189,17 +194,24 @@ class _Automaton:
         for step, added in enumerate(weights, -self.history):
             reading, waiting = words.take(starts + step, mode="wrap"), np.arange(len(starts))
             while len(waiting):
-                here = states[waiting]
-                wanted = _arc_keys(here, reading[waiting])
-                arcs = np.searchsorted(self.arc_keys, wanted, side="right") - 1
-                found = self.arc_keys[arcs] == wanted
-                weight = np.where(found, self.arc_weights[arcs], self.failure_weights[here])
-                target = np.where(found, self.arc_targets[arcs], self.failure_targets[here])
-                added[waiting] += weight
-                states[waiting] = target
-                waiting = waiting[~found & (here != _ROOT)]
+                arcs = self._arcs(states[waiting], reading[waiting])
+                found = arcs >= 0
+                moving, arcs, waiting = waiting[found], arcs[found], waiting[~found]
+                added[moving] += self.arc_weights[arcs]
+                states[moving] = self.arc_targets[arcs]
+                added[waiting] += self.failure_weights[states[waiting]]
+                states[waiting] = self.failure_targets[states[waiting]]
         return weights[self.history :].T.ravel()[: len(words)]
 
+    def _arcs(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Each state's arc for its word, or -1. Sorted keys are found much faster."""
+        arcs, searching = words.copy(), np.flatnonzero(states != _ROOT)
+        wanted = _arc_keys(states[searching], words[searching])
+        order = np.argsort(wanted)
+        nearest = np.searchsorted(self.arc_keys, wanted[order], side="right") - 1
+        arcs[searching[order]] = np.where(self.arc_keys[nearest] == wanted[order], nearest, -1)
+        return arcs
+
 
 def _reserve(counts: np.ndarray, novelty: float) -> np.ndarray:
     """The count that a history sets aside for words that never followed it."""

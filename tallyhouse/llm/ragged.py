@@ -116,14 +116,34 @@ def place_in_run(starts: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(np.where(starts, positions, 0))
 
 
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct hashes in order: one position of each number, and each position's number.
+
+    Sorting values is several times faster than sorting indexes. So positions ride along in the low
+    bits, and a second sort, of what is then all but in order, settles the rare ties in the others.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
+    new, numbers = run_starts(ordered), np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], numbers
+
+
 def hashed_words(texts: Ragged, separators: np.ndarray = WHITE_SPACE) -> Ragged:
     """A 64-bit hash for each run of bytes between separators."""
-    inside = ~separators[texts.values]
+    data = texts.values.tobytes()
+    inside = np.frombuffer(data.translate((~separators).tobytes()), bool)
+    letters = data.translate(None, delete=bytes(np.flatnonzero(separators).tolist()))
     edges = np.append(run_starts(inside), True)
     edges[texts.bounds] = True
     edges = np.flatnonzero(edges)
     is_word = inside[edges[:-1]]
-    words = Ragged.of_lengths(texts.values[inside], np.diff(edges)[is_word])
+    words = Ragged.of_lengths(np.frombuffer(letters, np.uint8), np.diff(edges)[is_word])
     coded = words.to_binary().dictionary_encode()
     spellings = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
