@@ -54,21 +54,23 @@ def start_statement_report(
     ``dead_letters`` the unusable messages; and ``set_aside`` any change that no line can carry.
     """
 
-    def keep_report(added: DataFrame, label: str) -> None:
+    def keep_report(added: DataFrame, last_day: date | None, label: str) -> None:
         daily_report.merge(added, label)
-        if run.preview_rows and (day := added.agg(F.max("window_day")).first()[0]):
-            newest = _newest_rows(daily_report.read(), day, run.preview_rows)
+        if run.preview_rows and last_day:
+            newest = _newest_rows(daily_report.read(), last_day, run.preview_rows)
             preview(f"Report after batch {label}", newest, run.preview_rows)
 
     def write(changes: DataFrame, label: str) -> None:
         dead_letters = rule.dead_letters(changes)
         added = totals(rule.entries(changes), window_day(), *REPORT_KEY)
         with cached(with_statement(added, target_table)) as rows:
-            publish_batch(rows.select("statement").dropna(), f"{output}/statements", label, "text")
+            last_day = rows.agg(F.max("window_day")).first()[0]
+            statements = rows.select("statement").dropna()
             unwritable = rows.where("statement IS NULL").drop("statement")
             together(
                 changes.sparkSession,
-                lambda: keep_report(rows, label),
+                lambda: keep_report(rows, last_day, label),
+                lambda: publish_batch(statements, f"{output}/statements", label, "text"),
                 lambda: publish_rejects(unwritable, f"{output}/set_aside", label),
                 lambda: publish_rejects(dead_letters, f"{output}/dead_letters", label),
             )
