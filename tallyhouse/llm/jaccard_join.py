@@ -31,20 +31,25 @@ from tallyhouse.llm.frames import (
     sliced_udf,
     text_key,
     unused_name,
+    with_fields,
     written,
 )
 from tallyhouse.llm.prefix_signatures import CLASS_LIMITS, prefix_signatures
-from tallyhouse.llm.ragged import Ragged, folded_words, hashed_shingles
+from tallyhouse.llm.ragged import Ragged, folded_words, hashed_shingles, numbered
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup_join, pairing_join, shard_of
 from tallyhouse.storage import Folder, temporary_folder
 
 _MAX_HUB_PASSES = 8
+# Fewer texts under one signature are cheaper to pair up than to try against a hub.
 _CROWD = 30
 _PAIRS_PER_SHARD = 2_000
 _SHINGLES_PER_TILE = 250_000
+_TEXTS_PER_TILE = 64
+_BITMAP_BITS = 2_048
 _SIGNED = "text_key binary, size long, signatures array<long>, reaches array<long>"
 _OVERLAPS = "a binary, b binary, shared long, either long"
+_SET_FIELDS = ("shingles", "bitmap")
 _POSTING = ("signature", "text_key", "size", "reach")
 _HOLDER = ("text_key", "size", "reach", "component")
 
@@ -109,13 +114,15 @@ class _Index:
         self._signed = write(_signed_texts(self._texts, width, percent, class_limits), "signatures")
         self._postings = write(self._useful_postings(), "postings")
         suspects = write(self._postings.select("text_key", "size").distinct(), "suspects")
-        self._regions = (suspects.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_TILE + 1
+        self._regions = suspects.agg(F.ceil(F.sum(_share_of_tile()))).first()[0] or 1
         suspects = self._texts.join(broadcast_if_small(suspects), "text_key", "left_semi")
 
         def shingled(texts: pa.Array) -> pa.Array:
-            return _shingle_sets(plain_texts(texts), width).to_binary()
+            sets = _shingle_sets(plain_texts(texts), width)
+            return pa.StructArray.from_arrays([sets.to_binary(), _bitmaps(sets)], _SET_FIELDS)
 
-        sets = suspects.select("text_key", sliced_udf(shingled, "binary")("text").alias("shingles"))
+        described = sliced_udf(shingled, "shingles binary, bitmap array<long>")("text")
+        sets = with_fields(suspects, described).select("text_key", *_SET_FIELDS)
         self._sets = write(sets, "sets")
 
     def links(self) -> DataFrame:
@@ -146,8 +153,9 @@ class _Index:
         """The connected components of all links, without verifying those that would add nothing.
 
         First each text is tried against one hub, which connects a crowd of near copies with as
-        many checks as it has members. That is repeated while crowds remain. The last pass checks
-        every candidate pair whose texts are still in different components, so no link is lost.
+        many checks as it has members. Texts left outside a crowd then try all of its hubs, and
+        each other's. The last pass checks every candidate pair whose texts are still in different
+        components, so no link is lost.
         """
         components, tried = None, []
 
@@ -160,17 +168,18 @@ class _Index:
                 components = connected_components(links.union(components) if components else links)
             return found
 
-        connect(self._hub_pairs(_with_component(self._postings, None)))
+        progress = connect(self._first_pairs())
         while True:
             unsettled = self._write(_unsettled(self._postings, components), "unsettled")
-            outsiders = unsettled.where("outsider")
-            crowding = outsiders.agg(F.max("n_outsiders")).first()[0]
+            crowding = unsettled.agg(F.max("n_members")).first()[0]
             if crowding is None:
                 return components
-            worth_hubs = crowding > _CROWD and len(tried) < _MAX_HUB_PASSES
-            if not worth_hubs or connect(self._hub_pairs(outsiders)) < _CROWD:
-                connect(self._remaining_pairs(unsettled))
-                return components
+            if min(crowding, progress) > _CROWD and len(tried) < _MAX_HUB_PASSES:
+                offers = self._hub_offers(unsettled.where("outsider"), unsettled, "outsider")
+                if progress := connect(_as_pairs(offers)):
+                    continue
+            connect(self._remaining_pairs(unsettled))
+            return components
 
     def _may_link(self, reach: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes link if they overlap in ``reach`` shingles."""
@@ -191,32 +200,48 @@ class _Index:
         shared = lookup_join(postings, buckets, "signature")
         return shared.where(self._may_link(reach, size, F.col("smallest"))).select(*_POSTING)
 
-    def _hub_pairs(self, postings: DataFrame) -> DataFrame:
-        """For each text one partner: the least unusual holder of its rarest shared signature."""
+    def _hub_offers(self, seekers: DataFrame, holders: DataFrame, *sides: str) -> DataFrame:
+        """Meet each signature's hub, its least unusual holder; with ``sides``, that of each."""
         ranked = F.struct(F.expr("size - reach AS oddity"), *_HOLDER)
-        hubs = postings.groupBy("signature").agg(
+        hubs = holders.groupBy("signature", *sides).agg(
             F.min(ranked).alias("other"), F.count("*").alias("holders")
         )
-        offers = lookup_join(postings, hubs, "signature").where("component <> other.component")
-        tile = self._tile("other.text_key", F.col("holders"), F.lit(1))
-        best = F.min(F.struct(-F.col("reach"), "other", tile)).alias("best")
-        chosen = offers.where(self._pair_may_link()).groupBy("text_key").agg(best)
+        offers = lookup_join(seekers, hubs.drop(*sides), "signature")
+        seeking = F.col("n_outsiders" if sides else "holders")
+        offers = offers.where("component <> other.component").where(self._pair_may_link())
+        return offers.select("*", self._tile("other.text_key", seeking, F.lit(1)))
+
+    def _first_pairs(self) -> DataFrame:
+        """For each text one partner: the hub of its rarest shared signature."""
+        postings = _with_component(self._postings, None)
+        best = F.min(F.struct(-F.col("reach"), "other", "tile")).alias("best")
+        chosen = self._hub_offers(postings, postings).groupBy("text_key").agg(best)
         return _as_pairs(chosen.select("text_key", "best.other", "best.tile"))
 
     def _remaining_pairs(self, unsettled: DataFrame) -> DataFrame:
-        """Pair outsiders with the holders in other components. Large buckets are sharded."""
-        outsiders = unsettled.where("outsider")
-        others = outsiders.select("signature", F.struct(*_HOLDER).alias("other"))
-        met = pairing_join(unsettled, others, "signature", _PAIRS_PER_SHARD)
+        """Pair outsiders with the holders in other components. Large buckets are sharded.
+
+        A text that just misses a crowd shares signatures with all of it. Comparing bitmaps within
+        the join rules out most of those pairs before they become rows.
+        """
+        members = unsettled.join(self._sets.select("text_key", "bitmap"), "text_key")
+        members = self._write(members, "members")
+        other = F.struct(*_HOLDER, "bitmap").alias("other")
+        outsiders = members.where("outsider").select("signature", other)
+        met = pairing_join(members, outsiders, "signature", _PAIRS_PER_SHARD)
         once = F.expr("NOT outsider OR component < other.component")
+        flipped = F.zip_with("bitmap", "other.bitmap", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        sizes = F.col("size"), F.col("other.size")
+        most_shared = (sum(sizes) - F.aggregate(flipped, F.lit(0), lambda a, b: a + b)) / 2
+        met = met.where(once & self._pair_may_link() & self._may_link(most_shared, *sizes))
         tile = self._tile("largest", F.col("n_members"), F.col("n_outsiders"))
-        return _as_pairs(met.where(once & self._pair_may_link()).select("text_key", "other", tile))
+        return _as_pairs(met.select("text_key", "other", tile))
 
     def _tile(self, crowd: str, members: Column, others: Column) -> Column:
         """A group of pairs over few texts. Small crowds share one, and a large one has a grid."""
 
         def strip(key: str, count: Column) -> Column:
-            return shard_of(key, F.ceil(count * F.col("size") / _SHINGLES_PER_TILE))
+            return shard_of(key, F.ceil(count * _share_of_tile()))
 
         region = F.pmod(F.xxhash64(crowd), F.lit(self._regions))
         place = strip("text_key", members), strip("other.text_key", others)
@@ -226,7 +251,7 @@ class _Index:
         """Compare whole sets. A set travels once to each tile that needs it, not once per pair."""
         pairs = self._write(pairs, "pairs")
         needed = pairs.selectExpr("tile AS wanted_in", "explode(array(a, b)) AS text_key")
-        sets = needed.distinct().join(self._sets, "text_key").groupBy("wanted_in")
+        sets = needed.distinct().join(self._sets.drop("bitmap"), "text_key").groupBy("wanted_in")
         counted = pairs.groupBy("tile").cogroup(sets).applyInArrow(_overlaps, _OVERLAPS)
         linked = f"100 * shared >= {self._percent} * either AS linked"
         return counted.selectExpr("a", "b", linked, "shared / either AS jaccard")
@@ -246,6 +271,14 @@ def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return hashed_shingles(folded_words(texts), width).distinct()
 
 
+def _bitmaps(sets: Ragged) -> pa.Array:
+    """Each shingle flips one bit, so two bitmaps differ no more than their sets (Sandes, 2020)."""
+    words = np.zeros((len(sets), _BITMAP_BITS // 64), np.int64)
+    word, bit = np.divmod((sets.values % _BITMAP_BITS).astype(np.int64), 64)
+    np.bitwise_xor.at(words, (sets.owners, word), 1 << bit)
+    return pa.array(list(words))
+
+
 def _signed_texts(
     texts: DataFrame, width: int, percent: int, class_limits: Sequence[int]
 ) -> DataFrame:
@@ -257,7 +290,7 @@ def _signed_texts(
 
     def signed(block: pa.Table, totals: Callable[[int], np.ndarray]) -> pa.Table:
         sets = _shingle_sets(block["text"].combine_chunks(), width)
-        frequencies = totals(0)[np.unique(sets.values, return_inverse=True)[1]]
+        frequencies = totals(0)[numbered(sets.values)[1]]
         rows, hashes, reaches = prefix_signatures(sets, frequencies, percent, class_limits)
         bounds = np.searchsorted(rows, np.arange(len(sets) + 1))
         return pa.table(
@@ -297,6 +330,11 @@ def _unsettled(postings: DataFrame, components: DataFrame | None) -> DataFrame:
     return spanning.withColumn("outsider", F.expr("component <> largest"))
 
 
+def _share_of_tile() -> Column:
+    """How much of one side of a tile a text fills. That bounds both its bytes and its pairs."""
+    return F.greatest(F.col("size") / _SHINGLES_PER_TILE, F.lit(1 / _TEXTS_PER_TILE))
+
+
 def _as_pairs(met: DataFrame) -> DataFrame:
     ends = ("text_key", "other.text_key")
     pairs = met.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
