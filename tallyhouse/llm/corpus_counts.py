@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import sliced_udf, whole_text
+from tallyhouse.llm.frames import release_memory, sliced_udf, whole_text
 from tallyhouse.llm.ragged import numbered, run_starts
 
 BLOCK_BYTES = 6 << 20
@@ -96,7 +96,9 @@ def apply_with_totals(
         def totals(series: int) -> np.ndarray:
             return _totals(answered.filter(answered["series"].to_numpy() == series))
 
-        return function(_with_plain_texts(block), totals)
+        result = function(_with_plain_texts(block), totals)
+        release_memory()
+        return result
 
     paired = blocks.rows.groupBy("block").cogroup(answers.groupBy("sender"))
     return paired.applyInArrow(apply, schema)

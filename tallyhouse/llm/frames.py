@@ -88,6 +88,12 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, or an idle Python worker would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced_udf(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_SIZE
 ) -> Callable[[Column | str], Column]:
@@ -99,5 +105,6 @@ def sliced_udf(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch, size))
+            release_memory()
 
     return F.arrow_udf(over_slices, result_type)
