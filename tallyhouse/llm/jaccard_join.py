@@ -89,6 +89,19 @@ def similar_pairs(
         return written(_Index(docs, width, percent, class_limits, scratch).links(), "pairs")
 
 
+def count_links(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id`` and ``n_links``, the number of other rows that it links with, for every row.
+
+    Copies and repeated rows count without being paired, and a row without words gets 0. As in
+    ``similar_pairs``, every link between distinct texts is verified.
+    """
+    with temporary_folder(docs.sparkSession, "jaccard") as scratch:
+        index = _Index(docs, width, percent, CLASS_LIMITS, scratch)
+        counts = written(index.link_counts(), "link-counts")
+    rows = docs.select("doc_id", text_key().alias("text_key"))
+    return rows.join(counts, "text_key").select("doc_id", "n_links")
+
+
 def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``text_key``, ``size``, and the component's ``n_rows``, ``first_id`` and ``first_key``."""
     with temporary_folder(docs.sparkSession, "jaccard") as scratch:
@@ -126,8 +139,7 @@ class _Index:
         self._sets = write(sets, "sets")
 
     def links(self) -> DataFrame:
-        unsettled = self._write(_unsettled(self._postings, None), "unsettled")
-        links = self._verified(self._remaining_pairs(unsettled)).where("linked")
+        links = self._all_links()
         for end in "ab":
             ids = self._texts.selectExpr(f"text_key AS {end}", f"first_id AS id_{end}")
             links = links.join(ids, end)
@@ -137,6 +149,14 @@ class _Index:
             "jaccard",
         )
 
+    def link_counts(self) -> DataFrame:
+        ends = self._all_links().selectExpr("stack(2, a, b, b, a) AS (text_key, partner)")
+        partners = self._texts.selectExpr("text_key AS partner", "n_rows AS n_links")
+        near = ends.join(partners, "partner").select("text_key", "n_links")
+        texts = self._texts.join(self._signed.select("text_key", "size"), "text_key")
+        copies = texts.selectExpr("text_key", "if(size > 0, n_rows - 1, 0) AS n_links")
+        return near.union(copies).groupBy("text_key").agg(F.sum("n_links").alias("n_links"))
+
     def groups(self) -> DataFrame:
         texts = self._texts.join(self._signed.select("text_key", "size"), "text_key")
         texts = _with_component(texts, self._components())
@@ -149,6 +169,10 @@ class _Index:
         members = texts.select("text_key", "size", "component")
         return lookup_join(members, totals, "component").drop("component")
 
+    def _all_links(self) -> DataFrame:
+        unsettled = self._write(_unsettled(self._postings, None), "unsettled")
+        return self._verified(self._remaining_pairs(unsettled)).where("linked")
+
     def _components(self) -> DataFrame | None:
         """The connected components of all links, without verifying those that would add nothing.
 

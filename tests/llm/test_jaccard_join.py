@@ -8,7 +8,12 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import jaccard_join
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
+from tallyhouse.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_components,
+)
 from tallyhouse.llm.prefix_signatures import prefix_signatures
 from tallyhouse.llm.ragged import Ragged
 from tests.helpers import rows_of
@@ -106,6 +111,19 @@ def test_links_are_all_pairs_of_distinct_texts(spark, texts):
     assert rows_of(pairs) == all_links([shingles(text, 3) for text in distinct], 70)
 
 
+def test_link_counts_include_copies_and_repeated_rows(spark, texts):
+    rows = [*enumerate(texts), *enumerate(texts[:30]), (None, texts[20])]
+    links = all_links([shingles(text, 4) for _, text in rows], 85)
+    degrees = Counter(end for a, b, _ in links for end in (a, b))
+    found = count_links(with_clashing_columns(documents(spark, rows)), 4, 85)
+    expected = ((doc_id, degrees[at]) for at, (doc_id, _) in enumerate(rows))
+    assert Counter(rows_of(found)) == Counter(expected)
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert rows_of(count_links(documents(spark, []))) == []
+
+
 def test_crowds_of_near_copies_cost_about_one_check_each(spark, monkeypatch):
     chance, checks, write = random.Random(15), [], jaccard_join.written
 
