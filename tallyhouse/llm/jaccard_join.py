@@ -29,6 +29,7 @@ from tallyhouse.llm.frames import (
     attach_by_text,
     broadcast_if_small,
     sliced_udf,
+    slices,
     text_key,
     unused_name,
     with_fields,
@@ -306,26 +307,36 @@ def _bitmaps(sets: Ragged) -> pa.Array:
 def _signed_texts(
     texts: DataFrame, width: int, percent: int, class_limits: Sequence[int]
 ) -> DataFrame:
-    """Each text's size and signatures, by how many distinct texts have each of its shingles."""
+    """Each text's size and signatures, by how many distinct texts have each of its shingles.
+
+    A block is hashed and signed in slices, as both need many times the memory of their results.
+    """
+
+    def sliced_sets(block: pa.Table) -> Iterator[Ragged]:
+        return (_shingle_sets(some, width) for some in slices(block["text"].combine_chunks()))
 
     def tallies(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        sets = _shingle_sets(block["text"].combine_chunks(), width)
-        yield np.unique(sets.values, return_counts=True)
+        shingles = np.concatenate([sets.values for sets in sliced_sets(block)])
+        yield np.unique(shingles, return_counts=True)
 
-    def signed(block: pa.Table, totals: Callable[[int], np.ndarray]) -> pa.Table:
-        sets = _shingle_sets(block["text"].combine_chunks(), width)
-        frequencies = totals(0)[numbered(sets.values)[1]]
+    def signed_slice(sets: Ragged, frequencies: np.ndarray) -> pa.Table:
         rows, hashes, reaches = prefix_signatures(sets, frequencies, percent, class_limits)
         bounds = np.searchsorted(rows, np.arange(len(sets) + 1))
         return pa.table(
             {
-                "text_key": block["text_key"],
                 "size": sets.lengths,
                 "signatures": Ragged(hashes.view(np.int64), bounds).to_lists(),
                 "reaches": Ragged(reaches, bounds).to_lists(),
             }
         )
 
+    def signed(block: pa.Table, totals: Callable[[int], np.ndarray]) -> pa.Table:
+        parts = list(sliced_sets(block))
+        frequencies = totals(0)[numbered(np.concatenate([sets.values for sets in parts]))[1]]
+        by_part = np.split(frequencies, np.cumsum([len(sets.values) for sets in parts])[:-1])
+        signatures = pa.concat_tables(map(signed_slice, parts, by_part))
+        return signatures.add_column(0, "text_key", block["text_key"])
+
     blocks = deal_into_blocks(texts, "text_key")
     return apply_with_totals(blocks, count_hashes(blocks, tallies), signed, _SIGNED)
 

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm import jaccard_join
+from tallyhouse.llm.frames import SLICE_SIZE, slices
 from tallyhouse.llm.jaccard_join import (
     count_links,
     drop_near_duplicates,
@@ -105,7 +107,9 @@ def test_components_are_those_of_all_links(spark, texts):
     assert rows_of(found) == [(at, len(sets[at]), least[at]) for at in range(len(texts))]
 
 
-def test_links_are_all_pairs_of_distinct_texts(spark, texts):
+@pytest.mark.parametrize("slice_size", [SLICE_SIZE, 200])
+def test_links_are_all_pairs_of_distinct_texts(spark, monkeypatch, texts, slice_size):
+    monkeypatch.setattr(jaccard_join, "slices", partial(slices, size=slice_size))
     distinct = sorted({text or "" for text in texts})
     pairs = similar_pairs(documents(spark, distinct * 2), width=3, percent=70, class_limits=(2, 20))
     assert rows_of(pairs) == all_links([shingles(text, 3) for text in distinct], 70)
