@@ -36,29 +36,32 @@ def salted_join(
     key: str,
     rows_per_shard: int = ROWS_PER_SHARD,
     how: str = "inner",
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Inner or left join for rows that can't be aggregated first, such as those of a detail table.
 
     The rows of each hot key are dealt over several shards, and only those keys' lookup rows are
     copied. At most ``MAX_HOT_KEYS`` keys are broadcast; any other key then holds under a
-    thousandth of the rows, and is joined whole.
+    thousandth of the rows, and is joined whole. A row's shard follows from its input partition
+    and the columns ``spread_by``, by default all of them.
     """
+    shard, shards_of_key = f"_{key}_shard", f"_{key}_shards"
     hot_keys = (
         rows.groupBy(key)
         .count()
         .where(F.col("count") > rows_per_shard)
         .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
-        .select(key, shard_count(rows, F.col("count"), rows_per_shard).alias("_shards"))
+        .select(key, shard_count(rows, F.col("count"), rows_per_shard).alias(shards_of_key))
     )
-    shards = F.coalesce("_shards", F.lit(1))
+    shards = F.coalesce(shards_of_key, F.lit(1))
     # The input partition separates equal rows and, unlike a random salt, is the same on a retry.
-    salt = F.struct(F.spark_partition_id(), *rows.columns)
+    salt = F.struct(F.spark_partition_id(), *(rows.columns if spread_by is None else spread_by))
     dealt = rows.join(F.broadcast(hot_keys), key, "left")
-    dealt = dealt.withColumn("_shard", shard_of(salt, shards))
+    dealt = dealt.withColumn(shard, shard_of(salt, shards))
     copied = lookup.join(F.broadcast(hot_keys), key, "left")
-    copied = copied.withColumn("_shard", every_shard(shards))
-    return dealt.join(copied, [key, "_shard"], how).drop("_shard", "_shards")
+    copied = copied.withColumn(shard, every_shard(shards))
+    return dealt.join(copied, [key, shard], how).drop(shard, shards_of_key)
 
 
 def pairing_join(
