@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.ragged import run_starts
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.storage import Folder, materialize
 
 SLICE_SIZE = 1 << 20
@@ -63,20 +64,28 @@ def written(rows: DataFrame, purpose: str, within: Folder | None = None) -> Data
         return materialize(rows, purpose, within)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a written table of short rows for broadcast if its count allows; else it is shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def is_small(table: DataFrame) -> bool:
+    """Whether a written table of short rows has few enough of them to be broadcast."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its count allows; else it is shuffled."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def attach_by_text(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     """Add a struct column with the row of ``facts`` whose ``text_key`` is that of the text.
 
-    ``facts`` is a written table with one row per key at most. Both sides of the join then come
-    straight from a shuffle, so Spark splits the partition of a text with very many copies.
+    ``facts`` is a written table with one row per key at most. If it is too large to broadcast,
+    the texts with very many copies are found first, and their rows are dealt over many tasks.
     """
     key = unused_name()
-    facts = broadcast_if_small(facts).selectExpr(f"text_key AS {key}", f"struct(*) AS {name}")
-    return docs.withColumn(key, text_key()).join(facts, key, "left").drop(key)
+    keyed = docs.withColumn(key, text_key())
+    lookup = facts.selectExpr(f"text_key AS {key}", f"struct(*) AS {name}")
+    if is_small(facts):
+        return keyed.join(F.broadcast(lookup), key, "left").drop(key)
+    return salted_join(keyed, lookup, key, how="left", spread_by=()).drop(key)
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:

@@ -61,9 +61,8 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Rows are linked by their texts, so a repeated id can lie in two components. Null ids are never
     a component's id, unless it has no other.
     """
-    rows = docs.select("doc_id", text_key().alias("text_key"))
     component = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return rows.join(_groups(docs, width, percent), "text_key").select(
+    return _for_each_row(docs, _groups(docs, width, percent)).select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
     )
 
@@ -99,8 +98,12 @@ def count_links(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     with temporary_folder(docs.sparkSession, "jaccard") as scratch:
         index = _Index(docs, width, percent, CLASS_LIMITS, scratch)
         counts = written(index.link_counts(), "link-counts")
-    rows = docs.select("doc_id", text_key().alias("text_key"))
-    return rows.join(counts, "text_key").select("doc_id", "n_links")
+    return _for_each_row(docs, counts).select("doc_id", "n_links")
+
+
+def _for_each_row(docs: DataFrame, by_text: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, with the columns that ``by_text`` has for its text."""
+    return attach_by_text(docs.select("doc_id", "text"), by_text, "own").select("doc_id", "own.*")
 
 
 def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import warc_format
 from tallyhouse.llm.frames import whole_text, written
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.session import task_slots
 from tallyhouse.storage import Folder
 
@@ -130,13 +131,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """The records without their payloads, and with ``refers_to``.
 
     A revisit gets the ``page_id`` and size of its response, or nulls if that isn't in the input.
+    The revisits of a very common payload are dealt over many tasks.
     """
     index = written(records.drop("payload"), "record-index")
     responses = index.where("record_type = 'response'").selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes"
     )
     revisits = index.where("record_type = 'revisit'").drop("payload_bytes")
-    resolved = revisits.join(responses, "refers_to_record", "left")
+    resolved = salted_join(revisits, responses, "refers_to_record", how="left")
     others = index.where("NOT record_type <=> 'revisit'")
     return others.unionByName(resolved, allowMissingColumns=True)
 
