@@ -8,22 +8,27 @@ item's sketch, its smallest shingle hashes, is looked up among all of a document
 small enough to be in a sketch. Items are partitioned by size, and a partition's sketches hold one
 hash more than its largest item may lose: no contained item is missed. Every candidate is then
 verified on the shingles themselves.
+
+Shingles that several items share enter a sketch last. Otherwise a stock phrase, such as the opening
+of a multiple-choice question, would pair every text that has it with every item that does.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import (
     attach_by_text,
     broadcast_if_small,
+    is_small,
     text_key,
     unused_name,
     whole_text,
 )
+from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.storage import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -46,9 +51,11 @@ def find_leaks(
     ceilings = dict(sketches.groupBy("width").agg(F.max("hash")).collect()) or {width: 0}
     texts = docs.select(text_key().alias("text_key"), "text")
     candidates = materialize(_candidates(texts, sketches, ceilings), "leak-candidates")
-    shared = _shared_shingles(texts, candidates, distinct_sets, list(ceilings))
+    suspects = _suspects(docs, candidates)
+    shared = _shared_shingles(suspects, candidates, distinct_sets, list(ceilings))
+    shared = materialize(shared, "leak-overlaps")
     return (
-        shared.join(sets.select("item_key", "item_id", "size"), "item_key")
+        salted_join(shared, sets.select("item_key", "item_id", "size"), "item_key")
         .where(100 * F.col("shared") >= percent * F.col("size"))
         .groupBy("text_key", "item_id")
         .agg(F.max(F.col("shared") / F.col("size")).alias("containment"))
@@ -108,13 +115,17 @@ def _sketches(sets: DataFrame, percent: int) -> DataFrame:
     size = F.col("size")
     largest_in_partition = F.pow(F.lit(2), F.ceil(F.log2(size)))
     sketch_size = F.least(may_lose(largest_in_partition) + 1, size).cast("int")
-    hashes = F.array_sort(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    return sets.select(
+    shingles = sets.select("item_key", "width", "size", F.explode("shingles").alias("shingle"))
+    hashes = shingles.withColumn("hash", F.xxhash64("shingle")).drop("shingle")
+    sharing = hashes.groupBy("hash").agg(F.count("*").alias("n_items"))
+    place = F.row_number().over(Window.partitionBy("item_key").orderBy("n_items", "hash"))
+    ranked = lookup_join(hashes, sharing, "hash").withColumn("place", place)
+    return ranked.where(F.col("place") <= sketch_size).select(
         "item_key",
         "width",
+        "hash",
         (sketch_size - may_lose(size)).alias("least_hits"),
         (size - may_lose(size)).alias("least_shingles"),
-        F.explode(F.slice(hashes, 1, sketch_size)).alias("hash"),
     )
 
 
@@ -148,19 +159,27 @@ def _candidates(texts: DataFrame, sketches: DataFrame, ceilings: dict[int, int])
     )
 
 
+def _suspects(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``text_key`` and ``text`` of one copy of each text that is a candidate for any item."""
+    keys = materialize(candidates.select("text_key").distinct(), "leak-suspects")
+    marked = attach_by_text(docs.select("text"), keys, "suspect").where("suspect IS NOT NULL")
+    return marked.select("suspect.text_key", "text").dropDuplicates(["text_key"])
+
+
 def _shared_shingles(
-    texts: DataFrame, candidates: DataFrame, sets: DataFrame, widths: list[int]
+    suspects: DataFrame, candidates: DataFrame, sets: DataFrame, widths: list[int]
 ) -> DataFrame:
-    """How many of the item's shingles the text has, for each candidate. Copies are read once."""
-    candidates = broadcast_if_small(candidates)
-    suspects = texts.join(candidates, "text_key", "left_semi").dropDuplicates(["text_key"])
+    """How many of the item's shingles the text has. A candidate costs as many rows as its item."""
+    digest = text_key("shingle").alias("shingle")
     wanted = sets.select("item_key", F.explode("shingles").alias("shingle"))
-    wanted = wanted.select("item_key", text_key("shingle").alias("shingle"))
+    wanted = materialize(wanted.select("item_key", digest), "benchmark-shingles")
+    present = reduce(DataFrame.union, (_shingle_rows(suspects, width) for width in widths))
+    present = present.select("text_key", digest)
+    if is_small(wanted):
+        present = present.join(F.broadcast(wanted), "shingle", "left_semi")
     return (
-        reduce(DataFrame.union, (_shingle_rows(suspects, width) for width in widths))
-        .select("text_key", text_key("shingle").alias("shingle"))
-        .join(broadcast_if_small(materialize(wanted, "benchmark-shingles")), "shingle")
-        .join(candidates, ["text_key", "item_key"], "left_semi")
+        salted_join(candidates, wanted, "item_key")
+        .join(present, ["text_key", "shingle"], "left_semi")
         .groupBy("text_key", "item_key")
-        .agg(F.count_distinct("shingle").alias("shared"))
+        .agg(F.count("*").alias("shared"))
     )

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tallyhouse.llm import decontamination
+from tallyhouse.llm import decontamination, frames
 from tallyhouse.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
 from tallyhouse.llm.frames import text_key
 from tests.helpers import frame, rows_of, settings
@@ -35,7 +35,7 @@ def test_no_contained_item_is_missed(spark, monkeypatch, width, percent, broadca
         if 100 * len(item & present) >= percent * len(item)
     ]
     if not broadcast:
-        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda table: table)
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     docs = documents(spark, texts)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         leaks = find_leaks(docs, frame(spark, list(enumerate(items)), ITEMS), width, percent)
@@ -44,6 +44,22 @@ def test_no_contained_item_is_missed(spark, monkeypatch, width, percent, broadca
     assert 20 < len(expected) < 180
 
 
+def test_a_stock_phrase_of_all_items_and_texts_makes_no_candidates(spark, monkeypatch):
+    chance, tables, write = random.Random(12), {}, decontamination.materialize
+
+    def keeping(rows, purpose):
+        tables[purpose] = write(rows, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(decontamination, "materialize", keeping)
+    phrase = "which one of the following statements about the passage above is most likely true"
+    items = [f"{phrase} {prose(chance, 22)}" for _ in range(200)]
+    texts = [items[7], *(f"{phrase} {prose(chance, 100)}" for _ in range(200))]
+    marked = mark_contaminated(documents(spark, texts), frame(spark, list(enumerate(items)), ITEMS))
+    assert rows_of(marked.where("contaminated").select("doc_id", "item_id")) == [(0, 7)]
+    assert tables["leak-candidates"].count() < 10
+
+
 def test_odd_items_and_texts(spark):
     question = "Which of the seven moons rises first over the bay?"
     items = [(5, question), (2, question), (2, question), (3, "red fox jumps"), (4, "one")]
