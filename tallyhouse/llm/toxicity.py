@@ -6,7 +6,9 @@ of their vectors. So a jibe and the name of a group can be toxic together and ha
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ _MIN_EVIDENCE = 7.0
 _STEPS = 500
 _BATCH = 512
 _RATE = 0.1
-_WEIGHT_PENALTY = 0.05
+_PRIOR_PENALTY = 0.1
+_DEVIATION_PENALTY = 0.5
 _FACTOR_PENALTY = 2.0
 
 
@@ -73,8 +76,9 @@ def fit_toxicity(
     marks = sample["label"].to_numpy()
     # Trusting terms as far as they lean suits slurs and few labels, but not pairs of mild words.
     options = (leanings, np.ones(len(terms)))
-    trust = min(options, key=lambda option: _validation_loss(present, marks, option, rank))
-    return ToxicityModel(terms, *_descend(present, marks, trust, rank))
+    learners = [partial(_descend, leanings=leanings, trust=trust, rank=rank) for trust in options]
+    best = min(learners, key=lambda learn: _validation_loss(learn, present, marks))
+    return ToxicityModel(terms, *best(present, marks))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -132,26 +136,31 @@ def _forward(
     return present.sums(alone[present.values]) + 0.5 * (summed**2).sum(1), summed
 
 
-def _validation_loss(present: Ragged, labels: np.ndarray, trust: np.ndarray, rank: int) -> float:
+def _validation_loss(learn: Callable, present: Ragged, labels: np.ndarray) -> float:
     """The logistic loss on every fourth example, of a model that learned from the others."""
     aside = np.arange(len(labels)) % 4 == 0
-    bias, *parameters = _descend(present.take(np.flatnonzero(~aside)), labels[~aside], trust, rank)
+    bias, *parameters = learn(present.take(np.flatnonzero(~aside)), labels[~aside])
     logits = bias + _forward(present.take(np.flatnonzero(aside)), *parameters)[0]
     return np.logaddexp(0, np.where(labels[aside], -logits, logits)).sum()
 
 
 def _descend(
-    present: Ragged, labels: np.ndarray, trust: np.ndarray, rank: int
+    present: Ragged, labels: np.ndarray, leanings: np.ndarray, trust: np.ndarray, rank: int
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Minimise the logistic loss. The less a term is trusted, the more its parameters cost."""
+    """Minimise the logistic loss. The less a term is trusted, the more its parameters cost.
+
+    The weights of terms found almost only in toxic texts are drawn towards a learned common value,
+    not towards zero. So a rare insult counts even if a commoner one explains all of its examples.
+    """
     random, size = np.random.default_rng(0), len(trust)
-    bias, weights = np.array([_PRIOR_LOGIT]), np.zeros(size)
+    bias, common, deviations = np.array([_PRIOR_LOGIT]), np.zeros(1), np.zeros(size)
     factors = random.normal(0, 0.05, (size, rank))
-    optimizer, scales = Adam([bias, weights, factors]), trust**3
+    optimizer = Adam([bias, common, deviations, factors])
+    shares, scales = leanings**3, trust**3
     for step in range(_STEPS if len(labels) else 0):
         chosen = random.choice(len(labels), min(_BATCH, len(labels)), replace=False)
         batch, vectors = present.take(chosen), factors * trust[:, None]
-        logits, summed = _forward(batch, weights * scales, vectors)
+        logits, summed = _forward(batch, common * shares + deviations * scales, vectors)
         errors = (sigmoid(bias + logits) - labels[chosen]) * len(labels) / len(chosen)
         by_term = np.column_stack(
             [
@@ -161,9 +170,10 @@ def _descend(
         )
         paired = by_term[:, 1:] - by_term[:, :1] * vectors
         gradients = [
-            errors.sum() + 0.1 * (bias - _PRIOR_LOGIT),
-            by_term[:, 0] * scales + _WEIGHT_PENALTY * np.tanh(10 * weights),
+            errors.sum() + _PRIOR_PENALTY * (bias - _PRIOR_LOGIT),
+            by_term[:, 0] @ shares + _PRIOR_PENALTY * common,
+            by_term[:, 0] * scales + _DEVIATION_PENALTY * deviations,
             paired * trust[:, None] + _FACTOR_PENALTY * factors,
         ]
         optimizer.step(gradients, _RATE * (1 - step / _STEPS))
-    return float(bias[0]), weights * scales, factors * trust[:, None]
+    return float(bias[0]), common * shares + deviations * scales, factors * trust[:, None]

@@ -1,6 +1,7 @@
 """The quality and toxicity models, on held-out rows and on what needs their interactions."""
 
 import random
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,19 @@ def test_a_jibe_is_toxic_only_with_a_group(spark):
     assert rows_of(kept.select("doc_id")) == [(at,) for at in np.flatnonzero(found == 0)]
 
 
+def test_insults_seen_only_beside_a_commoner_one_count_without_it(spark):
+    """The common insult explains every label, which leaves nothing for the others to learn from."""
+    chance = random.Random(4)
+    rare = [f"oaf{number}" for number in range(40)]
+    in_turn = cycle(rare)
+    extras = [["nincompoop", *islice(in_turn, at % 3)] for at in range(300)] + [[]] * 900
+    extras += [chance.sample(rare, 2) for _ in range(50)] + [[]] * 50
+    docs = documents(spark, [" ".join([prose(chance, 30), *extra]) for extra in extras])
+    model = fit_toxicity(docs, labels_of(spark, [1] * 300 + [0] * 900, "toxic"))
+    found = np.round(by_id(score_toxicity(docs, model), "toxicity"))
+    assert found[1_200:].tolist() == [1] * 50 + [0] * 50
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_kind_of_label_is_predicted_everywhere(spark, label):
     docs = documents(spark, ["some words", "other words", "more", "and more", None])
