@@ -6,13 +6,14 @@ in which most of their links lie, beyond what its size would give by chance (Bar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.operators.ranking import top_n_per_group
 from tallyhouse.operators.sequences import with_running
 from tallyhouse.reports.wish_graph import wish_links
+from tallyhouse.session import task_slots
 from tallyhouse.storage import Passes, materialize
 
 _PRODUCTS_PER_TASTE = 16
@@ -20,19 +21,22 @@ _PRODUCTS_PER_TASTE = 16
 _PRIOR_MEMBERS = 2
 _EVERYONE = -1
 _RANKS_PER_PAGE = 16
+_OFFERS_PER_TASK = 500_000
 
 
 def recommend(wishes: DataFrame, n: int = 10, turns: int = 10) -> DataFrame:
     """For every user, ``n`` products that the user hasn't wished for, or all if there are fewer.
 
     A product's score is its wishers among the user's taste, plus a little for its popularity. The
-    result is the exact top of that score over the whole catalog. Yet a user with k products is
-    compared only with the k + n leaders of its taste and of everyone, of which ``n`` must be new.
+    result is the exact top of that score over the whole catalog. Yet however long a user's list,
+    the user is offered only the first ``n`` new products in the ranking of its taste and in that of
+    everyone. The offers are compared in as many tasks as their number needs.
     """
     links = wish_links(wishes)
     users = taste_groups(links, turns)
+    user_count = users.count()
     wishers = links.groupBy("item").count()
-    prior = (_PRIOR_MEMBERS * F.col("count") / max(users.count(), 1)).alias("score")
+    prior = (_PRIOR_MEMBERS * F.col("count") / max(user_count, 1)).alias("score")
     popular = wishers.select("item", prior)
     in_taste = links.join(users, "owner").groupBy("taste", "item").count()
     scores = (
@@ -40,18 +44,17 @@ def recommend(wishes: DataFrame, n: int = 10, turns: int = 10) -> DataFrame:
         .selectExpr("taste", "item", "count + score AS score")
         .unionByName(popular.withColumn("taste", F.lit(_EVERYONE)))
     )
-    last_page = f"(links + {n - 1}) DIV {_RANKS_PER_PAGE}"
-    wanted = (
-        users.selectExpr("owner", "links", f"explode(array(taste, {_EVERYONE})) AS taste")
-        .selectExpr("owner", "taste", f"explode(sequence(0, {last_page})) AS page")
-        .selectExpr("owner", "struct(taste, page) AS page")
-    )
+    ranks = materialize(_ranks(materialize(scores, "scores")), "ranks")
+    wanted = materialize(_wanted_pages(links, users, ranks, n), "wanted")
+    unowned = "filter(leaders, leader -> getbit(owned, leader.slot) = 0)"
+    tasks = max(task_slots(wishes.sparkSession), 2 * n * user_count // _OFFERS_PER_TASK + 1)
+    # An inner join could broadcast the users, and one task would serve everyone's first page.
     offered = (
-        salted_join(wanted, _ranked_pages(materialize(scores, "scores")), "page")
-        .selectExpr("owner", "inline(leaders)")
+        salted_join(wanted, _ranked_pages(ranks), "page", how="left")
+        .selectExpr("owner", f"inline(slice({unowned}, 1, missing))")
+        .repartition(tasks, "owner")
         .groupBy("owner", "item")
         .agg(F.max("score").alias("score"))
-        .join(links, ["owner", "item"], "left_anti")
     )
     best = top_n_per_group(offered, "owner", n, [F.desc("score"), "item"])
     return best.toDF("user_id", "place", "product_id", "score")
@@ -78,8 +81,8 @@ def taste_groups(links: DataFrame, turns: int) -> DataFrame:
     return members
 
 
-def _ranked_pages(scores: DataFrame) -> DataFrame:
-    """Each taste's products from the best on, a few to a row."""
+def _ranks(scores: DataFrame) -> DataFrame:
+    """Each taste's products from the best on, by ``page`` and ``slot`` on it, both from 0."""
     ranked = with_running(
         scores,
         "rank",
@@ -89,5 +92,50 @@ def _ranked_pages(scores: DataFrame) -> DataFrame:
         position=F.expr("struct(-score, item)"),
         block=F.expr("struct(-score, shiftright(item, 20))"),
     )
-    page = F.expr(f"struct(taste, (rank - 1) DIV {_RANKS_PER_PAGE} AS page) AS page")
-    return ranked.groupBy(page).agg(F.collect_list(F.struct("item", "score")).alias("leaders"))
+    page, slot = f"(rank - 1) DIV {_RANKS_PER_PAGE}", f"int((rank - 1) % {_RANKS_PER_PAGE})"
+    return ranked.selectExpr("taste", "item", "score", f"{page} AS page", f"{slot} AS slot")
+
+
+def _ranked_pages(ranks: DataFrame) -> DataFrame:
+    """One row for each ``page`` of each taste, with its ``leaders`` in order."""
+    leaders = F.sort_array(F.collect_list(F.struct("slot", "item", "score")))
+    return ranks.groupBy(F.struct("taste", "page").alias("page")).agg(leaders.alias("leaders"))
+
+
+def _wanted_pages(links: DataFrame, users: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
+    """The pages that hold each user's first ``n`` new products, of its taste and of everyone.
+
+    ``owned`` has a bit for each slot of the page whose product the user has already, and
+    ``missing`` is how many of the ``n`` the earlier pages leave to be found.
+    """
+    # Among the first k + n products of a ranking, n are new to a user who has k.
+    users = users.withColumn("last_page", F.expr(f"(links + {n - 1}) DIV {_RANKS_PER_PAGE}"))
+    both_tastes = F.explode(F.array("taste", F.lit(_EVERYONE)))
+    in_reach = users.withColumn("taste", both_tastes).selectExpr(
+        "owner", "taste", "explode(sequence(0, last_page)) AS page", "0 AS owned"
+    )
+    wished = links.join(users, "owner").withColumn("taste", both_tastes)
+    # The ranks grow with the wishes, and are far larger in memory than their files suggest.
+    owned = (
+        lookup_join(wished, ranks.hint("merge"), ["taste", "item"])
+        .where("page <= last_page")
+        .selectExpr("owner", "taste", "page", "shiftleft(1, slot) AS owned")
+    )
+    open_pages = (
+        in_reach.unionByName(owned)
+        .groupBy("owner", "taste", "page")
+        .agg(F.bit_or("owned").alias("owned"))
+        .withColumn("new", _RANKS_PER_PAGE - F.bit_count("owned"))
+        .where("new > 0")
+    )
+    earlier_pages = (
+        Window.partitionBy("owner", "taste")
+        .orderBy("page")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        top_n_per_group(open_pages, ["owner", "taste"], n, ["page"])
+        .withColumn("missing", n - F.coalesce(F.sum("new").over(earlier_pages), F.lit(0)))
+        .where("missing > 0")
+        .selectExpr("owner", "struct(taste, page) AS page", "owned", "int(missing) AS missing")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.cancellation import cancellation_risk
 from tallyhouse.models.forecast import forecast_volume
 from tallyhouse.models.freight import price_later_notes
-from tallyhouse.models.recommendations import recommend
+from tallyhouse.models.recommendations import recommend, taste_groups
 from tallyhouse.models.segments import segment_customers
 from tallyhouse.plans import inputs, predictions
 from tallyhouse.plans.inputs_sql import CHANGES, NOTES, RECORDS
@@ -67,6 +67,27 @@ def test_a_user_who_has_nearly_everything_gets_the_rest(spark):
     assert rows_of(found.drop("score")) == [(2, 1, 1), (2, 2, 2)]
 
 
+@pytest.mark.parametrize("n", [1, 10, 40])
+def test_recommendations_are_the_best_of_the_whole_catalog(spark, n):
+    random = np.random.default_rng(7)
+    # Long lists own whole pages of the leaders, and leave single gaps in many others.
+    lists = {user: set(random.geometric(0.03, 1 + user**2 // 4).tolist()) for user in range(80)}
+    pairs = [(user, product) for user, own in lists.items() for product in own]
+    wishes = frame(spark, pairs, "user_id int, product_id int")
+    tastes = dict(rows_of(taste_groups(wishes.toDF("owner", "item"), 1).select("owner", "taste")))
+    wishers = Counter(product for _, product in pairs)
+    in_taste = Counter((tastes[user], product) for user, product in pairs)
+    expected = []
+    for user, own in lists.items():
+        scores = {
+            product: in_taste[tastes[user], product] + 2 * wishers[product] / len(lists)
+            for product in wishers.keys() - own
+        }
+        best = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:n]
+        expected += [(user, place, *entry) for place, entry in enumerate(best, 1)]
+    assert rows_of(recommend(wishes, n, turns=1)) == expected
+
+
 @ALL_TABLES
 def test_freight_prices(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

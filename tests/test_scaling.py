@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models import recommendations
 from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.operators.similarity import similar_lists
 from tallyhouse.plans import feed, inputs, ledger, names, note_history, notes
@@ -104,6 +105,33 @@ def test_the_pairs_of_thousands_of_equal_lists_are_spread_over_the_tasks(spark):
     assert sum(loads) == 3_000 * 2_999 // 2 and max(loads) < sum(loads) / 4
 
 
+def wish_lists(spark, users, length):
+    return spark.range(users * length).selectExpr(
+        f"int(id DIV {length}) AS user_id", "int(id % 199) AS product_id"
+    )
+
+
+def most_rows_of_a_step(plan):
+    rows, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = (most_rows_of_a_step(children.apply(at)) for at in range(children.size()))
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+
+def test_long_wish_lists_get_few_offers_and_users_are_not_broadcast(spark, executed_plan):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = recommendations.recommend(wish_lists(spark, 1_000, 60), n=10, turns=1)
+        plan = executed_plan(found)
+    assert 10_000 <= most_rows_of_a_step(found._jdf.queryExecution().executedPlan()) <= 20_000
+    assert "BuildLeft" not in plan
+
+
+def test_more_offers_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_OFFERS_PER_TASK", 4_000, raising=False)
+    found = recommendations.recommend(wish_lists(spark, 4_000, 3), n=10, turns=1)
+    loads = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 40_000 and max(loads) < 4_000
+
+
 def test_a_pass_is_freed_once_the_next_is_written(spark):
     passes = Passes("test")
     first = passes.write(spark.range(3))
